@@ -3,17 +3,12 @@
 from __future__ import annotations
 
 from barlab.functions.values import double
-from barlab.settings import TOLERANCE, TREND_TOLERANCE, Pair
+from barlab.settings import TOLERANCE, TREND_TOLERANCE
 
 
 def trend(short_mean: str, long_mean: str) -> str:
     """True while the short average is above the long one. Ties and warm-up are false."""
-    return f"coalesce({short_mean} - {long_mean} > {double(TREND_TOLERANCE)} * {long_mean}, false)"
-
-
-def pair_trend(pair: Pair) -> str:
-    """``trend`` on the ``sma_N`` columns of a fixed pair."""
-    return trend(f"sma_{pair.short}", f"sma_{pair.long}")
+    return f"coalesce({short_mean} > {double(1 + TREND_TOLERANCE)} * {long_mean}, false)"
 
 
 def rsi_gate(limit: float, rsi: str = "rsi") -> str:

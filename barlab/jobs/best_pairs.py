@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlab.operators import bars, in_sample, search
 from barlab.operators.frames import derive
 from barlab.operators.search import PAIR
+from barlab.operators.series import pack
 from barlab.operators.skew import narrow_to_symbols
 from barlab.settings import RUN_DAY, STUDY, Study, study_start
 from barlab.sources.keyed_table import KeyedTable
@@ -64,11 +65,11 @@ class BestPairTable:
             closes = bars.usable_closes(narrow_to_symbols(visible, changed))
             closes, old = (rows.join(changed, "symbol") for rows in (closes, old))
         days = in_sample.trading_days(bars.since(closes, self.start), self.study)
-        best = search.highest(in_sample.grid_scores(days, self.study))
+        best = search.highest(in_sample.grid_scores(pack(days), self.study))
         self.pairs.commit(derive(best.join(old, "symbol", "full"), run_no=str(run)), run)
 
     def read(self) -> DataFrame:
-        """Every symbol's pair now and before the last run, and whether that run ``refreshed`` it."""
+        """Each symbol's pair after and before the last run, and whether that ``refreshed`` it."""
         last = self.pairs.next_number() - 1
         return self.pairs.read().selectExpr(
             "symbol",

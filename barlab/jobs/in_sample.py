@@ -6,11 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from barlab.jobs.ingestion import ingest_quotes
+from barlab.jobs.ingestion import ingest_quotes_once
 from barlab.operators import bars, in_sample, performance, price_files, quotes, search
 from barlab.operators.backtest import RULE_STRATEGIES, run_strategies
 from barlab.operators.frames import aggregate, cached, derive
 from barlab.operators.search import PAIR
+from barlab.operators.series import pack
 from barlab.settings import RUN_DAY, STUDY, Study, study_start
 from barlab.sources.workspace import Workspace
 
@@ -52,8 +53,8 @@ def run_study(
     """
     workspace = Workspace(files.sparkSession, output)
     studied = workspace.write("bars", gather_bars(files, downloads, frames, run_day))
-    days = in_sample.trading_days(studied, study)
-    scored = in_sample.grid_scores(days, study).where("sharpe IS NOT NULL").drop("valid")
+    series = pack(in_sample.trading_days(studied, study))
+    scored = in_sample.grid_scores(series, study).where("sharpe IS NOT NULL").drop("valid")
     best = search.highest(workspace.write("grid_cells", scored))
 
     expected = files.select("symbol").union(quotes.requested_tickers(downloads).select("symbol"))
@@ -61,7 +62,8 @@ def run_study(
     workspace.write("skipped_symbols", skipped.select("symbol", "status", "n_bars"))
 
     returns = [f"{strategy}_ret" for strategy in RULE_STRATEGIES]
-    with cached(run_strategies(days, best, study).selectExpr(*bars.DAY, *PAIR, *returns)) as panel:
+    panel = run_strategies(series, best, study).selectExpr(*bars.DAY, *PAIR, *returns)
+    with cached(panel):
         curves = performance.curves(panel, RULE_STRATEGIES)
         workspace.write("curves", derive(curves, cumulative_return="equity - 1"))
         return workspace.write("performance", in_sample.comparison(panel, study))
@@ -82,11 +84,11 @@ def download_and_study(
     workspace = Workspace(downloads.sparkSession, output)
     if workspace.has("result"):
         return workspace.read("result")
-    written = ingest_quotes(downloads, frames, output, keep_finished=True)
+    written = ingest_quotes_once(downloads, frames, output)
     usable = bars.since(written, study_start(run_day)).where(bars.USABLE)
     with cached(in_sample.trading_days(usable, study)) as days:
         results = aggregate(
-            in_sample.comparison(in_sample.strategy_panel(days, study), study),
+            in_sample.comparison(in_sample.strategy_panel(pack(days), study), study),
             ["symbol"],
             **{name: f"max(if(strategy = 'optimized', {name}, NULL))" for name in PAIR},
             **{f"{s}_sharpe": f"max(if(strategy = '{s}', sharpe, NULL))" for s in RULE_STRATEGIES},

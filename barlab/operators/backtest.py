@@ -1,49 +1,66 @@
-"""Long-or-flat trading: a signal at one close earns the return up to the next, free of costs."""
+"""Long-or-flat trading: a signal at one close earns the return up to the next, free of costs.
+
+The input is packed series whose days have ``close_price``, ``ret`` and, for a gate, ``rsi``.
+Averages start afresh in each series.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from barlab.functions.signals import pair_trend, rsi_gate, trend
-from barlab.functions.windows import HISTORY, Timeline
-from barlab.operators.bars import histories
+from barlab.functions.signals import rsi_gate, trend
+from barlab.functions.windows import HISTORY
+from barlab.operators.bars import DAY, histories
 from barlab.operators.frames import derive
-from barlab.operators.smoothing import with_means
+from barlab.operators.series import HELPERS, day_before, mean, pack, unpack
 from barlab.settings import STUDY, Pair, Study
 
 RULE_STRATEGIES = ("default", "optimized", "optimized_rsi", "benchmark")
 
 
-def trade(rows: DataFrame, conditions: Mapping[str, str], timeline: Timeline = HISTORY) -> DataFrame:
-    """For each ``name: condition``, add ``name_signal``, ``name_held`` and ``name_ret``.
+class Rule(NamedTuple):
+    """Be long while the short average is above the long one, and the RSI below any limit.
 
-    What is held on a row is the previous row's signal, and nothing on the first.
+    The lengths are numbers or names of columns.
     """
-    signals = derive(rows, **{f"{name}_signal": f"int({c})" for name, c in conditions.items()})
-    held = derive(
-        signals,
-        **{f"{name}_held": timeline.previous(f"{name}_signal", default="0") for name in conditions},
-    )
-    return derive(held, **{f"{name}_ret": f"if({name}_held = 1, ret, 0D)" for name in conditions})
 
+    short: int | str
+    long: int | str
+    rsi_limit: float | None = None
 
-def run_pair(
-    days: DataFrame, pair: Pair, rsi_limit: float, timeline: Timeline = HISTORY
-) -> DataFrame:
-    """One pair day by day, in two rows per day: without the RSI gate and ``gated``.
+    def _condition(self, ago: int, rsi: str) -> str:
+        up = trend(mean(self.short, ago), mean(self.long, ago))
+        return up if self.rsi_limit is None else f"({rsi_gate(self.rsi_limit, rsi)} AND {up})"
 
-    ``days`` has ``close_price``, ``ret`` and ``rsi``. Averages start afresh in each timeline.
-    """
-    up = pair_trend(pair)
-    traded = trade(
-        with_means(days, pair.lengths, timeline),
-        {"plain": up, "gated": f"{up} AND {rsi_gate(rsi_limit)}"},
-        timeline,
+    @property
+    def signal(self) -> str:
+        """Whether the rule wants to be long after this day's close."""
+        return self._condition(0, "rsi")
+
+    @property
+    def held(self) -> str:
+        """Whether it is long during this day, which is the signal of the day before."""
+        return self._condition(1, day_before("rsi"))
+
+
+def trade(days: DataFrame, **rules: Rule) -> DataFrame:
+    """For each named rule, add ``name_signal``, ``name_held`` and ``name_ret`` to unpacked days."""
+    positions = derive(
+        days,
+        **{f"{name}_signal": f"int({rule.signal})" for name, rule in rules.items()},
+        **{f"{name}_held": f"int({rule.held})" for name, rule in rules.items()},
     )
+    returns = {f"{name}_ret": f"if({name}_held = 1, ret, 0D)" for name in rules}
+    return derive(positions, **returns).drop(*HELPERS)
+
+
+def run_pair(series: DataFrame, pair: Pair, rsi_limit: float) -> DataFrame:
+    """One pair day by day, in two rows per day: without the RSI gate and ``gated``."""
+    traded = trade(unpack(series), plain=Rule(*pair.lengths), gated=Rule(*pair.lengths, rsi_limit))
     return traded.selectExpr(
-        *timeline.keys,
+        *(key for key in series.columns if key != "days"),
         "trade_date",
         """stack(2, false, plain_signal, plain_held, plain_ret,
                     true, gated_signal, gated_held, gated_ret)
@@ -51,56 +68,50 @@ def run_pair(
     )
 
 
-def _mean_of(length: str, choices: Iterable[int]) -> str:
-    return f"CASE {length} {' '.join(f'WHEN {n} THEN sma_{n}' for n in choices)} END"
-
+def run_strategies(series: DataFrame, pairs: DataFrame, study: Study = STUDY) -> DataFrame:
+    """The four ``RULE_STRATEGIES`` day by day, for the symbols that have a pair in ``pairs``.
 
-def run_strategies(days: DataFrame, pairs: DataFrame, study: Study = STUDY) -> DataFrame:
-    """The four ``RULE_STRATEGIES`` side by side, for the symbols that have a pair in ``pairs``.
-
-    ``default`` trades the study's default pair, ``optimized`` the symbol's own pair from the
-    grid, ``optimized_rsi`` that pair behind the RSI gate, and ``benchmark`` is always invested.
+    ``default`` trades the study's default pair, ``optimized`` the symbol's own pair,
+    ``optimized_rsi`` that pair behind the RSI gate, and ``benchmark`` is always invested.
     """
     chosen = pairs.where("short_w IS NOT NULL").selectExpr("symbol", "short_w", "long_w")
-    means = with_means(days, [*study.grid.lengths, *study.default_pair.lengths])
-    # Both sides are partitioned by symbol already, and a hash join keeps the days in order.
-    own = derive(
-        means.join(chosen.hint("shuffle_hash"), "symbol"),
-        short_mean=_mean_of("short_w", study.grid.shorts),
-        long_mean=_mean_of("long_w", study.grid.longs),
+    days = derive(
+        unpack(series.join(chosen.hint("shuffle_hash"), "symbol")),
+        short_mean=mean("short_w"),
+        long_mean=mean("long_w"),
         benchmark_ret="ret",
     )
-    up = trend("short_mean", "long_mean")
-    conditions = {
-        "default": pair_trend(study.default_pair),
-        "optimized": up,
-        "optimized_rsi": f"{up} AND {rsi_gate(study.rsi_limit)}",
-    }
-    traded = trade(own, conditions)
-    return traded.drop(*(name for name in traded.columns if name.startswith("sma_")))
+    return trade(
+        days,
+        default=Rule(*study.default_pair.lengths),
+        optimized=Rule("short_w", "long_w"),
+        optimized_rsi=Rule("short_w", "long_w", study.rsi_limit),
+    )
 
 
 def _turns(bars: DataFrame, pair: Pair) -> DataFrame:
     """Bars with ``signal`` and ``turned``, which tells whether it differs from the bar before."""
-    signals = derive(with_means(histories(bars), pair.lengths), signal=pair_trend(pair))
-    return derive(signals, turned=f"signal != {HISTORY.previous('signal', default='false')}")
+    rule = Rule(*pair.lengths)
+    return unpack(pack(histories(bars))).selectExpr(
+        *DAY,
+        "close_price",
+        "i AS pos",
+        "i = size(days) - 1 AS is_last",
+        f"{rule.signal} AS signal",
+        f"{rule.signal} != {rule.held} AS turned",
+    )
 
 
 def crossovers(bars: DataFrame, pair: Pair = STUDY.default_pair) -> DataFrame:
     """The bars on which the rule says ``buy`` or ``sell``."""
     turns = _turns(bars, pair).where("turned")
-    return turns.selectExpr(
-        "symbol", "trade_date", "if(signal, 'buy', 'sell') AS side", "close_price"
-    )
+    return turns.selectExpr(*DAY, "if(signal, 'buy', 'sell') AS side", "close_price")
 
 
 def trades(bars: DataFrame, pair: Pair = STUDY.default_pair) -> DataFrame:
     """One row from each buy to the next sell. A trade still open is valued at the last bar."""
-    marked = derive(
-        _turns(bars, pair), pos=HISTORY.position, next_date=HISTORY.following("trade_date")
-    )
     events = derive(
-        marked.where("turned OR next_date IS NULL"),
+        _turns(bars, pair).where("turned OR is_last"),
         closing=HISTORY.following("struct(trade_date, pos, close_price, signal)"),
     )
     return events.where("turned AND signal").selectExpr(

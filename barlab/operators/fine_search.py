@@ -1,6 +1,6 @@
 """In-sample searches over every whole-number pair of windows.
 
-With thousands of pairs, fanning rows out costs some twenty times as much as multiplying a matrix
+With thousands of pairs, fanning rows out costs many times as much as multiplying a matrix
 of signals with the returns. Spark still cleans, orders and gates each history; a task does only
 that product, on one symbol at a time.
 """
@@ -14,8 +14,8 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
+from barlab.functions.signals import rsi_gate
 from barlab.operators.frames import derive
-from barlab.operators.in_sample import gated_return
 from barlab.operators.per_symbol import rows_per_symbol
 from barlab.settings import DENSE_GRID, REPORT_DECIMALS, STUDY, TREND_TOLERANCE, Grid, Study
 
@@ -24,7 +24,8 @@ class _Scorer:
     """Published in-sample scores of any pairs on one history."""
 
     def __init__(self, days: pa.Table, longest: int, periods: int) -> None:
-        closes, offered = days["close_price"].to_numpy(), days["ret"].to_numpy()
+        closes, ret, gate = (days[name].to_numpy() for name in ("close_price", "ret", "gate_open"))
+        offered = np.where(np.r_[False, gate[:-1]], ret, 0.0)
         self.n_days, self.periods = len(closes), periods
         # Row k holds the mean of the k + 1 closes before each day, or NaN if there are fewer.
         before = sliding_window_view(np.r_[np.full(longest, np.nan), closes[:-1]], self.n_days)
@@ -58,7 +59,7 @@ def _search(
     days: DataFrame, fine: Grid, study: Study, run: Callable[[_Scorer], list[dict]], schema: str
 ) -> DataFrame:
     longest = max(*fine.lengths, *study.grid.lengths)
-    gated = derive(days, ret=gated_return(study.rsi_limit)).drop("rsi")
+    gated = derive(days, gate_open=rsi_gate(study.rsi_limit)).drop("rsi")
     return rows_per_symbol(
         gated, lambda history: run(_Scorer(history, longest, study.periods_per_year)), schema
     )

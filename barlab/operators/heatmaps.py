@@ -89,8 +89,8 @@ def profitable_regions(scores: DataFrame, grid: Grid = STUDY.grid) -> DataFrame:
         | shiftrightunsigned(area, {width})"""
     cells = derive(_placed(scores.where("sharpe > 0"), grid), bit=f"shiftleft(1L, y * {width} + x)")
     flooded = derive(
-        derive(cells, positive="bit_or(bit) OVER (PARTITION BY symbol)"),
-        region=f"aggregate(sequence(1, bit_count(positive)), bit, (area, _) -> positive & ({grown}))",
+        derive(cells, mask="bit_or(bit) OVER (PARTITION BY symbol)"),
+        region=f"aggregate(sequence(1, bit_count(mask)), bit, (area, _) -> mask & ({grown}))",
     )
     return highest(flooded, ["symbol", "region"], mean_sharpe="avg(sharpe)").selectExpr(
         "symbol", *PAIR, "sharpe AS peak_sharpe", "n_scored AS n_cells", "mean_sharpe"

@@ -6,7 +6,7 @@ ratio. A pair that never trades scores 0. Averages start afresh in each split; f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlab.functions import metrics
@@ -14,13 +14,14 @@ from barlab.functions.text import percent
 from barlab.functions.values import double
 from barlab.functions.windows import HISTORY, SPLIT, Timeline
 from barlab.operators import search
-from barlab.operators.backtest import RULE_STRATEGIES, run_pair, run_strategies, trade
+from barlab.operators.backtest import RULE_STRATEGIES, run_pair, run_strategies
 from barlab.operators.dataset import with_split
 from barlab.operators.frames import aggregate, derive
 from barlab.operators.in_sample import with_strategy_windows
 from barlab.operators.indicators import feature_rows
 from barlab.operators.performance import by_strategy, summarize
 from barlab.operators.search import IS_CHOICE, PAIR
+from barlab.operators.series import pack, unpack
 from barlab.settings import STUDY, TOLERANCE, Study
 
 STRATEGIES = (*RULE_STRATEGIES, "model")
@@ -41,6 +42,11 @@ def split_rows(bars: DataFrame, study: Study = STUDY) -> DataFrame:
     return with_split(feature_rows(bars, study), study)
 
 
+def _packed(rows: DataFrame, *carried: str, timeline: Timeline = HISTORY) -> DataFrame:
+    columns = [*timeline.keys, "trade_date", "close_price", "ret", *carried]
+    return pack(rows.selectExpr(*columns), timeline)
+
+
 def _scored(totals: DataFrame, study: Study) -> DataFrame:
     return search.with_scores(totals, metrics.arithmetic_sharpe(study.periods_per_year))
 
@@ -48,8 +54,8 @@ def _scored(totals: DataFrame, study: Study) -> DataFrame:
 def grid_scores(rows: DataFrame, study: Study = STUDY) -> DataFrame:
     """Every symbol's training score in every cell of the grid."""
     # A first row earns nothing. It is kept so that a symbol without training rows gets its cells.
-    training = derive(rows.where("split = 'train' OR pos = 0"), n_days="n_train")
-    totals = search.pair_totals(training, study.grid, ["n_days"])
+    training = _packed(rows.where("split = 'train' OR pos = 0"))
+    totals = search.pair_totals(unpack(training), study.grid, ["symbol"])
     return _scored(totals, study).selectExpr("symbol", *PAIR, "valid", "sharpe")
 
 
@@ -63,7 +69,7 @@ def backtest_splits(rows: DataFrame, study: Study = STUDY) -> DataFrame:
     """The default pair on each split alone, day by day, with the Sharpe ratio of the whole run."""
     run = "OVER (PARTITION BY symbol, split, gated)"
     days = derive(
-        run_pair(rows, study.default_pair, study.rsi_limit, SPLIT),
+        run_pair(_packed(rows, "rsi", timeline=SPLIT), study.default_pair, study.rsi_limit),
         mean=f"avg(strategy_ret) {run}",
         deviation=f"stddev_samp(strategy_ret) {run}",
     )
@@ -75,12 +81,9 @@ def backtest_splits(rows: DataFrame, study: Study = STUDY) -> DataFrame:
 
 def score_decay(rows: DataFrame, study: Study = STUDY) -> DataFrame:
     """How the pair chosen in training scores and ranks among all pairs on the test rows."""
-    sized = derive(
-        rows.where("least(n_train, n_rows - n_train) >= 2"),
-        n_days="if(split = 'train', n_train, n_rows - n_train)",
-    )
+    splits = _packed(rows.where("least(n_train, n_rows - n_train) >= 2"), timeline=SPLIT)
     scores = aggregate(
-        _scored(search.pair_totals(sized, study.grid, ["n_days"], SPLIT), study),
+        _scored(search.pair_totals(unpack(splits), study.grid, SPLIT.keys), study),
         ["symbol", *PAIR],
         sharpe="max(if(split = 'train', sharpe, NULL))",
         unseen="max(if(split = 'test', sharpe, NULL))",
@@ -103,51 +106,48 @@ def walk_forward(features: DataFrame, study: Study = STUDY) -> DataFrame:
     Every pair runs once over the whole history. Its training totals for a year are the running
     totals of the years before.
     """
-    year = Window.partitionBy("symbol", "trade_year")
-    days = derive(features, pos=HISTORY.position, trade_year="year(trade_date)").withColumns(
-        {
-            "n_train": F.min("pos").over(year),
-            "year_days": F.count("*").over(year),
-            "benchmark_growth": F.product(F.expr("1 + ret")).over(year),
-        }
-    )
     yearly = search.pair_totals(
-        days, study.grid, ["trade_year", "n_train", "year_days", "benchmark_growth"]
+        derive(unpack(_packed(features)), trade_year="year(trade_date)"),
+        study.grid,
+        ["symbol", "trade_year"],
+        benchmark_return="expm1(sum(log_growth))",
     )
     years = Timeline(("symbol", *PAIR), "trade_year")
-    running = derive(yearly, year_return=metrics.TOTAL_RETURN).withColumn(
-        "growth", years.compounded("year_return")
-    )
     training = derive(
-        running,
-        n_days="n_train",
-        growth=years.previous("growth"),
-        total=years.earlier("sum(total)"),
-        squares=years.earlier("sum(squares)"),
-    ).where("n_train >= 2")
+        yearly,
+        year_days="n_days",
+        strategy_return="expm1(log_growth)",
+        **{name: years.earlier(f"sum({name})") for name in ("n_days", *search.TERMS)},
+    )
     chosen = search.with_choice(
-        _scored(training, study), study.default_pair, ["symbol", "trade_year"]
+        _scored(training.where("n_days >= 2"), study), study.default_pair, ["symbol", "trade_year"]
     )
     return chosen.where(IS_CHOICE).selectExpr(
         "symbol",
         "trade_year",
-        "bigint(n_train) AS n_train",
+        "n_days AS n_train",
         "year_days AS n_days",
         *PAIR,
         "sharpe AS train_sharpe",
-        "year_return AS strategy_return",
-        "benchmark_growth - 1 AS benchmark_return",
+        "strategy_return",
+        "benchmark_return",
     )
 
 
-def run_test_rows(rows: DataFrame, pairs: DataFrame, study: Study = STUDY) -> DataFrame:
-    """The rule strategies on all test rows. Positions carry into the ``evaluated`` ones."""
-    return run_strategies(rows.where("split = 'test'"), pairs, study)
+def run_test_rows(
+    rows: DataFrame, pairs: DataFrame, *carried: str, study: Study = STUDY
+) -> DataFrame:
+    """The rule strategies on all test rows, so that positions carry into the ``evaluated`` ones."""
+    test = _packed(rows.where("split = 'test'"), "rsi", "evaluated", *carried)
+    return run_strategies(test, pairs, study).selectExpr(
+        "symbol", "trade_date", *PAIR, "evaluated", "ret", *RULE_RETURNS, *carried
+    )
 
 
 def with_model_returns(forecasts: DataFrame) -> DataFrame:
     """Trade the forecast ``signal``. The model holds nothing on its first evaluated row."""
-    return trade(forecasts, {"model": "signal = 1"})
+    held = derive(forecasts, model_held=HISTORY.previous("signal", default="0"))
+    return derive(held, model_ret="if(model_held = 1, ret, 0D)")
 
 
 def hit_rates(forecasts: DataFrame) -> DataFrame:

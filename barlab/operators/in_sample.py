@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barlab.functions import metrics
 from barlab.functions.signals import rsi_gate
@@ -22,29 +21,26 @@ from barlab.operators.frames import aggregate, derive
 from barlab.operators.indicators import with_returns, with_wilder_rsi
 from barlab.operators.performance import annual_table, summarize
 from barlab.operators.search import PAIR
+from barlab.operators.series import day_before, unpack
 from barlab.settings import RSI_LIMITS, STUDY, Pair, Study
 
 
 def trading_days(bars: DataFrame, study: Study = STUDY) -> DataFrame:
-    """The input of all other steps here: each bar's close, return (0 at first) and RSI."""
+    """Each bar's close, return (0 at first) and RSI. Packed, these are the ``series`` below."""
     rows = with_wilder_rsi(with_returns(histories(bars)), study.rsi_period)
     return rows.selectExpr(*DAY, "close_price", "coalesce(ret, 0D) AS ret", "rsi")
 
 
-def gated_return(limit: float) -> str:
-    """What a day offers a gated rule: its return if the gate was open at the last close."""
-    return f"if({rsi_gate(limit, HISTORY.previous('rsi'))}, ret, 0D)"
-
-
 def _scored(totals: DataFrame, study: Study) -> DataFrame:
     sharpe = metrics.geometric_sharpe(study.periods_per_year)
     return search.with_scores(totals, metrics.published(sharpe))
 
 
-def grid_scores(days: DataFrame, study: Study = STUDY) -> DataFrame:
+def grid_scores(series: DataFrame, study: Study = STUDY) -> DataFrame:
     """Every symbol's score in every cell of the grid."""
-    gated = derive(days, ret=gated_return(study.rsi_limit), n_days=HISTORY.overall("count(*)"))
-    totals = search.pair_totals(gated, study.grid, ["n_days"])
+    gate = rsi_gate(study.rsi_limit, day_before("rsi"))
+    gated = derive(unpack(series), ret=f"if({gate}, ret, 0D)")
+    totals = search.pair_totals(gated, study.grid, ["symbol"])
     return _scored(totals, study).selectExpr("symbol", *PAIR, "valid", "sharpe")
 
 
@@ -56,33 +52,31 @@ def best_pairs(scores: DataFrame) -> DataFrame:
 
 
 def sweep_rsi_limits(
-    days: DataFrame, limits: Sequence[int] = RSI_LIMITS, study: Study = STUDY
+    series: DataFrame, limits: Sequence[int] = RSI_LIMITS, study: Study = STUDY
 ) -> DataFrame:
     """Each symbol's best pair under each RSI limit, for the price of a single search.
 
     A day is summed once, under the lowest limit that lets it through. A limit's totals are those
     of its own band and all lower ones.
     """
-    bands = " ".join(f"WHEN {rsi_gate(n, 'prior_rsi')} THEN {n}" for n in sorted(limits))
-    banded = derive(
-        derive(days, prior_rsi=HISTORY.previous("rsi"), n_days=HISTORY.overall("count(*)")),
-        band=f"CASE {bands} ELSE {max(limits) + 1} END",
-    )
-    per_band = search.pair_totals(banded, study.grid, ["n_days", "band"])
-    admitted = derive(per_band, rsi_limit=f"explode({array(sorted(set(limits)))})")
+    ascending = sorted(set(limits))
+    bands = " ".join(f"WHEN {rsi_gate(n, day_before('rsi'))} THEN {n}" for n in ascending)
+    banded = derive(unpack(series), band=f"CASE {bands} END")
+    per_band = search.pair_totals(banded, study.grid, ["symbol", "band"])
     totals = aggregate(
-        admitted.where("band <= rsi_limit"),
-        ["symbol", "rsi_limit", "n_days", *PAIR],
-        growth=F.product("growth"),
-        total="sum(total)",
-        squares="sum(squares)",
+        derive(per_band, rsi_limit=f"explode({array(ascending)})"),
+        ["symbol", "rsi_limit", *PAIR],
+        n_days="sum(n_days)",
+        **{name: f"sum(if(band <= rsi_limit, {name}, 0D))" for name in search.TERMS},
     )
     return search.highest(_scored(totals, study), ["symbol", "rsi_limit"]).where("n_scored > 0")
 
 
-def strategy_panel(days: DataFrame, study: Study = STUDY) -> DataFrame:
+def strategy_panel(series: DataFrame, study: Study = STUDY) -> DataFrame:
     """The four strategies day by day, for each symbol that has a best pair."""
-    return run_strategies(days, search.highest(grid_scores(days, study)), study)
+    # The search and the strategies both read the series. Behind a shuffle, they are built once.
+    shared = series.hint("rebalance", "symbol")
+    return run_strategies(shared, search.highest(grid_scores(shared, study)), study)
 
 
 def with_strategy_windows(rows: DataFrame, default: Pair) -> DataFrame:

@@ -81,5 +81,8 @@ def feature_rows(bars: DataFrame, study: Study = STUDY) -> DataFrame:
         .transform(with_simple_rsi, study.rsi_period)
         .transform(with_volatility, study.volatility_window)
     )
-    complete = rows.where(f"pos >= {study.volatility_window} AND rsi IS NOT NULL")
+    # Completeness is read off the closes, so that Spark can prune the features a caller ignores.
+    moved = derive(rows, moved_at=HISTORY.running("max(if(gain + loss > 0, pos, NULL))"))
+    warm_up = max(study.volatility_window, study.rsi_period - 1)
+    complete = moved.where(f"pos >= {warm_up} AND pos - moved_at < {study.rsi_period}")
     return complete.selectExpr(*DAY, "close_price", *FEATURES)

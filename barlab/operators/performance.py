@@ -100,10 +100,11 @@ def drawdown_episodes(panel: DataFrame, strategies: Sequence[str]) -> DataFrame:
     """One row per unbroken spell that a strategy spent below its peak."""
     noise = double(TOLERANCE)
     # The days of one spell follow the same number of days at a peak, which thus names the spell.
+    peak_days = {s: HISTORY.running(f"count_if({s}_drawdown >= -{noise})") for s in strategies}
     wide = derive(
         _with_curves(panel, [f"{name}_" for name in strategies], HISTORY),
         next_date=HISTORY.following("trade_date"),
-        **{f"{s}_spell": HISTORY.running(f"count_if({s}_drawdown >= -{noise})") for s in strategies},
+        **{f"{name}_spell": count for name, count in peak_days.items()},
     )
     days = by_strategy(wide, strategies, [*DAY, "next_date"], ["drawdown", "spell"])
     below = derive(

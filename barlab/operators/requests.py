@@ -1,19 +1,15 @@
-"""Backtests whose symbol, windows and gate come from a table of requests.
-
-A window frame cannot take its length from a column. Each history is therefore packed into arrays
-with running totals of the close, from which any mean is one subtraction.
-"""
+"""Backtests whose symbol, windows and gate come from a table of requests."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from barlab.functions import metrics
-from barlab.functions.signals import trend
-from barlab.functions.windows import HISTORY
-from barlab.operators.frames import aggregate, derive, spread
-from barlab.operators.in_sample import gated_return
+from barlab.functions.signals import rsi_gate
+from barlab.operators.backtest import Rule
+from barlab.operators.frames import derive, spread
 from barlab.operators.performance import summarize
+from barlab.operators.series import day_before, unpack
 from barlab.operators.skew import with_lanes
 from barlab.settings import STUDY, Study
 
@@ -21,53 +17,23 @@ _RULE = ["symbol", "short_w", "long_w", "gated"]
 _VALID = "coalesce(1 <= short_w AND short_w < long_w, false)"
 
 
-def _packed(days: DataFrame, rsi_limit: float) -> DataFrame:
-    """One row per symbol. Entry ``i`` has bar ``i``'s return and the sum of the closes before it.
-
-    The sum comes in two parts: ``high`` as added up, and ``low`` for the digits that each addition
-    lost. A difference of two sums then stays exact enough to tell a tie from a crossing.
-    """
-    summed = derive(
-        days,
-        gated_ret=gated_return(rsi_limit),
-        high=f"coalesce({HISTORY.earlier('sum(close_price)')}, 0D)",
-    )
-    lost = "least(high, close_price) - (high + close_price - greatest(high, close_price))"
-    exact = derive(summed, low=f"coalesce({HISTORY.earlier(f'sum({lost})')}, 0D)")
-    entries = "sort_array(collect_list(struct(trade_date, ret, gated_ret, high, low)))"
-    return aggregate(exact, ["symbol"], bars=entries).selectExpr(
-        "symbol", "bars.ret", "bars.gated_ret", "bars.high", "bars.low"
-    )
-
-
-def _mean_before(length: str) -> str:
-    """Mean of the ``length`` closes before bar ``i``, null if there are fewer."""
-    start = f"i - {length}"
-    return f"((high[i] - get(high, {start}) + (low[i] - get(low, {start}))) / {length})"
-
-
-def run_requests(requests: DataFrame, days: DataFrame, study: Study = STUDY) -> DataFrame:
+def run_requests(requests: DataFrame, series: DataFrame, study: Study = STUDY) -> DataFrame:
     """One row per request, with status ``ok``, ``invalid`` or ``no_data`` and unrounded figures.
 
     Equal requests are computed once, and a popular symbol's rules are dealt out over many tasks.
     """
     asked = derive(requests, gated="coalesce(use_rsi_filter, false)")
-    rules, packed = with_lanes(
-        asked.where(_VALID).selectExpr(*_RULE).distinct(),
-        _packed(days, study.rsi_limit),
-        ["symbol"],
-        "short_w, long_w",
-        rows_per_lane=64,
-    )
+    rules = asked.where(_VALID).selectExpr(*_RULE).distinct()
+    rules, series = with_lanes(rules, series, ["symbol"], "short_w, long_w", rows_per_lane=64)
     lane = ["symbol", "lane"]
-    runs = spread(rules, *lane).join(spread(packed, *lane).hint("merge"), lane)
-    bars = runs.selectExpr("*", "posexplode(if(gated, gated_ret, ret)) AS (i, offered)")
-    held = trend(_mean_before("short_w"), _mean_before("long_w"))
+    days = unpack(spread(rules, *lane).join(spread(series, *lane).hint("merge"), lane))
+    gate = rsi_gate(study.rsi_limit, day_before("rsi"))
+    held = f"(NOT gated OR {gate}) AND {Rule('short_w', 'long_w').held}"
     figures = {
         "total_return": metrics.TOTAL_RETURN,
         **metrics.annual_figures(study.periods_per_year),
     }
-    totals = summarize(derive(bars, earned=f"if({held}, offered, 0D)"), [*_RULE, "lane"], "earned")
+    totals = summarize(derive(days, earned=f"if({held}, ret, 0D)"), [*_RULE, "lane"], "earned")
     results = totals.selectExpr(*_RULE, *(f"{f} AS {name}" for name, f in figures.items()))
 
     asked, results = with_lanes(asked, results, _RULE, "request_id", rows_per_lane=1_000_000)

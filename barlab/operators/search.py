@@ -1,7 +1,7 @@
 """Scoring a whole grid of window pairs in one plan, and choosing among the scores.
 
-The averages are computed once per length. Each day then fans out over the grid inside a generated
-loop that feeds a hash aggregate in the same task, so the fanned-out rows are never shuffled.
+Each day fans out over the short windows and is summed for all long ones at once. That happens in
+one generated loop with a hash aggregate at its end, so the fanned-out rows are never shuffled.
 """
 
 from __future__ import annotations
@@ -9,65 +9,50 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barlab.functions.signals import trend
 from barlab.functions.values import array, double
-from barlab.functions.windows import HISTORY, Timeline
 from barlab.operators.frames import aggregate, derive
-from barlab.operators.smoothing import with_means
+from barlab.operators.series import mean
 from barlab.settings import TOLERANCE, Grid, Pair
 
 PAIR = ["short_w", "long_w"]
+IS_CHOICE = "(short_w = choice.short_w AND long_w = choice.long_w)"
+
+# What is summed of each return that a pair earns. Sums of several periods add up.
+TERMS = {
+    "log_growth": "coalesce(log1p(ret), double('-inf'))",
+    "total": "ret",
+    "squares": "ret * ret",
+}
 
 
-def pair_totals(
-    days: DataFrame, grid: Grid, groups: Sequence[str], timeline: Timeline = HISTORY
-) -> DataFrame:
-    """Sum up the returns that every cell of the grid earns, per timeline and ``groups``.
+def pair_totals(days: DataFrame, grid: Grid, keys: Sequence[str], **more: str) -> DataFrame:
+    """Per key and grid cell, ``n_days``, the sums of the ``TERMS`` and any ``more`` aggregates.
 
-    A pair earns a day's ``ret`` if it signalled on the day before. The result has ``growth``,
-    ``total`` and ``squares``: the product of ``1 + r`` and the sums of ``r`` and ``r * r``. Totals
-    of several groups combine into those of a longer period. A day out of the market changes none
-    of them and is skipped, unless it opens a group: that way, every group has all cells.
+    ``days`` are unpacked series. A pair earns a day's ``ret`` if it signalled on the day before.
     """
-    keys = [*timeline.keys, *groups]
-    boundary = [f"{timeline.position} = 0", *(f"{g} != {timeline.previous(g)}" for g in groups)]
-    lagged = derive(
-        with_means(days, grid.lengths, timeline),
-        opens=" OR ".join(boundary),
-        shorts=timeline.previous(array(f"sma_{n}" for n in grid.shorts), default=_blank(grid.shorts)),
-        longs=timeline.previous(array(f"sma_{n}" for n in grid.longs), default=_blank(grid.longs)),
-    )
-    held = trend("short_mean", "long_mean")
-    earned = (
-        lagged.where("opens OR ret != 0")
-        .selectExpr("*", "posexplode(shorts) AS (short_at, short_mean)")
-        .selectExpr("*", "posexplode(longs) AS (long_at, long_mean)")
-        .where(f"opens OR {held}")
-        .selectExpr(*keys, "short_at", "long_at", f"if({held}, ret, 0D) AS r")
-    )
-    totals = aggregate(
-        earned,
-        [*keys, "short_at", "long_at"],
-        growth=F.product(F.expr("1 + r")),
-        total="sum(r)",
-        squares="sum(r * r)",
-    )
-    return totals.selectExpr(
+    fanned = days.selectExpr(
+        *keys,
+        *(f"{term} AS {name}" for name, term in TERMS.items()),
+        *(f"{mean(n, ago=1)} AS mean_{n}" for n in grid.longs),
+        f"{array(mean(n, ago=1) for n in grid.shorts)} AS short_means",
+    ).selectExpr("*", "posexplode_outer(short_means) AS (short_at, short_mean)")
+    sums = {
+        f"{name}_{n}": f"sum(if({trend('short_mean', f'mean_{n}')}, {name}, 0D))"
+        for n in grid.longs
+        for name in TERMS
+    }
+    cells = ", ".join(f"{n}, {', '.join(f'{name}_{n}' for name in TERMS)}" for n in grid.longs)
+    return aggregate(fanned, [*keys, "short_at"], n_days="count(*)", **sums, **more).selectExpr(
         *keys,
+        "n_days",
+        *more,
         f"{array(grid.shorts)}[short_at] AS short_w",
-        f"{array(grid.longs)}[long_at] AS long_w",
-        "growth",
-        "total",
-        "squares",
+        f"stack({len(grid.longs)}, {cells}) AS (long_w, {', '.join(TERMS)})",
     )
 
 
-def _blank(lengths: Sequence[int]) -> str:
-    return f"array_repeat(double(NULL), {len(lengths)})"
-
-
 def with_scores(totals: DataFrame, score: str) -> DataFrame:
     """Add ``valid``, and as ``sharpe`` the metric ``score`` of totals that span ``n_days``.
 
@@ -76,10 +61,11 @@ def with_scores(totals: DataFrame, score: str) -> DataFrame:
     moments = derive(
         totals,
         valid="short_w < long_w",
-        mean="try_divide(total, n_days)",
-        deviation="sqrt(try_divide(squares - try_divide(total * total, n_days), n_days - 1))",
+        growth="exp(log_growth)",
+        mean="total / n_days",
+        deviation="sqrt(try_divide(squares - total * total / n_days, n_days - 1))",
     )
-    return derive(moments, sharpe=f"if(valid AND n_days > 1, {score}, NULL)")
+    return derive(moments, sharpe=f"if(valid, {score}, NULL)")
 
 
 def highest(scores: DataFrame, keys: Sequence[str] = ("symbol",), **more: str) -> DataFrame:
@@ -112,6 +98,3 @@ def with_choice(scores: DataFrame, fallback: Pair, keys: Sequence[str] = ("symbo
         f"struct({fallback.short} AS short_w, {fallback.long} AS long_w, double(NULL) AS sharpe)"
     )
     return derive(tied, choice=f"coalesce({first}, {default})").drop("tied")
-
-
-IS_CHOICE = "(short_w = choice.short_w AND long_w = choice.long_w)"

@@ -1,9 +1,9 @@
-"""Exponential smoothing and many moving averages at once, as linear-time window plans."""
+"""Exponential smoothing as a linear-time window plan, without leaving the JVM."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -37,25 +37,3 @@ def with_decayed_sums(rows: DataFrame, series: Mapping[str, tuple[str, float]])
     for step in (weights, inside, totals, sums):
         rows = derive(rows, **step)
     return rows.drop(*weights, *totals)
-
-
-def with_means(rows: DataFrame, lengths: Iterable[int], timeline: Timeline = HISTORY) -> DataFrame:
-    """Add ``sma_N``, the mean of the last N closes, for each length; null until there are N.
-
-    Spark sums a sliding frame anew for every row. Here all windows are put together from a few
-    short sums at different lags, which takes about a twentieth of the additions for the standard
-    grid. Unlike differences of running totals, this loses no digits to prices outside the window.
-    """
-    lengths = sorted(set(lengths))
-    step = math.isqrt(lengths[-1])
-    pieces = {n: [(min(step, n - lag), lag) for lag in range(0, n, step)] for n in lengths}
-    needed = sorted({piece for parts in pieces.values() for piece in parts})
-    sums = {f"sum_{size}_0": timeline.trailing("sum(close_price)", size) for size, _ in needed}
-    lagged = {
-        f"sum_{size}_{lag}": timeline.previous(f"sum_{size}_0", lag) for size, lag in needed if lag
-    }
-    means = {
-        f"sma_{n}": f"({' + '.join(f'sum_{size}_{lag}' for size, lag in parts)}) / {n}"
-        for n, parts in pieces.items()
-    }
-    return derive(derive(derive(rows, **sums), **lagged), **means).drop(*sums, *lagged)

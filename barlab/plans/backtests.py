@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlab.operators import backtest, bars, holdout, in_sample
 from barlab.operators.requests import run_requests
+from barlab.operators.series import pack
 from barlab.operators.skew import narrow_to_symbols
 from barlab.plans import inputs
 from barlab.settings import STUDY, study_start
@@ -14,8 +15,8 @@ from barlab.sources.tables import read_table
 
 def backtest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20/60 rule day by day over five years, with and without the Wilder RSI gate."""
-    days = inputs.trading_days(spark, data_dir)
-    return backtest.run_pair(days, STUDY.default_pair, STUDY.rsi_limit).selectExpr(
+    series = inputs.trading_series(spark, data_dir)
+    return backtest.run_pair(series, STUDY.default_pair, STUDY.rsi_limit).selectExpr(
         "symbol", "gated", "trade_date", "signal", "held", "strategy_ret"
     )
 
@@ -29,7 +30,7 @@ def backtest_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' backtests over five years, each with its own symbol, windows and gate setting."""
     requests = read_table(spark, data_dir, "backtest_requests")
     closes = bars.usable_closes(narrow_to_symbols(inputs.loads(spark, data_dir), requests))
-    return run_requests(requests, in_sample.trading_days(bars.since(closes, study_start())))
+    return run_requests(requests, pack(in_sample.trading_days(bars.since(closes, study_start()))))
 
 
 def buy_and_hold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlab.operators import indicators
 from barlab.operators.bars import DAY, histories
-from barlab.operators.smoothing import with_means
+from barlab.operators.series import with_means
 from barlab.plans import inputs
 from barlab.settings import STUDY
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlab.model.stored import StoredNetwork, load_network
-from barlab.operators import bars, dataset, in_sample, indicators
+from barlab.operators import bars, dataset, in_sample, indicators, series
 from barlab.settings import HISTORY_START, study_start
 from barlab.sources.tables import read_table
 
@@ -37,12 +37,16 @@ def trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_sample.trading_days(bars.since(closes(spark, data_dir), study_start()))
 
 
+def trading_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.pack(trading_days(spark, data_dir))
+
+
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return in_sample.grid_scores(trading_days(spark, data_dir))
+    return in_sample.grid_scores(trading_series(spark, data_dir))
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return in_sample.strategy_panel(trading_days(spark, data_dir))
+    return in_sample.strategy_panel(trading_series(spark, data_dir))
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def refine_best_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsi_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-sample search under several RSI limits, to see how much the limit matters."""
-    return in_sample.sweep_rsi_limits(inputs.trading_days(spark, data_dir))
+    return in_sample.sweep_rsi_limits(inputs.trading_series(spark, data_dir))
 
 
 def walk_forward_search(spark: SparkSession, data_dir: str) -> DataFrame:

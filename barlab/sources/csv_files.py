@@ -1,7 +1,8 @@
 """CSV price files on disk, one per symbol.
 
 Files are written as ``<folder>/symbol=<name>/part-*.csv``. In ``<name>``, every byte of the symbol
-other than letters, digits, dots and hyphens is spelled ``~XX``, so any symbol is a safe path.
+other than letters, digits, dots and hyphens is spelled ``~XX``, so any symbol is a safe path. A
+name too long for a folder becomes ``~~`` and a hash, which a side table maps back to the symbol.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlab.functions.text import iso_date
 from barlab.operators.bars import DAY
-from barlab.operators.frames import aggregate, derive, spread
+from barlab.operators.frames import derive, spread
 from barlab.operators.quotes import FIELDS
 from barlab.sources.workspace import Workspace
 
+_LONGEST_NAME = 200
 _HEADERS = {column: header for header, column in FIELDS.items()}
 
 
@@ -23,55 +25,64 @@ def _encoded(symbol: str) -> str:
     name = f"url_encode({symbol})"
     for plain, spelled in (("%", "~"), ("+", "~20"), ("*", "~2A"), ("_", "~5F")):
         name = f"replace({name}, '{plain}', '{spelled}')"
-    return f"if({symbol} = '', '~', {name})"
+    return f"""CASE WHEN {symbol} = '' THEN '~'
+                    WHEN length({name}) > {_LONGEST_NAME} THEN concat('~~', sha2({symbol}, 256))
+                    ELSE {name} END"""
 
 
 def _decoded(name: str) -> str:
-    spelled = f"if({name} = '~', '', url_decode(replace({name}, '~', '%')))"
-    return f"if(contains({name}, '~'), {spelled}, {name})"
-
-
-def write_price_files(
-    bars: DataFrame, values: Sequence[str], workspace: Workspace, name: str
-) -> None:
-    """Write each symbol's days, oldest first, under the headers ``Date`` and those of ``values``."""
-    named = spread(derive(bars, symbol=_encoded("symbol")), "symbol")
-    lines = named.sortWithinPartitions(*DAY).selectExpr(
-        "symbol",
-        f"{iso_date('trade_date')} AS Date",
-        *(f"{column} AS `{_HEADERS[column]}`" for column in values),
-    )
-    writer = workspace.writer(name, lines).partitionBy("symbol").option("maxRecordsPerFile", 0)
-    writer.csv(workspace.path(name), header=True)
+    """The symbol that a name spells. Hashes, and names from other writers, stay as they are."""
+    spelled = f"if({name} = '~', '', try_url_decode(replace({name}, '~', '%')))"
+    return f"if(contains({name}, '~'), coalesce({spelled}, {name}), {name})"
+
 
+class PriceFolder:
+    """The ``price_files`` of a workspace, with ``Date`` and the headers of the ``values`` columns.
+
+    All these files are alike, so Spark's CSV source reads them.
+    """
 
-class WrittenFiles:
-    """What ``write_price_files`` wrote. All files are alike, so Spark's CSV source reads them."""
+    NAME = "price_files"
 
-    def __init__(self, spark: SparkSession, folder: str, values: Sequence[str]) -> None:
-        types = [f"`{_HEADERS[v]}` {'bigint' if v == 'volume' else 'double'}" for v in values]
+    def __init__(self, workspace: Workspace, values: Sequence[str]) -> None:
+        self.workspace, self.values, self.path = workspace, values, workspace.path(self.NAME)
+
+    def _has_hashed_names(self) -> bool:
+        return self.workspace.any_match(self.NAME, "symbol=~~*")
+
+    def write(self, bars: DataFrame) -> None:
+        """Replace the folder with one file per symbol, oldest day first."""
+        named = spread(derive(bars, symbol=_encoded("symbol")), "symbol")
+        lines = named.sortWithinPartitions(*DAY).selectExpr(
+            "symbol",
+            f"{iso_date('trade_date')} AS Date",
+            *(f"{name} AS `{_HEADERS[name]}`" for name in self.values),
+        )
+        writer = self.workspace.writer(self.NAME, lines).option("maxRecordsPerFile", 0)
+        writer.partitionBy("symbol").csv(self.path, header=True)
+        if self._has_hashed_names():
+            names = derive(bars.select("symbol").distinct(), name=_encoded("symbol"))
+            self.workspace.write("long_symbols", names.where("startswith(name, '~~')"))
+
+    def read(self) -> DataFrame:
+        """Every data line as a bar, with its ``date_text``, ``path`` and actual ``line_no``."""
+        types = [f"`{_HEADERS[v]}` {'bigint' if v == 'volume' else 'double'}" for v in self.values]
         schema = f"Date string, {', '.join(types)}, symbol string"
-        self._scan = spark.read.csv(
-            folder, schema, header=True, enforceSchema=False, mode="FAILFAST"
+        lines = self.workspace.spark.read.csv(
+            self.path, schema, header=True, enforceSchema=False, mode="FAILFAST"
+        ).selectExpr(
+            f"{_decoded('symbol')} AS symbol",
+            "CAST(Date AS DATE) AS trade_date",
+            "Date AS date_text",
+            *(f"`{_HEADERS[name]}` AS {name}" for name in self.values),
+            "_metadata.file_path AS path",
+            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
         )
-        self._symbol = f"{_decoded('symbol')} AS symbol"
-        self._values = {name: f"`{_HEADERS[name]}` AS {name}" for name in values}
-
-    def bars(self) -> DataFrame:
-        day = "CAST(Date AS DATE) AS trade_date"
-        return self._scan.selectExpr(self._symbol, day, *self._values.values())
-
-    def lines(self) -> DataFrame:
-        """Bars with their date as text and ``line_no``, the line's actual place in its file."""
-        place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
-        placed = self._scan.selectExpr(self._symbol, place, "Date", *self._values.values())
-        number = "row_number() OVER (PARTITION BY symbol ORDER BY place) AS line_no"
-        return placed.selectExpr("symbol", number, "Date AS date_text", *self._values)
-
-    def listing(self) -> DataFrame:
-        """The ``path`` and ``n_rows`` of every file."""
-        paths = self._scan.selectExpr(self._symbol, "_metadata.file_path AS path", "Date")
-        return aggregate(paths, ["symbol", "path"], n_rows="count(Date)")
+        if self._has_hashed_names():
+            names = self.workspace.read("long_symbols").toDF("spelled", "symbol")
+            lines = derive(lines.join(names, "symbol", "left"), symbol="coalesce(spelled, symbol)")
+        number = "row_number() OVER (PARTITION BY symbol ORDER BY place)"
+        return derive(lines, line_no=number).drop("place", "spelled")
 
 
 def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:

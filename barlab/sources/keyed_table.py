@@ -47,7 +47,8 @@ class KeyedTable:
         found = [(int(match[1]), int(match[2])) for match in names if match]
         spans = []
         for first, last in sorted(found, key=lambda span: (span[0], -span[1])):
-            if (not spans or first > spans[-1][1]) and self.workspace.has(self._folder(first, last)):
+            covered = spans and first <= spans[-1][1]
+            if not covered and self.workspace.has(self._folder(first, last)):
                 spans.append((first, last))
         return spans
 

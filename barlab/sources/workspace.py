@@ -52,6 +52,10 @@ class Workspace:
         entries = self._files.listStatus(folder) if self._files.exists(folder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def any_match(self, *pattern: str) -> bool:
+        """Whether anything in the folder matches a glob pattern."""
+        return bool(self._files.globStatus(self._locate(*pattern)))
+
     def has(self, name: str) -> bool:
         """Whether the table was written to the end. Half-written output does not count."""
         return self._files.exists(self._locate(name, "_SUCCESS"))

@@ -44,7 +44,10 @@ def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"symbol": symbols.dictionary, "versions": packed})
 
 
-def _merge(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _merge(
+    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Take new versions into a symbol's state, and give its bars if that changed anything."""
     known = before = bytes(state.get[0]) if state.exists else b""
     for rows in arrivals:
         known = _newest(np.frombuffer(b"".join([known, *rows["versions"]]), _VERSION)).tobytes()

@@ -51,7 +51,7 @@ class StreamJob(ABC):
         return reader.parquet(folder)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Work off what has arrived and stop or, given ``every`` as in ``5 minutes``, keep going."""
+        """Work off what has arrived and stop, or keep going at an interval like ``5 minutes``."""
         if self.table.next_number() and not self.workspace.names("checkpoint", "offsets"):
             raise RuntimeError(f"{self.workspace.root} has results but has lost their checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}

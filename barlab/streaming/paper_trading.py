@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlab.functions.signals import pair_trend
 from barlab.functions.windows import Timeline
-from barlab.operators.backtest import trade
+from barlab.operators.backtest import Rule, trade
 from barlab.operators.bars import DAY, close_versions
 from barlab.operators.frames import aggregate, derive, spread
 from barlab.operators.indicators import with_returns
-from barlab.operators.smoothing import with_means
+from barlab.operators.series import pack, unpack
 from barlab.settings import STUDY, Pair
 from barlab.streaming.job import StreamJob
 
@@ -57,7 +56,7 @@ def advance(accounts: DataFrame, loads: DataFrame, pair: Pair = STUDY.default_pa
         "trade_date AS settled",
         "inline(concat(coalesce(recent, array()), accepted))",
     )
-    days = trade(with_means(with_returns(bars), pair.lengths), {"rule": pair_trend(pair)})
+    days = trade(unpack(pack(with_returns(bars))), rule=Rule(*pair.lengths))
     newest_first = "sort_array(collect_list(struct(trade_date, close_price)), false)"
     totals = aggregate(
         derive(days, is_new="settled IS NULL OR trade_date > settled"),

@@ -115,7 +115,7 @@ def _price_files() -> Iterator[dict]:
     numbers += ["-", "", "0", "-2", "1_0", "١", "1e30", "-9.9", "99999999999999999999"]
     contents = {
         "NULL": None,
-        "BLANK": "﻿\r\n\n",
+        "BLANK": "\ufeff\r\n\n",
         "HEADER_ONLY": HEADER,
         "LOWER_CASE": f"{HEADER.lower()}\n{good}",
         "NO_VOLUME": "Date,Open,High,Low,Close\n2024-01-02,1,1,1,1",
@@ -124,7 +124,7 @@ def _price_files() -> Iterator[dict]:
         "SPACE_AS_DATE": f"{HEADER}\n{good}\n ",
         "TOO_OLD": f"{HEADER}\n2019-12-31,1,1,1,1,1",
         "LAST_LINE_WINS": f"\n{HEADER}\n{good}\n2024-01-03,1,1,1,1,1\n,9,9,9,9,9\n2024-01-02,1,2",
-        "SHUFFLED": '﻿Note,"Volume",Close,Close,Low,High,Open,"Date"\r\n'
+        "SHUFFLED": '\ufeffNote,"Volume",Close,Close,Low,High,Open,"Date"\r\n'
         '"a, ""b"", é",10.9,4,99,3,2,1,"2024-01-02 16:00:00",extra\r\n\r\n'
         '5" disk,1,1,1,1,1,1,2024-01-03T00\r\n',
         "CLOSES": "\n".join([HEADER, *(f"{day(i)},1,1,1,{n},1" for i, n in enumerate(numbers))]),
