@@ -12,7 +12,8 @@ _CELL = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?+[^,]*+)'
 
 def lines(content: str) -> str:
     """The non-empty LF or CRLF lines of a text, without a leading byte-order mark."""
-    return rf"array_remove(split({content}, r'\A\uFEFF|\r?\n|\r\z'), '')"
+    unmarked = rf"regexp_replace({content}, r'^\uFEFF', '')"
+    return rf"array_remove(split(replace(concat({unmarked}, '\n'), '\r\n', '\n'), '\n'), '')"
 
 
 def cells(line: str) -> str:

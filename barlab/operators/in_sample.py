@@ -99,6 +99,23 @@ def comparison(panel: DataFrame, study: Study = STUDY) -> DataFrame:
     )
 
 
+def gains(table: DataFrame) -> DataFrame:
+    """The study's conclusions per symbol, as differences between rows of a performance table."""
+
+    def lead(figure: str, strategy: str, other: str) -> str:
+        own, others = (f"max(if(strategy = '{s}', {figure}, NULL))" for s in (strategy, other))
+        return metrics.published(f"{own} - {others}")
+
+    return aggregate(
+        table,
+        ["symbol"],
+        sharpe_over_default=lead("sharpe", "optimized", "default"),
+        sharpe_over_benchmark=lead("sharpe", "optimized", "benchmark"),
+        gate_return_change=lead("ann_return", "optimized_rsi", "optimized"),
+        gate_volatility_change=lead("ann_volatility", "optimized_rsi", "optimized"),
+    )
+
+
 def buy_and_hold(days: DataFrame, study: Study = STUDY) -> DataFrame:
     """Unrounded figures of staying invested throughout."""
     figures = metrics.annual_figures(study.periods_per_year)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlab.jobs import in_sample as jobs
-from barlab.operators import bootstrap, in_sample, performance, search, universe
+from barlab.operators import bars, bootstrap, in_sample, performance, search, universe
 from barlab.operators.backtest import RULE_STRATEGIES
 from barlab.operators.bars import DAY
+from barlab.operators.series import pack
 from barlab.plans import inputs
+from barlab.settings import study_start
 from barlab.sources.tables import read_table
 from barlab.sources.workspace import scratch_folder
 
@@ -36,6 +38,18 @@ def performance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.annual_table(inputs.panel(spark, data_dir), RULE_STRATEGIES)
 
 
+def optimization_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, what the search adds to the default pair, and what the gate costs and saves."""
+    return in_sample.gains(performance_table(spark, data_dir))
+
+
+def fund_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The in-sample comparison for the funds that publish only a close."""
+    funds = bars.bars_from_marks(read_table(spark, data_dir, "close_series"))
+    series = pack(in_sample.trading_days(bars.since(funds, study_start())))
+    return in_sample.comparison(in_sample.strategy_panel(series))
+
+
 def yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strategies' results by calendar year, to see whether an advantage lasts."""
     return performance.yearly_table(inputs.panel(spark, data_dir), RULE_STRATEGIES)

@@ -12,6 +12,9 @@ RECOMMENDED = {
     # Streams keep every symbol's closes as state, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A study generates more classes than the default cache of 100 holds. Each eviction means
+    # compiling a class again and losing its JIT warm-up.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column operation slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -26,5 +29,6 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def parallelism(spark: SparkSession) -> int:
     """How many partitions keep the cluster busy: its shuffle setting, or one per core if more."""
-    shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffles = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffles, spark.sparkContext.defaultParallelism)

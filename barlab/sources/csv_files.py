@@ -15,7 +15,7 @@ from barlab.functions.text import iso_date
 from barlab.operators.bars import DAY
 from barlab.operators.frames import derive, spread
 from barlab.operators.quotes import FIELDS
-from barlab.sources.workspace import Workspace
+from barlab.sources.workspace import Workspace, count_matches
 
 _LONGEST_NAME = 200
 _HEADERS = {column: header for header, column in FIELDS.items()}
@@ -48,7 +48,7 @@ class PriceFolder:
         self.workspace, self.values, self.path = workspace, values, workspace.path(self.NAME)
 
     def _has_hashed_names(self) -> bool:
-        return self.workspace.any_match(self.NAME, "symbol=~~*")
+        return count_matches(self.workspace.spark, f"{self.path}/symbol=~~*") > 0
 
     def write(self, bars: DataFrame) -> None:
         """Replace the folder with one file per symbol, oldest day first."""

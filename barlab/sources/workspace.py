@@ -23,6 +23,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files or folders match a glob pattern."""
+    return len(_file_system(spark, pattern).globStatus(_hadoop_path(spark, pattern)) or [])
+
+
 class Workspace:
     """A job's output folder, with one named table in each subfolder.
 
@@ -32,8 +45,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, str(root).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = _file_system(spark, self.root)
         self._made: set[str] = set()
         if not self._files.exists(self._locate(_OWNER_MARK)):
             if self.names():
@@ -44,7 +56,7 @@ class Workspace:
         return "/".join((self.root, *parts))
 
     def _locate(self, *parts: str):
-        return self._hadoop_path(self.path(*parts))
+        return _hadoop_path(self.spark, self.path(*parts))
 
     def names(self, *parts: str) -> list[str]:
         """What the folder, or one of its subfolders, contains."""
@@ -52,10 +64,6 @@ class Workspace:
         entries = self._files.listStatus(folder) if self._files.exists(folder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def any_match(self, *pattern: str) -> bool:
-        """Whether anything in the folder matches a glob pattern."""
-        return bool(self._files.globStatus(self._locate(*pattern)))
-
     def has(self, name: str) -> bool:
         """Whether the table was written to the end. Half-written output does not count."""
         return self._files.exists(self._locate(name, "_SUCCESS"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barlab.sources.tables import read_table, table_path
+from barlab.sources.workspace import count_matches
 from barlab.streaming.job import StreamJob
 
 BATCHES = 3
@@ -17,11 +18,12 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     dealt out into more.
     """
     rows = read_table(job.spark, data_dir, job.source)
-    folder, n_files = table_path(data_dir, job.source), len(rows.inputFiles())
-    if n_files < batches:
-        dealt = rows.repartition(batches * max(1, job.spark.sparkContext.defaultParallelism // 2))
-        n_files = len(job.workspace.write("landing", dealt).inputFiles())
+    folder = table_path(data_dir, job.source)
+    if count_matches(job.spark, f"{folder}/*.parquet") < batches:
+        per_batch = max(1, job.spark.sparkContext.defaultParallelism // 2)
+        job.workspace.write("landing", rows.repartition(batches * per_batch))
         folder = job.workspace.path("landing")
+    n_files = count_matches(job.spark, f"{folder}/*.parquet")
     job.start(job.watch(folder, max(1, n_files // batches))).awaitTermination()
     job.workspace.discard("landing")
     return job.result()

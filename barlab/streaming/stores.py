@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlab.operators import price_files
 from barlab.operators.bars import DAY, LOAD_COLUMNS, OHLCV, USABLE, VERSION, latest_versions
-from barlab.operators.frames import cached
+from barlab.operators.frames import cached, latest, spread
 from barlab.sources.keyed_table import KeyedTable
 from barlab.streaming.job import StreamJob
 
@@ -54,9 +54,9 @@ class PriceFileStore(StreamJob):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        with cached(price_files.parse_newest(batch)) as parsed:
+        with cached(price_files.parse(spread(batch, "file_id"))) as parsed:
             self.quarantine.commit(price_files.rejected_files(parsed, batch), number)
-            self.table.commit(parsed, number)
+            self.table.commit(latest(parsed, self.keys, self.precedence), number)
 
     def result(self) -> DataFrame:
         return price_files.accepted_bars(self.table.read(), "file_id")
