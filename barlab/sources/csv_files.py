@@ -18,6 +18,7 @@ from barlab.operators.quotes import FIELDS
 from barlab.sources.workspace import Workspace, count_matches
 
 _LONGEST_NAME = 200
+_LONG_SYMBOLS = "_long_symbols/names"
 _HEADERS = {column: header for header, column in FIELDS.items()}
 
 
@@ -36,6 +37,15 @@ def _decoded(name: str) -> str:
     return f"if(contains({name}, '~'), coalesce({spelled}, {name}), {name})"
 
 
+def _spell_out(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace hashed names by their symbols, if the folder has any."""
+    spark, side_table = rows.sparkSession, f"{folder}/{_LONG_SYMBOLS}"
+    if not count_matches(spark, side_table):
+        return rows
+    joined = rows.join(spark.read.parquet(side_table), "symbol", "left")
+    return derive(joined, symbol="coalesce(spelled, symbol)").drop("spelled")
+
+
 class PriceFolder:
     """The ``price_files`` of a workspace, with ``Date`` and the headers of the ``values`` columns.
 
@@ -47,9 +57,6 @@ class PriceFolder:
     def __init__(self, workspace: Workspace, values: Sequence[str]) -> None:
         self.workspace, self.values, self.path = workspace, values, workspace.path(self.NAME)
 
-    def _has_hashed_names(self) -> bool:
-        return count_matches(self.workspace.spark, f"{self.path}/symbol=~~*") > 0
-
     def write(self, bars: DataFrame) -> None:
         """Replace the folder with one file per symbol, oldest day first."""
         named = spread(derive(bars, symbol=_encoded("symbol")), "symbol")
@@ -60,9 +67,10 @@ class PriceFolder:
         )
         writer = self.workspace.writer(self.NAME, lines).option("maxRecordsPerFile", 0)
         writer.partitionBy("symbol").csv(self.path, header=True)
-        if self._has_hashed_names():
-            names = derive(bars.select("symbol").distinct(), name=_encoded("symbol"))
-            self.workspace.write("long_symbols", names.where("startswith(name, '~~')"))
+        if count_matches(self.workspace.spark, f"{self.path}/symbol=~~*"):
+            names = bars.selectExpr(f"{_encoded('symbol')} AS symbol", "symbol AS spelled")
+            hashed = names.where("startswith(symbol, '~~')").distinct()
+            self.workspace.write(f"{self.NAME}/{_LONG_SYMBOLS}", hashed)
 
     def read(self) -> DataFrame:
         """Every data line as a bar, with its ``date_text``, ``path`` and actual ``line_no``."""
@@ -78,11 +86,8 @@ class PriceFolder:
             "_metadata.file_path AS path",
             "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
         )
-        if self._has_hashed_names():
-            names = self.workspace.read("long_symbols").toDF("spelled", "symbol")
-            lines = derive(lines.join(names, "symbol", "left"), symbol="coalesce(spelled, symbol)")
         number = "row_number() OVER (PARTITION BY symbol ORDER BY place)"
-        return derive(lines, line_no=number).drop("place", "spelled")
+        return derive(_spell_out(lines, self.path), line_no=number).drop("place")
 
 
 def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,9 +100,10 @@ def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
     named = derive(files, folder="regexp_extract(path, '/symbol=([^/]+)/[^/]+$')")
     stem = "regexp_extract(path, '([^/]*)[.][^/.]+$')"
-    return named.selectExpr(
+    table = named.selectExpr(
         "xxhash64(path, modificationTime) AS file_id",
         f"if(folder = '', {stem}, {_decoded('folder')}) AS symbol",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS saved_at",
         "make_valid_utf8(CAST(content AS STRING)) AS content",
     )
+    return _spell_out(table, folder)

@@ -204,6 +204,10 @@ def awkward_tables() -> dict[str, list[dict]]:
     }
 
 
+def as_arrow(sample_dir: str, name: str, rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, pq.read_schema(table_path(sample_dir, name)))
+
+
 def write_tables(
     folder: Path, sample_dir: str, rows: Mapping[str, list[dict]], keep_sample: Iterable[str]
 ) -> str:
@@ -211,6 +215,6 @@ def write_tables(
     for name in SCHEMAS:
         sample = pq.read_table(table_path(sample_dir, name))
         kept = sample if name in keep_sample else sample.slice(0, 0)
-        table = pa.concat_tables([kept, pa.Table.from_pylist(rows.get(name, []), sample.schema)])
+        table = pa.concat_tables([kept, as_arrow(sample_dir, name, rows.get(name, []))])
         pq.write_table(table, table_path(str(folder), name))
     return str(folder)

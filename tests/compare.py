@@ -25,6 +25,16 @@ def defined(data_dir: str, name: str) -> pa.Table:
     return sql(data_dir, definitions.statement(name))
 
 
+def column(rows: DataFrame, name: str, order: str = "trade_date") -> list:
+    """One column's values, in date order unless told otherwise."""
+    return [row[name] for row in sorted(rows.collect(), key=lambda row: row[order])]
+
+
+def tuples(rows: DataFrame, *names: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples."""
+    return sorted(map(tuple, rows.select(*names or "*").collect()))
+
+
 def _ordered(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     plain = [field for field in table.schema if not pa.types.is_list(field.type)]
