@@ -57,8 +57,8 @@ def _refresh_best_pairs(run: Run) -> DataFrame:
 
 
 def _model_signals(run: Run) -> StreamJob:
-    scalers = dataset.fit_scalers(run.split_rows())
-    return ModelSignals(run.spark, run.output, scalers, inputs.network(run.spark, run.data))
+    scalers, network = dataset.fit_scalers(run.split_rows()), inputs.network(run.spark, run.data)
+    return ModelSignals(run.spark, run.output, scalers, network, run.start)
 
 
 JOBS: dict[str, Callable[[Run], DataFrame]] = {
@@ -85,7 +85,7 @@ JOBS: dict[str, Callable[[Run], DataFrame]] = {
 
 STREAMS: dict[str, Callable[[Run], StreamJob]] = {
     "bar-store": lambda run: BarStore(run.spark, run.output),
-    "price-files": lambda run: PriceFileStore(run.spark, run.output),
+    "price-files": lambda run: PriceFileStore(run.spark, run.output, run.start),
     "indicators": lambda run: LatestIndicators(run.spark, run.output),
     "crossovers": lambda run: CrossoverAlerts(run.spark, run.output),
     "paper-trading": lambda run: PaperTrading(run.spark, run.output),

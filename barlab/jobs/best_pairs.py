@@ -69,12 +69,12 @@ class BestPairTable:
         self.pairs.commit(derive(best.join(old, "symbol", "full"), run_no=str(run)), run)
 
     def read(self) -> DataFrame:
-        """Each symbol's pair after and before the last run, and whether that ``refreshed`` it."""
-        last = self.pairs.next_number() - 1
+        """Each symbol's pair after and before the last refresh, and whether that searched it."""
+        refreshed = f"run_no > 0 AND run_no = {self.pairs.next_number() - 1}"
         return self.pairs.read().selectExpr(
             "symbol",
-            f"run_no > 0 AND run_no = {last} AS refreshed",
-            *(f"if(run_no = {last}, old_{name}, {name}) AS old_{name}" for name in PAIR),
+            f"{refreshed} AS refreshed",
+            *(f"if({refreshed}, old_{name}, {name}) AS old_{name}" for name in PAIR),
             *PAIR,
             "sharpe",
         )

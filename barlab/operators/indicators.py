@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from barlab.functions.indicators import rsi
 from barlab.functions.values import double
 from barlab.functions.windows import HISTORY
 from barlab.operators.bars import DAY, histories
@@ -14,7 +15,7 @@ from barlab.operators.frames import derive
 from barlab.operators.smoothing import with_decayed_sums
 from barlab.settings import FEATURES, STUDY, Study
 
-_RSI = "100 * try_divide(gains, gains + losses)"
+_RSI = rsi("gains", "losses")
 
 
 def with_returns(bars: DataFrame) -> DataFrame:

@@ -93,7 +93,8 @@ class PriceFolder:
 def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files under a folder, whatever their layout, as a table of price files.
 
-    A file's symbol is its name without ``.csv``, or comes from a ``symbol=<name>`` folder.
+    A file's symbol is its name without ``.csv``, or comes from a ``symbol=<name>`` folder. Like
+    every Spark file source, this passes over files of zero bytes and names that begin with ``_``.
     """
     files = spark.read.load(
         folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]"

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barlab.settings import STUDY, Study
 from barlab.sources.keyed_table import KeyedTable
 from barlab.sources.tables import SCHEMAS
 from barlab.sources.workspace import Workspace
@@ -21,14 +21,15 @@ class StreamJob(ABC):
     and the table takes it only if its commit is missing, so nothing is lost or doubled.
     """
 
-    source: ClassVar[str] = "daily_bars"
-    name: ClassVar[str]
-    schema: ClassVar[str]
-    keys: ClassVar[Sequence[str]] = ("symbol",)
-    precedence: ClassVar[Sequence[str]] = ()
+    # The input table whose rows arrive, then the arguments of the job's KeyedTable.
+    source: str = "daily_bars"
+    name: str
+    schema: str
+    keys: Sequence[str] = ("symbol",)
+    precedence: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self.spark, self.workspace = spark, Workspace(spark, output)
+    def __init__(self, spark: SparkSession, output: str, study: Study = STUDY) -> None:
+        self.spark, self.workspace, self.study = spark, Workspace(spark, output), study
         self.table = KeyedTable(self.workspace, self.name, self.schema, self.keys, self.precedence)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ class PaperTrading(StreamJob):
         recent array<struct<trade_date: date, close_price: double>>"""
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.table.commit(advance(self.table.read(), batch), number)
+        self.table.commit(advance(self.table.read(), batch, self.study.default_pair), number)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("last_bar_id", "recent")

@@ -10,6 +10,9 @@ from barlab.streaming.job import StreamJob
 
 BATCHES = 3
 
+# A large table takes more batches, so that a stop costs little and no batch is out of proportion.
+_MOST_FILES_PER_BATCH = 5000
+
 
 def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Stream the job's source table in no particular order, and return the job's result.
@@ -23,8 +26,8 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
         per_batch = max(1, job.spark.sparkContext.defaultParallelism // 2)
         job.workspace.write("landing", rows.repartition(batches * per_batch))
         folder = job.workspace.path("landing")
-    n_files = count_matches(job.spark, f"{folder}/*.parquet")
-    job.start(job.watch(folder, max(1, n_files // batches))).awaitTermination()
+    share = max(1, count_matches(job.spark, f"{folder}/*.parquet") // batches)
+    job.start(job.watch(folder, min(share, _MOST_FILES_PER_BATCH))).awaitTermination()
     job.workspace.discard("landing")
     return job.result()
 

@@ -1,29 +1,61 @@
 """Indicators, alerts and forecasts that follow the stream of loads.
 
-Each job runs the batch operators on the histories that a micro-batch changed, so its table always
+Each job works on the whole histories of the symbols that a micro-batch changed, so its table always
 equals what a batch run over everything received would give.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlab.functions.indicators import last_ema, last_wilder_rsi
 from barlab.functions.windows import HISTORY
 from barlab.model.scoring import FORECAST, forecast
 from barlab.model.stored import StoredNetwork
-from barlab.operators import indicators
 from barlab.operators.backtest import crossovers
-from barlab.operators.bars import DAY, histories, since
+from barlab.operators.bars import DAY, since
 from barlab.operators.dataset import INPUTS, standardize
 from barlab.operators.frames import cached, derive
-from barlab.settings import HISTORY_START, STUDY
+from barlab.operators.indicators import feature_rows
+from barlab.settings import HISTORY_START, STUDY, Study
 from barlab.streaming.histories import bars_of, changed_histories
 from barlab.streaming.job import StreamJob
 
 
-class _HistoryJob(StreamJob):
+class LatestIndicators(StreamJob):
+    """Each symbol's last bar with its exponential averages, MACD and Wilder RSI."""
+
+    name = "indicators"
+    schema = """symbol string, n_bars bigint, trade_date date, close_price double, fast double,
+        slow double, macd double, rsi double"""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return changed_histories(stream)
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        fast, slow = self.study.macd_spans
+        last = derive(
+            batch,
+            n_bars="size(closes)",
+            trade_date="date_from_unix_date(try_element_at(days, -1))",
+            close_price="try_element_at(closes, -1)",
+            fast=last_ema("closes", fast),
+            slow=last_ema("closes", slow),
+            rsi=last_wilder_rsi("closes", self.study.rsi_period),
+        )
+        self.table.commit(derive(last, macd="fast - slow"), number)
+
+    def result(self) -> DataFrame:
+        names = dict(zip(("fast", "slow"), (f"ema_{span}" for span in self.study.macd_spans)))
+        return self.table.read().where("n_bars > 0").withColumnsRenamed(names)
+
+
+class _RecomputingJob(StreamJob):
+    """Runs batch operators on the bars of the changed symbols."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return changed_histories(stream)
 
@@ -38,27 +70,7 @@ class _HistoryJob(StreamJob):
         """The rows to upsert for the changed ``symbols``, some of which may have no bars left."""
 
 
-class LatestIndicators(_HistoryJob):
-    """Each symbol's last bar with its exponential averages, MACD and Wilder RSI."""
-
-    name = "indicators"
-    schema = f"""symbol string, n_bars bigint, trade_date date, close_price double,
-        {", ".join(f"ema_{span} double" for span in STUDY.macd_spans)}, macd double, rsi double"""
-
-    def changes(self, symbols: DataFrame, bars: DataFrame) -> DataFrame:
-        rows = (
-            derive(histories(bars), n_bars=HISTORY.overall("count(*)"))
-            .transform(indicators.with_returns)
-            .transform(indicators.with_macd)
-            .transform(indicators.with_wilder_rsi)
-        )
-        return symbols.join(rows.where("pos = n_bars - 1"), "symbol", "left")
-
-    def result(self) -> DataFrame:
-        return self.table.read().where("n_bars IS NOT NULL")
-
-
-class CrossoverAlerts(_HistoryJob):
+class CrossoverAlerts(_RecomputingJob):
     """Buy and sell alerts of the default pair.
 
     A commit holds only new, amended and withdrawn alerts, so the commits are also the feed for
@@ -72,14 +84,14 @@ class CrossoverAlerts(_HistoryJob):
     def changes(self, symbols: DataFrame, bars: DataFrame) -> DataFrame:
         standing = self.result().join(symbols, "symbol", "left_semi")
         before = standing.selectExpr(*DAY, "side AS old_side", "close_price AS old_close")
-        compared = crossovers(bars).join(before, DAY, "full")
+        compared = crossovers(bars, self.study.default_pair).join(before, DAY, "full")
         return compared.where("NOT (side <=> old_side AND close_price <=> old_close)")
 
     def result(self) -> DataFrame:
         return self.table.read().where("side IS NOT NULL")
 
 
-class ModelSignals(_HistoryJob):
+class ModelSignals(_RecomputingJob):
     """Each symbol's forecast of the move after its last feature row.
 
     The first run stores the ``scalers``, and restarts keep to those, so that the inputs mean the
@@ -90,17 +102,23 @@ class ModelSignals(_HistoryJob):
     schema = "symbol string, trade_date date, logit_down double, logit_up double, signal int"
 
     def __init__(
-        self, spark: SparkSession, output: str, scalers: DataFrame, network: StoredNetwork
+        self,
+        spark: SparkSession,
+        output: str,
+        scalers: DataFrame,
+        network: StoredNetwork,
+        start: date = HISTORY_START,
+        study: Study = STUDY,
     ) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, study)
         if not self.workspace.has("scalers"):
             self.workspace.write("scalers", scalers)
-        self.scalers, self.network = self.workspace.read("scalers"), network
+        self.scalers, self.network, self.first_day = self.workspace.read("scalers"), network, start
 
     def changes(self, symbols: DataFrame, bars: DataFrame) -> DataFrame:
-        lookback = STUDY.training.lookback
+        lookback = self.study.training.lookback
         rows = derive(
-            indicators.feature_rows(since(bars, HISTORY_START)),
+            feature_rows(since(bars, self.first_day), self.study),
             pos=HISTORY.position,
             last=f"{HISTORY.overall('count(*)')} - 1",
         )

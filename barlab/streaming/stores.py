@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlab.operators import price_files
 from barlab.operators.bars import DAY, LOAD_COLUMNS, OHLCV, USABLE, VERSION, latest_versions
 from barlab.operators.frames import cached, latest, spread
+from barlab.settings import HISTORY_START
 from barlab.sources.keyed_table import KeyedTable
 from barlab.streaming.job import StreamJob
 
@@ -44,8 +47,9 @@ class PriceFileStore(StreamJob):
     schema = f"symbol string, saved_at timestamp_ntz, file_id bigint, bars array<struct<{_BAR}>>"
     precedence = price_files.FILE_VERSION
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, start: date = HISTORY_START) -> None:
         super().__init__(spark, output)
+        self.first_day = start
         self.quarantine = KeyedTable(
             self.workspace,
             "quarantine",
@@ -54,7 +58,7 @@ class PriceFileStore(StreamJob):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        with cached(price_files.parse(spread(batch, "file_id"))) as parsed:
+        with cached(price_files.parse(spread(batch, "file_id"), self.first_day)) as parsed:
             self.quarantine.commit(price_files.rejected_files(parsed, batch), number)
             self.table.commit(latest(parsed, self.keys, self.precedence), number)
 

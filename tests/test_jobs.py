@@ -135,7 +135,9 @@ def test_refreshing_searches_only_changed_symbols_and_survives_a_stop(spark, tab
         assert refreshed == {"GONE": True, "MOVED": True, "STILL": False}
     assert tuples(stored.pairs.last_changes(), "symbol") == [("GONE",), ("MOVED",)]
     at_once.refresh(loads)
+    at_once.refresh(loads)
     now = ["symbol", "short_w", "long_w", "sharpe"]
+    assert at_once.read().where("NOT refreshed AND old_long_w = long_w").count() == 2
     assert_same(stored.read().where("symbol != 'GONE'").select(now), at_once.read().select(now))
 
 
