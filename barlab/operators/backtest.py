@@ -14,7 +14,7 @@ from barlab.functions.signals import rsi_gate, trend
 from barlab.functions.windows import HISTORY
 from barlab.operators.bars import DAY, histories
 from barlab.operators.frames import derive
-from barlab.operators.series import HELPERS, day_before, mean, pack, unpack
+from barlab.operators.series import HELPERS, IS_LAST, day_before, mean, pack, unpack
 from barlab.settings import STUDY, Pair, Study
 
 RULE_STRATEGIES = ("default", "optimized", "optimized_rsi", "benchmark")
@@ -80,6 +80,7 @@ def run_strategies(series: DataFrame, pairs: DataFrame, study: Study = STUDY) ->
         short_mean=mean("short_w"),
         long_mean=mean("long_w"),
         benchmark_ret="ret",
+        is_last=IS_LAST,
     )
     return trade(
         days,
@@ -96,7 +97,7 @@ def _turns(bars: DataFrame, pair: Pair) -> DataFrame:
         *DAY,
         "close_price",
         "i AS pos",
-        "i = size(days) - 1 AS is_last",
+        f"{IS_LAST} AS is_last",
         f"{rule.signal} AS signal",
         f"{rule.signal} != {rule.held} AS turned",
     )

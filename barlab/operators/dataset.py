@@ -8,8 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barlab.functions.values import array, double
-from barlab.functions.windows import HISTORY
-from barlab.operators.bars import DAY
+from barlab.functions.windows import HISTORY, SPLIT
 from barlab.operators.frames import aggregate, derive
 from barlab.settings import FEATURES, STUDY, Study
 
@@ -115,12 +114,25 @@ def by_feature(scaled: DataFrame, *kept: str) -> DataFrame:
     return scaled.selectExpr(*kept, f"stack({len(FEATURES)}, {rows}) AS (feature, value)")
 
 
+def packed_splits(scaled: DataFrame) -> DataFrame:
+    """One row per symbol and split, with date-ordered arrays of its ``steps`` and ``inputs``."""
+    step = f"struct(trade_date, anchor, label, {array(INPUTS)} AS inputs)"
+    packed = aggregate(scaled, SPLIT.keys, steps=f"sort_array(collect_list({step}))")
+    return derive(packed, inputs="steps.inputs")
+
+
 def sequences(scaled: DataFrame, study: Study = STUDY) -> DataFrame:
     """One row per sample, with the rows before its anchor as ``inputs``, oldest first.
 
     This repeats every row ``lookback`` times, so it is for export only. Training and scoring
     shuffle the rows and cut the samples inside their tasks.
     """
-    before = HISTORY.earlier("collect_list(step)", study.training.lookback)
-    windows = derive(derive(scaled, step=array(INPUTS)), inputs=before)
-    return windows.where("anchor").selectExpr(*DAY, "split", "inputs", "label")
+    lookback = study.training.lookback
+    rows = packed_splits(scaled).selectExpr("*", "posexplode(steps) AS (i, step)")
+    return rows.where("step.anchor").selectExpr(
+        "symbol",
+        "step.trade_date",
+        "split",
+        f"slice(inputs, i - {lookback} + 1, {lookback}) AS inputs",
+        "step.label",
+    )

@@ -129,8 +129,7 @@ def buy_and_hold(days: DataFrame, study: Study = STUDY) -> DataFrame:
 
 def latest_advice(panel: DataFrame) -> DataFrame:
     """What each symbol's gated best pair says at its last close: buy, sell, hold or stay flat."""
-    last = derive(panel, next_date=HISTORY.following("trade_date")).where("next_date IS NULL")
-    return last.selectExpr(
+    return panel.where("is_last").selectExpr(
         *DAY,
         *PAIR,
         "short_mean",

@@ -16,6 +16,7 @@ from barlab.functions.windows import HISTORY, Timeline
 from barlab.operators.frames import aggregate, derive
 
 HELPERS = ("days", "i", "high", "low")
+IS_LAST = "(i = size(days) - 1)"
 
 
 def pack(rows: DataFrame, timeline: Timeline = HISTORY) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from barlab.functions.text import iso_date
 from barlab.operators.bars import DAY
@@ -58,19 +58,23 @@ class PriceFolder:
         self.workspace, self.values, self.path = workspace, values, workspace.path(self.NAME)
 
     def write(self, bars: DataFrame) -> None:
-        """Replace the folder with one file per symbol, oldest day first."""
+        """Overwrite the file of each symbol in ``bars``, oldest day first. Other files stay."""
         named = spread(derive(bars, symbol=_encoded("symbol")), "symbol")
         lines = named.sortWithinPartitions(*DAY).selectExpr(
             "symbol",
             f"{iso_date('trade_date')} AS Date",
             *(f"{name} AS `{_HEADERS[name]}`" for name in self.values),
         )
-        writer = self.workspace.writer(self.NAME, lines).option("maxRecordsPerFile", 0)
-        writer.partitionBy("symbol").csv(self.path, header=True)
+        self._by_symbol(self.NAME, lines).csv(self.path, header=True)
         if count_matches(self.workspace.spark, f"{self.path}/symbol=~~*"):
             names = bars.selectExpr(f"{_encoded('symbol')} AS symbol", "symbol AS spelled")
             hashed = names.where("startswith(symbol, '~~')").distinct()
-            self.workspace.write(f"{self.NAME}/{_LONG_SYMBOLS}", hashed)
+            side_table = f"{self.NAME}/{_LONG_SYMBOLS}"
+            self._by_symbol(side_table, hashed).parquet(self.workspace.path(side_table))
+
+    def _by_symbol(self, name: str, rows: DataFrame) -> DataFrameWriter:
+        writer = self.workspace.writer(name, rows).partitionBy("symbol")
+        return writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
 
     def read(self) -> DataFrame:
         """Every data line as a bar, with its ``date_text``, ``path`` and actual ``line_no``."""

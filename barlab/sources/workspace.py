@@ -69,14 +69,11 @@ class Workspace:
         return self._files.exists(self._locate(name, "_SUCCESS"))
 
     def writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        """A writer for ``path(name)`` that replaces the whole table and marks it complete."""
+        """A writer for ``path(name)`` that replaces the table and marks it complete."""
         if not self._files.exists(self._locate(name)):
             self._made.add(name)
-        return (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        )
+        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        return rows.write.mode("overwrite").options(**marked)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as Parquet and return them as read back, which also cuts their lineage."""

@@ -18,14 +18,15 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Stream the job's source table in no particular order, and return the job's result.
 
     The table's own files are streamed where they lie. Only a table with too few of them is first
-    dealt out into more.
+    copied into smaller ones.
     """
     rows = read_table(job.spark, data_dir, job.source)
     folder = table_path(data_dir, job.source)
     if count_matches(job.spark, f"{folder}/*.parquet") < batches:
-        per_batch = max(1, job.spark.sparkContext.defaultParallelism // 2)
-        job.workspace.write("landing", rows.repartition(batches * per_batch))
-        folder = job.workspace.path("landing")
+        n_files = batches * max(1, job.spark.sparkContext.defaultParallelism // 2)
+        folder, rows_per_file = job.workspace.path("landing"), max(1, rows.count() // n_files)
+        writer = job.workspace.writer("landing", rows)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     share = max(1, count_matches(job.spark, f"{folder}/*.parquet") // batches)
     job.start(job.watch(folder, min(share, _MOST_FILES_PER_BATCH))).awaitTermination()
     job.workspace.discard("landing")

@@ -64,10 +64,10 @@ def test_a_folder_is_loaded_and_its_broken_files_quarantined(spark, tmp_path, ou
 
 
 def test_export_writes_one_ordered_file_per_symbol_and_replaces_it(table, bars_of, output):
-    ingestion.export_bar_files(bars_of(GONE=[9], A=[9]), output)
+    ingestion.export_bar_files(bars_of(OTHER=[9], A=[9]), output)
     ingestion.export_bar_files(table("daily_bars", history("A", [1.5, 2.5])[::-1]), output)
-    (file,) = Path(output).rglob("*.csv")
-    assert file.parent.name == "symbol=A"
+    file, untouched = sorted(Path(output).rglob("*.csv"))
+    assert (file.parent.name, untouched.parent.name) == ("symbol=A", "symbol=OTHER")
     assert file.read_text().splitlines() == [
         HEADER,
         f"{day(0)},1.5,1.5,1.5,1.5,100",
