@@ -15,6 +15,20 @@ from barlab.settings import RUN_DAY, STUDY, Study, study_start
 from barlab.sources.keyed_table import KeyedTable
 from barlab.sources.workspace import Workspace
 
+_RUNS = "after timestamp_ntz, through timestamp_ntz"
+_PAIRS = """symbol string, run_no bigint, old_short_w int, old_long_w int, short_w int, long_w int,
+    sharpe double"""
+
+
+def _moment(moment: datetime | None) -> str:
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "CAST(NULL AS TIMESTAMP_NTZ)"
+
+
+def _loaded(loads: DataFrame, after: datetime | None, through: datetime | None) -> DataFrame:
+    if after:
+        loads = loads.where(f"loaded_at > {_moment(after)}")
+    return loads.where(f"loaded_at <= {_moment(through)}") if through else loads
+
 
 class BestPairTable:
     """The stored best pairs of the in-sample search, refreshed as loads arrive.
@@ -28,40 +42,36 @@ class BestPairTable:
         self, spark: SparkSession, output: str, run_day: date = RUN_DAY, study: Study = STUDY
     ) -> None:
         workspace = Workspace(spark, output)
+        workspace.bind_to(run_day, study)
         self.spark, self.start, self.study = spark, study_start(run_day), study
-        self.runs = KeyedTable(
-            workspace, "runs", "read_from timestamp_ntz, read_until timestamp_ntz", ["read_until"]
-        )
-        self.pairs = KeyedTable(
-            workspace,
-            "best_pairs",
-            """symbol string, run_no bigint, old_short_w int, old_long_w int, short_w int,
-            long_w int, sharpe double""",
-            ["symbol"],
-        )
+        self.runs = KeyedTable(workspace, "runs", _RUNS, ["through"])
+        self.pairs = KeyedTable(workspace, "best_pairs", _PAIRS, ["symbol"])
 
     def refresh(self, loads: DataFrame, until: datetime | None = None) -> None:
         """Search again the symbols with loads since the last run, and before ``until`` if given."""
         number = self.runs.next_number()
         last = self.runs.last_changes().first() if number else None
         if self.pairs.next_number() < number:
-            self._search(loads, last.read_from, last.read_until, number - 1)
-        since = last and last.read_until
-        if until is None:
-            newest = _loaded(loads, since, None).selectExpr("max(loaded_at)").first()[0]
-            until = newest and newest + timedelta(microseconds=1)
-        if until and not (since and until <= since):
-            bounds = f"SELECT {_moment(since)} AS read_from, {_moment(until)} AS read_until"
+            self._search(loads, last.after, last.through, number - 1)
+        after = last.through if last else None
+        if until:
+            through = until - timedelta(microseconds=1)
+        else:
+            (through,) = _loaded(loads, after, None).selectExpr("max(loaded_at)").first()
+        if through and (after is None or through > after):
+            bounds = f"SELECT {_moment(after)} AS after, {_moment(through)} AS through"
             self.runs.commit(self.spark.sql(bounds), number)
-            self._search(loads, since, until, number)
+            self._search(loads, after, through, number)
 
-    def _search(self, loads: DataFrame, since: datetime | None, until: datetime, run: int) -> None:
-        visible = _loaded(loads, None, until)
+    def _search(
+        self, loads: DataFrame, after: datetime | None, through: datetime, run: int
+    ) -> None:
+        visible = _loaded(loads, None, through)
         old = self.pairs.read().selectExpr("symbol", *(f"{name} AS old_{name}" for name in PAIR))
-        if since is None:
+        if after is None:
             closes = bars.usable_closes(visible)
         else:
-            changed = _loaded(loads, since, until).select("symbol").distinct()
+            changed = _loaded(loads, after, through).select("symbol").distinct()
             closes = bars.usable_closes(narrow_to_symbols(visible, changed))
             closes, old = (rows.join(changed, "symbol") for rows in (closes, old))
         days = in_sample.trading_days(bars.since(closes, self.start), self.study)
@@ -78,13 +88,3 @@ class BestPairTable:
             *PAIR,
             "sharpe",
         )
-
-
-def _moment(moment: datetime | None) -> str:
-    return f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "CAST(NULL AS TIMESTAMP_NTZ)"
-
-
-def _loaded(loads: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
-    if since:
-        loads = loads.where(f"loaded_at >= {_moment(since)}")
-    return loads.where(f"loaded_at < {_moment(until)}") if until else loads

@@ -82,6 +82,7 @@ def download_and_study(
     finished and redoes the rest; new downloads or settings need a new folder.
     """
     workspace = Workspace(downloads.sparkSession, output)
+    workspace.bind_to(run_day, study)
     if workspace.has("result"):
         return workspace.read("result")
     written = ingest_quotes_once(downloads, frames, output)

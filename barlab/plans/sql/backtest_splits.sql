@@ -1,6 +1,7 @@
 -- where window_pairs is default_pair
 WITH days AS (
-  SELECT symbol, unnest([false, true]) AS gated, trade_date, split, unnest([d.held, gated_held]) AS held,
+  SELECT symbol, unnest([false, true]) AS gated, trade_date, split,
+         unnest([d.held, gated_held]) AS held,
          unnest([d.held * ret, gated_held * ret]) AS strategy_ret
   FROM split_pair_days d
 )

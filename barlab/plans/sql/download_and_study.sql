@@ -8,8 +8,8 @@ WITH sharpes AS (
   FROM performance_table
   GROUP BY symbol
 )
-SELECT symbol, coalesce(status, 'no_data') AS status, coalesce(n_bars, 0) AS n_bars, short_w, long_w,
-       sharpes.* EXCLUDE (symbol)
+SELECT symbol, coalesce(status, 'no_data') AS status, coalesce(n_bars, 0) AS n_bars,
+       short_w, long_w, sharpes.* EXCLUDE (symbol)
 FROM (SELECT DISTINCT symbol FROM requested_tickers)
 LEFT JOIN (SELECT symbol, count(*) AS n_bars FROM study_bars GROUP BY symbol) USING (symbol)
 LEFT JOIN best_pair_in_sample USING (symbol)

@@ -1,7 +1,8 @@
 -- The cells of every non-empty line. Line 1 is the header.
 WITH split AS (
-  SELECT file_id, list_filter(regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n'),
-                              lambda line: line != '') AS lines
+  SELECT file_id,
+         list_filter(regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n'),
+                     lambda line: line != '') AS lines
   FROM newest_files
 )
 SELECT file_id, line_no,

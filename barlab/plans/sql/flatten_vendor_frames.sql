@@ -1,9 +1,10 @@
 WITH placed AS (
-  SELECT download_id, row_no, bar_time, unnest(cells) AS cell, generate_subscripts(cells, 1) AS place
+  SELECT download_id, row_no, bar_time,
+         unnest(cells) AS cell, generate_subscripts(cells, 1) AS place
   FROM (SELECT DISTINCT ON (download_id, row_no) * FROM vendor_frames)
 ), firsts AS (
-  SELECT download_id, row_no, bar_time, coalesce(cell.ticker, tickers[1]) AS symbol, cell.field AS field,
-         CASE WHEN isfinite(cell.amount) THEN cell.amount END AS amount
+  SELECT download_id, row_no, bar_time, coalesce(cell.ticker, tickers[1]) AS symbol,
+         cell.field AS field, CASE WHEN isfinite(cell.amount) THEN cell.amount END AS amount
   FROM placed LEFT JOIN downloads USING (download_id)
   WHERE cell IS NOT NULL AND symbol IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY download_id, row_no, symbol, field ORDER BY place) = 1

@@ -4,6 +4,7 @@ WITH figures AS (
   FROM strategy_returns
   GROUP BY ALL
 )
-SELECT symbol, strategy, n_days, round(yearly, 4) AS ann_return, round(volatility, 4) AS ann_volatility,
+SELECT symbol, strategy, n_days, round(yearly, 4) AS ann_return,
+       round(volatility, 4) AS ann_volatility,
        round(yearly / nullif(volatility, 0), 4) AS sharpe
 FROM figures

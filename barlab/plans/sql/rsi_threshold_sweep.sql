@@ -4,7 +4,8 @@ WITH earned AS (
   WHERE short_w < long_w
 ), scores AS (
   SELECT symbol, rsi_limit, short_w, long_w,
-         round((pow(product(1 + r), 252 / count(*)) - 1) / (stddev_samp(r) * sqrt(252)), 4) AS sharpe
+         round((pow(product(1 + r), 252 / count(*)) - 1) / (stddev_samp(r) * sqrt(252)), 4)
+           AS sharpe
   FROM earned
   GROUP BY ALL
   HAVING bool_or(r != 0)

@@ -1,2 +1,3 @@
-SELECT symbol, unnest((SELECT list(struct_pack(short_w, long_w)) FROM window_pairs), recursive := true)
+SELECT symbol,
+       unnest((SELECT list(struct_pack(short_w, long_w)) FROM window_pairs), recursive := true)
 FROM (SELECT DISTINCT symbol FROM study_bars)

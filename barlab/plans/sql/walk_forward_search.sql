@@ -8,7 +8,8 @@ WITH signals AS (
          long AS (run ROWS long_w - 1 PRECEDING)
 ), earned AS (
   SELECT symbol, short_w, long_w, year(trade_date)::INT AS trade_year, ret,
-         ret * lag(up::INT, 1, 0) OVER (PARTITION BY symbol, short_w, long_w ORDER BY trade_date) AS r
+         ret * lag(up::INT, 1, 0)
+           OVER (PARTITION BY symbol, short_w, long_w ORDER BY trade_date) AS r
   FROM signals
 ), years AS (
   SELECT symbol, short_w, long_w, trade_year, count(*) AS n_days,
@@ -17,7 +18,8 @@ WITH signals AS (
   GROUP BY ALL
 ), scored AS (
   SELECT symbol, years.trade_year, count(*) AS n_train, n_days, short_w, long_w,
-         CASE WHEN stddev_samp(r) = 0 THEN 0 ELSE avg(r) / stddev_samp(r) * sqrt(252) END AS train_sharpe,
+         CASE WHEN stddev_samp(r) = 0 THEN 0
+              ELSE avg(r) / stddev_samp(r) * sqrt(252) END AS train_sharpe,
          strategy_return, benchmark_return
   FROM years JOIN earned USING (symbol, short_w, long_w)
   WHERE earned.trade_year < years.trade_year

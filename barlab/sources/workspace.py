@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 _OWNER_MARK = "_BARLAB"
+_SETTINGS_MARK = "_SETTINGS-"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -52,6 +54,13 @@ class Workspace:
                 raise FileExistsError(f"{self.root} holds other files; name a new or empty folder")
             self._files.create(self._locate(_OWNER_MARK)).close()
 
+    def bind_to(self, *settings: object) -> None:
+        """For jobs that build on earlier output: refuse a folder begun with other settings."""
+        mark = _SETTINGS_MARK + hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+        if any(name.startswith(_SETTINGS_MARK) and name != mark for name in self.names()):
+            raise FileExistsError(f"{self.root} holds a run with other settings; name a new folder")
+        self._files.create(self._locate(mark)).close()
+
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
 

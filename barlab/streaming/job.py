@@ -30,6 +30,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, output: str, study: Study = STUDY) -> None:
         self.spark, self.workspace, self.study = spark, Workspace(spark, output), study
+        self.workspace.bind_to(self.name, study)
         self.table = KeyedTable(self.workspace, self.name, self.schema, self.keys, self.precedence)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

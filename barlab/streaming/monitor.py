@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlab.operators.bars import COMPLETE, DATED
 from barlab.operators.frames import aggregate
@@ -44,8 +43,8 @@ class LoadMonitor(StreamJob):
             "datediff(CAST(loaded_at AS DATE), trade_date) > 1 AS late",
             f"NOT ({DATED} AND {COMPLETE}) AS incomplete",
         )
-        first, last = records.selectExpr("min(load_date)", "max(load_date)").first()
-        covered = F.col("load_date").between(first, last)
+        first, last = records.selectExpr("string(min(load_date))", "string(max(load_date))").first()
+        covered = f"load_date BETWEEN DATE '{first}' AND DATE '{last}'" if first else "false"
         seen = self.records.stored_keys().where(covered)
         self.records.commit(records.distinct().join(seen, self.records.keys, "left_anti"), number)
 

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from barlab.operators.frames import InvalidInput
+from barlab.settings import Study
 from barlab.sources.keyed_table import KeyedTable
 from barlab.sources.tables import read_table
 from barlab.sources.workspace import Workspace, scratch_folder
@@ -32,6 +33,13 @@ def test_a_folder_with_foreign_files_is_left_alone(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["bars"]
 
 
+def test_a_run_is_continued_only_with_its_own_settings(spark, output):
+    Workspace(spark, output).bind_to(Study())
+    Workspace(spark, output).bind_to(Study())
+    with pytest.raises(FileExistsError, match="other settings"):
+        Workspace(spark, output).bind_to(Study(rsi_limit=70))
+
+
 def test_only_the_run_that_made_a_table_can_discard_it(spark, output):
     maker, later = Workspace(spark, output), Workspace(spark, output)
     maker.write("rows", row(spark, 1, 1))
