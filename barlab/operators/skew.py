@@ -13,6 +13,9 @@ from barlab.session import parallelism
 # The longest list of symbols that is sent to every executor, as 8-byte hashes.
 MAX_BROADCAST_SYMBOLS = 500_000
 
+# Lanes reach partitions by hash, so it takes several per partition to load these evenly.
+_LANES_PER_PARTITION = 8
+
 
 def with_lanes(
     many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, rows_per_lane: int
@@ -31,7 +34,7 @@ def with_lanes(
         .where("wanted > 1")
         .orderBy(F.desc("wanted"), *keys)
         .limit(partitions)
-        .selectExpr(*keys, f"least(wanted, {partitions}) AS n_lanes")
+        .selectExpr(*keys, f"least(wanted, {partitions * _LANES_PER_PARTITION}) AS n_lanes")
     )
 
     def assign(side: DataFrame, lane: str) -> DataFrame:

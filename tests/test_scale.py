@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from barlab.operators import skew
+from barlab.operators import quotes, skew
 from barlab.plans.catalog import QUERIES
+from tests.awkward_data import answer, download
 from tests.compare import tuples
 
 
@@ -64,6 +65,14 @@ def test_lanes_split_a_hot_key_and_keep_the_join_whole(spark):
     assert joined.groupBy("key", "lane").count().agg(F.max("count")).first()[0] < 500
 
 
+def test_a_frame_row_resent_in_bulk_is_flattened_once(table):
+    request = download(["A"])
+    frames = table("vendor_frames", answer(request, None, [1.0, 2.0]))
+    resent = frames.selectExpr("*", "explode(sequence(1, 60000)) AS copy").repartition(5, "copy")
+    flat = quotes.flatten_frames(table("downloads", [request]), resent.drop("copy"))
+    assert tuples(flat, "symbol", "close_price") == [("A", 1.0), ("A", 2.0)]
+
+
 def test_symbols_are_broadcast_only_while_they_are_few(bars_of, monkeypatch):
     rows, wanted = bars_of(A=[1], B=[1], C=[1]), bars_of(A=[1], B=[1])
     assert tuples(skew.narrow_to_symbols(rows, wanted), "symbol") == [("A",), ("B",)]
