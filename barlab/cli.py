@@ -94,6 +94,11 @@ STREAMS: dict[str, Callable[[Run], StreamJob]] = {
 }
 
 
+def _add_day(command: argparse.ArgumentParser, option: str, default: date, meaning: str) -> None:
+    description = f"{meaning}; default: {default}"
+    command.add_argument(option, type=date.fromisoformat, default=default, help=description)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barlab", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -103,17 +108,13 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="run a batch job into an output folder")
     job.add_argument("name", choices=JOBS)
     job.add_argument("--csv-folder", help="CSV files to use instead of the price_files table")
-    job.add_argument(
-        "--run-day", type=date.fromisoformat, default=RUN_DAY, help="end of the five study years"
-    )
+    _add_day(job, "--run-day", RUN_DAY, "day from which the in-sample study looks back")
     stream = commands.add_parser("stream", help="keep a table current from landing Parquet files")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder to watch")
     stream.add_argument("--every", help="interval such as '5 minutes'; default: catch up and stop")
     for command in (job, stream):
-        command.add_argument(
-            "--start", type=date.fromisoformat, default=HISTORY_START, help="first day of history"
-        )
+        _add_day(command, "--start", HISTORY_START, "first day of the hold-out study's history")
     for command in (query, job, stream):
         command.add_argument("--data", default=".", help="folder with the input tables")
         command.add_argument("--output", required=command is not query, help="folder for results")

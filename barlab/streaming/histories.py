@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barlab.operators.bars import close_versions
+from barlab.operators.frames import derive
 
 # One version of a day, whose close is NaN if it is unusable. Arrays of these travel as bytes.
 _VERSION = np.dtype([("day", "<i4"), ("loaded", "<i8"), ("bar_id", "<i8"), ("close", "<f8")])
+_HISTORY = "symbol string, changed_from int, days array<int>, closes array<double>"
 
 # Arrow batches that a task thins out together: a million rows at Spark's default batch size.
 _BATCHES_AT_ONCE = 100
@@ -44,6 +46,12 @@ def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"symbol": symbols.dictionary, "versions": packed})
 
 
+def _first_difference(before: bytes, after: bytes) -> int:
+    """The place of the first version that was replaced or inserted. ``after`` is never shorter."""
+    old, new = (np.frombuffer(versions, np.uint8) for versions in (before, after))
+    return np.append(new[: len(old)] != old, True).argmax() // _VERSION.itemsize
+
+
 def _merge(
     key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -55,12 +63,20 @@ def _merge(
         state.update((known,))
         versions = np.frombuffer(known, _VERSION)
         bars = versions[~np.isnan(versions["close"])]
-        days, closes = bars["day"].copy(), bars["close"].copy()
-        yield pd.DataFrame({"symbol": [key[0]], "days": [days], "closes": [closes]})
+        history = {
+            "symbol": key[0],
+            "changed_from": versions["day"][_first_difference(before, known)],
+            "days": bars["day"].copy(),
+            "closes": bars["close"].copy(),
+        }
+        yield pd.DataFrame([history])
 
 
 def changed_histories(loads: DataFrame) -> DataFrame:
-    """A stream with one row per symbol that a batch changed, holding all its current closes."""
+    """A stream with one row per symbol that a batch changed, holding all its current closes.
+
+    ``days`` and ``changed_from``, the earliest day with a new version, count from 1970-01-01.
+    """
     versions = close_versions(loads).selectExpr(
         "symbol",
         "unix_date(trade_date) AS day",
@@ -73,7 +89,7 @@ def changed_histories(loads: DataFrame) -> DataFrame:
         .groupBy("symbol")
         .applyInPandasWithState(
             _merge,
-            outputStructType="symbol string, days array<int>, closes array<double>",
+            outputStructType=_HISTORY,
             stateStructType="versions binary",
             outputMode="update",
             timeoutConf=GroupStateTimeout.NoTimeout,
@@ -81,6 +97,13 @@ def changed_histories(loads: DataFrame) -> DataFrame:
     )
 
 
+def changed_tails(histories: DataFrame, lead_in: int) -> DataFrame:
+    """Histories cut down to the changed days and all later ones, after ``lead_in`` earlier bars."""
+    unchanged = "size(filter(days, day -> day < changed_from))"
+    cut = derive(histories, start=f"greatest({unchanged} - {lead_in}, 0) + 1")
+    return derive(cut, **{name: f"slice({name}, start, size(days))" for name in ("days", "closes")})
+
+
 def bars_of(histories: DataFrame) -> DataFrame:
     """A batch of ``changed_histories`` as rows, which the batch operators take."""
     days = histories.selectExpr("symbol", "inline(arrays_zip(days, closes))")

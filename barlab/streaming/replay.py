@@ -34,7 +34,10 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
 
 
 def replay_in_load_order(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Land the loads in consecutive periods of about equal size, and run the job after each."""
+    """Land the loads in consecutive periods of about equal size, and run the job after each.
+
+    The job must not have seen any of them before, or they would reach it out of order.
+    """
     loads = read_table(job.spark, data_dir, job.source)
     shares = ", ".join(f"{n} / {batches}" for n in range(1, batches + 1))
     cuts = f"CAST(percentile_approx(loaded_at, array({shares}), 100) AS ARRAY<STRING>)"

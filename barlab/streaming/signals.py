@@ -1,6 +1,6 @@
 """Indicators, alerts and forecasts that follow the stream of loads.
 
-Each job works on the whole histories of the symbols that a micro-batch changed, so its table always
+Each job works on the histories of the symbols that a micro-batch changed, so its table always
 equals what a batch run over everything received would give.
 """
 
@@ -21,7 +21,7 @@ from barlab.operators.dataset import INPUTS, standardize
 from barlab.operators.frames import cached, derive
 from barlab.operators.indicators import feature_rows
 from barlab.settings import HISTORY_START, STUDY, Study
-from barlab.streaming.histories import bars_of, changed_histories
+from barlab.streaming.histories import bars_of, changed_histories, changed_tails
 from barlab.streaming.job import StreamJob
 
 
@@ -63,11 +63,11 @@ class _RecomputingJob(StreamJob):
         with cached(batch):
             # Reading the whole batch once advances the state; the plans below read the cache.
             batch.count()
-            self.table.commit(self.changes(batch.select("symbol"), bars_of(batch)), number)
+            self.table.commit(self.changes(batch), number)
 
     @abstractmethod
-    def changes(self, symbols: DataFrame, bars: DataFrame) -> DataFrame:
-        """The rows to upsert for the changed ``symbols``, some of which may have no bars left."""
+    def changes(self, histories: DataFrame) -> DataFrame:
+        """The rows to upsert for the changed ``histories``, some of which may be empty now."""
 
 
 class CrossoverAlerts(_RecomputingJob):
@@ -81,11 +81,18 @@ class CrossoverAlerts(_RecomputingJob):
     schema = "symbol string, trade_date date, side string, close_price double"
     keys = DAY
 
-    def changes(self, symbols: DataFrame, bars: DataFrame) -> DataFrame:
-        standing = self.result().join(symbols, "symbol", "left_semi")
+    def changes(self, histories: DataFrame) -> DataFrame:
+        # A change cannot reach earlier alerts, so a new last bar costs only one long window.
+        pair, changed = self.study.default_pair, histories.select("symbol", "changed_from")
+        alerts = crossovers(bars_of(changed_tails(histories, pair.long)), pair)
+        standing = self.result().join(changed, "symbol", "left_semi")
         before = standing.selectExpr(*DAY, "side AS old_side", "close_price AS old_close")
-        compared = crossovers(bars, self.study.default_pair).join(before, DAY, "full")
-        return compared.where("NOT (side <=> old_side AND close_price <=> old_close)")
+        return (
+            alerts.join(before, DAY, "full")
+            .where("NOT (side <=> old_side AND close_price <=> old_close)")
+            .join(changed, "symbol")
+            .where("unix_date(trade_date) >= changed_from")
+        )
 
     def result(self) -> DataFrame:
         return self.table.read().where("side IS NOT NULL")
@@ -115,10 +122,10 @@ class ModelSignals(_RecomputingJob):
             self.workspace.write("scalers", scalers)
         self.scalers, self.network, self.first_day = self.workspace.read("scalers"), network, start
 
-    def changes(self, symbols: DataFrame, bars: DataFrame) -> DataFrame:
+    def changes(self, histories: DataFrame) -> DataFrame:
         lookback = self.study.training.lookback
         rows = derive(
-            feature_rows(since(bars, self.first_day), self.study),
+            feature_rows(since(bars_of(histories), self.first_day), self.study),
             pos=HISTORY.position,
             last=f"{HISTORY.overall('count(*)')} - 1",
         )
@@ -126,7 +133,7 @@ class ModelSignals(_RecomputingJob):
         scaled = standardize(recent.join(self.scalers, "symbol"))
         sample = scaled.selectExpr(*DAY, "pos = last AS anchor", *INPUTS)
         forecasts = forecast(sample, self.network, lookback).selectExpr(*DAY, *FORECAST)
-        return symbols.join(forecasts, "symbol", "left")
+        return histories.select("symbol").join(forecasts, "symbol", "left")
 
     def result(self) -> DataFrame:
         return self.table.read().where("signal IS NOT NULL")

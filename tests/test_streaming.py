@@ -61,6 +61,17 @@ def test_corrections_withdraw_alerts_and_commits_hold_only_changes(spark, table,
     assert tuples(alerts.table.last_changes()) == withdrawn
 
 
+def test_alerts_are_right_when_batches_end_on_or_just_before_one(spark, table, feed, output):
+    rows = history("A", walk(400, 1))
+    expected = backtest.crossovers(table("daily_bars", rows))
+    turns = [(on - day(0)).days for (on,) in tuples(expected, "trade_date")]
+    cuts = [0, turns[1], turns[2] + 1, turns[2] + 2, len(rows)]
+    alerts = CrossoverAlerts(spark, output)
+    for start, end in zip(cuts, cuts[1:]):
+        result = feed(alerts, rows[start:end])
+    assert_same(result, expected)
+
+
 @pytest.mark.parametrize("after_writing", [False, True])
 def test_state_survives_a_stop_on_either_side_of_a_commit(spark, feed, output, after_writing):
     rows = history("A", range(1, 31))
