@@ -14,15 +14,16 @@ _SETTINGS_MARK = "_SETTINGS-"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="barlab-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+    A session that runs in a single process may leave that unset, and gets a temporary path.
+    """
+    context, name = spark.sparkContext, f"{purpose}-{uuid.uuid4().hex}"
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return f"{shared.rstrip('/')}/{name}"
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return f"{tempfile.gettempdir()}/barlab-{context.applicationId}/{name}"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -64,6 +65,10 @@ class Workspace:
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
 
+    def qualified(self, *parts: str) -> str:
+        """An absolute path with its scheme, for readers that lack Hadoop's defaults."""
+        return self._files.makeQualified(self._locate(*parts)).toString()
+
     def _locate(self, *parts: str):
         return _hadoop_path(self.spark, self.path(*parts))
 
