@@ -26,19 +26,23 @@ def with_lanes(
     has a bounded number of rows per key, which are copied into each of the key's lanes.
 
     With P partitions, a key outside the P most frequent holds less than an average partition, and
-    keeps a single lane. The broadcast list of hot keys therefore never exceeds P rows.
+    keeps a single lane. The broadcast list of hot keys therefore never exceeds P rows. It holds
+    their hashes, so that keys with a null are found and dealt out like any others.
     """
     partitions = parallelism(many.sparkSession)
+    most_lanes = partitions * _LANES_PER_PARTITION
+    key_hash = f"xxhash64({', '.join(keys)})"
     hot = F.broadcast(
-        aggregate(many, keys, wanted=f"ceil(count(*) / {rows_per_lane})")
-        .where("wanted > 1")
-        .orderBy(F.desc("wanted"), *keys)
+        aggregate(many.selectExpr(f"{key_hash} AS hot_key"), ["hot_key"], n_rows="count(*)")
+        .where(f"n_rows > {rows_per_lane}")
+        .orderBy(F.desc("n_rows"), "hot_key")
         .limit(partitions)
-        .selectExpr(*keys, f"least(wanted, {partitions * _LANES_PER_PARTITION}) AS n_lanes")
+        .selectExpr("hot_key", f"least(ceil(n_rows / {rows_per_lane}), {most_lanes}) AS n_lanes")
     )
 
     def assign(side: DataFrame, lane: str) -> DataFrame:
-        return derive(side.join(hot, list(keys), "left"), lane=lane).drop("n_lanes")
+        joined = side.join(hot, F.expr(f"{key_hash} = hot_key"), "left")
+        return derive(joined, lane=lane).drop("hot_key", "n_lanes")
 
     return (
         assign(many, f"pmod(xxhash64({spread_by}), coalesce(n_lanes, 1))"),
