@@ -23,7 +23,7 @@ RULE_STRATEGIES = ("default", "optimized", "optimized_rsi", "benchmark")
 class Rule(NamedTuple):
     """Be long while the short average is above the long one, and the RSI below any limit.
 
-    The lengths are numbers or names of columns.
+    The lengths are numbers, or names of columns that ``unpack`` was given.
     """
 
     short: int | str
@@ -76,7 +76,7 @@ def run_strategies(series: DataFrame, pairs: DataFrame, study: Study = STUDY) ->
     """
     chosen = pairs.where("short_w IS NOT NULL").selectExpr("symbol", "short_w", "long_w")
     days = derive(
-        unpack(series.join(chosen.hint("shuffle_hash"), "symbol")),
+        unpack(series.join(chosen.hint("shuffle_hash"), "symbol"), "short_w", "long_w"),
         short_mean=mean("short_w"),
         long_mean=mean("long_w"),
         benchmark_ret="ret",

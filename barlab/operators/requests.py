@@ -9,7 +9,7 @@ from barlab.functions.signals import rsi_gate
 from barlab.operators.backtest import Rule
 from barlab.operators.frames import derive, spread
 from barlab.operators.performance import summarize
-from barlab.operators.series import day_before, unpack
+from barlab.operators.series import day_before, unpack, with_spans
 from barlab.operators.skew import with_lanes
 from barlab.settings import STUDY, Study
 
@@ -26,7 +26,8 @@ def run_requests(requests: DataFrame, series: DataFrame, study: Study = STUDY) -
     rules = asked.where(_VALID).selectExpr(*_RULE).distinct()
     rules, series = with_lanes(rules, series, ["symbol"], "short_w, long_w", rows_per_lane=64)
     lane = ["symbol", "lane"]
-    days = unpack(spread(rules, *lane).join(spread(series, *lane).hint("merge"), lane))
+    paired = spread(rules, *lane).join(with_spans(spread(series, *lane)).hint("merge"), lane)
+    days = unpack(paired, "short_w", "long_w")
     gate = rsi_gate(study.rsi_limit, day_before("rsi"))
     held = f"(NOT gated OR {gate}) AND {Rule('short_w', 'long_w').held}"
     figures = {

@@ -1,9 +1,11 @@
-"""Packed series, which give moving averages of any length at constant cost.
+"""Packed series, which give moving averages of any length from a few additions.
 
 A sliding window frame is summed anew for every row, and cannot take its length from a column. So
-a history is packed into one array, ``days``, along with running totals of the close. Once the
-array is exploded again, any mean is a difference of two totals and any earlier day an index away,
-all inside one generated loop. With one row per day, the calendar bounds the array.
+a history is packed into one array, ``days``. Beside it go the sums of the last 1, 2, 4, ... closes
+at every day. Once the array is exploded again, any mean adds up one such span for each binary digit
+of its length, and any earlier day is an index away, all inside one generated loop. Nothing is ever
+subtracted, so a mean depends on the closes in its window alone. With one row per day, the calendar
+bounds the arrays.
 """
 
 from __future__ import annotations
@@ -15,30 +17,49 @@ from pyspark.sql import DataFrame
 from barlab.functions.windows import HISTORY, Timeline
 from barlab.operators.frames import aggregate, derive
 
-HELPERS = ("days", "i", "high", "low")
+HELPERS = ("days", "i", "spans", "window_sums")
 IS_LAST = "(i = size(days) - 1)"
 
 
 def pack(rows: DataFrame, timeline: Timeline = HISTORY) -> DataFrame:
-    """One row per timeline, with all other columns as the date-ordered structs in ``days``.
-
-    The sum of the earlier closes comes in two parts: ``high`` as added up, and ``low`` for the
-    digits that each addition lost. Differences then stay exact enough to recognize a tie.
-    """
+    """One row per timeline, with all other columns as the date-ordered structs in ``days``."""
     placing = (*timeline.keys, timeline.order)
     fields = ", ".join(name for name in rows.columns if name not in placing)
-    lost = "least(high, close_price) - (high + close_price - greatest(high, close_price))"
-    rows = derive(rows, high=f"coalesce({timeline.earlier('sum(close_price)')}, 0D)")
-    rows = derive(rows, low=f"coalesce({timeline.earlier(f'sum({lost})')}, 0D)")
-    day = f"struct({timeline.order}, {fields}, high, low)"
+    day = f"struct({timeline.order}, {fields})"
     return aggregate(rows, timeline.keys, days=f"sort_array(collect_list({day}))")
 
 
-def unpack(series: DataFrame) -> DataFrame:
+def _extended(span: str, earlier: str) -> str:
+    """At every day, a ``span`` of ``2 ** k`` closes plus the ``earlier`` sum just before it."""
+    return f"transform({span}, (own, j) -> own + coalesce(get({earlier}, j - shiftleft(1, k)), 0D))"
+
+
+def with_spans(series: DataFrame) -> DataFrame:
+    """Add ``spans``, whose entry ``k`` has the sum of the last ``2 ** k`` closes at every day.
+
+    ``unpack`` does this itself. Doing it earlier pays before a join that repeats a series.
+    """
+    if "spans" in series.columns:
+        return series
+    doubled = f"(so_far, k) -> array_append(so_far, {_extended('so_far[k]', 'so_far[k]')})"
+    levels = "sequence(0, greatest(length(bin(size(days))) - 2, 0))"
+    return derive(series, spans=f"aggregate({levels}, array(days.close_price), {doubled})")
+
+
+def unpack(series: DataFrame, *length_columns: str) -> DataFrame:
     """One row per day again, on which ``mean`` and ``day_before`` work.
 
-    Leave ``days`` behind before the next window or shuffle, which would copy it for every row.
+    ``length_columns`` are the columns of the series from which ``mean`` will take a length. Leave
+    the ``HELPERS`` behind before the next window or shuffle, which would copy them for every row.
     """
+    series = with_spans(series)
+    sums = [
+        f"""aggregate(filter(sequence(0, size(spans) - 1), k -> getbit(bigint({name}), k) = 1),
+            array_repeat(0D, 0), (so_far, k) -> {_extended("spans[k]", "so_far")}) AS {name}"""
+        for name in length_columns
+    ]
+    if sums:
+        series = derive(series, window_sums=f"struct({', '.join(sums)})")
     # No series is empty. The outer form adds no filter for that, which would keep two readers of
     # the same series from sharing its shuffle.
     placed = series.selectExpr("*", "posexplode_outer(days) AS (i, day)")
@@ -52,9 +73,12 @@ def day_before(column: str) -> str:
 
 def mean(length: int | str, ago: int = 0) -> str:
     """Mean of the ``length`` closes that end ``ago`` days back, null if there are fewer."""
-    last, first = f"get(days, i - {ago})", f"get(days, i - ({length} - 1 + {ago}))"
-    between = f"{last}.high - {first}.high + ({last}.low - {first}.low)"
-    return f"(({between} + {last}.close_price) / {length})"
+    if isinstance(length, str):
+        total = f"get(window_sums.{length}, i - {ago})"
+    else:
+        digits = [k for k in range(length.bit_length()) if length >> k & 1]
+        total = " + ".join(f"get(get(spans, {k}), i - {ago + length % 2**k})" for k in digits)
+    return f"if(i + {1 - ago} >= {length}, ({total}) / {length}, NULL)"
 
 
 def with_means(rows: DataFrame, lengths: Iterable[int], timeline: Timeline = HISTORY) -> DataFrame:

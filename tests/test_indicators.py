@@ -5,7 +5,8 @@ from pytest import approx
 
 from barlab.operators import indicators
 from barlab.operators.bars import histories
-from barlab.operators.series import with_means
+from barlab.operators.frames import derive
+from barlab.operators.series import HELPERS, mean, pack, unpack, with_means
 from tests.awkward_data import day, walk
 from tests.compare import assert_same, column
 
@@ -53,6 +54,16 @@ def test_means_recover_full_precision_after_an_outlier(returns_of):
     assert means[5:] == approx([0.07] * 46, rel=1e-13, abs=0)
 
 
+@pytest.mark.parametrize("huge", [[3.4028235e38, 1e30, 9.99e37], [1.7e308, 1.7e308, 1.0]])
+def test_a_mean_depends_only_on_its_window(returns_of, huge):
+    closes = walk(30, 1) + huge + walk(270, 2)
+    series = derive(pack(returns_of(closes)), length="13")
+    means = derive(unpack(series, "length"), fixed=mean(13), chosen=mean("length")).drop(*HELPERS)
+    expected = [np.mean(closes[end - 13 : end]) for end in range(46, len(closes) + 1)]
+    for name in ("fixed", "chosen"):
+        assert column(means, name)[45:] == approx(expected, rel=1e-14)
+
+
 def test_flat_prices_give_exact_zeros_and_no_features(returns_of, bars_of):
     rows = indicators.with_volatility(indicators.with_macd(returns_of([100.1] * 200)))
     assert set(column(rows, "macd")) == {0}
