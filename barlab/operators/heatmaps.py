@@ -71,27 +71,32 @@ def best_plateaus(scores: DataFrame, grid: Grid = STUDY.grid) -> DataFrame:
 def profitable_regions(scores: DataFrame, grid: Grid = STUDY.grid) -> DataFrame:
     """One row per connected area of positive cells, which touch by a side, with its peak.
 
-    A symbol's positive cells form a 64-bit mask. Each cell floods the mask from its own bit, and
-    the flooded bits name its region, so connected components need neither a join nor a loop of
-    jobs. The grid can therefore have at most 64 cells.
+    Neighbours in a row of the matrix form a run. A symbol's runs are then labelled in one sweep
+    from the top: each takes over the regions of the runs that it touches in the row above. That
+    needs neither a join nor a loop of jobs, for a grid of any size.
     """
-    height, width = len(grid.shorts), len(grid.longs)
-    if height * width > 64:
-        raise ValueError(f"regions need a grid of at most 64 cells, got {height} x {width}")
-
-    def outside_column(x: int) -> str:
-        return f"~({' | '.join(f'shiftleft(1L, {y * width + x})' for y in range(height))})"
-
-    grown = f"""area
-        | shiftleft(area & {outside_column(width - 1)}, 1)
-        | shiftrightunsigned(area & {outside_column(0)}, 1)
-        | shiftleft(area, {width})
-        | shiftrightunsigned(area, {width})"""
-    cells = derive(_placed(scores.where("sharpe > 0"), grid), bit=f"shiftleft(1L, y * {width} + x)")
-    flooded = derive(
-        derive(cells, mask="bit_or(bit) OVER (PARTITION BY symbol)"),
-        region=f"aggregate(sequence(1, bit_count(mask)), bit, (area, _) -> mask & ({grown}))",
+    cells = derive(
+        _placed(scores.where("sharpe > 0"), grid),
+        run="x - row_number() OVER (PARTITION BY symbol, y ORDER BY x)",
+    )
+    runs = aggregate(
+        cells,
+        ["symbol", "y", "run"],
+        west="min(x)",
+        east="max(x)",
+        cells="collect_list(struct(short_w, long_w, sharpe))",
+    )
+    packed = aggregate(
+        runs, ["symbol"], runs="sort_array(collect_list(struct(y, west, east, cells)))"
+    )
+    touches = "runs[j].y = run.y - 1 AND runs[j].west <= run.east AND runs[j].east >= run.west"
+    taken_over = "transform(so_far, old -> if(array_contains(touched, old), size(so_far), old))"
+    step = f"""transform(array(filter(so_far, (old, j) -> {touches})),
+        touched -> array_append({taken_over}, size(so_far)))[0]"""
+    swept = derive(packed, region=f"aggregate(runs, array_repeat(0, 0), (so_far, run) -> {step})")
+    labelled = swept.selectExpr("symbol", "inline_outer(arrays_zip(region, runs))").selectExpr(
+        "symbol", "region", "inline(runs.cells)"
     )
-    return highest(flooded, ["symbol", "region"], mean_sharpe="avg(sharpe)").selectExpr(
+    return highest(labelled, ["symbol", "region"], mean_sharpe="avg(sharpe)").selectExpr(
         "symbol", *PAIR, "sharpe AS peak_sharpe", "n_scored AS n_cells", "mean_sharpe"
     )

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from barlab.operators import dataset, fine_search, heatmaps, holdout, in_sample, search, universe
@@ -60,8 +62,30 @@ def test_regions_follow_long_chains_but_not_diagonals_or_edges(spark):
     regions = heatmaps.profitable_regions(scores_of(spark, cells))
     expected = [(5, 30, 25), (25, 100, 1), (30, 90, 1), (35, 100, 2), (40, 30, 1)]
     assert tuples(regions, *PAIR, "n_cells") == expected
-    with pytest.raises(ValueError, match="64 cells"):
-        heatmaps.profitable_regions(scores_of(spark, cells), DENSE_GRID)
+
+
+def test_regions_of_the_dense_grid_equal_a_flood_fill(spark):
+    draw = random.Random(1)
+    scores = {(pair.short, pair.long): draw.uniform(-0.4, 0.6) for pair in DENSE_GRID.pairs}
+    left, expected = {cell for cell, score in scores.items() if score > 0}, []
+    while left:
+        region = [left.pop()]
+        for short, long in region:
+            near = {(short - 1, long), (short + 1, long), (short, long - 1), (short, long + 1)}
+            region += near & left
+            left -= near
+        expected.append((*max(region, key=scores.get), len(region)))
+    table = scores_of(spark, [("A", *cell, score) for cell, score in scores.items()])
+    regions = heatmaps.profitable_regions(table, DENSE_GRID)
+    assert tuples(regions, *PAIR, "n_cells") == sorted(expected)
+
+
+def test_coarse_and_dense_searches_agree_after_huge_closes(bars_of):
+    closes = walk(300, 1)
+    closes[30:33] = 3.4028235e38, 1e30, 9.99e37
+    days = in_sample.trading_days(bars_of(A=closes))
+    dense = fine_search.exhaustive(days, STUDY.grid).drop("coarse_sharpe")
+    assert_same(dense, search.highest(in_sample.grid_scores(pack(days))))
 
 
 def test_matrix_and_cells_are_inverse(spark):
