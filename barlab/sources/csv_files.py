@@ -1,23 +1,32 @@
 """CSV price files on disk, one per symbol.
 
-Files are written as ``<folder>/symbol=<name>/part-*.csv``. In ``<name>``, every byte of the symbol
-other than letters, digits, dots and hyphens is spelled ``~XX``, so any symbol is a safe path. A
-name too long for a folder becomes ``~~`` and a hash, which a side table maps back to the symbol.
+Files are written as ``<folder>/bucket=<b>-of-<n>/symbol=<name>/part-*.csv``. One task writes all of
+a hash bucket, so a commit moves whole buckets and a listing is spread over them.
+
+In ``<name>``, every byte of the symbol other than letters, digits, dots and hyphens is spelled
+``~XX``, so any symbol is a safe path. A name too long for a folder becomes ``~~`` and a hash, which
+a side table maps back to the symbol.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from barlab.functions.text import iso_date
 from barlab.operators.bars import DAY
 from barlab.operators.frames import derive, spread
 from barlab.operators.quotes import FIELDS
+from barlab.session import parallelism
+from barlab.sources.folders import read_files
 from barlab.sources.workspace import Workspace, count_matches
 
+# Spark lists folders in tasks once there are more than 32.
+_FEWEST_BUCKETS = 40
 _LONGEST_NAME = 200
+_HASHED = "startswith(symbol, '~~')"
 _LONG_SYMBOLS = "_long_symbols/names"
 _HEADERS = {column: header for header, column in FIELDS.items()}
 
@@ -57,29 +66,43 @@ class PriceFolder:
     def __init__(self, workspace: Workspace, values: Sequence[str]) -> None:
         self.workspace, self.values, self.path = workspace, values, workspace.path(self.NAME)
 
-    def write(self, bars: DataFrame) -> None:
-        """Overwrite the file of each symbol in ``bars``, oldest day first. Other files stay."""
-        named = spread(derive(bars, symbol=_encoded("symbol")), "symbol")
-        lines = named.sortWithinPartitions(*DAY).selectExpr(
+    def replace(self, bars: DataFrame) -> None:
+        """Make the folder hold one file for each symbol in ``bars``, and nothing else."""
+        n_buckets = max(_FEWEST_BUCKETS, 4 * parallelism(self.workspace.spark))
+        self._write(bars, n_buckets, "static")
+
+    def update(self, bars: DataFrame) -> None:
+        """Overwrite the file of each symbol in ``bars``. Other symbols' files stay."""
+        buckets = [name for name in self.workspace.names(self.NAME) if name.startswith("bucket=")]
+        if buckets:
+            self._write(bars, int(buckets[0].rpartition("-of-")[2]), "dynamic")
+        else:
+            self.replace(bars)
+
+    def _write(self, bars: DataFrame, n_buckets: int, overwrite: str) -> None:
+        bucket = f"concat(pmod(xxhash64(symbol), {n_buckets}), '-of-{n_buckets}')"
+        named = spread(derive(bars, bucket=bucket, symbol=_encoded("symbol")), "bucket")
+        seen = Observation()
+        watched = named.observe(seen, F.count_if(F.expr(_HASHED)).alias("n_hashed"))
+        lines = watched.sortWithinPartitions("bucket", *DAY).selectExpr(
+            "bucket",
             "symbol",
             f"{iso_date('trade_date')} AS Date",
             *(f"{name} AS `{_HEADERS[name]}`" for name in self.values),
         )
-        self._by_symbol(self.NAME, lines).csv(self.path, header=True)
-        if count_matches(self.workspace.spark, f"{self.path}/symbol=~~*"):
+        options = {"partitionOverwriteMode": overwrite, "maxRecordsPerFile": 0}
+        writer = self.workspace.writer(self.NAME, lines).options(**options)
+        writer.partitionBy("bucket", "symbol").csv(self.path, header=True)
+        if seen.get["n_hashed"]:
             names = bars.selectExpr(f"{_encoded('symbol')} AS symbol", "symbol AS spelled")
-            hashed = names.where("startswith(symbol, '~~')").distinct()
             side_table = f"{self.NAME}/{_LONG_SYMBOLS}"
-            self._by_symbol(side_table, hashed).parquet(self.workspace.path(side_table))
-
-    def _by_symbol(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        writer = self.workspace.writer(name, rows).partitionBy("symbol")
-        return writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+            writer = self.workspace.writer(side_table, names.where(_HASHED).distinct())
+            writer.options(**options).partitionBy("symbol").parquet(self.workspace.path(side_table))
 
     def read(self) -> DataFrame:
         """Every data line as a bar, with its ``date_text``, ``path`` and actual ``line_no``."""
         types = [f"`{_HEADERS[v]}` {'bigint' if v == 'volume' else 'double'}" for v in self.values]
-        schema = f"Date string, {', '.join(types)}, symbol string"
+        schema = f"Date string, {', '.join(types)}, bucket string, symbol string"
         lines = self.workspace.spark.read.csv(
             self.path, schema, header=True, enforceSchema=False, mode="FAILFAST"
         ).selectExpr(
@@ -97,18 +120,16 @@ class PriceFolder:
 def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files under a folder, whatever their layout, as a table of price files.
 
-    A file's symbol is its name without ``.csv``, or comes from a ``symbol=<name>`` folder. Like
-    every Spark file source, this passes over files of zero bytes and names that begin with ``_``.
+    A file's symbol is its name without ``.csv``, or comes from a ``symbol=<name>`` folder. Every
+    file is in the table, however small it is and whatever its name begins with.
     """
-    files = spark.read.load(
-        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]"
-    )
+    files = read_files(spark, folder, ".csv")
     named = derive(files, folder="regexp_extract(path, '/symbol=([^/]+)/[^/]+$')")
     stem = "regexp_extract(path, '([^/]*)[.][^/.]+$')"
     table = named.selectExpr(
-        "xxhash64(path, modificationTime) AS file_id",
+        "xxhash64(path, modified_micros) AS file_id",
         f"if(folder = '', {stem}, {_decoded('folder')}) AS symbol",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS saved_at",
+        "CAST(timestamp_micros(modified_micros) AS TIMESTAMP_NTZ) AS saved_at",
         "make_valid_utf8(CAST(content AS STRING)) AS content",
     )
     return _spell_out(table, folder)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 _OWNER_MARK = "_BARLAB"
-_SETTINGS_MARK = "_SETTINGS-"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,6 +33,11 @@ def _file_system(spark: SparkSession, path: str):
     return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """An absolute path with its scheme, for readers that lack Hadoop's defaults."""
+    return _file_system(spark, path).makeQualified(_hadoop_path(spark, path)).toString()
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many files or folders match a glob pattern."""
     return len(_file_system(spark, pattern).globStatus(_hadoop_path(spark, pattern)) or [])
@@ -55,19 +59,19 @@ class Workspace:
                 raise FileExistsError(f"{self.root} holds other files; name a new or empty folder")
             self._files.create(self._locate(_OWNER_MARK)).close()
 
-    def bind_to(self, *settings: object) -> None:
+    def bind_to(self, *settings: object, topic: str = "settings") -> None:
         """For jobs that build on earlier output: refuse a folder begun with other settings."""
-        mark = _SETTINGS_MARK + hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
-        if any(name.startswith(_SETTINGS_MARK) and name != mark for name in self.names()):
-            raise FileExistsError(f"{self.root} holds a run with other settings; name a new folder")
+        prefix = f"_{topic.upper()}-"
+        mark = prefix + hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+        if any(name.startswith(prefix) and name != mark for name in self.names()):
+            raise FileExistsError(f"{self.root} holds a run with other {topic}; name a new folder")
         self._files.create(self._locate(mark)).close()
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
 
     def qualified(self, *parts: str) -> str:
-        """An absolute path with its scheme, for readers that lack Hadoop's defaults."""
-        return self._files.makeQualified(self._locate(*parts)).toString()
+        return qualified_path(self.spark, self.path(*parts))
 
     def _locate(self, *parts: str):
         return _hadoop_path(self.spark, self.path(*parts))
@@ -98,6 +102,12 @@ class Workspace:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*map(self.path, names))
 
+    def rename(self, table: str, old: str, new: str) -> None:
+        """Rename a folder inside a table that this very object created."""
+        places = self._locate(table, old), self._locate(table, new)
+        if table not in self._made or not self._files.rename(*places):
+            raise OSError(f"cannot rename {self.path(table, old)}")
+
     def discard(self, name: str) -> None:
         """Remove a table if this very object created it, and leave it alone otherwise."""
         if name in self._made:

@@ -53,21 +53,30 @@ def test_a_folder_is_loaded_and_its_broken_files_quarantined(spark, tmp_path, ou
     reordered = b"Note,Volume,Close,Low,High,Open,Date\n\xff,1,2,3,4,5,2024-01-02"
     (folder / "^A B.CSV").write_bytes(reordered)
     (folder / "BROKEN.csv").write_text("<html>Busy</html>")
+    (folder / "EMPTY.csv").touch()
+    for name in (".SPX.csv", "deep/er/_X.csv", "_temporary/UNFINISHED.csv", "notes.txt"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(csv_text([3.0]))
     loaded = ingestion.load_price_folder(spark, str(folder), output)
     assert tuples(loaded, *DAY, "close_price") == [
+        (".SPX", day(0), 3.0),
         ("0057.ZB", day(0), 1.5),
         ("0057.ZB", day(1), 2.5),
         ("^A B", date(2024, 1, 2), 2.0),
+        ("_X", day(0), 3.0),
     ]
     quarantined = tuples(spark.read.parquet(f"{output}/quarantine"), "symbol", "reason", "content")
-    assert quarantined == [("BROKEN", "no_date_column", "<html>Busy</html>")]
+    assert quarantined == [
+        ("BROKEN", "no_date_column", "<html>Busy</html>"),
+        ("EMPTY", "empty", ""),
+    ]
 
 
-def test_export_writes_one_ordered_file_per_symbol_and_replaces_it(table, bars_of, output):
+def test_an_export_holds_one_ordered_file_per_current_symbol(table, bars_of, output):
     ingestion.export_bar_files(bars_of(OTHER=[9], A=[9]), output)
     ingestion.export_bar_files(table("daily_bars", history("A", [1.5, 2.5])[::-1]), output)
-    file, untouched = sorted(Path(output).rglob("*.csv"))
-    assert (file.parent.name, untouched.parent.name) == ("symbol=A", "symbol=OTHER")
+    (file,) = Path(output).rglob("*.csv")
+    assert file.parent.name == "symbol=A"
     assert file.read_text().splitlines() == [
         HEADER,
         f"{day(0)},1.5,1.5,1.5,1.5,100",
