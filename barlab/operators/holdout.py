@@ -6,12 +6,14 @@ ratio. A pair that never trades scores 0. Averages start afresh in each split; f
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlab.functions import metrics
 from barlab.functions.text import percent
-from barlab.functions.values import double
+from barlab.functions.values import array, double
 from barlab.functions.windows import HISTORY, SPLIT, Timeline
 from barlab.operators import search
 from barlab.operators.backtest import RULE_STRATEGIES, run_pair, run_strategies
@@ -54,7 +56,10 @@ def _scored(totals: DataFrame, study: Study) -> DataFrame:
 def grid_scores(rows: DataFrame, study: Study = STUDY) -> DataFrame:
     """Every symbol's training score in every cell of the grid."""
     # A first row earns nothing. It is kept so that a symbol without training rows gets its cells.
-    training = _packed(rows.where("split = 'train' OR pos = 0"))
+    return _search(_packed(rows.where("split = 'train' OR pos = 0")), study)
+
+
+def _search(training: DataFrame, study: Study) -> DataFrame:
     totals = search.pair_totals(unpack(training), study.grid, ["symbol"])
     return _scored(totals, study).selectExpr("symbol", *PAIR, "valid", "sharpe")
 
@@ -139,6 +144,19 @@ def run_test_rows(
 ) -> DataFrame:
     """The rule strategies on all test rows, so that positions carry into the ``evaluated`` ones."""
     test = _packed(rows.where("split = 'test'"), "rsi", "evaluated", *carried)
+    return _trade(test, pairs, carried, study)
+
+
+def search_and_run(rows: DataFrame, *carried: str, study: Study = STUDY) -> DataFrame:
+    """``run_test_rows`` with the pairs that the training rows select, in one pass over ``rows``."""
+    # Both splits are slices of one series. Behind a shuffle, it is built once.
+    series = _packed(rows, "rsi", "evaluated", "n_train", *carried).hint("rebalance", "symbol")
+    training = derive(series, days="slice(days, 1, greatest(days[0].n_train, 1))")
+    test = derive(series, days="slice(days, days[0].n_train + 1, size(days))")
+    return _trade(test, best_pairs(_search(training, study), study), carried, study)
+
+
+def _trade(test: DataFrame, pairs: DataFrame, carried: Sequence[str], study: Study) -> DataFrame:
     return run_strategies(test, pairs, study).selectExpr(
         "symbol", "trade_date", *PAIR, "evaluated", "ret", *RULE_RETURNS, *carried
     )
@@ -146,8 +164,10 @@ def run_test_rows(
 
 def with_model_returns(forecasts: DataFrame) -> DataFrame:
     """Trade the forecast ``signal``. The model holds nothing on its first evaluated row."""
-    held = derive(forecasts, model_held=HISTORY.previous("signal", default="0"))
-    return derive(held, model_ret="if(model_held = 1, ret, 0D)")
+    # Fresh forecasts bring the signal before them along, which saves a shuffle.
+    fresh = "previous_signal" in forecasts.columns
+    before = "previous_signal" if fresh else HISTORY.previous("signal", default="0")
+    return derive(derive(forecasts, model_held=before), model_ret="if(model_held = 1, ret, 0D)")
 
 
 def hit_rates(forecasts: DataFrame) -> DataFrame:
@@ -173,16 +193,32 @@ def total_returns(panel: DataFrame) -> DataFrame:
     return aggregate(panel, ["symbol", *PAIR], n_eval="count(*)", **_PERIOD, **totals)
 
 
+def with_captions(totals: DataFrame, study: Study = STUDY) -> DataFrame:
+    """Add ``captions`` and ``total_texts`` to ``total_returns``, in the order of its columns."""
+    strategies = [column.removesuffix("_ret") for column in (*RULE_RETURNS, "model_ret")]
+    return derive(
+        totals,
+        captions=array(_caption(strategy, study) for strategy in strategies),
+        total_texts=array(percent(f"{strategy}_return") for strategy in strategies),
+    )
+
+
+def _caption(strategy: str, study: Study) -> str:
+    if strategy in ("benchmark", "model"):
+        return f"'{_CAPTIONS[strategy]}'"
+    short, long = study.default_pair.lengths if strategy == "default" else PAIR
+    return f"concat('{_CAPTIONS[strategy]} (', {short}, '/', {long}, ')')"
+
+
 def labelled_report(panel: DataFrame, study: Study = STUDY) -> DataFrame:
     """The totals for reading: one captioned row per strategy, with the return as a percentage."""
     days = by_strategy(panel, STRATEGIES, ["symbol", "trade_date", *PAIR])
     totals = summarize(days, ["symbol", "strategy", *PAIR], **_PERIOD)
-    names = " ".join(f"WHEN '{strategy}' THEN '{name}'" for strategy, name in _CAPTIONS.items())
-    windows = "concat('(', short_w, '/', long_w, ')')"
+    captions = " ".join(f"WHEN '{name}' THEN {_caption(name, study)}" for name in STRATEGIES)
     return with_strategy_windows(totals, study.default_pair).selectExpr(
         "symbol",
         "strategy",
-        f"concat_ws(' ', CASE strategy {names} END, {windows}) AS caption",
+        f"CASE strategy {captions} END AS caption",
         *PAIR,
         *_PERIOD,
         f"{metrics.TOTAL_RETURN} AS total_return",

@@ -6,7 +6,10 @@ frame row says about one requested ticker on a day inside the requested range.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barlab.functions.text import iso_date
 from barlab.functions.values import finite, whole_number
@@ -39,6 +42,15 @@ def _bounded(downloads: DataFrame) -> DataFrame:
     )
 
 
+def only_tickers(downloads: DataFrame, symbols: Sequence[str]) -> DataFrame:
+    """The downloads as if only ``symbols`` had been asked for.
+
+    Other tickers become null in their place, as unlabelled cells belong to whichever stands first.
+    """
+    kept = F.transform("tickers", lambda ticker: F.when(ticker.isin(*symbols), ticker))
+    return downloads.withColumn("tickers", kept)
+
+
 def requested_tickers(downloads: DataFrame) -> DataFrame:
     """One row per download and distinct ticker in it, with the date range asked for."""
     return _bounded(downloads).selectExpr(
@@ -133,9 +145,14 @@ def download_outcomes(downloads: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def answer_from_loads(downloads: DataFrame, loads: DataFrame) -> DataFrame:
-    """The stored bars that each download asks for. Requests for a popular ticker are salted."""
+    """The stored bars that each download asks for.
+
+    Only the requested symbols and dates are scanned, and requests for a popular ticker are salted.
+    """
     requests = requested_tickers(downloads).where("start_date < end_date")
-    bars = usable_bars(narrow_to_symbols(loads, requests))
+    start, end = requests.selectExpr("string(min(start_date))", "string(max(end_date))").first()
+    asked = f"trade_date >= DATE '{start}' AND trade_date < DATE '{end}'" if start else "false"
+    bars = usable_bars(narrow_to_symbols(loads.where(asked), requests))
     requests, bars = with_lanes(requests, bars, ["symbol"], "download_id", 256)
     answers = requests.join(bars, ["symbol", "lane"]).where(_IN_RANGE)
     return answers.selectExpr("download_id", *DAY, *OHLCV)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from barlab.operators.frames import aggregate, derive
 from barlab.session import parallelism
 
-# The longest list of symbols that is sent to every executor, as 8-byte hashes.
+# The longest list of symbols that is written into a filter, and the longest that is sent to every
+# executor, as 8-byte hashes.
+MAX_LISTED_SYMBOLS = 100
 MAX_BROADCAST_SYMBOLS = 500_000
 
 # Lanes reach partitions by hash, so it takes several per partition to load these evenly.
@@ -50,13 +52,25 @@ def with_lanes(
     )
 
 
-def narrow_to_symbols(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop other symbols than those of ``wanted`` before any shuffle, if these are few.
+def symbol_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops all symbols but those of ``wanted`` before any shuffle, if these are few.
 
-    This only saves work. With too many symbols to broadcast all rows stay, and the caller's own
-    join on the symbol, after repeated versions are gone, makes the selection.
+    This only saves work. A handful become a condition that reaches the scan, and more are
+    broadcast. With too many for that all rows stay, and the caller's own join on the symbol, after
+    repeated versions are gone, makes the selection.
     """
-    hashes = wanted.selectExpr("xxhash64(symbol) AS symbol_hash").distinct()
-    if hashes.count() > MAX_BROADCAST_SYMBOLS:
-        return rows
-    return rows.join(F.broadcast(hashes), F.expr("xxhash64(symbol) = symbol_hash"), "left_semi")
+    symbols = wanted.select("symbol").distinct()
+    n_symbols = symbols.count()
+    if n_symbols > MAX_BROADCAST_SYMBOLS:
+        return lambda rows: rows
+    if n_symbols > MAX_LISTED_SYMBOLS:
+        hashes = F.broadcast(symbols.selectExpr("xxhash64(symbol) AS symbol_hash"))
+        return lambda rows: rows.join(hashes, F.expr("xxhash64(symbol) = symbol_hash"), "left_semi")
+    listed = [row.symbol for row in symbols.collect()]
+    condition = F.col("symbol").isin(listed) | (F.col("symbol").isNull() & F.lit(None in listed))
+    return lambda rows: rows.where(condition)
+
+
+def narrow_to_symbols(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``symbol_filter`` applied at once."""
+    return symbol_filter(wanted)(rows)
