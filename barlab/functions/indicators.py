@@ -1,12 +1,16 @@
 """Indicator formulas.
 
-The ``last_`` ones fold a date-ordered array of closes. Where only the latest value is wanted, that
-takes neither a window nor a shuffle.
+``SMOOTHED`` is all that the recursive indicators remember of a history. ``smoothed_through``
+carries it over further bars, which takes neither a window nor a shuffle.
 """
 
 from __future__ import annotations
 
 from barlab.functions.values import double
+from barlab.settings import Study
+
+SMOOTHED = """struct<n_bars: bigint, trade_date: date, close_price: double, fast: double,
+    slow: double, gain: double, loss: double>"""
 
 
 def rsi(gains: str, losses: str) -> str:
@@ -14,18 +18,21 @@ def rsi(gains: str, losses: str) -> str:
     return f"(100 * try_divide({gains}, {gains} + {losses}))"
 
 
-def last_ema(closes: str, span: int) -> str:
-    step = f"ema + {double(2 / (span + 1))} * (close - ema)"
-    return f"aggregate({closes}, get({closes}, 0), (ema, close) -> {step})"
-
+def smoothed_through(before: str, bars: str, study: Study) -> str:
+    """The state after a date-ordered array of bars. It is null before a history's first bar.
 
-def last_wilder_rsi(closes: str, period: int) -> str:
-    """Weighing change ``i`` by ``1 / i`` at first gives the plain means to start from."""
-    change = f"({closes}[i] - {closes}[i - 1])"
-    step = ", ".join(
-        f"mean.{name} + (greatest({sign}{change}, 0D) - mean.{name}) / least(i, {period}) AS {name}"
+    Weighing change ``i`` by ``1 / i`` at first gives the plain means that Wilder's start from.
+    """
+    emas = [
+        f"""coalesce(was.{name} + {double(2 / (span + 1))} * (bar.close_price - was.{name}),
+            bar.close_price) AS {name}"""
+        for name, span in zip(("fast", "slow"), study.macd_spans)
+    ]
+    moves = [
+        f"""coalesce(was.{name} + (greatest({sign}(bar.close_price - was.close_price), 0D)
+            - was.{name}) / least(was.n_bars, {study.rsi_period}), 0D) AS {name}"""
         for name, sign in (("gain", "+"), ("loss", "-"))
-    )
-    folded = f"""aggregate(sequence(1, size({closes}) - 1), struct(0D AS gain, 0D AS loss),
-                           (mean, i) -> struct({step}), mean -> {rsi("mean.gain", "mean.loss")})"""
-    return f"if(size({closes}) > {period}, {folded}, NULL)"
+    ]
+    last = "bar.trade_date AS trade_date, bar.close_price AS close_price"
+    step = f"struct(coalesce(was.n_bars, 0L) + 1 AS n_bars, {last}, {', '.join(emas + moves)})"
+    return f"aggregate({bars}, {before}, (was, bar) -> {step})"

@@ -6,12 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_STATE = "org.apache.spark.sql.execution.streaming.state"
-
 RECOMMENDED = {
-    # Streams keep every symbol's closes as state, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A study generates more classes than the default cache of 100 holds. Each eviction means
     # compiling a class again and losing its JIT warm-up.
     "spark.sql.codegen.cache.maxEntries": "2000",

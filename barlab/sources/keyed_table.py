@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from barlab.operators.frames import latest
 from barlab.sources.workspace import Workspace
 
+Narrow = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable:
     """A table with one row per key, changed by commits that are numbered from 0.
@@ -58,16 +60,17 @@ class KeyedTable:
             return self.workspace.spark.range(0).selectExpr(*nulls).limit(0).to(self._stored)
         return self.workspace.read(*(self._folder(*span) for span in spans), schema=self._stored)
 
-    def _rows(self, spans: Sequence[tuple[int, int]]) -> DataFrame:
-        rows = self._scan(spans)
+    def _rows(self, spans: Sequence[tuple[int, int]], narrow: Narrow | None = None) -> DataFrame:
+        rows = narrow(self._scan(spans)) if narrow else self._scan(spans)
         return latest(rows, self.keys, self._order) if len(spans) > 1 else rows
 
     def next_number(self) -> int:
         spans = self._spans()
         return spans[-1][1] + 1 if spans else 0
 
-    def read(self) -> DataFrame:
-        return self._rows(self._spans()).selectExpr(*self.columns)
+    def read(self, narrow: Narrow | None = None) -> DataFrame:
+        """The current rows. ``narrow`` drops unwanted keys before their versions are merged."""
+        return self._rows(self._spans(), narrow).selectExpr(*self.columns)
 
     def stored_keys(self) -> DataFrame:
         """The keys without a shuffle, for semi and anti joins. A key may come more than once."""

@@ -1,112 +1,104 @@
-"""Streaming state that holds each symbol's closes, so a correction of any age takes full effect.
+"""Following each symbol's closes from batch to batch, at a cost that follows the batch.
 
-State has one version per day. A batch touches only the state of its own symbols, and no table of
-past bars is scanned.
+A symbol carries one small row: the versions of its last few days, which are still open to change,
+as many settled closes before them as its job looks back, and the smoothed state of all earlier
+ones. New bars, and new versions of open days, need nothing else. Only a symbol that gets an older
+day is replayed, from a log of all closes, so a correction of any age still takes full effect.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from contextlib import contextmanager
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from barlab.operators.bars import close_versions
-from barlab.operators.frames import derive
-
-# One version of a day, whose close is NaN if it is unusable. Arrays of these travel as bytes.
-_VERSION = np.dtype([("day", "<i4"), ("loaded", "<i8"), ("bar_id", "<i8"), ("close", "<f8")])
-_HISTORY = "symbol string, changed_from int, days array<int>, closes array<double>"
-
-# Arrow batches that a task thins out together: a million rows at Spark's default batch size.
-_BATCHES_AT_ONCE = 100
-
-
-def _newest(versions: np.ndarray) -> np.ndarray:
-    """The last version of each day, in date order."""
-    ordered = versions[np.lexsort((versions["bar_id"], versions["loaded"], versions["day"]))]
-    return ordered[np.append(ordered["day"][1:] != ordered["day"][:-1], True)]
-
-
-def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce input to one row per symbol before the shuffle, however often it is polled."""
-    while some := list(islice(batches, _BATCHES_AT_ONCE)):
-        rows = pa.Table.from_batches(some)
-        versions = np.empty(len(rows), _VERSION)
-        for name in _VERSION.names:
-            versions[name] = rows[name].to_numpy()
-        symbols = rows["symbol"].combine_chunks().dictionary_encode()
-        codes = symbols.indices.to_numpy()
-        groups = np.split(versions[np.argsort(codes)], np.cumsum(np.bincount(codes)))[:-1]
-        packed = pa.array([_newest(group).tobytes() for group in groups], pa.binary())
-        yield pa.record_batch({"symbol": symbols.dictionary, "versions": packed})
-
-
-def _first_difference(before: bytes, after: bytes) -> int:
-    """The place of the first version that was replaced or inserted. ``after`` is never shorter."""
-    old, new = (np.frombuffer(versions, np.uint8) for versions in (before, after))
-    return np.append(new[: len(old)] != old, True).argmax() // _VERSION.itemsize
-
-
-def _merge(
-    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Take new versions into a symbol's state, and give its bars if that changed anything."""
-    known = before = bytes(state.get[0]) if state.exists else b""
-    for rows in arrivals:
-        known = _newest(np.frombuffer(b"".join([known, *rows["versions"]]), _VERSION)).tobytes()
-    if known != before:
-        state.update((known,))
-        versions = np.frombuffer(known, _VERSION)
-        bars = versions[~np.isnan(versions["close"])]
-        history = {
-            "symbol": key[0],
-            "changed_from": versions["day"][_first_difference(before, known)],
-            "days": bars["day"].copy(),
-            "closes": bars["close"].copy(),
-        }
-        yield pd.DataFrame([history])
-
-
-def changed_histories(loads: DataFrame) -> DataFrame:
-    """A stream with one row per symbol that a batch changed, holding all its current closes.
-
-    ``days`` and ``changed_from``, the earliest day with a new version, count from 1970-01-01.
+
+from barlab.functions.indicators import SMOOTHED, smoothed_through
+from barlab.operators.bars import DAY, VERSION, close_versions
+from barlab.operators.frames import aggregate, cached, derive, latest
+from barlab.operators.skew import symbol_filter
+from barlab.settings import Study
+from barlab.sources.keyed_table import KeyedTable
+from barlab.sources.workspace import Workspace
+
+OPEN_DAYS = 10
+
+# One version of a day. Its close is null if it is unusable.
+_VERSION = "trade_date date, loaded_at timestamp_ntz, bar_id bigint, close_price double"
+_CARRIED = f"""symbol string, settled_through date, smoothed {SMOOTHED},
+    lead_in array<struct<trade_date date, close_price double>>, open array<struct<{_VERSION}>>"""
+
+
+class Histories:
+    """The tables ``closes`` and ``carried`` of a streaming job.
+
+    ``lead_in`` is a formula of the array ``settled``: how many of its last bars the job needs
+    before any new ones.
     """
-    versions = close_versions(loads).selectExpr(
-        "symbol",
-        "unix_date(trade_date) AS day",
-        "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', loaded_at) AS loaded",
-        "bar_id",
-        "coalesce(close_price, double('nan')) AS close",
-    )
-    return (
-        versions.mapInArrow(_thin_out, "symbol string, versions binary")
-        .groupBy("symbol")
-        .applyInPandasWithState(
-            _merge,
-            outputStructType=_HISTORY,
-            stateStructType="versions binary",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+
+    def __init__(self, workspace: Workspace, lead_in: str, study: Study) -> None:
+        self.lead_in, self.study = lead_in, study
+        self.closes = KeyedTable(workspace, "closes", f"symbol string, {_VERSION}", DAY, VERSION)
+        self.carried = KeyedTable(workspace, "carried", _CARRIED, ["symbol"])
+
+    @contextmanager
+    def advance(self, loads: DataFrame, number: int) -> Iterator[DataFrame]:
+        """Take in a batch, and give one row for each of its symbols.
+
+        ``bars`` is the end of the symbol's history, and ``smoothed`` the state before those bars.
+        No bar up to ``unchanged_through`` has changed. Both are null where ``bars`` is all of it.
+        Taking in the same batch again, after a stop, gives rows that are just as valid.
+        """
+        self.closes.commit(latest(close_versions(loads), DAY, VERSION), number)
+        arrived = self.closes.last_changes()
+        carried = self.carried.read(symbol_filter(arrived))
+        known = _by_symbol(arrived).join(carried, "symbol", "left")
+        with cached(known), cached(self._histories(known)) as histories:
+            self.carried.commit(self._carry(histories), number)
+            yield histories.select("symbol", "unchanged_through", "smoothed", "bars")
+
+    def _histories(self, known: DataFrame) -> DataFrame:
+        reaches_back = "coalesce(versions[0].trade_date <= settled_through, false)"
+        extended = derive(
+            known.where(f"NOT {reaches_back}"),
+            versions="sort_array(concat(coalesce(open, array()), versions))",
+        ).selectExpr(
+            "symbol",
+            "settled_through AS unchanged_through",
+            "smoothed",
+            "lead_in",
+            """filter(versions, (version, j) ->
+                NOT version.trade_date <=> get(versions, j + 1).trade_date) AS versions""",
+        )
+        corrected = known.where(reaches_back).select("symbol")
+        if not corrected.isEmpty():
+            replayed = _by_symbol(self.closes.read(symbol_filter(corrected)))
+            replayed = replayed.join(corrected, "symbol", "left_semi")
+            extended = extended.unionByName(replayed, allowMissingColumns=True)
+        usable = """transform(filter(versions, version -> version.close_price IS NOT NULL),
+            bar -> struct(bar.trade_date AS trade_date, bar.close_price AS close_price))"""
+        return derive(extended, bars=f"concat(coalesce(lead_in, array()), {usable})")
+
+    def _carry(self, histories: DataFrame) -> DataFrame:
+        n_settling = f"greatest(size(versions) - {OPEN_DAYS}, 0)"
+        last_settling = f"get(versions, {n_settling} - 1).trade_date"
+        rows = derive(histories, settled_through=f"coalesce({last_settling}, unchanged_through)")
+        rows = derive(rows, settled="filter(bars, bar -> bar.trade_date <= settled_through)")
+        rows = derive(rows, n_folded=f"greatest(size(settled) - ({self.lead_in}), 0)")
+        return derive(
+            rows,
+            smoothed=smoothed_through("smoothed", "slice(settled, 1, n_folded)", self.study),
+            lead_in="slice(settled, n_folded + 1, size(settled))",
+            open=f"slice(versions, {n_settling} + 1, {OPEN_DAYS})",
         )
-    )
 
 
-def changed_tails(histories: DataFrame, lead_in: int) -> DataFrame:
-    """Histories cut down to the changed days and all later ones, after ``lead_in`` earlier bars."""
-    unchanged = "size(filter(days, day -> day < changed_from))"
-    cut = derive(histories, start=f"greatest({unchanged} - {lead_in}, 0) + 1")
-    return derive(cut, **{name: f"slice({name}, start, size(days))" for name in ("days", "closes")})
+def bars_of(histories: DataFrame) -> DataFrame:
+    """The ``bars`` of some histories as rows, which the batch operators take."""
+    return histories.selectExpr("symbol", "inline(bars)")
 
 
-def bars_of(histories: DataFrame) -> DataFrame:
-    """A batch of ``changed_histories`` as rows, which the batch operators take."""
-    days = histories.selectExpr("symbol", "inline(arrays_zip(days, closes))")
-    return days.selectExpr(
-        "symbol", "date_from_unix_date(days) AS trade_date", "closes AS close_price"
-    )
+def _by_symbol(closes: DataFrame) -> DataFrame:
+    """From one version per day, one row per symbol, which the calendar bounds."""
+    version = "struct(trade_date, loaded_at, bar_id, close_price)"
+    return aggregate(closes, ["symbol"], versions=f"sort_array(collect_list({version}))")

@@ -13,6 +13,9 @@ from barlab.sources.keyed_table import KeyedTable
 from barlab.sources.tables import SCHEMAS
 from barlab.sources.workspace import Workspace
 
+# A bound on a batch that keeps a large backlog from becoming one piece of work.
+FILES_PER_BATCH = 5000
+
 
 class StreamJob(ABC):
     """Upserts each micro-batch's changes into one keyed table under ``output``.
@@ -28,13 +31,16 @@ class StreamJob(ABC):
     keys: Sequence[str] = ("symbol",)
     precedence: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, output: str, study: Study = STUDY) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, study: Study = STUDY, *settings: object
+    ) -> None:
+        """A folder that was begun with another ``study`` or other ``settings`` is refused."""
         self.spark, self.workspace, self.study = spark, Workspace(spark, output), study
-        self.workspace.bind_to(self.name, study)
+        self.workspace.bind_to(self.name, study, *settings)
         self.table = KeyedTable(self.workspace, self.name, self.schema, self.keys, self.precedence)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the plan, including any state."""
+        """What happens to the stream before it is cut into batches."""
         return stream
 
     @abstractmethod
@@ -69,6 +75,3 @@ class StreamJob(ABC):
     def _apply_once(self, batch: DataFrame, number: int) -> None:
         if number >= self.table.next_number():
             self.apply(batch, number)
-        else:
-            # State advances only when its batch is read, even one whose result is stored already.
-            batch.write.format("noop").mode("append").save()

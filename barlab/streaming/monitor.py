@@ -18,7 +18,7 @@ class LoadMonitor(StreamJob):
 
     A copy may arrive at any time and no row may be dropped, so no watermark could bound a state
     of seen ids. They are kept in the table ``records`` instead. Copies share their load day, so a
-    batch looks only at the range of days that it covers.
+    batch looks only at the load days that occur in it.
     """
 
     name = "counts"
@@ -43,8 +43,10 @@ class LoadMonitor(StreamJob):
             "datediff(CAST(loaded_at AS DATE), trade_date) > 1 AS late",
             f"NOT ({DATED} AND {COMPLETE}) AS incomplete",
         )
-        first, last = records.selectExpr("string(min(load_date))", "string(max(load_date))").first()
-        covered = f"load_date BETWEEN DATE '{first}' AND DATE '{last}'" if first else "false"
+        # The calendar bounds this list.
+        days = records.selectExpr("string(load_date)").distinct().collect()
+        listed = ", ".join(f"DATE '{day}'" for (day,) in days)
+        covered = f"load_date IN ({listed})" if days else "false"
         seen = self.records.stored_keys().where(covered)
         self.records.commit(records.distinct().join(seen, self.records.keys, "left_anti"), number)
 

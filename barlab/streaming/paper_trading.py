@@ -11,6 +11,7 @@ from barlab.operators.bars import DAY, close_versions
 from barlab.operators.frames import aggregate, derive, spread
 from barlab.operators.indicators import with_returns
 from barlab.operators.series import pack, unpack
+from barlab.operators.skew import symbol_filter
 from barlab.settings import STUDY, Pair
 from barlab.streaming.job import StreamJob
 
@@ -83,7 +84,8 @@ class PaperTrading(StreamJob):
         recent array<struct<trade_date: date, close_price: double>>"""
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.table.commit(advance(self.table.read(), batch, self.study.default_pair), number)
+        accounts = self.table.read(symbol_filter(batch))
+        self.table.commit(advance(accounts, batch, self.study.default_pair), number)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("last_bar_id", "recent")

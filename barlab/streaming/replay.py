@@ -2,51 +2,72 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from barlab.operators.frames import derive
 from barlab.sources.tables import read_table, table_path
-from barlab.sources.workspace import count_matches
-from barlab.streaming.job import StreamJob
+from barlab.streaming.job import FILES_PER_BATCH, StreamJob
 
+# The least number of batches. A large table takes more, so that a stop costs little and no batch is
+# out of proportion.
 BATCHES = 3
-
-# A large table takes more batches, so that a stop costs little and no batch is out of proportion.
-_MOST_FILES_PER_BATCH = 5000
+ROWS_PER_BATCH = 200_000_000
 
 
 def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Stream the job's source table in no particular order, and return the job's result.
 
-    The table's own files are streamed where they lie. Only a table with too few of them is first
-    copied into smaller ones.
+    The table's own files are streamed where they lie, in partition folders or not. A batch cannot
+    take less than a file, so only a table of fewer files than batches is first cut into smaller
+    ones.
     """
     rows = read_table(job.spark, data_dir, job.source)
-    folder = table_path(data_dir, job.source)
-    if count_matches(job.spark, f"{folder}/*.parquet") < batches:
-        n_files = batches * max(1, job.spark.sparkContext.defaultParallelism // 2)
-        folder, rows_per_file = job.workspace.path("landing"), max(1, rows.count() // n_files)
+    folder, n_files = table_path(data_dir, job.source), _count_files(rows)
+    if n_files < batches:
+        n_parts = batches * max(1, job.spark.sparkContext.defaultParallelism // 2)
+        folder, rows_per_file = job.workspace.path("landing"), max(1, rows.count() // n_parts)
         writer = job.workspace.writer("landing", rows)
         writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    share = max(1, count_matches(job.spark, f"{folder}/*.parquet") // batches)
-    job.start(job.watch(folder, min(share, _MOST_FILES_PER_BATCH))).awaitTermination()
+        n_files = _count_files(job.workspace.read("landing", schema=rows.schema))
+    share = min(max(1, n_files // batches), FILES_PER_BATCH)
+    job.start(job.watch(folder, share)).awaitTermination()
     job.workspace.discard("landing")
     return job.result()
 
 
-def replay_in_load_order(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Land the loads in consecutive periods of about equal size, and run the job after each.
+def replay_in_load_order(
+    job: StreamJob, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH
+) -> DataFrame:
+    """Cut the loads into consecutive periods in one pass, then land and work off one at a time.
 
     The job must not have seen any of them before, or they would reach it out of order.
     """
-    loads = read_table(job.spark, data_dir, job.source)
-    shares = ", ".join(f"{n} / {batches}" for n in range(1, batches + 1))
-    cuts = f"CAST(percentile_approx(loaded_at, array({shares}), 100) AS ARRAY<STRING>)"
-    moments = sorted(set((loads.selectExpr(cuts).first()[0] or [])[:-1]))
-    reached = ["false", *(f"loaded_at <= TIMESTAMP_NTZ '{moment}'" for moment in moments), "true"]
-    landing = job.workspace.path("landing")
-    for before, now in zip(reached, reached[1:]):
-        period = loads.where(f"{now} AND NOT ({before})")
-        job.workspace.writer("landing", period).mode("append").parquet(landing)
-        job.start(job.watch(landing)).awaitTermination()
-    job.workspace.discard("landing")
+    loads, workspace = read_table(job.spark, data_dir, job.source), job.workspace
+    batches = max(BATCHES, math.ceil(loads.count() / rows_per_batch))
+    shares = ", ".join(f"{n} / {batches}" for n in range(1, batches))
+    cuts = f"CAST(percentile_approx(loaded_at, array({shares}), {20 * batches}) AS ARRAY<STRING>)"
+    periods = derive(loads, period=_period(sorted(set(loads.selectExpr(cuts).first()[0] or []))))
+    workspace.writer("periods", periods).partitionBy("period").parquet(workspace.path("periods"))
+    for name in workspace.names("periods"):
+        if name.startswith("period="):
+            workspace.rename("periods", name, name.replace("period=", "landed-"))
+            job.start(job.watch(workspace.path("periods", "landed-*"))).awaitTermination()
+    workspace.discard("periods")
     return job.result()
+
+
+def _count_files(rows: DataFrame) -> int:
+    """The size of Spark's own list of a table's files, which stays in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
+def _period(ends: Sequence[str], first: int = 0) -> str:
+    """The sortable number of a load's period, by binary search among the moments that end them."""
+    if not ends:
+        return f"'{first:08}'"
+    half = len(ends) // 2
+    earlier, later = _period(ends[:half], first), _period(ends[half + 1 :], first + half + 1)
+    return f"if(loaded_at <= TIMESTAMP_NTZ '{ends[half]}', {earlier}, {later})"

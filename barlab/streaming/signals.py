@@ -1,76 +1,71 @@
 """Indicators, alerts and forecasts that follow the stream of loads.
 
-Each job works on the histories of the symbols that a micro-batch changed, so its table always
-equals what a batch run over everything received would give.
+Each job works on the ends of the histories that a micro-batch changed, and its table always equals
+what a batch run over everything received would give.
 """
 
 from __future__ import annotations
 
+import hashlib
 from abc import abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlab.functions.indicators import last_ema, last_wilder_rsi
+from barlab.functions.indicators import rsi, smoothed_through
+from barlab.functions.values import double
 from barlab.functions.windows import HISTORY
 from barlab.model.scoring import FORECAST, forecast
 from barlab.model.stored import StoredNetwork
 from barlab.operators.backtest import crossovers
 from barlab.operators.bars import DAY, since
 from barlab.operators.dataset import INPUTS, standardize
-from barlab.operators.frames import cached, derive
+from barlab.operators.frames import derive
 from barlab.operators.indicators import feature_rows
+from barlab.operators.skew import symbol_filter
 from barlab.settings import HISTORY_START, STUDY, Study
-from barlab.streaming.histories import bars_of, changed_histories, changed_tails
+from barlab.streaming.histories import Histories, bars_of
 from barlab.streaming.job import StreamJob
 
 
-class LatestIndicators(StreamJob):
+class _HistoryJob(StreamJob):
+    """Derives its rows from the histories of each batch's symbols."""
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        histories = Histories(self.workspace, self.lead_in(), self.study)
+        with histories.advance(batch, number) as changed:
+            self.table.commit(self.changes(changed), number)
+
+    def lead_in(self) -> str:
+        """How many of the last ``settled`` bars the job looks back on."""
+        return "0"
+
+    @abstractmethod
+    def changes(self, histories: DataFrame) -> DataFrame:
+        """The rows to upsert for the changed ``histories``, some of which may be empty now."""
+
+
+class LatestIndicators(_HistoryJob):
     """Each symbol's last bar with its exponential averages, MACD and Wilder RSI."""
 
     name = "indicators"
     schema = """symbol string, n_bars bigint, trade_date date, close_price double, fast double,
         slow double, macd double, rsi double"""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return changed_histories(stream)
-
-    def apply(self, batch: DataFrame, number: int) -> None:
-        fast, slow = self.study.macd_spans
-        last = derive(
-            batch,
-            n_bars="size(closes)",
-            trade_date="date_from_unix_date(try_element_at(days, -1))",
-            close_price="try_element_at(closes, -1)",
-            fast=last_ema("closes", fast),
-            slow=last_ema("closes", slow),
-            rsi=last_wilder_rsi("closes", self.study.rsi_period),
+    def changes(self, histories: DataFrame) -> DataFrame:
+        last = derive(histories, now=smoothed_through("smoothed", "bars", self.study))
+        return derive(
+            last.select("symbol", "now.*"),
+            macd="fast - slow",
+            rsi=f"if(n_bars > {self.study.rsi_period}, {rsi('gain', 'loss')}, NULL)",
         )
-        self.table.commit(derive(last, macd="fast - slow"), number)
 
     def result(self) -> DataFrame:
         names = dict(zip(("fast", "slow"), (f"ema_{span}" for span in self.study.macd_spans)))
         return self.table.read().where("n_bars > 0").withColumnsRenamed(names)
 
 
-class _RecomputingJob(StreamJob):
-    """Runs batch operators on the bars of the changed symbols."""
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return changed_histories(stream)
-
-    def apply(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # Reading the whole batch once advances the state; the plans below read the cache.
-            batch.count()
-            self.table.commit(self.changes(batch), number)
-
-    @abstractmethod
-    def changes(self, histories: DataFrame) -> DataFrame:
-        """The rows to upsert for the changed ``histories``, some of which may be empty now."""
-
-
-class CrossoverAlerts(_RecomputingJob):
+class CrossoverAlerts(_HistoryJob):
     """Buy and sell alerts of the default pair.
 
     A commit holds only new, amended and withdrawn alerts, so the commits are also the feed for
@@ -81,28 +76,36 @@ class CrossoverAlerts(_RecomputingJob):
     schema = "symbol string, trade_date date, side string, close_price double"
     keys = DAY
 
+    def lead_in(self) -> str:
+        return str(self.study.default_pair.long)
+
     def changes(self, histories: DataFrame) -> DataFrame:
-        # A change cannot reach earlier alerts, so a new last bar costs only one long window.
-        pair, changed = self.study.default_pair, histories.select("symbol", "changed_from")
-        alerts = crossovers(bars_of(changed_tails(histories, pair.long)), pair)
-        standing = self.result().join(changed, "symbol", "left_semi")
+        # A change cannot reach earlier alerts, so these are neither computed nor read.
+        changed = histories.selectExpr(
+            "symbol", f"coalesce(unchanged_through + 1, DATE '{date.min}') AS changed_from"
+        )
+        earliest = changed.selectExpr("min(changed_from)").first()[0] or date.max
+        narrow = symbol_filter(changed)
+        standing = self.table.read(lambda stored: narrow(since(stored, earliest)))
         before = standing.selectExpr(*DAY, "side AS old_side", "close_price AS old_close")
         return (
-            alerts.join(before, DAY, "full")
+            crossovers(bars_of(histories), self.study.default_pair)
+            .join(before, DAY, "full")
             .where("NOT (side <=> old_side AND close_price <=> old_close)")
             .join(changed, "symbol")
-            .where("unix_date(trade_date) >= changed_from")
+            .where("trade_date >= changed_from")
         )
 
     def result(self) -> DataFrame:
         return self.table.read().where("side IS NOT NULL")
 
 
-class ModelSignals(_RecomputingJob):
+class ModelSignals(_HistoryJob):
     """Each symbol's forecast of the move after its last feature row.
 
     The first run stores the ``scalers``, and restarts keep to those, so that the inputs mean the
-    same throughout. A symbol without a scaler gets no forecast.
+    same throughout. A restart with another network or start is refused. A symbol without a scaler
+    gets no forecast.
     """
 
     name = "forecasts"
@@ -117,23 +120,48 @@ class ModelSignals(_RecomputingJob):
         start: date = HISTORY_START,
         study: Study = STUDY,
     ) -> None:
-        super().__init__(spark, output, study)
+        super().__init__(spark, output, study, start, hashlib.sha256(network.weights).hexdigest())
         if not self.workspace.has("scalers"):
             self.workspace.write("scalers", scalers)
         self.scalers, self.network, self.first_day = self.workspace.read("scalers"), network, start
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return since(stream, self.first_day)
+
+    def lead_in(self) -> str:
+        """Enough for one sample and its warm-up. Only a day that moved is sure to have features."""
+        warm_up = max(self.study.volatility_window, self.study.rsi_period)
+        moves = """array_compact(transform(settled, (bar, j) ->
+            if(bar.close_price != get(settled, j - 1).close_price, j, NULL)))"""
+        first = f"coalesce(try_element_at({moves}, -{self.study.training.lookback + 1}), 0)"
+        return f"size(settled) - {first} + {warm_up}"
+
     def changes(self, histories: DataFrame) -> DataFrame:
         lookback = self.study.training.lookback
         rows = derive(
-            feature_rows(since(bars_of(histories), self.first_day), self.study),
+            feature_rows(bars_of(histories), self.study),
             pos=HISTORY.position,
             last=f"{HISTORY.overall('count(*)')} - 1",
         )
         recent = rows.where(f"last >= {lookback} AND pos >= last - {lookback}")
-        scaled = standardize(recent.join(self.scalers, "symbol"))
+        scaled = standardize(self._with_full_macd(recent, histories).join(self.scalers, "symbol"))
         sample = scaled.selectExpr(*DAY, "pos = last AS anchor", *INPUTS)
         forecasts = forecast(sample, self.network, lookback).selectExpr(*DAY, *FORECAST)
         return histories.select("symbol").join(forecasts, "symbol", "left")
 
+    def _with_full_macd(self, rows: DataFrame, histories: DataFrame) -> DataFrame:
+        """Add what the averages remember from before ``bars``, at whose first close they restarted.
+
+        The gap between a true average and that close shrinks by the average's decay with each bar.
+        """
+        first = smoothed_through("smoothed", "slice(bars, 1, 1)", self.study)
+        starts = histories.selectExpr("symbol", "bars.trade_date AS dates", f"{first} AS opening")
+        fast, slow = (
+            f"(opening.{name} - opening.close_price) * pow({double(1 - 2 / (span + 1))}, age)"
+            for name, span in zip(("fast", "slow"), self.study.macd_spans)
+        )
+        aged = derive(rows.join(starts, "symbol"), age="array_position(dates, trade_date) - 1")
+        return derive(aged, macd=f"macd + {fast} - {slow}")
+
     def result(self) -> DataFrame:
         return self.table.read().where("signal IS NOT NULL")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlab.operators import price_files
 from barlab.operators.bars import DAY, LOAD_COLUMNS, OHLCV, USABLE, VERSION, latest_versions
 from barlab.operators.frames import cached, latest, spread
-from barlab.settings import HISTORY_START
+from barlab.settings import HISTORY_START, STUDY
 from barlab.sources.keyed_table import KeyedTable
 from barlab.streaming.job import StreamJob
 
@@ -48,7 +48,7 @@ class PriceFileStore(StreamJob):
     precedence = price_files.FILE_VERSION
 
     def __init__(self, spark: SparkSession, output: str, start: date = HISTORY_START) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, STUDY, start)
         self.first_day = start
         self.quarantine = KeyedTable(
             self.workspace,

@@ -2,14 +2,19 @@
 
 from datetime import datetime
 from math import nan
+from unittest.mock import patch
 
 import pytest
 
-from barlab.operators import backtest, bars
+from barlab.operators import backtest, bars, dataset, holdout
+from barlab.plans import inputs
+from barlab.settings import STUDY
+from barlab.sources.workspace import Workspace
+from barlab.streaming.histories import OPEN_DAYS, Histories
 from barlab.streaming.monitor import LoadMonitor
 from barlab.streaming.paper_trading import PaperTrading
-from barlab.streaming.replay import replay
-from barlab.streaming.signals import CrossoverAlerts, LatestIndicators
+from barlab.streaming.replay import replay, replay_in_load_order
+from barlab.streaming.signals import CrossoverAlerts, LatestIndicators, ModelSignals
 from barlab.streaming.stores import BarStore, PriceFileStore
 from tests.awkward_data import LATER, csv_text, day, history, load, price_file, walk
 from tests.compare import assert_same, tuples
@@ -108,13 +113,69 @@ def test_the_monitor_counts_a_record_once_across_batches_and_stops(spark, table,
     assert tuples(feed(monitor, rows)) == [(LATER.date(), "M", 3, 3, 1)]
 
 
-def test_a_table_of_many_files_is_replayed_in_place(spark, bars_of, tmp_path, output):
-    bars_of(A=walk(60, 1)).repartition(6).write.parquet(str(tmp_path / "daily_bars.parquet"))
+@pytest.mark.parametrize("folders", [[], ["symbol"]])
+def test_a_table_of_many_files_is_replayed_in_place(spark, bars_of, tmp_path, output, folders):
+    loads = bars_of(A=walk(30, 1), B=walk(30, 2)).repartition(6)
+    loads.write.partitionBy(*folders).parquet(str(tmp_path / "daily_bars.parquet"))
     store = BarStore(spark, output)
-    assert replay(store, str(tmp_path)).count() == 60
+    with patch.object(store, "watch", wraps=store.watch) as watch:
+        assert_same(replay(store, str(tmp_path)).drop("bar_id"), bars.usable_bars(loads))
+    assert watch.call_args.args[0] == str(tmp_path / "daily_bars.parquet")
     assert store.table.next_number() == 3
 
 
+def test_a_larger_table_is_replayed_in_more_periods(spark, bars_of, tmp_path, output):
+    bars_of(A=walk(100, 1)).write.parquet(str(tmp_path / "daily_bars.parquet"))
+    trading = PaperTrading(spark, output)
+    result = replay_in_load_order(trading, str(tmp_path), rows_per_batch=25)
+    assert tuples(result, "n_accepted", "n_stale") == [(100, 0)]
+    assert trading.table.next_number() == 4
+
+
+def test_only_a_correction_of_a_settled_day_replays_a_history(spark, table, output):
+    histories, closes = Histories(Workspace(spark, output), "5", STUDY), walk(100, 1)
+
+    def advance(number, rows):
+        with patch.object(histories.closes, "read", wraps=histories.closes.read) as replayed:
+            with histories.advance(table("daily_bars", rows), number) as changed:
+                return replayed.called, {row.symbol: len(row.bars) for row in changed.collect()}
+
+    assert advance(0, history("A", closes) + history("B", closes)) == (False, {"A": 100, "B": 100})
+    recent = [load("A", day(100), 1.0), load("A", day(90), 2.0, loaded_at=LATER)]
+    assert advance(1, recent) == (False, {"A": 5 + OPEN_DAYS + 1})
+    assert advance(2, [load("A", day(90), nan, loaded_at=LATER)]) == (True, {"A": 100})
+
+
+@pytest.mark.parametrize("kind", [LatestIndicators, CrossoverAlerts, ModelSignals])
+def test_carried_state_and_a_stop_give_what_one_batch_gives(
+    spark, table, feed, sample_dir, tmp_path, kind
+):
+    # The flat stretch has no feature rows, so a sample has to reach across it.
+    rows = history("A", walk(200, 1) + [50.0] * 40 + walk(40, 2))
+    scalers = dataset.fit_scalers(holdout.split_rows(table("daily_bars", rows)))
+    fixed = (scalers, inputs.network(spark, sample_dir)) if kind is ModelSignals else ()
+    job, at_once = (kind(spark, str(tmp_path / name), *fixed) for name in ("job", "at-once"))
+    removal = load("A", day(262), nan, loaded_at=LATER)
+    feed(job, rows[:150])
+    with stopped_at(job.name):
+        feed(job, rows[150:270])
+    result = feed(kind(spark, job.workspace.root, *fixed), [*rows[270:], removal])
+    at_once.apply(table("daily_bars", [*rows, removal]), 0)
+    assert not result.isEmpty()
+    assert_same(result, at_once.result())
+
+
+def test_a_restart_with_another_start_or_network_is_refused(spark, sample_dir, tmp_path, output):
+    PriceFileStore(spark, output)
+    with pytest.raises(FileExistsError, match="other settings"):
+        PriceFileStore(spark, output, day(0))
+    network, folder = inputs.network(spark, sample_dir), str(tmp_path / "signals")
+    ModelSignals(spark, folder, spark.range(1), network)
+    for other in ((network, day(0)), (network._replace(weights=network.weights + 1),)):
+        with pytest.raises(FileExistsError, match="other settings"):
+            ModelSignals(spark, folder, spark.range(1), *other)
+
+
 def test_results_without_their_checkpoint_are_not_continued(spark, bars_of, feed, output):
     store = BarStore(spark, output)
     store.apply(bars_of(A=[1]), 0)
