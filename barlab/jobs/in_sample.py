@@ -6,13 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from barlab.functions.values import array
 from barlab.jobs.ingestion import ingest_quotes_once
 from barlab.operators import bars, in_sample, performance, price_files, quotes, search
 from barlab.operators.backtest import RULE_STRATEGIES, run_strategies
 from barlab.operators.frames import aggregate, cached, derive
 from barlab.operators.search import PAIR
 from barlab.operators.series import pack
-from barlab.settings import RUN_DAY, STUDY, Study, study_start
+from barlab.operators.skew import narrow_to_symbols
+from barlab.settings import HISTORY_START, RUN_DAY, STUDY, Study, study_start
 from barlab.sources.workspace import Workspace
 
 
@@ -21,7 +23,19 @@ def gather_bars(
 ) -> DataFrame:
     """The study period of every symbol, from its local file or, without one, from the vendor."""
     start = study_start(run_day)
-    local = price_files.accepted_bars(price_files.parse_newest(files, start))
+    return _with_vendor(price_files.parse_newest(files, start), files, downloads, frames, start)
+
+
+def _with_vendor(
+    parsed: DataFrame,
+    files: DataFrame,
+    downloads: DataFrame | None,
+    frames: DataFrame | None,
+    start: date,
+) -> DataFrame:
+    local = price_files.accepted_bars(parsed)
+    if downloads is None:
+        return bars.prefer_local(local, files, local.limit(0))
     vendor = quotes.last_download_quotes(quotes.all_quotes(downloads, frames))
     return bars.prefer_local(local, files, bars.since(vendor, start))
 
@@ -38,35 +52,81 @@ def _outcomes(expected: DataFrame, studied: DataFrame, results: DataFrame) -> Da
     )
 
 
+def _compare(studied: DataFrame, workspace: Workspace, study: Study) -> DataFrame:
+    """Write the scored ``grid_cells``, the daily ``curves`` and the ``performance`` table."""
+    with cached(pack(in_sample.trading_days(studied, study))) as series:
+        scored = in_sample.grid_scores(series, study).where("sharpe IS NOT NULL").drop("valid")
+        best = search.highest(workspace.write("grid_cells", scored))
+        returns = [f"{strategy}_ret" for strategy in RULE_STRATEGIES]
+        panel = run_strategies(series, best, study).select(*bars.DAY, *PAIR, *returns)
+        with cached(panel):
+            curves = performance.curves(panel, RULE_STRATEGIES)
+            workspace.write("curves", derive(curves, cumulative_return="equity - 1"))
+            return workspace.write("performance", in_sample.comparison(panel, study))
+
+
 def run_study(
     files: DataFrame,
-    downloads: DataFrame,
-    frames: DataFrame,
+    downloads: DataFrame | None,
+    frames: DataFrame | None,
     output: str,
     run_day: date = RUN_DAY,
     study: Study = STUDY,
 ) -> DataFrame:
     """Search the grid for every symbol and compare the four strategies.
 
-    Outputs are the studied ``bars``, the scored ``grid_cells``, the daily ``curves``, the
-    ``performance`` table, and ``skipped_symbols``, which had no data or no scored pair.
+    The vendor's ``downloads`` and ``frames`` may be None, for a study of local files alone. Outputs
+    are the studied ``bars``, the scored ``grid_cells``, the daily ``curves``, the ``performance``
+    table, and ``skipped_symbols``, which had no data or no scored pair. Their ``file_status`` tells
+    why a local file was rejected.
     """
-    workspace = Workspace(files.sparkSession, output)
-    studied = workspace.write("bars", gather_bars(files, downloads, frames, run_day))
-    series = pack(in_sample.trading_days(studied, study))
-    scored = in_sample.grid_scores(series, study).where("sharpe IS NOT NULL").drop("valid")
-    best = search.highest(workspace.write("grid_cells", scored))
-
-    expected = files.select("symbol").union(quotes.requested_tickers(downloads).select("symbol"))
-    skipped = _outcomes(expected, studied, best).where("status != 'ok'")
-    workspace.write("skipped_symbols", skipped.select("symbol", "status", "n_bars"))
+    workspace, start = Workspace(files.sparkSession, output), study_start(run_day)
+    expected = files.select("symbol")
+    if downloads is not None:
+        expected = expected.union(quotes.requested_tickers(downloads).select("symbol"))
+    with cached(price_files.parse_newest(files, start)) as parsed:
+        studied = workspace.write("bars", _with_vendor(parsed, files, downloads, frames, start))
+        table = _compare(studied, workspace, study)
+        outcomes = _outcomes(expected, studied, table.where("strategy = 'optimized'"))
+        skipped = outcomes.where("status != 'ok'").select("symbol", "status", "n_bars")
+        reasons = parsed.selectExpr("symbol", "status AS file_status")
+        workspace.write("skipped_symbols", skipped.join(reasons, "symbol", "left"))
+    return table
+
+
+def study_watchlist(
+    files: DataFrame,
+    symbols: DataFrame,
+    output: str,
+    run_day: date = RUN_DAY,
+    study: Study = STUDY,
+) -> DataFrame:
+    """Study the chosen ``symbols`` from local files alone, and account for every one of them.
 
-    returns = [f"{strategy}_ret" for strategy in RULE_STRATEGIES]
-    panel = run_strategies(series, best, study).selectExpr(*bars.DAY, *PAIR, *returns)
-    with cached(panel):
-        curves = performance.curves(panel, RULE_STRATEGIES)
-        workspace.write("curves", derive(curves, cumulative_return="equity - 1"))
-        return workspace.write("performance", in_sample.comparison(panel, study))
+    The ``report`` has the four strategies of each symbol, without figures unless its status is
+    ``ok``. Any other status says why not: ``missing_file``, the reason why its file was rejected,
+    ``no_data`` in the study period, or ``no_score``. Those symbols are also in ``skipped_symbols``.
+    The others are in ``grid_cells``, ``curves`` and ``performance``.
+    """
+    workspace, start = Workspace(files.sparkSession, output), study_start(run_day)
+    chosen = symbols.select("symbol").distinct()
+    parsed = price_files.parse_newest(narrow_to_symbols(files, chosen), min(start, HISTORY_START))
+    with cached(chosen.join(parsed, "symbol", "left")) as found:
+        table = _compare(bars.since(price_files.accepted_bars(found), start), workspace, study)
+        studied = f"filter(bars, bar -> bar.trade_date >= DATE '{start}')"
+        slots = found.selectExpr(
+            "symbol",
+            f"explode({array(map(repr, RULE_STRATEGIES))}) AS strategy",
+            "coalesce(status, 'missing_file') AS status",
+            f"coalesce(array_size({studied}), 0L) AS n_bars",
+        )
+        status = """CASE WHEN status != 'ok' THEN status WHEN n_bars = 0 THEN 'no_data'
+                         WHEN scored THEN 'ok' ELSE 'no_score' END"""
+        filled = slots.join(derive(table, scored="true"), ["symbol", "strategy"], "left")
+        report = workspace.write("report", derive(filled, status=status).drop("scored"))
+    skipped = report.where("status != 'ok' AND strategy = 'benchmark'")
+    workspace.write("skipped_symbols", skipped.select("symbol", "status", "n_bars"))
+    return report
 
 
 def download_and_study(

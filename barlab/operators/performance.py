@@ -77,7 +77,7 @@ def yearly_table(panel: DataFrame, strategies: Sequence[str], periods: int = _PE
     )
 
 
-def _with_curves(rows: DataFrame, prefixes: Sequence[str], timeline: Timeline) -> DataFrame:
+def with_curves(rows: DataFrame, prefixes: Sequence[str], timeline: Timeline) -> DataFrame:
     """Add ``<prefix>equity`` and ``<prefix>drawdown`` to each ``<prefix>ret``.
 
     The starting capital of 1 is the first peak, so a loss on the first day is a drawdown.
@@ -90,7 +90,7 @@ def _with_curves(rows: DataFrame, prefixes: Sequence[str], timeline: Timeline) -
 def curves(panel: DataFrame, strategies: Sequence[str]) -> DataFrame:
     """Daily return, equity and drawdown per symbol and strategy."""
     measures = ["ret", "equity", "drawdown"]
-    wide = _with_curves(panel, [f"{name}_" for name in strategies], HISTORY)
+    wide = with_curves(panel, [f"{name}_" for name in strategies], HISTORY)
     return by_strategy(wide, strategies, DAY, measures).selectExpr(
         "symbol", "strategy", "trade_date", *measures
     )
@@ -102,7 +102,7 @@ def drawdown_episodes(panel: DataFrame, strategies: Sequence[str]) -> DataFrame:
     # The days of one spell follow the same number of days at a peak, which thus names the spell.
     peak_days = {s: HISTORY.running(f"count_if({s}_drawdown >= -{noise})") for s in strategies}
     wide = derive(
-        _with_curves(panel, [f"{name}_" for name in strategies], HISTORY),
+        with_curves(panel, [f"{name}_" for name in strategies], HISTORY),
         next_date=HISTORY.following("trade_date"),
         **{f"{name}_spell": count for name, count in peak_days.items()},
     )
@@ -127,7 +127,7 @@ def equal_weight_portfolio(panel: DataFrame, strategies: Sequence[str]) -> DataF
     means = {f"{name}_ret": f"avg({name}_ret)" for name in strategies}
     days = aggregate(panel, ["trade_date"], n_symbols="count(*)", **means)
     returns = by_strategy(days, strategies, ["trade_date", "n_symbols"])
-    return _with_curves(returns, [""], Timeline(("strategy",))).selectExpr(
+    return with_curves(returns, [""], Timeline(("strategy",))).selectExpr(
         "strategy", "trade_date", "n_symbols", "ret", "equity", "drawdown"
     )
 

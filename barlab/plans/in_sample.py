@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlab.jobs import in_sample as jobs
-from barlab.operators import bars, bootstrap, in_sample, performance, search, universe
+from barlab.operators import bars, bootstrap, in_sample, performance, search, stops, universe
 from barlab.operators.backtest import RULE_STRATEGIES
 from barlab.operators.bars import DAY
 from barlab.operators.series import pack
@@ -21,6 +21,12 @@ def in_sample_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_study(files, *inputs.vendor(spark, data_dir), output)
 
 
+def watchlist_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main study for the watch list from local files alone, with a status for each symbol."""
+    files, symbols = (read_table(spark, data_dir, name) for name in ("price_files", "instruments"))
+    return jobs.study_watchlist(files, symbols, scratch_folder(spark, "watchlist"))
+
+
 def download_and_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the vendor's answers through written price files to one result row per ticker."""
     output = scratch_folder(spark, "download-study")
@@ -38,6 +44,11 @@ def performance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.annual_table(inputs.panel(spark, data_dir), RULE_STRATEGIES)
 
 
+def stop_loss_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stop-losses of 5, 10 and 20 percent do to each symbol's best gated strategy."""
+    return stops.compare_stops(inputs.panel(spark, data_dir))
+
+
 def optimization_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, what the search adds to the default pair, and what the gate costs and saves."""
     return in_sample.gains(performance_table(spark, data_dir))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlab.jobs.forward import FixedStrategies, fix_strategies
 from barlab.model.stored import StoredNetwork, load_network
 from barlab.operators import bars, dataset, in_sample, indicators, series
 from barlab.settings import HISTORY_START, study_start
 from barlab.sources.tables import read_table
+from barlab.sources.workspace import scratch_folder
 
 
 def loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +62,10 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.with_inputs(split_rows(spark, data_dir))
+
+
+def fixed_strategies(spark: SparkSession, data_dir: str) -> FixedStrategies:
+    """Pairs and networks fixed at the standard cut day, as a later run would load them."""
+    folder = scratch_folder(spark, "fixed")
+    fix_strategies(closes(spark, data_dir), folder)
+    return FixedStrategies(spark, folder)

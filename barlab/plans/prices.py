@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlab.jobs import ingestion
 from barlab.jobs.in_sample import gather_bars
-from barlab.operators import bars, price_files, quotes
+from barlab.operators import bars, price_files, quotes, reconciliation
 from barlab.operators.frames import require_rows
 from barlab.plans import inputs
+from barlab.settings import HISTORY_START
 from barlab.sources.tables import read_table
 from barlab.sources.workspace import scratch_folder
 
@@ -58,6 +59,17 @@ def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return gather_bars(read_table(spark, data_dir, "price_files"), *inputs.vendor(spark, data_dir))
 
 
+def reconcile_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which local files, vendor quotes and stored bars have a gap or a conflict."""
+    parsed = price_files.parse_newest(read_table(spark, data_dir, "price_files"))
+    quoted = quotes.last_download_quotes(quotes.all_quotes(*inputs.vendor(spark, data_dir)))
+    return reconciliation.disagreements(
+        local=price_files.accepted_bars(parsed),
+        vendor=bars.since(quoted, HISTORY_START).where(bars.USABLE),
+        stored=bars.since(inputs.closes(spark, data_dir), HISTORY_START),
+    )
+
+
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one usable bar per symbol and day, from loads with resends and corrections."""
     return ingestion.store_clean_bars(inputs.loads(spark, data_dir), scratch_folder(spark, "bars"))

@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 # The calendar: the default run day, how far the in-sample study looks back from it, the first
-# day of the hold-out study, and the range of a download request that leaves its bounds open.
+# day of the hold-out study, the first day of a forward test, and the range of a download request
+# that leaves its bounds open.
 RUN_DAY = date(2025, 11, 17)
 STUDY_DAYS = 1825
 HISTORY_START = date(2020, 1, 1)
+CUT_DAY = date(2025, 1, 1)
 DOWNLOAD_RANGE = (date(2020, 1, 1), date(2025, 11, 17))
 
 # The classifier's inputs, in the order in which it reads them.
@@ -116,3 +118,6 @@ STUDY = Study()
 # The finer searches: every whole-number pair in the grid's ranges, and the RSI limits to compare.
 DENSE_GRID = Grid(shorts=range(5, 41), longs=range(30, 101))
 RSI_LIMITS = (60, 65, 70, 75, 80, 85, 90)
+
+# The stop-losses to compare, in percent of the entry price. The last one never fires.
+STOP_PERCENTS = (5, 10, 20, 100)

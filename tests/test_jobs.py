@@ -9,6 +9,7 @@ import pytest
 from barlab.jobs import holdout, in_sample, ingestion
 from barlab.jobs.best_pairs import BestPairTable
 from barlab.operators.frames import InvalidInput
+from barlab.sources.csv_files import read_price_folder
 from tests.awkward_data import (
     LATER,
     answer,
@@ -40,7 +41,7 @@ def written(spark, output):
 def test_ingestion_reports_files_and_empty_downloads(vendor, output, written):
     assert ingestion.ingest_quotes(*vendor, output).count() == 152
     assert ingestion.ingest_quotes(*vendor, output).count() == 152
-    files = sorted(Path(output).rglob("*.csv"))
+    files = sorted(Path(output).rglob("*.csv"), key=lambda file: file.parent.name)
     assert tuples(written("file_list"), "symbol", "n_rows", "path") == [
         ("LONG", 150, f"file:{files[0]}"),
         ("SHORT", 2, f"file:{files[1]}"),
@@ -50,6 +51,20 @@ def test_ingestion_reports_files_and_empty_downloads(vendor, output, written):
     assert tuples(written("empty_downloads"), "symbol") == [("SILENT",)]
 
 
+def test_a_later_download_overwrites_only_its_own_symbols(table, vendor, output):
+    ingestion.ingest_quotes(*vendor, output)
+    request = download(["LONG", "SHORT"])
+    later = table("downloads", [request]), table("vendor_frames", answer(request, "LONG", [7.0]))
+    lines = tuples(ingestion.ingest_quotes(*later, output), "symbol", "close_price")
+    assert lines == [("LONG", 7.0), ("SHORT", 1.0), ("SHORT", 2.0)]
+
+
+def test_an_empty_file_does_not_fall_back_to_the_vendor(spark, vendor, tmp_path):
+    (tmp_path / "LONG.csv").touch()
+    gathered = in_sample.gather_bars(read_price_folder(spark, str(tmp_path)), *vendor)
+    assert set(tuples(gathered, "symbol", "source")) == {("SHORT", "vendor")}
+
+
 def test_clean_bars_are_replaced_but_not_by_nothing(bars_of, output, written):
     ingestion.store_clean_bars(bars_of(OLD=[1]), output)
     ingestion.store_clean_bars(failing_once(bars_of(NEW=[1, nan, 3])), output)
@@ -58,10 +73,13 @@ def test_clean_bars_are_replaced_but_not_by_nothing(bars_of, output, written):
     assert tuples(written("bars"), "symbol", "pos") == [("NEW", 0), ("NEW", 1)]
 
 
-def test_clean_bars_fail_when_corrections_remove_everything(table, output):
+def test_clean_bars_fail_when_corrections_remove_everything(table, bars_of, output, written):
+    ingestion.store_clean_bars(bars_of(OLD=[1, 2, 3]), output)
     loads = table("daily_bars", [load("A", day(0), 1.0), load("A", day(0), nan, loaded_at=LATER)])
     with pytest.raises(InvalidInput, match="no usable bar is left"):
         ingestion.store_clean_bars(loads, output)
+    assert written("bars").count() == 3
+    assert ingestion.store_clean_bars(loads.union(bars_of(B=[1])), output).count() == 1
 
 
 def test_a_merge_can_be_stopped_repeated_and_fed_out_of_order(table, bars_of, output):
@@ -87,10 +105,10 @@ def test_the_in_sample_study_writes_its_reports_and_skips_what_it_must(
     files = [price_file("LOCAL", csv_text(walk(140, 2))), price_file("BROKEN", "no prices here")]
     run_day = day(10) + timedelta(days=1825)
     result = in_sample.run_study(table("price_files", files), *vendor, output, run_day)
-    assert tuples(written("skipped_symbols"), "symbol", "status") == [
-        ("BROKEN", "no_data"),
-        ("SHORT", "no_data"),
-        ("SILENT", "no_data"),
+    assert tuples(written("skipped_symbols"), "symbol", "status", "file_status") == [
+        ("BROKEN", "no_data", "no_date_column"),
+        ("SHORT", "no_data", None),
+        ("SILENT", "no_data", None),
     ]
     best_cells = written("grid_cells").groupBy("symbol").max("sharpe")
     gated = result.where("strategy = 'optimized_rsi'")

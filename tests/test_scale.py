@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from barlab.operators import quotes, skew
 from barlab.plans.catalog import QUERIES
-from tests.awkward_data import answer, download
+from barlab.sources.tables import read_table
+from tests.awkward_data import answer, day, download
 from tests.compare import tuples
 
 
@@ -47,12 +48,22 @@ def test_versions_are_filtered_pruned_and_combined_before_the_first_shuffle(spar
     assert "adj_close" not in before_shuffle
 
 
-@pytest.mark.parametrize("name", ["strategy_return_panel", "drawdown_episodes"])
+def test_requested_dates_bound_the_scan(spark, table, sample_dir):
+    request = download(["A"], start_date=day(0), end_date=day(9))
+    loads = read_table(spark, sample_dir, "daily_bars")
+    answers = quotes.answer_from_loads(table("downloads", [request]), loads)
+    leaves = answers._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = "".join(leaves.apply(i).verboseStringWithOperatorId() for i in range(leaves.size()))
+    assert f"GreaterThanOrEqual(trade_date,{day(0)})" in scans
+    assert f"LessThan(trade_date,{day(9)})" in scans
+
+
+@pytest.mark.parametrize("name", ["strategy_return_panel", "drawdown_episodes", "holdout_report"])
 def test_search_and_strategies_build_the_series_once(spark, sample_dir, name):
     plan = final_plan_of(QUERIES[name](spark, sample_dir))
     assert plan.count("FileScan") == plan.count("partial_collect_list") == 1
     # Outside generated code, exploding a series would copy it for each of its days.
-    explosions = re.findall(r"(\*\(\d+\) )?Generate posexplode\(days", plan)
+    explosions = re.findall(r"(\*\(\d+\) )?Generate posexplode\((?!short_means)", plan)
     assert len(explosions) == 2 and all(explosions)
 
 
@@ -65,6 +76,13 @@ def test_lanes_split_a_hot_key_and_keep_the_join_whole(spark):
     assert joined.groupBy("key", "lane").count().agg(F.max("count")).first()[0] < 500
 
 
+def test_a_hot_key_with_a_null_gets_as_many_lanes_as_any_other(spark):
+    many = spark.range(6400).selectExpr("id", "if(id % 2 = 0, 'A', NULL) AS key", "1 AS other")
+    salted, _ = skew.with_lanes(many, many.limit(0), ["key", "other"], "id", rows_per_lane=100)
+    lanes = salted.groupBy("key").agg(F.count_distinct("lane"))
+    assert dict(lanes.collect()) == {"A": 32, None: 32}
+
+
 def test_a_frame_row_resent_in_bulk_is_flattened_once(table):
     request = download(["A"])
     frames = table("vendor_frames", answer(request, None, [1.0, 2.0]))
@@ -76,5 +94,7 @@ def test_a_frame_row_resent_in_bulk_is_flattened_once(table):
 def test_symbols_are_broadcast_only_while_they_are_few(bars_of, monkeypatch):
     rows, wanted = bars_of(A=[1], B=[1], C=[1]), bars_of(A=[1], B=[1])
     assert tuples(skew.narrow_to_symbols(rows, wanted), "symbol") == [("A",), ("B",)]
+    monkeypatch.setattr(skew, "MAX_LISTED_SYMBOLS", 1)
+    assert tuples(skew.narrow_to_symbols(rows, wanted), "symbol") == [("A",), ("B",)]
     monkeypatch.setattr(skew, "MAX_BROADCAST_SYMBOLS", 1)
     assert skew.narrow_to_symbols(rows, wanted) is rows
