@@ -5,22 +5,24 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barlab.jobs import holdout, in_sample, ingestion, models
 from barlab.jobs.best_pairs import BestPairTable
-from barlab.operators import bars, dataset
+from barlab.jobs.forward import FixedStrategies, fix_strategies
+from barlab.operators import bars, dataset, quotes
 from barlab.operators.frames import InvalidInput
 from barlab.operators.holdout import split_rows
 from barlab.plans import inputs
 from barlab.plans.catalog import QUERIES
 from barlab.session import build_session
-from barlab.settings import HISTORY_START, RUN_DAY
+from barlab.settings import CUT_DAY, HISTORY_START, RUN_DAY, STUDY, Grid, Study, Training
 from barlab.sources.csv_files import read_price_folder
-from barlab.sources.tables import read_table
-from barlab.sources.workspace import Workspace
-from barlab.streaming.job import StreamJob
+from barlab.sources.tables import read_table, table_path
+from barlab.sources.workspace import Workspace, count_matches
+from barlab.streaming.job import FILES_PER_BATCH, StreamJob
 from barlab.streaming.monitor import LoadMonitor
 from barlab.streaming.paper_trading import PaperTrading
 from barlab.streaming.signals import CrossoverAlerts, LatestIndicators, ModelSignals
@@ -32,33 +34,59 @@ class Run(argparse.Namespace):
 
     spark: SparkSession
 
+    @cached_property
+    def study(self) -> Study:
+        training = Training(self.lookback, self.hidden, self.steps, self.learning_rate)
+        return Study(Grid(self.shorts, self.longs), rsi_limit=self.rsi_limit, training=training)
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data, name)
+        return self._chosen(read_table(self.spark, self.data, name))
+
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        return rows.where(rows["symbol"].isin(self.symbols)) if self.symbols else rows
 
     def loads(self) -> DataFrame:
         return self.table("daily_bars")
 
+    def closes(self) -> DataFrame:
+        return bars.usable_closes(self.loads())
+
     def vendor(self) -> tuple[DataFrame, DataFrame]:
-        return inputs.vendor(self.spark, self.data)
+        downloads, frames = inputs.vendor(self.spark, self.data)
+        return quotes.only_tickers(downloads, self.symbols) if self.symbols else downloads, frames
+
+    def vendor_if_any(self) -> tuple[DataFrame | None, DataFrame | None]:
+        present = count_matches(self.spark, table_path(self.data, "downloads"))
+        return self.vendor() if present else (None, None)
 
     def files(self) -> DataFrame:
         if self.csv_folder:
-            return read_price_folder(self.spark, self.csv_folder)
+            return self._chosen(read_price_folder(self.spark, self.csv_folder))
         return self.table("price_files")
 
+    def watchlist(self) -> DataFrame:
+        if self.symbols:
+            return self.spark.createDataFrame(zip(self.symbols), "symbol string")
+        return self.table("instruments")
+
     def split_rows(self) -> DataFrame:
-        return split_rows(bars.since(bars.usable_closes(self.loads()), self.start))
+        return split_rows(bars.since(self.closes(), self.start), self.study)
+
+    def fixed_strategies(self) -> FixedStrategies:
+        if not self.fixed:
+            raise InvalidInput("name the output of fix-strategies with --fixed")
+        return FixedStrategies(self.spark, self.fixed, self.study)
 
 
 def _refresh_best_pairs(run: Run) -> DataFrame:
-    table = BestPairTable(run.spark, run.output, run.run_day)
+    table = BestPairTable(run.spark, run.output, run.run_day, run.study)
     table.refresh(run.loads())
     return table.read()
 
 
 def _model_signals(run: Run) -> StreamJob:
     scalers, network = dataset.fit_scalers(run.split_rows()), inputs.network(run.spark, run.data)
-    return ModelSignals(run.spark, run.output, scalers, network, run.start)
+    return ModelSignals(run.spark, run.output, scalers, network, run.start, run.study)
 
 
 JOBS: dict[str, Callable[[Run], DataFrame]] = {
@@ -68,21 +96,34 @@ JOBS: dict[str, Callable[[Run], DataFrame]] = {
     "merge-bars": lambda run: ingestion.merge_vendor_bars(run.loads(), *run.vendor(), run.output),
     "export": lambda run: ingestion.export_bar_files(bars.usable_bars(run.loads()), run.output),
     "in-sample-study": lambda run: in_sample.run_study(
-        run.files(), *run.vendor(), run.output, run.run_day
+        run.files(), *run.vendor_if_any(), run.output, run.run_day, run.study
+    ),
+    "watchlist-study": lambda run: in_sample.study_watchlist(
+        run.files(), run.watchlist(), run.output, run.run_day, run.study
     ),
     "download-and-study": lambda run: in_sample.download_and_study(
-        *run.vendor(), run.output, run.run_day
+        *run.vendor(), run.output, run.run_day, run.study
     ),
-    "holdout-study": lambda run: holdout.run_study(run.files(), run.output, run.start),
+    "holdout-study": lambda run: holdout.run_study(run.files(), run.output, run.start, run.study),
     "heatmaps": lambda run: holdout.write_heatmaps(
-        bars.usable_closes(run.loads()), run.output, run.run_day, run.start
+        run.closes(), run.output, run.run_day, run.start, run.study
     ),
     "refresh-best-pairs": _refresh_best_pairs,
-    "train": lambda run: models.train_and_forecast(run.split_rows(), run.output),
-    "train-pooled": lambda run: models.train_pooled(run.split_rows(), run.output),
+    "train": lambda run: models.train_and_forecast(run.split_rows(), run.output, run.study),
+    "train-pooled": lambda run: models.train_pooled(
+        run.split_rows(), run.output, run.study, start=run.start
+    ),
     "search-settings": lambda run: models.search_settings(run.split_rows(), run.output),
+    "fix-strategies": lambda run: fix_strategies(
+        run.closes(), run.output, run.cut_day, run.start, run.study
+    ),
+    "score": lambda run: run.fixed_strategies().score(run.closes(), run.output),
+    "forward-test": lambda run: run.fixed_strategies().report(run.closes(), run.output),
 }
 
+# Jobs that build on their earlier output, which holds only the symbols chosen at the time.
+_RESUMING = {"download-and-study", "merge-bars", "refresh-best-pairs", "train-pooled"}
+
 STREAMS: dict[str, Callable[[Run], StreamJob]] = {
     "bar-store": lambda run: BarStore(run.spark, run.output),
     "price-files": lambda run: PriceFileStore(run.spark, run.output, run.start),
@@ -99,6 +140,24 @@ def _add_day(command: argparse.ArgumentParser, option: str, default: date, meani
     command.add_argument(option, type=date.fromisoformat, default=default, help=description)
 
 
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    group, training = command.add_argument_group("study settings"), STUDY.training
+    for option, default, meaning in (
+        ("--shorts", STUDY.grid.shorts, "short window lengths to search"),
+        ("--longs", STUDY.grid.longs, "long window lengths to search"),
+    ):
+        group.add_argument(option, type=int, nargs="+", default=default, metavar="N", help=meaning)
+    for option, kind, default, meaning in (
+        ("--rsi-limit", float, STUDY.rsi_limit, "RSI from which the gate is shut"),
+        ("--lookback", int, training.lookback, "rows in a sample of the classifier"),
+        ("--hidden", int, training.hidden, "units in each of its layers"),
+        ("--steps", int, training.steps, "training steps"),
+        ("--learning-rate", float, training.learning_rate, "size of a training step"),
+    ):
+        description = f"{meaning}; default: {default}"
+        group.add_argument(option, type=kind, default=default, help=description)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barlab", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -109,10 +168,16 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS)
     job.add_argument("--csv-folder", help="CSV files to use instead of the price_files table")
     _add_day(job, "--run-day", RUN_DAY, "day from which the in-sample study looks back")
+    _add_day(job, "--cut-day", CUT_DAY, "first day that fix-strategies does not see")
+    job.add_argument("--fixed", help="output of fix-strategies, for score and forward-test")
+    job.add_argument("--symbols", nargs="+", metavar="SYMBOL", help="default: all")
+    _add_settings(job)
     stream = commands.add_parser("stream", help="keep a table current from landing Parquet files")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder to watch")
     stream.add_argument("--every", help="interval such as '5 minutes'; default: catch up and stop")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
+    stream.set_defaults(symbols=None, study=STUDY)
     for command in (job, stream):
         _add_day(command, "--start", HISTORY_START, "first day of the hold-out study's history")
     for command in (query, job, stream):
@@ -123,10 +188,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def _execute(run: Run) -> DataFrame:
     if run.command == "job":
+        if run.name in _RESUMING:
+            Workspace(run.spark, run.output).bind_to(sorted(run.symbols or ()), topic="symbols")
         return JOBS[run.name](run)
     if run.command == "stream":
         job = STREAMS[run.name](run)
-        job.start(job.watch(run.landing), run.every).awaitTermination()
+        job.start(job.watch(run.landing, run.files_per_batch), run.every).awaitTermination()
         return job.result()
     result = QUERIES[run.name](run.spark, run.data)
     return Workspace(run.spark, run.output).write(run.name, result) if run.output else result
@@ -141,5 +208,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.spark = SparkSession.getActiveSession() or build_session()
     try:
         _execute(run).show()
-    except (InvalidInput, FileExistsError) as problem:
+    except (ValueError, FileExistsError) as problem:
         raise SystemExit(f"barlab: {problem}") from problem

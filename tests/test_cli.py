@@ -2,6 +2,8 @@ import pytest
 
 from barlab import cli
 from barlab.plans.catalog import QUERIES
+from tests.awkward_data import csv_text, walk
+from tests.compare import tuples
 
 
 def test_every_query_is_listed_with_a_description(capsys):
@@ -25,6 +27,20 @@ def test_jobs_chain_through_a_folder_of_csv_files(spark, sample_dir, tmp_path, o
     assert years.collect() == [(2025,)]
 
 
+@pytest.mark.parametrize("job", ["in-sample-study", "watchlist-study"])
+def test_a_study_runs_from_csv_files_alone_with_chosen_symbols_and_grid(spark, tmp_path, job):
+    for seed, symbol in enumerate(["CHOSEN", "OTHER"]):
+        (tmp_path / f"{symbol}.csv").write_text(csv_text(walk(80, seed)))
+    (tmp_path / "BROKEN.csv").write_text("Date,Close\n")
+    output = str(tmp_path / "output")
+    options = "--symbols CHOSEN BROKEN --shorts 3 4 --longs 9 --rsi-limit 90".split()
+    cli.main(["job", job, "--csv-folder", str(tmp_path), "--output", output, *options])
+    cells = tuples(spark.read.parquet(f"{output}/grid_cells"), "symbol", "short_w", "long_w")
+    assert cells == [("CHOSEN", 3, 9), ("CHOSEN", 4, 9)]
+    (skipped,) = spark.read.parquet(f"{output}/skipped_symbols").collect()
+    assert skipped.symbol == "BROKEN" and "missing_columns" in tuple(skipped)
+
+
 def test_a_stream_catches_up_and_stops(spark, bars_of, tmp_path, output, capsys):
     bars_of(STREAMED=[1, 2]).write.parquet(str(tmp_path / "landing"))
     cli.main(["stream", "bar-store", "--landing", str(tmp_path / "landing"), "--output", output])
