@@ -25,7 +25,6 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -35,6 +34,7 @@ from barlab.llm.tasks import Output, map_batches
 from barlab.llm.words import slabs
 from barlab.operators.frames import InvalidInput, aggregate, derive
 from barlab.session import parallelism
+from barlab.sources.folders import arrow_location
 from barlab.sources.workspace import Workspace
 
 CHUNK_BYTES = 1 << 20
@@ -109,7 +109,7 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
         rows, held = [], 0
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            files, name = _locate(path)
+            files, name = arrow_location(path)
             with files.open_input_stream(name, compression=None, buffer_size=CHUNK_BYTES) as raw:
                 for row in parse_chunks(_decompressed(raw, name), chunk_bytes):
                     rows.append(row)
@@ -216,7 +216,7 @@ def _write_partition(
     records = (chunks for _, chunks in groupby(rows, itemgetter("record_id")))
     for number, first in enumerate(records):
         path = f"{prefix}-{task.partitionId():06}-{number:03}.warc.gz"
-        files, name = _locate(path)
+        files, name = arrow_location(path)
         files.create_dir(name.rpartition("/")[0])
         unfinished = f"{name}.{task.taskAttemptId()}.open"
         with files.open_output_stream(unfinished, compression=None, buffer_size=CHUNK_BYTES) as out:
@@ -290,10 +290,3 @@ def _decompressed(raw: pa.NativeFile, name: str) -> BinaryIO:
 
 def _base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and name for a path as Hadoop spells it."""
-    if path.startswith(("/", "file:")):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
