@@ -8,6 +8,7 @@ two vectors gives an unbiased estimate of their inner product, with a known vari
 Vectors meet where a band of their code bits is equal. Only codes travel there. A pair is recomputed
 exactly if the upper confidence bound of its estimate reaches the threshold, and only the vectors of
 such pairs are fetched. Tasks return link counts and a spanning forest, never the pairs themselves.
+The members of a dense crowd are not compared with each other at all: see ``cliques``.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlab.llm.cliques import find_cliques
 from barlab.llm.components import connected_components, smallest_reachable
 from barlab.llm.joins import MAX_BROADCAST_ROWS, copy_groups, into_tiles, lookup
 from barlab.llm.scratch import Scratch
@@ -42,8 +44,8 @@ class CosineSearch:
 
     ``recall`` is the chance that a pair exactly at the ``threshold`` shares a band; closer pairs do
     so more often. Bands get wider and more numerous as the table grows, so that buckets keep about
-    ``bucket_rows`` vectors and the recall stays the same. The confidence bound lies ``sigmas``
-    deviations above an estimate. ``tile_rows`` sizes tasks and does not affect results.
+    ``bucket_rows`` vectors and the recall stays about the same. The confidence bound lies
+    ``sigmas`` deviations above an estimate. ``tile_rows`` sizes tasks and does not affect results.
     """
 
     threshold: float = 0.95
@@ -93,11 +95,17 @@ def near_duplicate_vectors(rows: DataFrame, search: CosineSearch = CosineSearch(
     distinct = vectors.dropDuplicates(["vec_id", "digest"]).join(originals, ["vec_id", "digest"])
     coded = scratch.store(_with_codes(distinct.drop("digest"), codec))
 
-    suspects = scratch.store(_suspects(coded, codec, scratch))
+    sizes = aggregate(_postings(coded), _BUCKET, n_rows="count(*)")
+    overfull = scratch.store(sizes.where(f"n_rows > {search.tile_rows}"))
+    if not overfull.isEmpty():
+        coded = scratch.store(_with_cliques(coded, search, scratch))
+
+    suspects = scratch.store(_suspects(coded, overfull, codec, scratch))
     tiles = suspects.join(coded.drop("dims", "buckets"), "vec_id")
-    found = map_groups(tiles, _TILE, codec.link, "vec_id long, links long, root long")
-    found = scratch.store(found)
-    scratch.discard(vectors, coded, suspects)
+    compared = map_groups(tiles, _TILE, codec.link, "vec_id long, links long, root long")
+    proven = coded.selectExpr("vec_id", "clique_size - copies AS links", "clique AS root")
+    found = scratch.store(compared.union(proven.where("links > 0")))
+    scratch.keep_only(members, found)
 
     components = connected_components(found.select("vec_id", "root")).toDF("vec_id", "component")
     linked = aggregate(found, ["vec_id"], links="sum(links)").join(components, "vec_id", "left")
@@ -183,7 +191,7 @@ class Codec:
     ) -> tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]:
         """The tile's two blocks, and which of their pairs the confidence bound cannot rule out.
 
-        A pair counts only in the first band that it shares.
+        A pair counts only in the first band that it shares, and not at all within a clique.
         """
         dims, band, _, low, high = (tile[name][0].as_py() for name in _TILE)
         left, right = (tile.filter(pc.equal(tile["block"], block)) for block in (low, high))
@@ -192,6 +200,7 @@ class Codec:
         estimates, deviations = self.estimate(left, right, dims)
         bounds = estimates + self.search.sigmas * deviations + _ROUNDING_SLACK
         doubtful = bounds >= self.search.threshold
+        doubtful &= np.not_equal.outer(left["clique"].to_numpy(), right["clique"].to_numpy())
         if low == high:
             doubtful &= np.less.outer(left["vec_id"].to_numpy(), right["vec_id"].to_numpy())
         for earlier in zip(*(self._buckets(_bits(rows), dims).T[:band] for rows in (left, right))):
@@ -223,25 +232,55 @@ def _with_codes(distinct: DataFrame, codec: Codec) -> DataFrame:
                 codes = codec.encode(_matrix(rows["embedding"]))
                 yield dict(zip(rows.column_names, rows.columns)) | codes
 
-    sized = derive(distinct, dims="size(embedding)")
+    sized = derive(distinct, dims="size(embedding)", clique="vec_id", clique_size="copies")
     kept = ", ".join(f"{name} {kind}" for name, kind in sized.dtypes)
     added = "code binary, factors array<float>, errors array<float>, buckets array<long>"
     return map_batches(sized, encode, f"{kept}, {added}")
 
 
-def _suspects(coded: DataFrame, codec: Codec, scratch: Scratch) -> DataFrame:
-    """The vectors to fetch for each tile. A bucket too large for one tile is cut into blocks."""
-    posted = coded.selectExpr(
-        "vec_id", "dims", "code", "factors", "errors", "posexplode(buckets) AS (band, bucket)"
+def _postings(coded: DataFrame, buckets: DataFrame | None = None, how: str = "inner") -> DataFrame:
+    """Each code under each of its buckets, joined to any stored table of ``buckets``."""
+    columns = "vec_id", "clique", "dims", "code", "factors", "errors"
+    posted = coded.selectExpr(*columns, "posexplode(buckets) AS (band, bucket)")
+    if buckets is None:
+        return posted
+    if buckets.count() <= MAX_BROADCAST_ROWS:
+        return posted.join(F.broadcast(buckets), _BUCKET, how)
+    return lookup(posted, buckets, _BUCKET, "vec_id", how)
+
+
+def _with_cliques(coded: DataFrame, search: CosineSearch, scratch: Scratch) -> DataFrame:
+    """Add the cliques of the crowds that fill the same buckets in two neighbouring bands."""
+    cell = "(bucket, band) -> xxhash64(dims, band, bucket, buckets[(band + 1) % size(buckets)])"
+    cells = coded.selectExpr("vec_id", f"explode(transform(buckets, {cell})) AS cell")
+    cliques = find_cliques(cells, coded, search.threshold, search.tile_rows // 4, scratch)
+    joined = coded.join(cliques.toDF("vec_id", "found", "found_size"), "vec_id", "left")
+    return derive(
+        joined, clique="coalesce(found, clique)", clique_size="coalesce(found_size, clique_size)"
+    ).drop("found", "found_size")
+
+
+def _suspects(coded: DataFrame, overfull: DataFrame, codec: Codec, scratch: Scratch) -> DataFrame:
+    """The vectors to fetch for each tile.
+
+    An overfull bucket is cut into blocks: first those of the vectors outside its largest clique,
+    then those of that clique. Two blocks of the clique never meet.
+    """
+    cliques = aggregate(_postings(coded, overfull), [*_BUCKET, "clique"], n="count(*)")
+    splits = aggregate(
+        cliques,
+        _BUCKET,
+        largest="max(struct(n, clique)).clique",
+        n_inner=f"ceil(max(n) / {codec.search.tile_rows})",
+        n_outer=f"ceil((sum(n) - max(n)) / {codec.search.tile_rows})",
+    )
+    placed = derive(
+        _postings(coded, scratch.store(splits), "left").fillna({"n_inner": 0, "n_outer": 1}),
+        block="""if(clique = largest, n_outer + pmod(xxhash64(vec_id), n_inner),
+            pmod(xxhash64(vec_id), n_outer))""",
     )
-    blocks = aggregate(posted, _BUCKET, n_blocks=f"ceil(count(*) / {codec.search.tile_rows})")
-    large = scratch.store(blocks.where("n_blocks > 1"))
-    if large.count() <= MAX_BROADCAST_ROWS:
-        placed = posted.join(F.broadcast(large), _BUCKET, "left")
-    else:
-        placed = lookup(posted, large, _BUCKET, "vec_id")
-    placed = derive(placed, block="pmod(xxhash64(vec_id), coalesce(n_blocks, 1))")
-    tiles = into_tiles(placed, "coalesce(n_blocks, 1)").drop("n_blocks")
+    tiles = into_tiles(placed.where("n_outer > 0"), "n_outer + if(clique = largest, 0, n_inner)")
+    tiles = tiles.drop("largest", "n_inner", "n_outer")
     return map_groups(tiles, _TILE, codec.screen, f"{_TILE_SCHEMA}, block long, vec_id long")
 
 

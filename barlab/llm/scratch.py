@@ -45,6 +45,10 @@ class Scratch:
             if any(stored is table for table in tables):
                 self._workspace.discard(f"table-{number}")
 
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove all other tables of this run."""
+        self.discard(*(own for own in self._tables if all(own is not table for table in needed)))
+
 
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:

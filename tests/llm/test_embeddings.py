@@ -20,6 +20,13 @@ def at_cosine(vectors, cosine, draw):
     return cosine * units + math.sqrt(1 - cosine**2) * aside
 
 
+def plain_groups(vectors):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
+    roots = components_of(range(len(units)), np.argwhere(linked).tolist())
+    return {(i, int(linked[i].sum()), root, i == root): 1 for i, root in roots.items()}
+
+
 def test_links_and_groups_equal_those_from_all_pairs(frame, monkeypatch):
     monkeypatch.setattr(embeddings, "MAX_BROADCAST_ROWS", 0)
     draw = np.random.default_rng(5)
@@ -27,10 +34,7 @@ def test_links_and_groups_equal_those_from_all_pairs(frame, monkeypatch):
     crowd = at_cosine(np.repeat(centres[:1], 150, axis=0), 0.975, draw)
     near, far = at_cosine(centres, 0.9501, draw), at_cosine(centres, 0.9499, draw)
     vectors = np.vstack([centres, crowd, near, far, crowd[:20], crowd[:1], 3 * centres[5:8]])
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
-    roots = components_of(range(len(units)), np.argwhere(linked).tolist())
-    expected = {(i, int(linked[i].sum()), root, i == root): 1 for i, root in roots.items()}
+    expected = plain_groups(vectors)
 
     rows = list(enumerate(vectors.tolist()))
     unusable = [None, [], [0.0, -0.0], [0.0, -0.0], [1, None], [1, math.nan], [1, math.inf], [1.0]]
@@ -42,6 +46,25 @@ def test_links_and_groups_equal_those_from_all_pairs(frame, monkeypatch):
     assert bag(embeddings.near_duplicate_vectors(table, search)) == expected
 
 
+def test_dense_crowds_are_counted_without_being_compared(frame, monkeypatch):
+    screen, fetched = embeddings._suspects, []
+
+    def counted(*given):
+        fetched.append((suspects := screen(*given)).count())
+        return suspects
+
+    monkeypatch.setattr(embeddings, "_suspects", counted)
+    draw = np.random.default_rng(11)
+    centres = np.repeat(draw.standard_normal((2, 32)), 800, axis=0)
+    vectors = np.vstack([at_cosine(centres, 0.995, draw), draw.standard_normal((400, 32))])
+    vectors = np.vstack([vectors, vectors[:5], at_cosine(centres[:1], 0.955, draw)])
+    table = frame(SCHEMA, enumerate(vectors.tolist()))
+    search = CosineSearch(recall=1 - 1e-8, bucket_rows=16, tile_rows=100)
+    assert bag(embeddings.near_duplicate_vectors(table, search)) == plain_groups(vectors)
+    # Only the one vector at the rim of a crowd makes the members of that crowd suspects.
+    assert fetched[0] < 1_000
+
+
 @pytest.mark.parametrize("dims", [8, 64, 300])
 def test_estimates_are_unbiased_and_their_deviations_true(dims):
     draw, codec = np.random.default_rng(6), Codec(CosineSearch(), 1, 1)
