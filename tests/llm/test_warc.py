@@ -10,6 +10,7 @@ import pytest
 
 from barlab.llm import warc
 from barlab.operators.frames import InvalidInput
+from tests.faults import failing_once
 from tests.llm.texts import bag, prose
 
 
@@ -59,6 +60,15 @@ def test_small_payloads_are_not_worth_a_revisit(pages, output):
     assert referred == {1: None, 2: None, 3: None, 4: 3}
 
 
+def test_tasks_that_die_and_run_again_leave_each_record_once(pages, output):
+    table = failing_once(pages([(n, "u", prose(10, n)) for n in range(30)]))
+    archives = warc.write_archives(table, output)
+    files = list(Path(output).rglob("*.warc.gz"))
+    assert len(files) == archives.count()
+    content = b"".join(gzip.decompress(file.read_bytes()) for file in files)
+    assert content.count(b"WARC-Type: response") == 30
+
+
 def test_an_empty_table_gives_no_archive(pages, output):
     archives = warc.write_archives(pages([]), output)
     assert archives.count() == warc.summarize_records(warc.read_chunks(archives)).count() == 0
