@@ -5,21 +5,25 @@ a coordinate with a chance equal to their Jaccard similarity, so similar ones co
 ``min_matches`` times. Pairs that do are confirmed on their full shingle sets.
 
 - **Prefix.** With a text's lists ordered from short to long, two texts with enough collisions meet
-  before the last ``min_matches - 1`` lists of either. Only those prefixes are merged. The long
-  lists that boilerplate makes are skipped, and their collisions are counted by probing the
-  signatures.
-- **Skip.** Only components are wanted. Every member of a list is first compared with its head. The
-  merge then skips all pairs that are connected already, and covers all others. A group of a million
-  near copies so costs a few pairs per member, and no link between two groups is lost.
+  before the last ``min_matches - 1`` lists of either. Only those prefixes bring texts together,
+  into neighbourhoods, so the long lists that boilerplate makes cost nothing.
+- **Skip.** Within a neighbourhood, a text's short lists are merged and its long ones are skipped,
+  being probed only for the partners found. Partners that are connected already are skipped too.
+  Pairs never leave a task: it returns only the links that join components.
+
+A neighbourhood too large for one task is dealt into blocks in two different ways, which connects a
+dense group of any size at linear cost. Then all members outside its largest component meet every
+block, so that no link is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cache, partial
 from itertools import accumulate
 
 import numpy as np
@@ -27,27 +31,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from barlab.llm.arrays import odd_constants, offsets_of
+from barlab.llm.arrays import bucket_slices, mix, odd_constants, offsets_of, pack, ranges, unpack
 from barlab.llm.components import connected_components, with_component
-from barlab.llm.joins import (
-    broadcast_if_few,
-    copy_groups,
-    into_shards,
-    into_tiles,
-    lookup,
-    shard_texts,
-    without_repeats,
-)
+from barlab.llm.joins import broadcast_if_few, copy_groups, into_tiles, lookup, without_repeats
 from barlab.llm.scratch import Scratch
 from barlab.llm.tasks import Output, map_batches, map_groups
 from barlab.llm.words import Words, shingle_set, slabs
-from barlab.operators.frames import aggregate, derive
+from barlab.operators.frames import aggregate, derive, spread
+from barlab.session import parallelism
 
-_LIST = ["coordinate", "value"]
-_TILE = [*_LIST, "low_block", "high_block"]
-_PAIR = "left_id long, right_id long, left_bytes long, right_bytes long"
-# Small enough for a slab's shingle hashes to stay in the processor's cache for all coordinates.
+_TILE = ["anchor", "low_block", "high_block"]
+_BLOCK_BYTES = 8 << 20
+_POSTINGS_PER_SHARD = 1_500_000
+# Sizes at which shingle hashes stay in the processor's cache for all coordinates.
 _SKETCH_BYTES = 256 << 10
+_SKETCH_HASHES = 64 << 10
 
 
 @dataclass(frozen=True)
@@ -55,16 +53,16 @@ class MinHash:
     """What counts as a near duplicate, and how the search is sized.
 
     ``miss_rate`` bounds the chance that a pair exactly at the ``similarity`` has too few
-    collisions; for more similar pairs it falls steeply. ``tile_rows`` and ``shard_bytes`` size the
-    tasks that compare signatures and texts, and do not affect results.
+    collisions; for more similar pairs it falls steeply. ``tile_rows`` and ``tile_bytes`` size the
+    blocks of texts that a task compares, and do not affect results.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
     coordinates: int = 128
     miss_rate: float = 1e-6
-    tile_rows: int = 256
-    shard_bytes: int = 2 << 20
+    tile_rows: int = 1024
+    tile_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.similarity <= 1:
@@ -94,28 +92,28 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
     texts = texts.where("doc_id IS NOT NULL")
+    schema = """doc_id array<long>, digest array<binary>, n_shingles array<long>, size array<long>,
+        postings binary"""
     sketch = partial(_sketch, settings=settings)
-    schema = "doc_id long, digest binary, n_shingles long, size long, signature array<long>"
-    sketches = scratch.store(
-        map_batches(texts, lambda batches: map(sketch, slabs(batches, _SKETCH_BYTES)), schema)
-    )
+    blocks = map_batches(texts, lambda batches: map(sketch, slabs(batches, _BLOCK_BYTES)), schema)
+    blocks = scratch.store(derive(blocks, block="monotonically_increasing_id()"))
     documents = aggregate(
-        sketches,
+        blocks.selectExpr("inline(arrays_zip(doc_id, digest, n_shingles, size))"),
         ["doc_id"],
         digest="min(digest)",
         n_shingles="coalesce(min_by(n_shingles, digest), 0)",
+        size="max(size)",
         n_rows="count(*)",
     )
     documents = scratch.store(copy_groups(documents, "doc_id"))
-    originals = documents.where("doc_id = original").select("doc_id", "digest")
-    signatures = sketches.dropDuplicates(originals.columns).join(originals, originals.columns)
-    signatures = scratch.store(signatures.select("doc_id", "size", "signature"))
-    scratch.discard(sketches)
-    prefixes = scratch.store(_prefixes(signatures, settings))
-    scratch.discard(signatures)
-
-    components = _link(prefixes, texts, settings, scratch)
-    scratch.discard(prefixes)
+    originals = documents.where("doc_id = original").select("doc_id", "size")
+    heads = _prefix_heads(blocks, documents.count(), settings)
+    heads = scratch.store(heads.join(originals, "doc_id"))
+    members = scratch.store(_neighbourhoods(heads))
+    scratch.discard(blocks, heads)
+
+    components = _link(members, texts, settings, scratch)
+    scratch.keep_only(documents)
     return with_component(documents, components, "original", "doc_id").selectExpr(
         "doc_id",
         "n_shingles",
@@ -140,166 +138,208 @@ def _digest(lowered: bytes) -> bytes:
     return hashlib.blake2b(lowered, digest_size=16).digest()
 
 
-def _sketch(slab: pa.RecordBatch, settings: MinHash) -> Output:
-    lowered = pc.ascii_lower(slab["text"])
-    shingles, counts = Words(lowered).windows(settings.shingle_words, keep_short=True)
-    starts, filled = offsets_of(counts)[:-1], counts > 0
-    signatures = np.zeros((len(slab), settings.coordinates), np.uint64)
-    for coordinate, factor in enumerate(odd_constants(settings.coordinates, seed=2)):
-        signatures[filled, coordinate] = np.minimum.reduceat(shingles * factor, starts[filled])
-    encoded = lowered.cast(pa.large_binary()).to_pylist()
-    changes = [np.count_nonzero(np.diff(np.sort(own))) for own in np.split(shingles, starts[1:])]
-    return {
-        "doc_id": slab["doc_id"],
-        "digest": [_digest(text) if full else None for text, full in zip(encoded, filled)],
-        "n_shingles": np.array(changes) + filled,
-        "size": pc.binary_length(lowered),
-        "signature": pa.ListArray.from_arrays(
-            np.arange(len(slab) + 1) * settings.coordinates, signatures.view(np.int64).ravel()
-        ),
-    }
-
-
-def _prefixes(signatures: DataFrame, settings: MinHash) -> DataFrame:
-    """The texts that share enough lists to have a partner, with their ``prefix`` of coordinates.
-
-    Lists with a single member come first in the order and can be left out of the prefix.
-    """
-    postings = signatures.selectExpr("doc_id", "posexplode(signature) AS (coordinate, value)")
-    lengths = aggregate(postings, _LIST, length="count(*)").where("length > 1")
-    shared = aggregate(
-        lookup(postings, lengths, _LIST, "doc_id", "inner"),
-        ["doc_id"],
-        lists="sort_array(collect_list(struct(length, coordinate))).coordinate",
-    )
-    prefixes = shared.where(f"size(lists) >= {settings.min_matches}").selectExpr(
-        "doc_id", f"slice(lists, 1, size(lists) - {settings.min_matches - 1}) AS prefix"
-    )
-    return signatures.join(prefixes, "doc_id")
+def _postings(shingles: np.ndarray, counts: np.ndarray, n_coordinates: int) -> np.ndarray:
+    """For each text that has shingles, a key for each (coordinate, value) of its signature."""
+    starts, factors = offsets_of(counts)[:-1][counts > 0], odd_constants(n_coordinates, seed=2)
+    step = max(1, _SKETCH_HASHES // max(len(shingles), 1))
+    signatures = [
+        np.minimum.reduceat(factors[first : first + step, None] * shingles, starts, axis=1)
+        for first in range(0, n_coordinates, step)
+    ]
+    return mix(np.vstack(signatures).T + factors)
 
 
-def _postings(prefixes: DataFrame) -> DataFrame:
-    posted = derive(prefixes, coordinate="explode(prefix)")
-    return derive(posted, value="signature[coordinate]")
+def _sketch(block: pa.RecordBatch, settings: MinHash) -> Output:
+    """One row for a block of texts, with a list entry for each."""
+    digests, n_shingles, postings = [], [], []
+    for slab in slabs([block], _SKETCH_BYTES):
+        lowered = pc.ascii_lower(slab["text"])
+        shingles, counts = Words(lowered).windows(settings.shingle_words, keep_short=True)
+        postings.append(_postings(shingles, counts, settings.coordinates))
+        each = np.split(shingles, offsets_of(counts)[1:-1])
+        for text, own in zip(lowered.cast(pa.large_binary()).to_pylist(), each):
+            digests.append(_digest(text) if len(own) else None)
+            n_shingles.append(len(own) and 1 + np.count_nonzero(np.diff(np.sort(own))))
+    ids, sizes = block["doc_id"].to_pylist(), pc.binary_length(block["text"]).to_pylist()
+    return [(ids, digests, n_shingles, sizes, np.vstack(postings).tobytes())]
 
 
-def _link(prefixes: DataFrame, texts: DataFrame, settings: MinHash, scratch: Scratch) -> DataFrame:
-    """The components of all confirmed links."""
-    postings = _postings(prefixes).select("doc_id", *_LIST)
-    heads = aggregate(postings, _LIST, head="min(doc_id)")
-    tails = scratch.store(lookup(postings, heads, _LIST, "doc_id").where("doc_id != head"))
-
-    first = scratch.store(_pairs_with_heads(tails, prefixes, settings))
-    components = connected_components(_confirmed(first, texts, settings, scratch))
-
-    joined = tails.join(components.toDF("doc_id", "component"), "doc_id", "left").drop("head")
-    members = scratch.store(derive(joined, component="coalesce(component, doc_id)"))
-    others = _pairs_across_components(members, prefixes, settings)
-    others = scratch.store(others.join(first, ["left_id", "right_id"], "anti"))
-    if not others.isEmpty():
-        links = _confirmed(others, texts, settings, scratch)
-        components = connected_components(components.union(links))
-    scratch.discard(tails, first, members, others)
-    return components
-
-
-def _pairs_with_heads(tails: DataFrame, prefixes: DataFrame, settings: MinHash) -> DataFrame:
-    """The pairs of a list's head and another member that have enough collisions."""
-
-    def side(name: str) -> DataFrame:
-        columns = (f"{name}_id", f"{name}_bytes", f"{name}_signature")
-        return prefixes.select("doc_id", "size", "signature").toDF(*columns)
-
-    pairs = tails.selectExpr("head AS left_id", "doc_id AS right_id").distinct()
-    pairs = lookup(pairs, side("left"), ["left_id"], "right_id").join(side("right"), "right_id")
-    collisions = "size(filter(left_signature, (value, at) -> value = right_signature[at]))"
-    return pairs.where(f"{collisions} >= {settings.min_matches}").drop(
-        "left_signature", "right_signature"
-    )
+def _posted(block: dict, settings: MinHash) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a block's texts that have shingles, and their postings."""
+    ids = np.array(block["doc_id"])[np.array(block["n_shingles"]) > 0]
+    return ids, np.frombuffer(block["postings"], np.uint64).reshape(-1, settings.coordinates)
 
 
-def _pairs_across_components(
-    members: DataFrame, prefixes: DataFrame, settings: MinHash
-) -> DataFrame:
-    """The pairs within a list that have enough collisions and are not yet connected.
+def _prefix_heads(blocks: DataFrame, n_documents: int, settings: MinHash) -> DataFrame:
+    """For each ``doc_id``, the ``head``, or smallest id, of every shared list in its prefix.
 
-    A list is cut into blocks: first those of the members outside its largest component, then those
-    of that component. Two blocks of the largest component never meet.
+    A block tells the shard of each of its lists how many members it has there, and gets back the
+    whole list's length and head. So even a list of a third of all texts takes one entry per block.
+    """
+    n_shards = math.ceil(n_documents * settings.coordinates / _POSTINGS_PER_SHARD)
+    n_shards = max(n_shards, parallelism(blocks.sparkSession))
+    n_prefix = settings.coordinates - settings.min_matches + 1
+
+    def smallest(ids: np.ndarray, lists: np.ndarray, n_lists: int) -> np.ndarray:
+        heads = np.full(n_lists, np.iinfo(np.int64).max)
+        np.minimum.at(heads, lists, ids)
+        return heads
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            ids, postings = _posted(block, settings)
+            keys, lists, lengths = np.unique(postings, return_inverse=True, return_counts=True)
+            heads = smallest(np.repeat(ids, settings.coordinates), lists.ravel(), len(keys))
+            yield [
+                (shard, block["block"], pack(lengths[part]), pack(heads[part]), pack(keys[part]))
+                for shard, part in bucket_slices(keys, n_shards)
+            ]
+
+    def answer(shard: pa.RecordBatch) -> Output:
+        keys, lengths, heads = (
+            [unpack(part) for part in shard[name].to_pylist()]
+            for name in ("keys", "lengths", "heads")
+        )
+        distinct, lists = np.unique(np.concatenate(keys), return_inverse=True)
+        lengths = np.bincount(lists, np.concatenate(lengths))
+        heads = smallest(np.concatenate(heads), lists, len(distinct)) * (lengths > 1)
+        asked = np.split(lists, offsets_of([len(part) for part in keys])[1:-1])
+        return {
+            **{name: shard[name] for name in ("shard", "block")},
+            "lengths": [pack(lengths[own]) for own in asked],
+            "heads": [pack(heads[own]) for own in asked],
+        }
+
+    def choose(rows: pa.RecordBatch) -> Output:
+        (block,) = rows.filter(rows["shard"].is_null()).to_pylist()
+        ids, postings = _posted(block, settings)
+        if not len(ids):
+            return []
+        answers = rows.filter(rows["shard"].is_valid()).sort_by("shard")
+        _, lists = np.unique(postings, return_inverse=True)
+        lengths, heads = (
+            np.concatenate([unpack(part) for part in answers[name].to_pylist()])[lists]
+            for name in ("lengths", "heads")
+        )
+        prefix = np.argsort(lengths, axis=1, kind="stable")[:, :n_prefix]
+        texts, places = np.nonzero(np.take_along_axis(lengths, prefix, axis=1) > 1)
+        return sorted(set(zip(ids[texts].tolist(), heads[texts, prefix[texts, places]].tolist())))
+
+    blocks = blocks.drop("digest", "size")
+    schema = "shard int, block long, lengths binary, heads binary"
+    questions = map_batches(blocks, ask, f"{schema}, keys binary")
+    answers = map_groups(questions.repartitionById(n_shards, "shard"), ["shard"], answer, schema)
+    parts = blocks.unionByName(answers, allowMissingColumns=True)
+    return map_groups(parts, ["block"], choose, "doc_id long, head long")
+
+
+def _neighbourhoods(heads: DataFrame) -> DataFrame:
+    """``anchor``, ``doc_id`` and ``size``, such that all members of a list share an anchor.
+
+    A list's anchor is the smallest head of its own head. The many lists of one group of copies so
+    fall together, and each of its texts travels about once.
     """
-    groups = aggregate(members, [*_LIST, "component"], n="count(*)")
-    lists = aggregate(
-        groups,
-        _LIST,
-        largest="max(struct(n, component)).component",
-        inner_blocks=f"ceil(max(n) / {settings.tile_rows})",
-        outer_blocks=f"ceil((sum(n) - max(n)) / {settings.tile_rows})",
+    anchors = aggregate(heads, ["doc_id"], anchor="min(head)").toDF("head", "anchor")
+    anchored = lookup(heads, anchors, ["head"], "doc_id")
+    return anchored.selectExpr("coalesce(anchor, head) AS anchor", "doc_id", "size").distinct()
+
+
+def _link(members: DataFrame, texts: DataFrame, settings: MinHash, scratch: Scratch) -> DataFrame:
+    """The components of all confirmed links."""
+
+    def blocks_for(n: str, size: str) -> str:
+        return f"ceil(greatest(({n}) / {settings.tile_rows}, ({size}) / {settings.tile_bytes}))"
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        tiles = scratch.store(tiles.select(*_TILE, "block", "component", "doc_id"))
+        filled = spread(texts.join(broadcast_if_few(tiles), "doc_id"), *_TILE)
+        return map_groups(filled, _TILE, partial(_join_tile, settings=settings), "a long, b long")
+
+    n_blocks = blocks_for("count(*)", "sum(size)")
+    sizes = aggregate(members, ["anchor"], n="count(*)", n_blocks=n_blocks)
+    sized = scratch.store(lookup(members, sizes.where("n > 1"), ["anchor"], "doc_id", "inner"))
+    dealt = derive(sized, deal="explode(sequence(0, int(n_blocks > 1)))", component="doc_id")
+    dealt = derive(dealt, block="deal * n_blocks + pmod(xxhash64(doc_id, deal), n_blocks)")
+    within_blocks = derive(dealt, low_block="block", high_block="block")
+    components = connected_components(links_in(within_blocks))
+
+    large = sized.where("n_blocks > 1").select(members.columns)
+    if large.isEmpty():
+        return components
+    large = large.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    large = scratch.store(derive(large, component="coalesce(component, doc_id)"))
+    splits = aggregate(
+        aggregate(large, ["anchor", "component"], n="count(*)", size="sum(size)"),
+        ["anchor"],
+        core="max(struct(n, size, component))",
+        n="sum(n)",
+        size="sum(size)",
+    ).selectExpr(
+        "anchor",
+        "core.component AS largest",
+        f"{blocks_for('core.n', 'core.size')} AS n_inner",
+        f"{blocks_for('n - core.n', 'size - core.size')} AS n_outer",
     )
     placed = derive(
-        lookup(members, lists.where("outer_blocks > 0"), _LIST, "doc_id", "inner"),
-        block="""if(component = largest, outer_blocks + pmod(xxhash64(doc_id), inner_blocks),
-            pmod(xxhash64(doc_id), outer_blocks))""",
+        lookup(large, splits.where("n_outer > 0"), ["anchor"], "doc_id", "inner"),
+        block="""if(component = largest, n_outer + pmod(xxhash64(doc_id), n_inner),
+            pmod(xxhash64(doc_id), n_outer))""",
     )
-    tiles = into_tiles(
-        placed.join(prefixes, "doc_id"), "outer_blocks + if(component = largest, 0, inner_blocks)"
-    )
-    merge = partial(_merge_tile, min_matches=settings.min_matches)
-    return map_groups(tiles, _TILE, merge, _PAIR)
+    tiles = into_tiles(placed, "n_outer + if(component = largest, 0, n_inner)")
+    return connected_components(components.union(links_in(tiles)))
+
+
+def _join_tile(tile: pa.RecordBatch, settings: MinHash) -> Output:
+    """Links that connect all similar texts of a tile's two blocks, which may be the same."""
+    low, high = (tile[name][0].as_py() for name in ("low_block", "high_block"))
+    lowered = pc.ascii_lower(tile["text"]).cast(pa.large_binary())
+    texts, chosen = lowered.to_pylist(), {}
+    for row, doc_id in enumerate(tile["doc_id"].to_pylist()):
+        first = doc_id not in chosen or _digest(texts[row]) < _digest(texts[chosen[doc_id]])
+        if first and texts[row].strip():
+            chosen[doc_id] = row
+    ids, rows = list(chosen), list(chosen.values())
+    blocks, components = (tile[name].to_numpy()[rows] for name in ("block", "component"))
+    shingles, counts = Words(lowered.take(rows)).windows(settings.shingle_words, keep_short=True)
+    keys, lists = np.unique(_postings(shingles, counts, settings.coordinates), return_inverse=True)
+
+    waiting = blocks == high
+    posted = lists[waiting].ravel()
+    members = np.flatnonzero(waiting)[np.argsort(posted) // settings.coordinates]
+    lengths = np.bincount(posted, minlength=len(keys))
+    starts, min_matches = offsets_of(lengths), settings.min_matches
+    is_similar, links = _exact_test([texts[row] for row in rows], settings), []
+    for text in np.flatnonzero(blocks == low).tolist():
+        waiting[text], own = False, lists[text]
+        short, long = np.split(np.argsort(lengths[own]), [len(own) - min_matches + 1])
+        merged = members[ranges(starts[own[short]], lengths[own[short]])]
+        collisions = np.bincount(merged, minlength=len(ids))
+        partners = np.flatnonzero((collisions > 0) & waiting & (components != components[text]))
+        probed = (lists[partners][:, long] == own[long]).sum(axis=1)
+        for other in partners[collisions[partners] + probed >= min_matches].tolist():
+            if components[other] != components[text] and is_similar(text, other):
+                components[components == components[other]] = components[text]
+                links.append((ids[text], ids[other]))
+    return links
+
+
+def _exact_test(texts: Sequence[bytes], settings: MinHash) -> Callable[[int, int], bool]:
+    """Tells whether two of the texts reach the similarity, on their full sets of shingles as text.
+
+    Each set is held as its difference from the first text's, which is small among near copies. Two
+    sets differ exactly where those differences do.
+    """
+    least, whole = Fraction(str(settings.similarity)).as_integer_ratio()
+    pivot = shingle_set(texts[0].split(), settings.shingle_words)
 
+    @cache
+    def described(text: int) -> tuple[int, set[bytes]]:
+        shingles = shingle_set(texts[text].split(), settings.shingle_words)
+        return len(shingles), shingles ^ pivot
 
-def _merge_tile(tile: pa.RecordBatch, min_matches: int) -> Output:
-    """A tile's pairs. Of all prefix lists that a pair shares, the lowest coordinate reports it."""
-    tile = tile.sort_by("doc_id")
-    ids, sizes, blocks, components = (
-        tile[name].to_numpy() for name in ("doc_id", "size", "block", "component")
-    )
-    coordinate, _, low, high = (tile[name][0].as_py() for name in _TILE)
-    signatures = tile["signature"].flatten().to_numpy().reshape(len(tile), -1)
-    in_prefix = np.zeros(signatures.shape, bool)
-    in_prefix[pc.list_parent_indices(tile["prefix"]), tile["prefix"].flatten()] = True
-    in_prefix[:, coordinate:] = False
-
-    rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    left, right = np.nonzero(components[rows, None] != components[columns])
-    left, right = rows[left], columns[right]
-    if low == high:
-        left, right = left[left < right], right[left < right]
-    collide = np.empty((len(left), signatures.shape[1]), bool)
-    for start in range(0, len(left), 1024):
-        part = slice(start, start + 1024)
-        collide[part] = signatures[left[part]] == signatures[right[part]]
-    met_before = (collide & in_prefix[left] & in_prefix[right]).any(axis=1)
-    wanted = (collide.sum(axis=1) >= min_matches) & ~met_before
-    left, right = np.minimum(left, right)[wanted], np.maximum(left, right)[wanted]
-    return {
-        "left_id": ids[left],
-        "right_id": ids[right],
-        "left_bytes": sizes[left],
-        "right_bytes": sizes[right],
-    }
-
-
-def _confirmed(
-    pairs: DataFrame, texts: DataFrame, settings: MinHash, scratch: Scratch
-) -> DataFrame:
-    """The stored pairs whose full sets of shingles, as text, reach the similarity."""
-    least, width = Fraction(str(settings.similarity)), settings.shingle_words
-
-    def confirm(shard: pa.RecordBatch) -> Output:
-        members = shard.filter(shard["doc_id"].is_valid())
-        lowered = pc.ascii_lower(members["text"]).cast(pa.large_binary()).to_pylist()
-        chosen: dict[int, bytes] = {}
-        for doc_id, text in zip(members["doc_id"].to_pylist(), lowered):
-            chosen[doc_id] = min(chosen[doc_id], text, key=_digest) if doc_id in chosen else text
-        sets = {doc_id: shingle_set(text.split(), width) for doc_id, text in chosen.items()}
-
-        def similar(left: int, right: int) -> bool:
-            common = len(sets[left] & sets[right])
-            union = len(sets[left]) + len(sets[right]) - common
-            return common * least.denominator >= union * least.numerator
-
-        asked = zip(*(shard[side].drop_null().to_pylist() for side in ("left_id", "right_id")))
-        return [pair for pair in asked if similar(*pair)]
-
-    shards = scratch.store(into_shards(pairs, settings.shard_bytes))
-    parts = shards.unionByName(shard_texts(shards, texts), allowMissingColumns=True)
-    return map_groups(parts, ["shard"], confirm, "left_id long, right_id long")
+    def is_similar(one: int, other: int) -> bool:
+        (size, changes), (other_size, other_changes) = described(one), described(other)
+        apart = len(changes) + len(other_changes) - 2 * len(changes & other_changes)
+        return (size + other_size - apart) * whole >= (size + other_size + apart) * least
+
+    return is_similar

@@ -38,21 +38,23 @@ def test_groups_equal_those_from_all_pairs(docs, monkeypatch):
     ]
     texts += [f"{prose(70, 'boilerplate')} {prose(draw.randint(6, 20), n)}" for n in range(40)]
     rows = list(zip(draw.sample(range(-50, 950), len(texts)), texts))
-    settings = MinHash(shingle_words=4, tile_rows=16, shard_bytes=10_000)
-    found = minhash.near_duplicate_groups(docs([*rows, rows[20], (None, long)]), settings)
+    settings = MinHash(shingle_words=4, tile_rows=16, tile_bytes=100_000)
+    odd = [rows[20], (None, long), *((doc_id, None) for doc_id, _ in rows[21:30])]
+    found = minhash.near_duplicate_groups(docs(rows + odd), settings)
     assert bag(found.drop("n_rows")) == plain_groups(rows, 4)
 
 
-def test_a_large_group_of_near_copies_costs_few_pairs(docs, monkeypatch):
-    confirm, counts = minhash._confirmed, []
+def test_a_large_group_of_near_copies_travels_a_few_times_and_not_once_per_block(docs, monkeypatch):
+    fetch, counts = minhash.broadcast_if_few, []
     monkeypatch.setattr(
-        minhash, "_confirmed", lambda *given: counts.append(given[0].count()) or confirm(*given)
+        minhash, "broadcast_if_few", lambda tiles: counts.append(tiles.count()) or fetch(tiles)
     )
     base = prose(300, "base")
     rows = [(n, edited(base, n % 300, word=f"own{n}")) for n in range(1_500)]
     rows += [(n, base) for n in range(1_500, 3_000)]
-    assert bag(minhash.near_duplicate_groups(docs(rows)), "component_id") == {(0,): 3_000}
-    assert sum(counts) < 10 * 1_500
+    groups = minhash.near_duplicate_groups(docs(rows), MinHash(tile_rows=50))
+    assert bag(groups, "component_id") == {(0,): 3_000}
+    assert sum(counts) < 3 * 1_500
 
 
 def test_one_row_of_each_group_stays(docs):
