@@ -326,11 +326,11 @@ def _join_tile(tile: pa.RecordBatch, settings: MinHash) -> Output:
 def _exact_test(texts: Sequence[bytes], settings: MinHash) -> Callable[[int, int], bool]:
     """Tells whether two of the texts reach the similarity, on their full sets of shingles as text.
 
-    Each set is held as its difference from the first text's, which is small among near copies. Two
-    sets differ exactly where those differences do.
+    Each set is held as its difference from that of a text of median length, which is small among
+    near copies. Two sets differ exactly where those differences do.
     """
     least, whole = Fraction(str(settings.similarity)).as_integer_ratio()
-    pivot = shingle_set(texts[0].split(), settings.shingle_words)
+    pivot = shingle_set(sorted(texts, key=len)[len(texts) // 2].split(), settings.shingle_words)
 
     @cache
     def described(text: int) -> tuple[int, set[bytes]]:
