@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barlab.llm.arrays import bucket_slices, offsets_of, pack, ranges, run_starts, unpack
+from barlab.llm.arrays import bucket_slices, mix, offsets_of, pack, ranges, run_starts, unpack
 from barlab.llm.joins import broadcast_if_few, into_shards, lookup, shard_texts
 from barlab.llm.scratch import Scratch
 from barlab.llm.tasks import Output, map_batches, map_groups, stream_groups
@@ -105,11 +105,26 @@ def _sharing_pairs(texts: DataFrame, width: int, total_bytes: int) -> DataFrame:
                 np.concatenate([prints, *(unpack(part, np.uint64) for part in posted["prints"])]),
                 np.concatenate([holders, *map(unpack, posted["holders"])]),
             )
-            ends = np.concatenate([pairs.ravel(), *map(unpack, posted["pairs"])])
-            yield {"left_id": ends[::2], "right_id": ends[1::2]}
+            pairs = _distinct(np.concatenate([pairs.ravel(), *map(unpack, posted["pairs"])]))
+            hashes = mix(pairs[:, 1].view(np.uint64))
+            order = np.argsort(hashes)
+            yield [
+                (bucket, pack(pairs[order[part]].ravel()))
+                for bucket, part in bucket_slices(hashes[order], n_buckets)
+            ]
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
+        ends = np.empty(0, np.int64)
+        for slab in slabs(batches, SLAB_BYTES, "pairs"):
+            more = map(unpack, slab["pairs"].to_pylist())
+            ends = _distinct(np.concatenate([ends, *more])).ravel()
+        yield {"left_id": ends[::2], "right_id": ends[1::2]}
 
     posted = map_batches(texts, post, "bucket int, prints binary, holders binary, pairs binary")
-    return stream_groups(posted, ["bucket"], merge, "left_id long, right_id long").distinct()
+    # A shared passage names its pair in every bucket that one of its windows falls in. Those
+    # repeats stay packed until they meet in the bucket of the later document.
+    named = stream_groups(posted, ["bucket"], merge, "bucket int, pairs binary")
+    return stream_groups(named, ["bucket"], gather, "left_id long, right_id long")
 
 
 def _settle(prints: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,9 +135,15 @@ def _settle(prints: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.nda
     firsts = np.minimum.reduceat(holders, starts)
     earlier = np.repeat(firsts, np.diff(starts, append=len(prints)))
     repeats = earlier != holders
-    pairs = pa.table({"first": earlier[repeats], "later": holders[repeats]})
+    pairs = np.column_stack([earlier[repeats], holders[repeats]])
+    return prints[starts], firsts, _distinct(pairs.ravel())
+
+
+def _distinct(ends: np.ndarray) -> np.ndarray:
+    """From ids that alternate between first and later, the distinct pairs as rows."""
+    pairs = pa.table({"first": ends[::2], "later": ends[1::2]})
     pairs = pairs.group_by(["first", "later"], use_threads=False).aggregate([])
-    return prints[starts], firsts, np.column_stack([ids.to_numpy() for ids in pairs.columns])
+    return np.column_stack([ids.to_numpy() for ids in pairs.columns])
 
 
 def _recurring_passages(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
