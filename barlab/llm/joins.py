@@ -71,9 +71,9 @@ def into_shards(pairs: DataFrame, shard_bytes: int) -> DataFrame:
     """Deal pairs of documents into shards whose distinct texts fit in one task.
 
     ``pairs`` is a stored table of ``left_id``, ``right_id``, ``left_bytes`` and ``right_bytes``.
-    The result has ``shard``, ``left_id`` and ``right_id``. Pairs that share their longer text lie
-    together, so it travels once per shard and not once per pair. A text in very many pairs is
-    spread over as many shards as these need.
+    The result has ``shard`` and ``doc_id``, such that the two of each pair share a shard. Pairs
+    that share their longer text lie together, so it travels once per shard and not once per pair. A
+    text in very many pairs is spread over as many shards as these need.
     """
     n_tasks = max(1, math.ceil(pairs.count() / _PAIRS_PER_TASK))
     order = [F.expr("if(left_bytes >= right_bytes, left_id, right_id)"), "left_id", "right_id"]
@@ -91,14 +91,8 @@ def into_shards(pairs: DataFrame, shard_bytes: int) -> DataFrame:
                     if member not in members:
                         members.add(member)
                         held, longest = held + size, max(longest, size)
-                dealt.append((pair["task"] << 32 | number, pair["left_id"], pair["right_id"]))
+                        dealt.append((pair["task"] << 32 | number, member))
             yield dealt
 
     numbered = derive(ordered, task="spark_partition_id()")
-    return map_batches(numbered, deal, "shard long, left_id long, right_id long")
-
-
-def shard_texts(shards: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of ``texts`` that each stored shard needs, with the column ``shard``."""
-    members = shards.selectExpr("shard", "explode(array(left_id, right_id)) AS doc_id").distinct()
-    return texts.join(broadcast_if_few(members, 2 * shards.count()), "doc_id")
+    return map_batches(numbered, deal, "shard long, doc_id long")

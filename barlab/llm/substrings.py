@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barlab.llm.arrays import bucket_slices, mix, offsets_of, pack, ranges, run_starts, unpack
-from barlab.llm.joins import broadcast_if_few, into_shards, lookup, shard_texts
+from barlab.llm.joins import broadcast_if_few, into_shards, lookup
 from barlab.llm.scratch import Scratch
 from barlab.llm.tasks import Output, map_batches, map_groups, stream_groups
 from barlab.llm.words import SLAB_BYTES, Words, join_words, slabs
@@ -62,15 +62,13 @@ def remove_repeated_passages(
     shards = scratch.store(into_shards(sized, shard_bytes))
 
     version = "xxhash64(text) AS version"
-    members = shard_texts(shards, named).selectExpr("*", version)
+    members = named.join(broadcast_if_few(shards), "doc_id").selectExpr("*", version)
     schema = "doc_id long, version long, start long, end long"
     spans = scratch.store(map_groups(members, ["shard"], partial(_locate, width=width), schema))
     scratch.discard(sizes, pairs, sized, shards)
 
     by_text = aggregate(spans, ["doc_id", "version"], spans="collect_set(struct(start, end))")
-    marked = texts.selectExpr("*", version).join(
-        broadcast_if_few(by_text, spans.count()), ["doc_id", "version"], "left"
-    )
+    marked = texts.selectExpr("*", version).join(by_text, ["doc_id", "version"], "left")
     schema = """doc_id long, n_words long, n_removed long, text string,
         removed array<struct<start: long, end: long>>"""
     return map_batches(marked, lambda batches: map(_cut, slabs(batches)), schema)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -34,6 +35,6 @@ def test_a_hot_key_is_looked_up_in_many_tasks(spark):
 def test_a_long_text_in_many_pairs_travels_once_per_shard(frame):
     schema = "left_id long, right_id long, left_bytes long, right_bytes long"
     pairs = frame(schema, [(0, partner, 5_000, 100) for partner in range(1, 601)])
-    dealt = into_shards(pairs, shard_bytes=1_000).groupBy("shard").count().collect()
-    assert sum(n for _, n in dealt) == 600
-    assert len(dealt) == 10
+    dealt = into_shards(pairs, shard_bytes=1_000).collect()
+    assert Counter(doc_id for _, doc_id in dealt) == {0: 10} | dict.fromkeys(range(1, 601), 1)
+    assert {shard for shard, _ in dealt} == {shard for shard, doc_id in dealt if doc_id == 0}
