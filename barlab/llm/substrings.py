@@ -81,7 +81,7 @@ def _sharing_pairs(texts: DataFrame, width: int, total_bytes: int) -> DataFrame:
     fingerprint to its bucket only once, however many copies there are.
     """
     n_buckets = math.ceil(total_bytes / _TEXT_BYTES_PER_BUCKET)
-    n_buckets = max(n_buckets, 2 * parallelism(texts.sparkSession))
+    n_buckets = max(n_buckets, parallelism(texts.sparkSession))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
         for slab in slabs(batches, SLAB_BYTES):
@@ -119,6 +119,7 @@ def _sharing_pairs(texts: DataFrame, width: int, total_bytes: int) -> DataFrame:
         yield {"left_id": ends[::2], "right_id": ends[1::2]}
 
     posted = map_batches(texts, post, "bucket int, prints binary, holders binary, pairs binary")
+    posted = posted.repartitionById(n_buckets, "bucket")
     # A shared passage names its pair in every bucket that one of its windows falls in. Those
     # repeats stay packed until they meet in the bucket of the later document.
     named = stream_groups(posted, ["bucket"], merge, "bucket int, pairs binary")
