@@ -253,7 +253,9 @@ def _link(members: DataFrame, texts: DataFrame, settings: MinHash, scratch: Scra
     def links_in(tiles: DataFrame) -> DataFrame:
         tiles = scratch.store(tiles.select(*_TILE, "block", "component", "doc_id"))
         filled = spread(texts.join(broadcast_if_few(tiles), "doc_id"), *_TILE)
-        return map_groups(filled, _TILE, partial(_join_tile, settings=settings), "a long, b long")
+        join = partial(_join_tile, settings=settings)
+        # Stored, so that the next step does not start a second Python worker in the same task.
+        return scratch.store(map_groups(filled, _TILE, join, "a long, b long"))
 
     n_blocks = blocks_for("count(*)", "sum(size)")
     sizes = aggregate(members, ["anchor"], n="count(*)", n_blocks=n_blocks)

@@ -26,12 +26,18 @@ def _conformer(rows: DataFrame, schema: str) -> Callable[[Output], pa.RecordBatc
     return conform
 
 
+def _then_release(results: Iterator) -> Iterator:
+    """Workers outlive their task, and Arrow would keep the task's peak memory for reuse."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Output]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``compute``."""
     conform = _conformer(rows, schema)
-    return rows.mapInArrow(lambda batches: map(conform, compute(batches)), schema)
+    return rows.mapInArrow(lambda batches: _then_release(map(conform, compute(batches))), schema)
 
 
 def stream_groups(
@@ -66,7 +72,8 @@ def map_texts(
     """A column of the values that ``compute`` yields, in order, for batches with a ``text``."""
 
     def run(arrays):
-        return map(pa.array, compute(pa.record_batch({"text": array}) for array in arrays))
+        batches = (pa.record_batch({"text": array}) for array in arrays)
+        return _then_release(map(pa.array, compute(batches)))
 
     run.__annotations__ = dict.fromkeys(("arrays", "return"), Iterator[pa.Array])
     return F.arrow_udf(run, kind)(texts)
