@@ -32,7 +32,7 @@ from barlab.llm.words import Words, join_words, slabs
 # points, past the whole byte-level alphabet.
 _WORD_END_SHIFT = 0x200
 _LATIN = r"^[!-~\x{A1}-\x{24F}]+$"
-_SHARING_BYTES = 32 << 20
+_SHARING_BYTES = 16 << 20
 _SLAB_BYTES = 2 << 20
 _TRIE_WORDS = 20_000
 _REMEMBERED_PAIRS = 300_000
@@ -58,7 +58,9 @@ class Vocabulary:
         model = spec["model"]
         ids, suffix = model["vocab"], model["end_of_word_suffix"]
         self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.names = {number: name for name, number in (ids | self.special_ids).items()}
+        by_id = {number: name for name, number in (ids | self.special_ids).items()}
+        # The last entry is None, and stands for all unknown ids.
+        self.tokens = [by_id.get(number) for number in range(max(by_id) + 2)]
         self.split_pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.text_steps = json.dumps(
             spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
@@ -101,17 +103,23 @@ class Vocabulary:
         return False
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, decoded: bool = False
+) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` for each row of ``docs``, whatever its id or length.
 
     ``ids`` is an array, or with ``packed`` the little-endian unsigned 32-bit integers that training
     loaders read. A null text has no tokens. The text of a special token becomes that token, and
     none is added. Other columns are ignored.
+
+    ``decoded`` adds the column of that name from ``decode``, without a second Python worker per
+    task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(vocabulary))
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
-        encoder = _Encoder(cloudpickle.loads(shared.value))
+        own = cloudpickle.loads(shared.value)
+        encoder, tokens = _Encoder(own), pa.array(own.tokens, pa.large_string())
         for sharing in slabs(batches, _SHARING_BYTES):
             parts = list(slabs([sharing], _SLAB_BYTES))
             for slab, ids in zip(parts, encoder.encode([slab["text"] for slab in parts])):
@@ -120,11 +128,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
                     "doc_id": slab["doc_id"],
                     "n_tokens": np.diff(offsets),
                     "ids": ids if packed else pa.ListArray.from_arrays(offsets, flat),
+                    "decoded": _decoded(tokens, offsets, flat) if decoded else None,
                 }
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
     schema = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return map_batches(texts, encode_partition, schema)
+    return map_batches(texts, encode_partition, f"{schema}, decoded string" if decoded else schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -133,24 +142,26 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     That is how a tokenizer file without a decoder decodes. Special tokens stay, null and unknown
     ids are skipped, and null ``ids`` give an empty text.
     """
-    names = [vocabulary.names.get(number) for number in range(max(vocabulary.names) + 2)]
-    shared = encoded.sparkSession.sparkContext.broadcast(names)
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
     kind = dict(encoded.select("ids").dtypes)["ids"]
 
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
         tokens = pa.array(shared.value, pa.large_string())
         for slab in slabs(batches, _SLAB_BYTES, "ids"):
-            offsets, flat = _unpacked(slab["ids"])
-            found = tokens.take(np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens) - 1))
-            if found.null_count:
-                offsets = offsets_of(found.is_valid().to_numpy(zero_copy_only=False))[offsets]
-            decoded = join_words(found.drop_null(), offsets)
+            decoded = _decoded(tokens, *_unpacked(slab["ids"]))
             yield {"doc_id": slab["doc_id"], "ids": slab["ids"], "decoded": decoded}
 
     rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "ids")
     return map_batches(rows, decode_partition, f"doc_id long, ids {kind}, decoded string")
 
 
+def _decoded(tokens: pa.Array, offsets: np.ndarray, flat: np.ndarray) -> pa.Array:
+    found = tokens.take(np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens) - 1))
+    if found.null_count:
+        offsets = offsets_of(found.is_valid().to_numpy(zero_copy_only=False))[offsets]
+    return join_words(found.drop_null(), offsets)
+
+
 def _unpacked(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Where each row's ids begin, and all ids end to end."""
     if pa.types.is_list(ids.type):
@@ -180,6 +191,11 @@ def _require_supported(spec: dict) -> None:
         raise ValueError("expected a lower-casing, byte-level BPE tokenizer with word-end marks")
 
 
+def _pieces(values: pa.Array) -> Iterator[pa.Array]:
+    """One slice at least, each small enough to be held as Python objects."""
+    return (values.slice(first, _TRIE_WORDS) for first in range(0, len(values) + 1, _TRIE_WORDS))
+
+
 def _mark_end(symbols: str) -> str:
     return symbols[:-1] + chr(ord(symbols[-1]) + _WORD_END_SHIFT)
 
@@ -234,17 +250,19 @@ class _Encoder:
 
     def encode(self, parts: Sequence[pa.Array]) -> Iterator[pa.Array]:
         """For each array of texts, the packed ids of each text."""
-        strings, bounds = zip(*((runs.strings(), runs.bounds) for runs in map(Words, parts)))
-        runs = pc.dictionary_encode(pa.concat_arrays(strings))
-        words, word_bounds = self._words(runs.dictionary)
+        coded = [(pc.dictionary_encode(own.strings()), own.bounds) for own in map(Words, parts)]
+        runs = pc.dictionary_encode(pa.concat_arrays([own.dictionary for own, _ in coded]))
+        words, counts = zip(*map(self._words, _pieces(runs.dictionary)))
+        words, word_bounds = pa.concat_arrays(words), offsets_of(np.concatenate(counts))
         distinct = pc.unique(words).sort()
-        word_ids = pa.array(self._encode_words(distinct), pa.large_binary())
+        word_ids = pa.concat_arrays([self._encode_words(some) for some in _pieces(distinct)])
         run_ids = join_words(word_ids.take(pc.index_in(words, distinct)), word_bounds, "")
-        for own, first in zip(bounds, offsets_of([own[-1] for own in bounds])):
-            yield join_words(run_ids.take(runs.indices.slice(first, own[-1])), own, "")
+        firsts = offsets_of([len(own.dictionary) for own, _ in coded])
+        for (own, bounds), first in zip(coded, firsts):
+            yield join_words(run_ids.take(runs.indices.slice(first).take(own.indices)), bounds, "")
 
     def _words(self, runs: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words and special tokens of runs without ASCII white space, and each run's bounds.
+        """The words and special tokens of runs without ASCII white space, and their counts.
 
         Latin text needs no composing, and is split in one go. For the rest, only the library's own
         Unicode tables are sure to give its words.
@@ -264,18 +282,18 @@ class _Encoder:
         ends = np.flatnonzero(pc.equal(found, " "))
         order = np.argsort(np.argsort(~is_latin, kind="stable"))
         counts = (np.diff(ends, prepend=-1) - 1)[order]
-        return found.take(ranges(ends[order] - counts, counts)), offsets_of(counts)
-
-    def _encode_words(self, ordered: pa.Array) -> Iterator[bytes]:
-        """The packed ids of sorted, distinct words. Neighbours share a trie of bounded size."""
-        for first in range(0, len(ordered), _TRIE_WORDS):
-            words = ordered.slice(first, _TRIE_WORDS).to_numpy(zero_copy_only=False)
-            symbols = [
-                _mark_end(w if w.isascii() and w.isprintable() else self._to_symbols(w)[0][0])
-                for w in words
-            ]
-            encoded = dict(self._traverse(_build_trie(symbols)))
-            yield from (self._specials.get(w) or encoded[own] for w, own in zip(words, symbols))
+        return found.take(ranges(ends[order] - counts, counts)), counts
+
+    def _encode_words(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of words that share one trie, being neighbours in sorted order."""
+        words = distinct.to_numpy(zero_copy_only=False)
+        symbols = [
+            _mark_end(w if w.isascii() and w.isprintable() else self._to_symbols(w)[0][0])
+            for w in words
+        ]
+        encoded = dict(self._traverse(_build_trie(symbols)))
+        ids = [self._specials.get(word) or encoded[own] for word, own in zip(words, symbols)]
+        return pa.array(ids, pa.large_binary())
 
     def _traverse(self, trie: dict) -> Iterator[tuple[str, bytes]]:
         """Each word of the trie with its packed ids."""

@@ -42,7 +42,7 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
 
 def round_trip(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Each text's packed token ``ids``, with digests of them and of their decoding."""
-    return bpe.decode(bpe.encode(docs, vocabulary, packed=True), vocabulary).selectExpr(
+    return bpe.encode(docs, vocabulary, packed=True, decoded=True).selectExpr(
         "doc_id",
         "length(ids) DIV 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
