@@ -59,6 +59,7 @@ class CountedCorpus:
     """Blocks of tokenized texts, and for each block the corpus counts of its n-grams."""
 
     order: int
+    n_shards: int
     blocks: DataFrame
     counts: DataFrame
     training: Totals
@@ -101,7 +102,7 @@ def count_ngrams(
 
     sizes = aggregate(blocks, ["role"], texts="sum(n_texts)", tokens="sum(n_tokens)").collect()
     n_shards = math.ceil(sum(size.tokens for size in sizes) / shard_tokens)
-    n_shards = max(n_shards, 2 * parallelism(docs.sparkSession))
+    n_shards = max(n_shards, parallelism(docs.sparkSession))
     counts = [scratch.store(_count_order(blocks, n, n_shards)) for n in range(1, order + 1)]
     types = counts[0].selectExpr("sum(types)", "sum(retained_types)").first()
 
@@ -111,6 +112,7 @@ def count_ngrams(
 
     return CountedCorpus(
         order,
+        n_shards,
         blocks,
         reduce(DataFrame.unionByName, counts).drop("types", "retained_types"),
         training=totals(["retained", "deleted"], types[0]),
@@ -177,7 +179,9 @@ def score(corpus: CountedCorpus, weights: np.ndarray) -> DataFrame:
     schema = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
         base_score double, score double"""
     parts = corpus.blocks.unionByName(corpus.counts.drop("retained"), allowMissingColumns=True)
-    scores = map_groups(parts, ["block"], score_block, schema)
+    # Blocks are few and large, so hashing them to tasks would pile several on one.
+    by_block = parts.repartitionByRange(corpus.n_shards, "block")
+    scores = map_groups(by_block, ["block"], score_block, schema)
     return derive(scores, perplexity="pow(10, -score / n_tokens)")
 
 
@@ -243,7 +247,8 @@ def _count_order(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
     address = "shard int, block long, role string"
     questions = map_batches(blocks.drop("doc_ids"), ask, f"{address}, keys binary, counts binary")
     schema = f"{address}, counts binary, retained binary, types long, retained_types long"
-    return derive(map_groups(questions, ["shard"], answer, schema), n=str(n))
+    by_shard = questions.repartitionById(n_shards, "shard")
+    return derive(map_groups(by_shard, ["shard"], answer, schema), n=str(n))
 
 
 def _block_with_counts(rows: pa.RecordBatch, column: str) -> tuple[dict, list[np.ndarray]]:
