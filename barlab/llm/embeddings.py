@@ -32,8 +32,10 @@ from barlab.llm.words import slabs
 from barlab.operators.frames import aggregate, derive
 
 _BUCKET = ["dims", "band", "bucket"]
-_TILE = [*_BUCKET, "low_block", "high_block"]
-_TILE_SCHEMA = "dims int, band int, bucket long, low_block long, high_block long"
+# Most buckets are small, so the tiles of several neighbouring ones are decoded in one go.
+_BUCKETS_AT_ONCE = 16
+_TASK = ["dims", "band", "range", "low_block", "high_block"]
+_TILE_SCHEMA = "dims int, band int, bucket long, range long, low_block long, high_block long"
 _SLAB_COMPONENTS = 250_000
 _ROUNDING_SLACK = 1e-5
 
@@ -102,7 +104,7 @@ def near_duplicate_vectors(rows: DataFrame, search: CosineSearch = CosineSearch(
 
     suspects = scratch.store(_suspects(coded, overfull, codec, scratch))
     tiles = suspects.join(coded.drop("dims", "buckets"), "vec_id")
-    compared = map_groups(tiles, _TILE, codec.link, "vec_id long, links long, root long")
+    compared = map_groups(tiles, _TASK, codec.link, "vec_id long, links long, root long")
     proven = coded.selectExpr("vec_id", "clique_size - copies AS links", "clique AS root")
     found = scratch.store(compared.union(proven.where("links > 0")))
     scratch.keep_only(members, found)
@@ -118,6 +120,15 @@ def near_duplicate_vectors(rows: DataFrame, search: CosineSearch = CosineSearch(
     )
 
 
+@dataclass(frozen=True)
+class Decoded:
+    """By code and row, unbiased estimates of vectors and their errors; by row, all code bits."""
+
+    vectors: np.ndarray
+    squared_errors: np.ndarray
+    bits: np.ndarray
+
+
 @dataclass(frozen=True)
 class Codec:
     """The rotations and bands of one search. They follow from the seed, so all tasks agree."""
@@ -144,68 +155,72 @@ class Codec:
             "buckets": _lists(self._buckets(bits, units.shape[1])),
         }
 
+    def decode(self, rows: pa.RecordBatch, dims: int) -> Decoded:
+        """What the ``code``, ``factors`` and ``errors`` of some rows tell about their vectors."""
+        rotations, _ = self._draw(dims)
+        bits, width = _bits(rows), rotations.shape[1]
+        signs = bits.reshape(len(rows), 2, width).swapaxes(0, 1) * np.float32(2) - 1
+        factors = _matrix(rows["factors"]).T[..., None] * math.sqrt(width)
+        vectors = signs @ rotations.astype(np.float32) / factors
+        return Decoded(vectors, _matrix(rows["errors"]).T ** 2, bits)
+
     def estimate(
-        self, left: pa.RecordBatch, right: pa.RecordBatch, dims: int
+        self, decoded: Decoded, left: np.ndarray, right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each pair's estimated cosine, and its deviation if the true one is at the threshold.
 
         A code's error is perpendicular to its vector and equally likely in all such directions.
         """
-        rotations, _ = self._draw(dims)
-        width = rotations.shape[1]
-        vectors, squares = [], []
-        for side, rows in enumerate((left, right)):
-            signs = _bits(rows)[:, side * width : (side + 1) * width] * 2.0 - 1
-            factors = _matrix(rows["factors"])[:, [side]] * math.sqrt(width)
-            vectors.append(signs @ rotations[side] / factors)
-            squares.append(_matrix(rows["errors"])[:, side] ** 2)
+        squares = decoded.squared_errors[0, left], decoded.squared_errors[1, right]
         variance = (1 - self.search.threshold**2) * np.add.outer(*squares) + np.outer(*squares)
-        return vectors[0] @ vectors[1].T, np.sqrt(variance / max(dims - 1, 1))
-
-    def screen(self, tile: pa.RecordBatch) -> Output:
-        """The rows of a tile that are in a pair which needs exact recomputation."""
-        left, right, doubtful = self._doubtful_pairs(tile)
-        needed = [left.filter(doubtful.any(axis=1)), right.filter(doubtful.any(axis=0))]
-        ids = pa.concat_arrays([rows["vec_id"] for rows in needed])
-        kept = tile.filter(pc.is_in(tile["vec_id"], ids))
-        return {name: kept[name] for name in (*_TILE, "block", "vec_id")}
-
-    def link(self, tile: pa.RecordBatch) -> Output:
-        """Each linked row's number of links in the tile, and a ``root`` that they connect it to."""
-        left, right, doubtful = self._doubtful_pairs(tile)
-        vectors = [_scaled(_matrix(rows["embedding"])) for rows in (left, right)]
-        norms = np.sqrt(np.outer(*((side**2).sum(axis=1) for side in vectors)))
-        linked = doubtful & (vectors[0] @ vectors[1].T / norms >= self.search.threshold)
-        tile = tile.sort_by("vec_id")
-        ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
-        ends = [
-            np.searchsorted(ids, rows["vec_id"].to_numpy())[at]
-            for rows, at in zip((left, right), np.nonzero(linked))
-        ]
-        links = sum(np.bincount(own, copies[other], len(ids)) for own, other in (ends, ends[::-1]))
-        roots, some = ids[smallest_reachable(len(ids), *ends)], links > 0
-        return {"vec_id": ids[some], "links": links[some].astype(np.int64), "root": roots[some]}
-
-    def _doubtful_pairs(
-        self, tile: pa.RecordBatch
-    ) -> tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]:
-        """The tile's two blocks, and which of their pairs the confidence bound cannot rule out.
+        deviations = np.sqrt(variance / max(decoded.vectors.shape[2] - 1, 1))
+        return decoded.vectors[0, left] @ decoded.vectors[1, right].T, deviations
+
+    def screen(self, tiles: pa.RecordBatch) -> Output:
+        """The rows of some tiles that are in a pair which needs exact recomputation."""
+        needed = np.zeros(len(tiles), bool)
+        for left, right, doubtful in self._doubtful_pairs(tiles):
+            needed[left[doubtful.any(axis=1)]] = needed[right[doubtful.any(axis=0)]] = True
+        kept = tiles.filter(needed)
+        return dict(zip(kept.column_names, kept.columns))
+
+    def link(self, tiles: pa.RecordBatch) -> Output:
+        """Each linked row's number of links in its tile, and a ``root`` that they connect it to."""
+        ids, copies = tiles["vec_id"].to_numpy(), tiles["copies"].to_numpy()
+        vectors = _scaled(_matrix(tiles["embedding"]))
+        squares = (vectors**2).sum(axis=1)
+        links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for left, right, doubtful in self._doubtful_pairs(tiles):
+            norms = np.sqrt(np.outer(squares[left], squares[right]))
+            linked = doubtful & (vectors[left] @ vectors[right].T / norms >= self.search.threshold)
+            links[left] += linked @ copies[right]
+            links[right] += copies[left] @ linked
+            ones, others = np.nonzero(linked)
+            roots = np.minimum(roots, smallest_reachable(len(ids), left[ones], right[others]))
+        some = links > 0
+        return {"vec_id": ids[some], "links": links[some], "root": ids[roots[some]]}
+
+    def _doubtful_pairs(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per tile, rows of its two blocks and the pairs that the bound cannot rule out among them.
 
         A pair counts only in the first band that it shares, and not at all within a clique.
         """
-        dims, band, _, low, high = (tile[name][0].as_py() for name in _TILE)
-        left, right = (tile.filter(pc.equal(tile["block"], block)) for block in (low, high))
-        if not len(left) or not len(right):
-            return left, right, np.zeros((len(left), len(right)), bool)
-        estimates, deviations = self.estimate(left, right, dims)
-        bounds = estimates + self.search.sigmas * deviations + _ROUNDING_SLACK
-        doubtful = bounds >= self.search.threshold
-        doubtful &= np.not_equal.outer(left["clique"].to_numpy(), right["clique"].to_numpy())
-        if low == high:
-            doubtful &= np.less.outer(left["vec_id"].to_numpy(), right["vec_id"].to_numpy())
-        for earlier in zip(*(self._buckets(_bits(rows), dims).T[:band] for rows in (left, right))):
-            doubtful &= np.not_equal.outer(*earlier)
-        return left, right, doubtful
+        dims, band, _, low, high = (tiles[name][0].as_py() for name in _TASK)
+        buckets, blocks, cliques = (tiles[n].to_numpy() for n in ("bucket", "block", "clique"))
+        decoded = self.decode(tiles, dims)
+        for bucket in np.unique(buckets):
+            left, right = (np.flatnonzero((buckets == bucket) & (blocks == b)) for b in (low, high))
+            estimates, deviations = self.estimate(decoded, left, right)
+            bounds = estimates + self.search.sigmas * deviations + _ROUNDING_SLACK
+            wanted = (np.less if low == high else np.not_equal).outer(cliques[left], cliques[right])
+            doubtful = wanted & (bounds >= self.search.threshold)
+            rows, columns = doubtful.any(axis=1), doubtful.any(axis=0)
+            left, right, doubtful = left[rows], right[columns], doubtful[np.ix_(rows, columns)]
+            earlier = (self._buckets(decoded.bits[side], dims).T[:band] for side in (left, right))
+            for ones, others in zip(*earlier):
+                doubtful &= ones[:, None] != others
+            if doubtful.any():
+                yield left, right, doubtful
 
     def _buckets(self, bits: np.ndarray, dims: int) -> np.ndarray:
         _, bands = self._draw(dims)
@@ -281,7 +296,8 @@ def _suspects(coded: DataFrame, overfull: DataFrame, codec: Codec, scratch: Scra
     )
     tiles = into_tiles(placed.where("n_outer > 0"), "n_outer + if(clique = largest, 0, n_inner)")
     tiles = tiles.drop("largest", "n_inner", "n_outer")
-    return map_groups(tiles, _TILE, codec.screen, f"{_TILE_SCHEMA}, block long, vec_id long")
+    tiles = derive(tiles, range=f"bucket DIV {_BUCKETS_AT_ONCE}")
+    return map_groups(tiles, _TASK, codec.screen, f"{_TILE_SCHEMA}, block long, vec_id long")
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:

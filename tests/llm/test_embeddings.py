@@ -69,8 +69,9 @@ def test_dense_crowds_are_counted_without_being_compared(frame, monkeypatch):
 def test_estimates_are_unbiased_and_their_deviations_true(dims):
     draw, codec = np.random.default_rng(6), Codec(CosineSearch(), 1, 1)
     left = draw.standard_normal((1_500, dims))
-    coded = [pa.record_batch(codec.encode(side)) for side in (left, at_cosine(left, 0.95, draw))]
-    estimates, deviations = map(np.diagonal, codec.estimate(*coded, dims))
+    coded = pa.record_batch(codec.encode(np.vstack([left, at_cosine(left, 0.95, draw)])))
+    halves = np.split(np.arange(3_000), 2)
+    estimates, deviations = map(np.diagonal, codec.estimate(codec.decode(coded, dims), *halves))
     errors = (estimates - 0.95) / deviations
     assert abs(errors.mean()) < 0.15
     assert 0.85 < errors.std() < 1.15
@@ -80,7 +81,7 @@ def test_estimates_are_unbiased_and_their_deviations_true(dims):
 def test_the_bound_rules_out_nearly_all_unrelated_pairs():
     codec = Codec(CosineSearch(), 1, 1)
     coded = pa.record_batch(codec.encode(np.random.default_rng(7).standard_normal((1_000, 64))))
-    estimates, deviations = codec.estimate(coded[:500], coded[500:], 64)
+    estimates, deviations = codec.estimate(codec.decode(coded, 64), *np.split(np.arange(1_000), 2))
     assert (estimates + codec.search.sigmas * deviations >= 0.95).mean() < 1e-4
 
 
@@ -92,7 +93,7 @@ def test_recall_at_the_threshold_holds_for_tables_of_any_size(n_vectors):
         np.array(codec.encode(side)["buckets"].to_pylist())
         for side in (left, at_cosine(left, 0.95, draw))
     )
-    assert (one == other).any(axis=1).mean() > 0.97
+    assert (one == other).any(axis=1).mean() > 0.985
 
 
 def test_an_empty_table_gives_an_empty_result(frame):
