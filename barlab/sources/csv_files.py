@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barlab.functions.text import iso_date
 from barlab.operators.bars import DAY
-from barlab.operators.frames import derive, spread
+from barlab.operators.frames import derive
 from barlab.operators.quotes import FIELDS
 from barlab.session import parallelism
 from barlab.sources.folders import read_files
@@ -80,8 +80,9 @@ class PriceFolder:
             self.replace(bars)
 
     def _write(self, bars: DataFrame, n_buckets: int, overwrite: str) -> None:
-        bucket = f"concat(pmod(xxhash64(symbol), {n_buckets}), '-of-{n_buckets}')"
-        named = spread(derive(bars, bucket=bucket, symbol=_encoded("symbol")), "bucket")
+        numbered = derive(bars, bucket=f"int(pmod(xxhash64(symbol), {n_buckets}))")
+        dealt = numbered.repartitionById(parallelism(bars.sparkSession), "bucket")
+        named = derive(dealt, bucket=f"bucket || '-of-{n_buckets}'", symbol=_encoded("symbol"))
         seen = Observation()
         watched = named.observe(seen, F.count_if(F.expr(_HASHED)).alias("n_hashed"))
         lines = watched.sortWithinPartitions("bucket", *DAY).selectExpr(
