@@ -12,7 +12,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlab.operators.frames import InvalidInput, spread
@@ -33,7 +33,8 @@ def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """``path``, ``modified_micros`` and ``content`` of every file with the suffix, in any case.
 
     Subfolders are listed side by side. Those whose name begins with ``_`` or a dot are left out, as
-    they hold other writers' unfinished work.
+    they hold other writers' unfinished work. ``content`` is a computed column, so a file is opened
+    only if the query needs its content.
     """
     root = qualified_path(spark, folder)
     files, name = arrow_location(root)
@@ -45,7 +46,7 @@ def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     for deep in (False, True):
         entries = spread(entries.mapInArrow(partial(_expand, root, deep), _ENTRIES), "path")
     wanted = entries.where(F.lower("path").endswith(suffix.lower()))
-    return wanted.mapInArrow(partial(_read, root), f"{_ENTRIES}, content binary").drop("is_folder")
+    return wanted.select("path", "modified_micros", _content(root, "path").alias("content"))
 
 
 def _expand(root: str, deep: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,16 +70,20 @@ def _expand(root: str, deep: bool, batches: Iterator[pa.RecordBatch]) -> Iterato
                 yield pa.RecordBatch.from_pylist(found)
 
 
-def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, _ = arrow_location(root)
-    rows, held = [], 0
-    for batch in batches:
-        for entry in batch.to_pylist():
-            with files.open_input_stream(entry["path"], compression=None) as stream:
-                rows.append(entry | {"content": stream.read()})
-            held += len(rows[-1]["content"])
+def _content(root: str, path: str) -> Column:
+    """The bytes of each file, handed over in batches of a bounded size."""
+
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        files, _ = arrow_location(root)
+        contents, held = [], 0
+        for name in (name for batch in batches for name in batch.to_pylist()):
+            with files.open_input_stream(name, compression=None) as stream:
+                contents.append(stream.read())
+            held += len(contents[-1])
             if held >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows)
-                rows, held = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
+                yield pa.array(contents, pa.binary())
+                contents, held = [], 0
+        if contents:
+            yield pa.array(contents, pa.binary())
+
+    return F.arrow_udf(read, "binary")(path)

@@ -9,8 +9,10 @@ from hypothesis import strategies as st
 from barlab.jobs import ingestion
 from barlab.operators import bars, price_files
 from barlab.operators.bars import DAY, OHLCV
+from barlab.sources.csv_files import read_price_folder
 from tests.awkward_data import HEADER, ODD_SYMBOLS, csv_text, day, history, load, price_file
 from tests.compare import assert_same, tuples
+from tests.test_scale import plan_of
 
 PRICES = st.floats(min_value=1e-9, max_value=1e12)
 NOTES = st.text('ab ,"\\é', max_size=6)
@@ -72,6 +74,16 @@ def test_a_folder_is_loaded_and_its_broken_files_quarantined(spark, tmp_path, ou
     ]
 
 
+def test_only_the_files_that_a_query_needs_are_opened(spark, tmp_path):
+    for symbol in "ABC":
+        (tmp_path / f"{symbol}.csv").write_text(csv_text([3.0]))
+    files = read_price_folder(spark, str(tmp_path))
+    assert "ArrowEvalPython" not in plan_of(files.select("symbol", "saved_at"))
+    chosen = files.where("symbol = 'B'")
+    assert "Filter" not in plan_of(chosen).partition("ArrowEvalPython")[0]
+    assert tuples(chosen, "symbol", "content") == [("B", csv_text([3.0]))]
+
+
 def test_an_export_holds_one_ordered_file_per_current_symbol(table, bars_of, output):
     ingestion.export_bar_files(bars_of(OTHER=[9], A=[9]), output)
     ingestion.export_bar_files(table("daily_bars", history("A", [1.5, 2.5])[::-1]), output)
