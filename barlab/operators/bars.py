@@ -51,12 +51,24 @@ def close_versions(loads: DataFrame) -> DataFrame:
 
 def usable_closes(loads: DataFrame) -> DataFrame:
     """The closes of ``usable_bars``, without shuffling the values that no formula reads."""
-    newest = aggregate(
-        close_versions(loads), DAY, close_price=f"max_by(close_price, struct({', '.join(VERSION)}))"
-    )
+    versions = derive(close_versions(loads), version=_version_number(loads))
+    newest = aggregate(versions, DAY, close_price="max_by(close_price, version)")
     return newest.where("close_price IS NOT NULL")
 
 
+def _version_number(loads: DataFrame) -> str:
+    """One number that orders loads as ``VERSION`` does, with nulls first.
+
+    Unlike a struct it has a fixed width, so Spark combines versions by hashing and sorts nothing.
+    """
+    if dict(loads.dtypes)["loaded_at"] == "timestamp":
+        micros = "unix_micros(loaded_at)"
+    else:
+        micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', loaded_at)"
+    moment = f"CAST(coalesce({micros}, {1 - 10**18}) AS DECIMAL(18, 0))"
+    return f"{moment} * {2**64}BD + coalesce(bar_id, {-(2**63)})"
+
+
 def histories(bars: DataFrame) -> DataFrame:
     """Closes partitioned by symbol: the one shuffle that indicators, search and reports share."""
     return spread(bars.selectExpr(*DAY, "close_price"), "symbol")

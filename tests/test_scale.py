@@ -1,14 +1,17 @@
 """Properties of the plans that decide whether they hold up on large, skewed data."""
 
 import re
+from datetime import datetime
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from barlab.operators import quotes, skew
+from barlab.operators import bars, price_files, quotes, skew
 from barlab.plans.catalog import QUERIES
+from barlab.session import parallelism
 from barlab.sources.tables import read_table
-from tests.awkward_data import answer, day, download
+from tests.awkward_data import answer, day, download, load
 from tests.compare import tuples
 
 
@@ -43,11 +46,37 @@ def test_all_work_after_cleaning_shares_one_shuffle_and_stays_in_the_jvm(spark,
 def test_versions_are_filtered_pruned_and_combined_before_the_first_shuffle(spark, sample_dir):
     plan = plan_of(QUERIES["buy_and_hold"](spark, sample_dir))
     before_shuffle = plan[plan.rindex("Exchange") :]
-    assert "partial_max_by" in before_shuffle
+    assert re.search("HashAggregate.*partial_max_by", before_shuffle)
+    assert "Sort" not in before_shuffle
     assert re.search(r"DataFilters: .*trade_date#\d+ >= 2020-11-18", before_shuffle)
     assert "adj_close" not in before_shuffle
 
 
+@pytest.mark.parametrize("clock", ["timestamp_ntz", "timestamp"])
+def test_hashed_versions_are_ordered_by_time_and_then_by_id_over_their_whole_range(table, clock):
+    moments = [None, datetime(2, 1, 1), *(datetime(2024, 1, 2, 0, 0, 0, us) for us in (0, 1))]
+    versions = product([*moments, datetime(9999, 1, 1)], [None, 1 - 2**63, -1, 0, 2**63 - 1])
+    rows = [
+        load("A", day(i), close, loaded_at=moment, bar_id=bar_id)
+        for i, older_and_newer in enumerate(pairwise(versions))
+        for close, (moment, bar_id) in zip((1.0, 2.0), older_and_newer)
+    ]
+    both_orders = [*rows, *(row | {"symbol": "B"} for row in reversed(rows))]
+    loads = table("daily_bars", both_orders).withColumn("loaded_at", F.col("loaded_at").cast(clock))
+    assert tuples(bars.usable_closes(loads), "close_price") == [(2.0,)] * len(rows)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_file_texts_are_read_and_shuffled_once(spark, sample_dir, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    session.conf.set("spark.sql.shuffle.partitions", parallelism(spark))
+    plan = plan_of(price_files.parse_newest(read_table(session, sample_dir, "price_files")))
+    (beside_text,) = re.findall(r"FileScan parquet \[(file_id#\d+L)[^]]*content", plan)
+    assert len(re.findall(f"Exchange hashpartitioning.*{beside_text}", plan)) == 1
+    assert not re.search("Aggregate.*content", plan)
+
+
 def test_requested_dates_bound_the_scan(spark, table, sample_dir):
     request = download(["A"], start_date=day(0), end_date=day(9))
     loads = read_table(spark, sample_dir, "daily_bars")
