@@ -7,6 +7,9 @@ logistic calibration turns the numbers of windows beyond several thresholds into
 Toxic documents are mostly ordinary words, and that shapes both choices here. A window is one word,
 as a longer one drowns an insult in noise. And the dictionaries are filled by contrast, with what
 tells the classes apart: zstandard's own trainer takes what is frequent, which is the same in both.
+
+The stems of a word, its first few letters, are windows too. In a language that inflects, each form
+of an insult is rare, and a stem both pools their evidence and covers the forms never seen.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +30,16 @@ from barlab.llm.arrays import GOLDEN_GAMMA, offsets_of
 from barlab.llm.scratch import Scratch
 from barlab.llm.tasks import Output, map_batches, map_texts
 from barlab.llm.words import Words, fold, slabs
-from barlab.operators.frames import aggregate
+from barlab.operators.frames import aggregate, derive
 
 REJECT_AT = 0.7
 
 # The leanings beyond which windows are counted. Calibration decides what each count is worth.
 _THRESHOLDS = (0.3, 0.6, 0.85)
+# Stems are written with a closing hyphen, which no word has once its punctuation is gone.
+_STEM_LENGTHS = (4, 6, 8)
 _FOLDS = 4
-_CANDIDATE_WORDS = 20_000
+_CANDIDATES = 20_000
 _LONGEST_ENTRY = 64
 _CACHED_WORDS = 400_000
 _RIDGE = 0.1
@@ -57,8 +63,9 @@ _SEARCH = {
 class Training:
     """``max_rows`` bounds the labelled rows to learn from; beyond it they are chosen by hash.
 
-    A word enters the toxic dictionary if its odds of being in toxic text are ``min_lift`` times
-    those of an average word, and chance would give so many with less than ``significance``.
+    A word or stem enters the toxic dictionary if its odds of being in toxic text are ``min_lift``
+    times the average, and chance would rarely give so many. ``significance`` bounds that chance for
+    a word and its stems together.
     """
 
     max_rows: int = 20_000
@@ -105,11 +112,11 @@ def fit_toxicity(
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
     sample = scratch.store(_labelled_sample(docs, labels, training.max_rows))
-    counts = scratch.store(_word_counts(sample))
-    words, by_fold, totals = _telling_words(counts)
+    counts = scratch.store(_window_counts(sample))
+    entries, by_fold, totals = _candidate_entries(counts)
 
     def train(folds: np.ndarray) -> Dictionaries:
-        return _train(words, by_fold @ folds, totals @ folds, training)
+        return _train(entries, by_fold @ folds, totals @ folds, training)
 
     without = [train(np.arange(_FOLDS) != left_out) for left_out in range(_FOLDS)]
     weights = _calibrate(sample, without)
@@ -132,8 +139,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     return distinct.selectExpr("*", f"int(pmod(xxhash64(text), {_FOLDS})) AS fold")
 
 
-def _word_counts(sample: DataFrame) -> DataFrame:
-    """Per word, its ``ordinary`` and ``toxic`` uses by fold.
+def _window_counts(sample: DataFrame) -> DataFrame:
+    """Per ``entry``, a word or a stem, its ``ordinary`` and ``toxic`` uses by fold.
 
     A use is a word's first in a text, and uses between the same neighbours count once. Neither a
     word that one text repeats nor the words of a much-copied text can so pass for a pattern.
@@ -155,16 +162,19 @@ def _word_counts(sample: DataFrame) -> DataFrame:
             }
 
     def by_fold(label: int) -> str:
-        each = (f"count_if(toxic = {label} AND fold = {k})" for k in range(_FOLDS))
+        each = (f"sum(if(toxic = {label} AND fold = {k}, n, 0))" for k in range(_FOLDS))
         return f"array({', '.join(each)})"
 
     found = map_batches(sample, uses, "word string, neighbours long, toxic int, fold int")
     distinct = aggregate(found, ["word", "neighbours", "toxic"], fold="min(fold)")
-    return aggregate(distinct, ["word"], ordinary=by_fold(0), toxic=by_fold(1))
+    per_word = aggregate(distinct, ["word", "toxic", "fold"], n="count(*)")
+    stems = (f"if(length(word) >= {k}, left(word, {k}) || '-', NULL)" for k in _STEM_LENGTHS)
+    entries = derive(per_word, entry=f"explode(array(word, {', '.join(stems)}))").dropna()
+    return aggregate(entries, ["entry"], ordinary=by_fold(0), toxic=by_fold(1))
 
 
-def _telling_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A bounded list of candidates for either dictionary, their uses, and the uses of all words.
+def _candidate_entries(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A bounded list of candidates for either dictionary, their uses, and the uses of all entries.
 
     Uses are indexed by label and fold.
     """
@@ -172,15 +182,15 @@ def _telling_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarra
     sums = [f"coalesce(sum({cell}), 0)" for row in cells for cell in row]
     totals = np.reshape(list(counts.selectExpr(*sums).first()), (2, _FOLDS))
     ordinary, toxic = (F.expr(" + ".join(row)) for row in cells)
-    common = counts.orderBy(ordinary.desc(), "word").limit(_CANDIDATE_WORDS)
-    suspect = counts.orderBy((toxic / (ordinary + 1)).desc(), "word").limit(_CANDIDATE_WORDS)
-    table = common.union(suspect).distinct().toArrow().sort_by("word")
+    common = counts.orderBy(ordinary.desc(), "entry").limit(_CANDIDATES)
+    suspect = counts.orderBy((toxic / (ordinary + 1)).desc(), "entry").limit(_CANDIDATES)
+    table = common.union(suspect).distinct().toArrow().sort_by("entry")
     uses = [pc.list_flatten(table[label]).to_numpy() for label in ("ordinary", "toxic")]
-    return table["word"].to_numpy(), np.reshape(uses, (2, len(table), _FOLDS)), totals
+    return table["entry"].to_numpy(), np.reshape(uses, (2, len(table), _FOLDS)), totals
 
 
 def _train(
-    words: np.ndarray, uses: np.ndarray, totals: np.ndarray, training: Training
+    entries: np.ndarray, uses: np.ndarray, totals: np.ndarray, training: Training
 ) -> Dictionaries:
     ordinary, toxic = uses
     odds = (totals[1] + 1) / (totals[0] + 1)
@@ -191,11 +201,11 @@ def _train(
         for count, expected in ((toxic, share), (ordinary, 1 - share))
     )
     lifted = toxic > training.min_lift * odds * ordinary
-    telling = lifted & (surprise > -math.log(training.significance))
+    telling = lifted & (surprise > math.log((1 + len(_STEM_LENGTHS)) / training.significance))
 
     def fill(chosen: np.ndarray, merit: np.ndarray) -> bytes:
         """The best entries go last, where references to them are cheapest."""
-        ranked = words[chosen][np.argsort(merit[chosen], kind="stable")]
+        ranked = entries[chosen][np.argsort(merit[chosen], kind="stable")]
         return b"".join(map(_framed, ["", *ranked]))[-training.dictionary_bytes :]
 
     return Dictionaries(fill(telling, surprise), fill(~telling & (ordinary > 0), ordinary))
@@ -226,8 +236,8 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _framed(word: str) -> bytes:
-    return _OPEN + word.encode() + _CLOSE
+def _framed(entry: str) -> bytes:
+    return _OPEN + entry.encode() + _CLOSE
 
 
 class _Meter:
@@ -243,20 +253,30 @@ class _Meter:
         self._leanings: dict[str, float] = {}
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text: 1, and the number and the density of its windows beyond each threshold."""
+        """Per text: 1, and the number and the density of its words beyond each threshold."""
         words = Words(fold(texts))
         distinct = pc.dictionary_encode(words.strings())
-        windows = distinct.dictionary.to_numpy(zero_copy_only=False)
+        vocabulary = distinct.dictionary.to_numpy(zero_copy_only=False)
         if len(self._leanings) > self._capacity:
             self._leanings.clear()
-        self._leanings.update((w, self._leaning(w)) for w in windows if w not in self._leanings)
-        leanings = np.array([self._leanings[w] for w in windows])[distinct.indices.to_numpy()]
+        for word in filterfalse(self._leanings.__contains__, vocabulary):
+            self._measure(word)
+        leanings = np.array([self._leanings[w] for w in vocabulary])[distinct.indices.to_numpy()]
         counts = np.array([np.diff(offsets_of(leanings >= t)[words.bounds]) for t in _THRESHOLDS])
         per_hundred = 100 * counts / (words.counts + 100)
         return np.vstack([np.ones(len(texts)), np.log1p(counts), np.log1p(per_hundred)]).T
 
-    def _leaning(self, word: str) -> float:
-        window = _framed(word)
+    def _measure(self, word: str) -> None:
+        """Remember how far a word leans: as far as the most toxic of its windows."""
+        strongest = self._leaning(word)
+        for stem in [f"{word[:k]}-" for k in _STEM_LENGTHS if len(word) >= k]:
+            if stem not in self._leanings:
+                self._leanings[stem] = self._leaning(stem)
+            strongest = max(strongest, self._leanings[stem])
+        self._leanings[word] = strongest
+
+    def _leaning(self, entry: str) -> float:
+        window = _framed(entry)
         toxic, ordinary = len(self._toxic(window)), len(self._ordinary(window))
         # A single byte is no evidence: references into a larger dictionary can cost that much more.
         if ordinary - toxic < 2:

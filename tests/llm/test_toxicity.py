@@ -10,10 +10,10 @@ from tests.llm.texts import bag, prose
 INSULTS = "grob snarfle wretchik blort vexmonger skuzz".split()
 
 
-def insulting(seed, n_words=120):
+def insulting(seed, n_words=120, insults=INSULTS):
     draw, words = random.Random(seed), prose(n_words, seed).split()
     for _ in range(2 + n_words // 60):
-        words.insert(draw.randrange(len(words)), draw.choice(INSULTS))
+        words.insert(draw.randrange(len(words)), draw.choice(insults))
     return " ".join(words)
 
 
@@ -44,6 +44,17 @@ def test_unseen_texts_are_classified(docs, model):
     assert sorted(i for i, score in scores if score >= 0.7) == list(range(len(toxic)))
 
 
+def test_unseen_forms_of_an_insult_are_known_by_their_stem(docs, labels):
+    def text(n):
+        own_forms = [f"plörtz{ending}{n}" for ending in ("en", "ig", "ung")]
+        return prose(120, n) if n % 8 else insulting(n, insults=own_forms)
+
+    table = docs((n, text(n)) for n in range(640))
+    model = toxicity.fit_toxicity(table, labels((n, int(n % 8 == 0)) for n in range(320)))
+    kept = toxicity.drop_toxic(table, model)
+    assert bag(kept, "doc_id") == {(n,): 1 for n in range(640) if n % 8}
+
+
 def test_each_dictionary_holds_its_own_class(model):
     for insult in INSULTS:
         assert insult.encode() in model.dictionaries.toxic
