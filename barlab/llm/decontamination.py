@@ -6,9 +6,10 @@ third of it in one block, and the index lists each item's blocks with all such v
 al., 2012), so no fingerprint within the radius is missed. Candidates are then verified on the exact
 weighted shingles of the item and of the text that it lines up with.
 
-Window sizes go up in steps of a quarter. An item takes the largest size that it fills, and is
-indexed by windows of that size along its length, so a verbatim copy is always at distance 0. Case
-and punctuation are ignored throughout. Documents are never shuffled.
+Window sizes go up in steps of a quarter. An item takes the largest size within the shortest part of
+it that counts as a copy, and is indexed by windows of that size along its length. A verbatim copy
+is so at distance 0, even without its beginning or its end. Case and punctuation are ignored
+throughout. The search shuffles no document.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ _BLOCKS = ((0, 21), (21, 21), (42, 22))
 # Short words are the frequent ones, and get one vote in a fingerprint where others get three. A
 # window's votes must fit in a byte, which is what ends the window sizes at 80.
 _SHORT_WORD_BYTES = 3
-_WINDOWS_PER_LENGTH = 8
+_WINDOWS_PER_LENGTH = 4
 _SLAB_BYTES = 128 << 10
 # What tells rows apart, even where ids are null or repeated.
 _ROW_KEY = "xxhash64(bigint(doc_id), string(text))"
@@ -204,9 +205,10 @@ def _block(fingerprints: np.ndarray, first: int, width: int) -> np.ndarray:
 class _ItemIndex:
     """For each window size, the fingerprints of the items that take it."""
 
-    def __init__(self, items: Words, radius: int) -> None:
+    def __init__(self, items: Words, matching: Matching) -> None:
         fingerprints, self._by_size = SimHashes(items), {}
-        steps = np.searchsorted(WINDOW_SIZES, items.counts, "right") - 1
+        shortest_copies = np.ceil(items.counts * matching.similarity)
+        steps = np.searchsorted(WINDOW_SIZES, shortest_copies, "right") - 1
         for step in np.unique(steps[steps >= 0]).tolist():
             size = WINDOW_SIZES[step]
             stride, spare = math.ceil(size / _WINDOWS_PER_LENGTH), items.counts - size
@@ -217,7 +219,7 @@ class _ItemIndex:
             ]
             owners, offsets = np.array(windows).T
             stored = fingerprints.of_size(size)[items.bounds[owners] + offsets]
-            self._by_size[size] = HammingIndex(stored, radius), owners, offsets
+            self._by_size[size] = HammingIndex(stored, matching.radius), owners, offsets
 
     def candidates(self, words: Words) -> Iterator[list[int]]:
         """Text, item, and the word at which the item would start; in that order for each item."""
@@ -235,7 +237,7 @@ def _scan(
 ) -> Iterator[Output]:
     item_ids = items.value["item_id"].to_pylist()
     item_words = Words(fold(items.value["text"].combine_chunks()))
-    index = _ItemIndex(item_words, matching.radius)
+    index = _ItemIndex(item_words, matching)
     for slab in slabs(batches, _SLAB_BYTES):
         words = Words(fold(slab["text"]))
         best: dict[tuple[int, int], tuple[float, int, int]] = {}

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -46,6 +48,27 @@ def test_planted_items_are_found_and_clean_texts_left_alone(docs, benchmark):
     assert bag(kept, "doc_id", "text") == dict.fromkeys(clean, 1)
 
 
+def test_edited_and_shortened_items_are_found_as_by_trying_every_window(docs, frame):
+    items = {size: prose(size, f"quoted {size}").encode().split() for size in range(15, 90)}
+    draw, texts, expected = random.Random(0), [], set()
+    for n in range(1_200):
+        size = 15 + n % len(items)
+        item, at, cut = items[size], draw.randrange(size), draw.randint(1, size // 4)
+        replaced = [*item[:at], *[b"other"] * draw.randint(0, 2), *item[at + 1 :]]
+        quoted = draw.choice([item[cut:], item[:-cut], replaced])
+        words = [*prose(25, n).encode().split(), *quoted, *prose(25, -n).encode().split()]
+        texts.append((n, b" ".join(words).decode()))
+        windows = (words[start : start + size] for start in range(len(words) - size + 1))
+        if any(weighted_similarity(item, window, 5) >= 0.8 for window in windows):
+            expected.add((n, size))
+
+    listed = [(size, b" ".join(item).decode()) for size, item in items.items()]
+    matches = decontamination.find_matches(docs(texts), frame("item_id long, text string", listed))
+    found = set(bag(matches, "doc_id", "item_id"))
+    assert found <= expected
+    assert len(found) >= 0.99 * len(expected) > 600
+
+
 def test_a_match_tells_where_the_item_first_stands(docs, benchmark):
     table = docs([(1, planted(f"{ITEMS[20]} {ITEMS[20]}", 1))])
     matches = decontamination.find_matches(table, benchmark)
