@@ -15,7 +15,7 @@ of an insult is rare, and a stem both pools their evidence and covers the forms
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import filterfalse
 
@@ -47,6 +47,9 @@ _RIDGE = 0.1
 # A window is framed, so that matches are anchored at both ends of a word and even a short word is
 # worth a compressed block.
 _OPEN, _CLOSE = b"<<<", b">=+-*&^%"
+# With a dictionary over 16 KB, zstandard seeks no match in the last 16 bytes of its input. This
+# tail keeps the whole frame out of those, and costs the same with either dictionary.
+_TAIL = bytes(range(1, 10))
 _SEARCH = {
     "strategy": zstandard.STRATEGY_LAZY2,
     "window_log": 20,
@@ -64,14 +67,14 @@ class Training:
     """``max_rows`` bounds the labelled rows to learn from; beyond it they are chosen by hash.
 
     A word or stem enters the toxic dictionary if its odds of being in toxic text are ``min_lift``
-    times the average, and chance would rarely give so many. ``significance`` bounds that chance for
-    a word and its stems together.
+    times the average, and chance would rarely give so many: so rarely that, of all candidates, no
+    more than ``chance_entries`` are expected to get in by luck.
     """
 
     max_rows: int = 20_000
     dictionary_bytes: int = 110 << 10
     min_lift: float = 20.0
-    significance: float = 0.005
+    chance_entries: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -201,7 +204,7 @@ def _train(
         for count, expected in ((toxic, share), (ordinary, 1 - share))
     )
     lifted = toxic > training.min_lift * odds * ordinary
-    telling = lifted & (surprise > math.log((1 + len(_STEM_LENGTHS)) / training.significance))
+    telling = lifted & (surprise > math.log1p(len(entries) / training.chance_entries))
 
     def fill(chosen: np.ndarray, merit: np.ndarray) -> bytes:
         """The best entries go last, where references to them are cheapest."""
@@ -246,9 +249,9 @@ class _Meter:
     N_FEATURES = 1 + 2 * len(_THRESHOLDS)
 
     def __init__(self, dictionaries: Dictionaries, capacity: int = _CACHED_WORDS) -> None:
-        self._toxic, self._ordinary = map(_compressor, (dictionaries.toxic, dictionaries.ordinary))
+        self._toxic, self._ordinary = map(_cost_with, (dictionaries.toxic, dictionaries.ordinary))
         # What a window costs even if it is a single reference, to the far end of a dictionary.
-        self._overhead = len(self._toxic(dictionaries.toxic[: len(_OPEN + _CLOSE) + 8]))
+        self._overhead = self._toxic(dictionaries.toxic[: len(_OPEN + _CLOSE) + 8])
         self._capacity = capacity
         self._leanings: dict[str, float] = {}
 
@@ -277,15 +280,17 @@ class _Meter:
 
     def _leaning(self, entry: str) -> float:
         window = _framed(entry)
-        toxic, ordinary = len(self._toxic(window)), len(self._ordinary(window))
+        toxic, ordinary = self._toxic(window), self._ordinary(window)
         # A single byte is no evidence: references into a larger dictionary can cost that much more.
         if ordinary - toxic < 2:
             return 0.0
         return (ordinary - toxic) / max(ordinary - self._overhead, 2)
 
 
-def _compressor(content: bytes):
+def _cost_with(content: bytes) -> Callable[[bytes], int]:
+    """The compressed length of a window, given a dictionary's content."""
     parameters = zstandard.ZstdCompressionParameters(**_SEARCH)
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+    return lambda window: len(compressor.compress(window + _TAIL))

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,17 @@ def test_each_dictionary_holds_its_own_class(model):
         assert insult.encode() not in model.dictionaries.ordinary
 
 
+@pytest.mark.parametrize("n_toxic, n_ordinary", [(5, 5), (5, 5_000), (5_000, 5_000)])
+def test_short_words_are_matched_in_dictionaries_of_any_size(n_toxic, n_ordinary):
+    def content(n_others, last):
+        return b"".join(map(toxicity._framed, f"{prose(n_others, last)} {last}".split()))
+
+    texts = ["ug urk grob", "be at the to lo"]
+    meter = toxicity._Meter(toxicity.Dictionaries(*map(content, (n_toxic, n_ordinary), texts)))
+    insults, harmless = meter.features(pa.array(texts))[:, 1:]
+    assert insults.all() and not harmless.any()
+
+
 def test_rejected_rows_go_and_others_stay_as_they_are(docs, model):
     table = docs([(1, insulting(1)), (None, insulting(2)), (2, None), (3, "fine"), (3, "fine")])
     kept = toxicity.drop_toxic(table, model)
