@@ -11,9 +11,10 @@ def trend(short_mean: str, long_mean: str) -> str:
     return f"coalesce({short_mean} > {double(1 + TREND_TOLERANCE)} * {long_mean}, false)"
 
 
-def rsi_gate(limit: float, rsi: str = "rsi") -> str:
-    """True while the symbol is not overbought. A missing RSI keeps the gate shut."""
-    return f"coalesce({rsi} < {double(limit - TOLERANCE)}, false)"
+def rsi_gate(limit: float | str, rsi: str = "rsi") -> str:
+    """True while the RSI is under a number or a column. A missing RSI keeps the gate shut."""
+    bound = limit if isinstance(limit, str) else double(limit)
+    return f"coalesce({rsi} < {bound} - {double(TOLERANCE)}, false)"
 
 
 def predicted_class(logit_down: str, logit_up: str) -> str:

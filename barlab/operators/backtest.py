@@ -23,12 +23,12 @@ RULE_STRATEGIES = ("default", "optimized", "optimized_rsi", "benchmark")
 class Rule(NamedTuple):
     """Be long while the short average is above the long one, and the RSI below any limit.
 
-    The lengths are numbers, or names of columns that ``unpack`` was given.
+    All three are numbers or names of columns, and ``unpack`` must have been given the lengths.
     """
 
     short: int | str
     long: int | str
-    rsi_limit: float | None = None
+    rsi_limit: float | str | None = None
 
     def _condition(self, ago: int, rsi: str) -> str:
         up = trend(mean(self.short, ago), mean(self.long, ago))
@@ -58,7 +58,8 @@ def trade(days: DataFrame, **rules: Rule) -> DataFrame:
 
 def run_pair(series: DataFrame, pair: Pair, rsi_limit: float) -> DataFrame:
     """One pair day by day, in two rows per day: without the RSI gate and ``gated``."""
-    traded = trade(unpack(series), plain=Rule(*pair.lengths), gated=Rule(*pair.lengths, rsi_limit))
+    days = unpack(series, *pair.lengths)
+    traded = trade(days, plain=Rule(*pair.lengths), gated=Rule(*pair.lengths, rsi_limit))
     return traded.selectExpr(
         *(key for key in series.columns if key != "days"),
         "trade_date",
@@ -75,8 +76,9 @@ def run_strategies(series: DataFrame, pairs: DataFrame, study: Study = STUDY) ->
     ``optimized_rsi`` that pair behind the RSI gate, and ``benchmark`` is always invested.
     """
     chosen = pairs.where("short_w IS NOT NULL").selectExpr("symbol", "short_w", "long_w")
+    paired = series.join(chosen.hint("shuffle_hash"), "symbol")
     days = derive(
-        unpack(series.join(chosen.hint("shuffle_hash"), "symbol"), "short_w", "long_w"),
+        unpack(paired, "short_w", "long_w", *study.default_pair.lengths),
         short_mean=mean("short_w"),
         long_mean=mean("long_w"),
         benchmark_ret="ret",
@@ -93,7 +95,7 @@ def run_strategies(series: DataFrame, pairs: DataFrame, study: Study = STUDY) ->
 def _turns(bars: DataFrame, pair: Pair) -> DataFrame:
     """Bars with ``signal`` and ``turned``, which tells whether it differs from the bar before."""
     rule = Rule(*pair.lengths)
-    return unpack(pack(histories(bars))).selectExpr(
+    return unpack(pack(histories(bars)), *pair.lengths).selectExpr(
         *DAY,
         "close_price",
         "i AS pos",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlab.functions import metrics
@@ -60,7 +60,7 @@ def grid_scores(rows: DataFrame, study: Study = STUDY) -> DataFrame:
 
 
 def _search(training: DataFrame, study: Study) -> DataFrame:
-    totals = search.pair_totals(unpack(training), study.grid, ["symbol"])
+    totals = search.pair_totals(unpack(training, *study.grid.lengths), study.grid, ["symbol"])
     return _scored(totals, study).selectExpr("symbol", *PAIR, "valid", "sharpe")
 
 
@@ -87,8 +87,9 @@ def backtest_splits(rows: DataFrame, study: Study = STUDY) -> DataFrame:
 def score_decay(rows: DataFrame, study: Study = STUDY) -> DataFrame:
     """How the pair chosen in training scores and ranks among all pairs on the test rows."""
     splits = _packed(rows.where("least(n_train, n_rows - n_train) >= 2"), timeline=SPLIT)
+    days = unpack(splits, *study.grid.lengths)
     scores = aggregate(
-        _scored(search.pair_totals(unpack(splits), study.grid, SPLIT.keys), study),
+        _scored(search.pair_totals(days, study.grid, SPLIT.keys), study),
         ["symbol", *PAIR],
         sharpe="max(if(split = 'train', sharpe, NULL))",
         unseen="max(if(split = 'test', sharpe, NULL))",
@@ -112,7 +113,7 @@ def walk_forward(features: DataFrame, study: Study = STUDY) -> DataFrame:
     totals of the years before.
     """
     yearly = search.pair_totals(
-        derive(unpack(_packed(features)), trade_year="year(trade_date)"),
+        derive(unpack(_packed(features), *study.grid.lengths), trade_year="year(trade_date)"),
         study.grid,
         ["symbol", "trade_year"],
         benchmark_return="expm1(sum(log_growth))",
@@ -184,12 +185,17 @@ def hit_rates(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def total_returns(panel: DataFrame) -> DataFrame:
-    """One row per symbol: its pair, evaluation period and the total return of each strategy."""
-    totals = {
+def compounded(returns: Sequence[str]) -> dict[str, Column]:
+    """For each column ``<strategy>_ret``, the aggregate of its total, ``<strategy>_return``."""
+    return {
         f"{column.removesuffix('_ret')}_return": F.product(F.expr(f"1 + {column}")) - 1
-        for column in (*RULE_RETURNS, "model_ret")
+        for column in returns
     }
+
+
+def total_returns(panel: DataFrame) -> DataFrame:
+    """One row per symbol: its pair, evaluation period and the total return of each strategy."""
+    totals = compounded([*RULE_RETURNS, "model_ret"])
     return aggregate(panel, ["symbol", *PAIR], n_eval="count(*)", **_PERIOD, **totals)
 
 

@@ -39,7 +39,7 @@ def _scored(totals: DataFrame, study: Study) -> DataFrame:
 def grid_scores(series: DataFrame, study: Study = STUDY) -> DataFrame:
     """Every symbol's score in every cell of the grid."""
     gate = rsi_gate(study.rsi_limit, day_before("rsi"))
-    gated = derive(unpack(series), ret=f"if({gate}, ret, 0D)")
+    gated = derive(unpack(series, *study.grid.lengths), ret=f"if({gate}, ret, 0D)")
     totals = search.pair_totals(gated, study.grid, ["symbol"])
     return _scored(totals, study).selectExpr("symbol", *PAIR, "valid", "sharpe")
 
@@ -61,7 +61,7 @@ def sweep_rsi_limits(
     """
     ascending = sorted(set(limits))
     bands = " ".join(f"WHEN {rsi_gate(n, day_before('rsi'))} THEN {n}" for n in ascending)
-    banded = derive(unpack(series), band=f"CASE {bands} END")
+    banded = derive(unpack(series, *study.grid.lengths), band=f"CASE {bands} END")
     per_band = search.pair_totals(banded, study.grid, ["symbol", "band"])
     totals = aggregate(
         derive(per_band, rsi_limit=f"explode({array(ascending)})"),

@@ -10,10 +10,11 @@ bounds the arrays.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from barlab.functions.values import array
 from barlab.functions.windows import HISTORY, Timeline
 from barlab.operators.frames import aggregate, derive
 
@@ -34,29 +35,32 @@ def _extended(span: str, earlier: str) -> str:
     return f"transform({span}, (own, j) -> own + coalesce(get({earlier}, j - shiftleft(1, k)), 0D))"
 
 
-def with_spans(series: DataFrame) -> DataFrame:
+def with_spans(series: DataFrame, *lengths: int | str) -> DataFrame:
     """Add ``spans``, whose entry ``k`` has the sum of the last ``2 ** k`` closes at every day.
 
+    They go as far as the longest of the ``lengths`` needs, or without any to the series' end.
     ``unpack`` does this itself. Doing it earlier pays before a join that repeats a series.
     """
     if "spans" in series.columns:
         return series
+    longest = f"least(size(days), array_max({array(lengths)}))" if lengths else "size(days)"
     doubled = f"(so_far, k) -> array_append(so_far, {_extended('so_far[k]', 'so_far[k]')})"
-    levels = "sequence(0, greatest(length(bin(size(days))) - 2, 0))"
+    levels = f"sequence(0, greatest(length(bin({longest})) - 2, 0))"
     return derive(series, spans=f"aggregate({levels}, array(days.close_price), {doubled})")
 
 
-def unpack(series: DataFrame, *length_columns: str) -> DataFrame:
+def unpack(series: DataFrame, *lengths: int | str) -> DataFrame:
     """One row per day again, on which ``mean`` and ``day_before`` work.
 
-    ``length_columns`` are the columns of the series from which ``mean`` will take a length. Leave
-    the ``HELPERS`` behind before the next window or shuffle, which would copy them for every row.
+    ``lengths`` are all that ``mean`` will be given: numbers, or columns of the series. Leave the
+    ``HELPERS`` behind before the next window or shuffle, which would copy them for every row.
     """
-    series = with_spans(series)
+    series = with_spans(series, *lengths)
     sums = [
         f"""aggregate(filter(sequence(0, size(spans) - 1), k -> getbit(bigint({name}), k) = 1),
             array_repeat(0D, 0), (so_far, k) -> {_extended("spans[k]", "so_far")}) AS {name}"""
-        for name in length_columns
+        for name in lengths
+        if isinstance(name, str)
     ]
     if sums:
         series = derive(series, window_sums=f"struct({', '.join(sums)})")
@@ -81,7 +85,7 @@ def mean(length: int | str, ago: int = 0) -> str:
     return f"if(i + {1 - ago} >= {length}, ({total}) / {length}, NULL)"
 
 
-def with_means(rows: DataFrame, lengths: Iterable[int], timeline: Timeline = HISTORY) -> DataFrame:
+def with_means(rows: DataFrame, lengths: Sequence[int], timeline: Timeline = HISTORY) -> DataFrame:
     """Add ``sma_N``, the mean of the last N closes, for each length; null until there are N."""
     means = {f"sma_{length}": mean(length) for length in lengths}
-    return derive(unpack(pack(rows, timeline)), **means).drop(*HELPERS)
+    return derive(unpack(pack(rows, timeline), *lengths), **means).drop(*HELPERS)

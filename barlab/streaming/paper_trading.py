@@ -57,7 +57,7 @@ def advance(accounts: DataFrame, loads: DataFrame, pair: Pair = STUDY.default_pa
         "trade_date AS settled",
         "inline(concat(coalesce(recent, array()), accepted))",
     )
-    days = trade(unpack(pack(with_returns(bars))), rule=Rule(*pair.lengths))
+    days = trade(unpack(pack(with_returns(bars)), *pair.lengths), rule=Rule(*pair.lengths))
     newest_first = "sort_array(collect_list(struct(trade_date, close_price)), false)"
     totals = aggregate(
         derive(days, is_new="settled IS NULL OR trade_date > settled"),
