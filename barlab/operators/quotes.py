@@ -30,6 +30,7 @@ FIELDS = {
 QUOTE_VALUES = list(FIELDS.values())
 
 _AMOUNTS = [name for name in QUOTE_VALUES if name != "volume"]
+_DOWNLOAD = ["requested_at", "download_id"]
 _IN_RANGE = "trade_date >= start_date AND trade_date < end_date"
 
 
@@ -104,10 +105,10 @@ def all_quotes(downloads: DataFrame, frames: DataFrame) -> DataFrame:
 
 def newest_quotes(quotes: DataFrame) -> DataFrame:
     """For every symbol and day, the last quote of the newest download that has one."""
-    return latest(quotes, DAY, ["requested_at", "download_id", "row_no"])
+    return latest(quotes, DAY, [*_DOWNLOAD, "row_no"])
 
 
-def last_download_quotes(quotes: DataFrame) -> DataFrame:
+def last_download_quotes(quotes: DataFrame, *carried: str) -> DataFrame:
     """Each symbol's quotes from the newest download that brought any: the content of its file.
 
     That download wins on each of its days, so it can be found among ``newest_quotes``, where even
@@ -118,7 +119,47 @@ def last_download_quotes(quotes: DataFrame) -> DataFrame:
         newest_quotes(quotes),
         is_last=f"{download} = max({download}) OVER (PARTITION BY symbol)",
     )
-    return marked.where("is_last").selectExpr(*DAY, *QUOTE_VALUES)
+    return marked.where("is_last").selectExpr(*DAY, *QUOTE_VALUES, *carried)
+
+
+def due_quotes(quotes: DataFrame, files: DataFrame) -> DataFrame:
+    """``last_download_quotes`` with their download, except where ``files`` lists a newer one."""
+    download = f"struct({', '.join(_DOWNLOAD)})"
+    stored = files.selectExpr("symbol", f"{download} AS stored")
+    offered = last_download_quotes(quotes, *_DOWNLOAD).join(stored, "symbol", "left")
+    return offered.where(f"stored IS NULL OR {download} >= stored").drop("stored")
+
+
+def file_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per symbol, what its ``new`` quotes do to its ``old`` ones, which they replace as a whole.
+
+    ``n_lost`` counts the days that only the old ones have, and ``n_revised`` the days of both whose
+    close differs. Two missing closes are equal.
+    """
+    before = old.selectExpr(*DAY, "true AS had", "close_price AS old_close")
+    after = new.selectExpr(*DAY, "true AS has", "close_price")
+    return aggregate(
+        before.join(after, DAY, "full"),
+        ["symbol"],
+        outcome="if(bool_or(had), 'replaced', 'added')",
+        n_lost="count_if(has IS NULL)",
+        n_revised="count_if(had AND has AND old_close IS DISTINCT FROM close_price)",
+    )
+
+
+def file_outcomes(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per file, a summary of its ``lines`` and ``file_changes``. Without any it was ``kept``."""
+    span = {"first_date": "min(trade_date)", "last_date": "max(trade_date)"}
+    files = aggregate(lines, ["symbol", "download_id"], n_rows="count(*)", **span)
+    return files.join(changes, "symbol", "left").selectExpr(
+        "symbol",
+        "coalesce(outcome, 'kept') AS outcome",
+        "download_id",
+        "n_rows",
+        *span,
+        "coalesce(n_lost, 0) AS n_lost",
+        "coalesce(n_revised, 0) AS n_revised",
+    )
 
 
 def download_outcomes(downloads: DataFrame, quotes: DataFrame) -> DataFrame:

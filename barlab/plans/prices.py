@@ -9,7 +9,7 @@ from barlab.jobs.in_sample import gather_bars
 from barlab.operators import bars, price_files, quotes, reconciliation
 from barlab.operators.frames import require_rows
 from barlab.plans import inputs
-from barlab.settings import HISTORY_START
+from barlab.settings import HISTORY_START, REFRESH_MOMENT
 from barlab.sources.tables import read_table
 from barlab.sources.workspace import scratch_folder
 
@@ -19,6 +19,14 @@ def ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.ingest_quotes(*inputs.vendor(spark, data_dir), scratch_folder(spark, "quotes"))
 
 
+def refresh_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update a folder of price files from later downloads, and tell what each overwrite cost."""
+    (downloads, frames), output = inputs.vendor(spark, data_dir), scratch_folder(spark, "refresh")
+    is_later = f"requested_at >= TIMESTAMP_NTZ '{REFRESH_MOMENT}'"
+    ingestion.ingest_quotes(downloads.where(f"NOT {is_later}"), frames, output)
+    return ingestion.refresh_price_files(downloads.where(is_later), frames, output)
+
+
 def flatten_vendor_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's wide frames as one plain row per frame row and ticker."""
     return quotes.flatten_frames(*inputs.vendor(spark, data_dir))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, timedelta
+from dataclasses import asdict, dataclass
+from datetime import date, datetime, timedelta
 
 # The calendar: the default run day, how far the in-sample study looks back from it, the first
 # day of the hold-out study, the first day of a forward test, and the range of a download request
@@ -112,6 +113,18 @@ class Study:
         if not 0 < self.train_share < 1:
             raise ValueError(f"train_share must lie between 0 and 1, got {self.train_share}")
 
+    def to_json(self) -> str:
+        """All settings as text, to be stored with whatever was fitted under them."""
+        return json.dumps(asdict(self), default=list)
+
+    @classmethod
+    def from_json(cls, text: str) -> Study:
+        """The settings that ``to_json`` wrote."""
+        values = json.loads(text)
+        for name, kind in {"grid": Grid, "default_pair": Pair, "training": Training}.items():
+            values[name] = kind(**values[name])
+        return cls(**values | {"macd_spans": tuple(values["macd_spans"])})
+
 
 STUDY = Study()
 
@@ -121,3 +134,18 @@ RSI_LIMITS = (60, 65, 70, 75, 80, 85, 90)
 
 # The stop-losses to compare, in percent of the entry price. The last one never fires.
 STOP_PERCENTS = (5, 10, 20, 100)
+
+# A market's breadth is the share of its symbols that close above their mean of this many bars. Of
+# the least breadths to compare, in percent, the first never blocks.
+BREADTH_WINDOW = 60
+BREADTH_PERCENTS = (0, 30, 50)
+
+# The standard series of releases: cut day, first day of the history, and RSI limit of each.
+RELEASES = (
+    (date(2023, 1, 1), date(2020, 1, 1), 75),
+    (date(2024, 1, 1), date(2020, 1, 1), 60),
+    (date(2025, 1, 1), date(2022, 1, 1), 70),
+)
+
+# The standard refresh of price files brings the downloads requested from this moment on.
+REFRESH_MOMENT = datetime(2025, 11, 21)

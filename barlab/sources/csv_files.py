@@ -1,7 +1,8 @@
 """CSV price files on disk, one per symbol.
 
-Files are written as ``<folder>/bucket=<b>-of-<n>/symbol=<name>/part-*.csv``. One task writes all of
-a hash bucket, so a commit moves whole buckets and a listing is spread over them.
+A symbol's file is always ``<folder>/bucket=<b>/symbol=<name>/prices.csv``. Tasks write the files in
+place and emit a list of them, from which other tasks read them back. The driver neither lists,
+moves nor opens a file, however many symbols there are.
 
 In ``<name>``, every byte of the symbol other than letters, digits, dots and hyphens is spelled
 ``~XX``, so any symbol is a safe path. A name too long for a folder becomes ``~~`` and a hash, which
@@ -10,23 +11,22 @@ a side table maps back to the symbol.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlab.functions.text import iso_date
-from barlab.operators.bars import DAY
-from barlab.operators.frames import derive
+from barlab.functions import text
+from barlab.functions.values import array
+from barlab.operators.frames import aggregate, derive, spread
 from barlab.operators.quotes import FIELDS
-from barlab.session import parallelism
-from barlab.sources.folders import read_files
+from barlab.sources.folders import content_at, read_files, write_files
+from barlab.sources.keyed_table import KeyedTable
 from barlab.sources.workspace import Workspace, count_matches
 
-# Spark lists folders in tasks once there are more than 32.
-_FEWEST_BUCKETS = 40
+# Buckets keep each level of the folder short, and let tasks share a listing of it.
+_BUCKETS = 1024
 _LONGEST_NAME = 200
-_HASHED = "startswith(symbol, '~~')"
 _LONG_SYMBOLS = "_long_symbols/names"
 _HEADERS = {column: header for header, column in FIELDS.items()}
 
@@ -58,64 +58,98 @@ def _spell_out(rows: DataFrame, folder: str) -> DataFrame:
 class PriceFolder:
     """The ``price_files`` of a workspace, with ``Date`` and the headers of the ``values`` columns.
 
-    All these files are alike, so Spark's CSV source reads them.
+    The table ``file_list`` beside them is written last. It has each file's ``symbol``, ``path`` and
+    ``n_rows``, and any ``details``: columns, with their types, in which a symbol's bars all agree.
     """
 
     NAME = "price_files"
-
-    def __init__(self, workspace: Workspace, values: Sequence[str]) -> None:
-        self.workspace, self.values, self.path = workspace, values, workspace.path(self.NAME)
+    LIST = "file_list"
+
+    def __init__(
+        self, workspace: Workspace, values: Sequence[str], details: Mapping[str, str] | None = None
+    ) -> None:
+        workspace.bind_to(*values, topic="columns")
+        self.workspace, self.values, self.details = workspace, values, details or {}
+        self._root = workspace.qualified(self.NAME)
+        self._header = ",".join(["Date", *(_HEADERS[name] for name in values)])
+        kinds = {"symbol": "string", "n_rows": "bigint", **self.details}
+        self._entry = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
+        self._log = KeyedTable(workspace, f"{self.NAME}/_updates", self._entry, ["symbol"])
 
     def replace(self, bars: DataFrame) -> None:
-        """Make the folder hold one file for each symbol in ``bars``, and nothing else."""
-        n_buckets = max(_FEWEST_BUCKETS, 4 * parallelism(self.workspace.spark))
-        self._write(bars, n_buckets, "static")
+        """Make the folder hold one file for each symbol in ``bars``, and no other.
+
+        The entries are saved as the folder's own table, so that it is overwritten like any other.
+        """
+        entries = derive(self._written(bars), _table="'entries'")
+        writer = self.workspace.writer(self.NAME, entries).partitionBy("_table")
+        writer.parquet(self.workspace.path(self.NAME))
+        if "_table=entries" in self.workspace.names(self.NAME):
+            saved = self.workspace.read(f"{self.NAME}/_table=entries", schema=self._entry)
+            self._log.commit(saved, 0)
+        self._publish()
 
     def update(self, bars: DataFrame) -> None:
-        """Overwrite the file of each symbol in ``bars``. Other symbols' files stay."""
-        buckets = [name for name in self.workspace.names(self.NAME) if name.startswith("bucket=")]
-        if buckets:
-            self._write(bars, int(buckets[0].rpartition("-of-")[2]), "dynamic")
-        else:
-            self.replace(bars)
-
-    def _write(self, bars: DataFrame, n_buckets: int, overwrite: str) -> None:
-        numbered = derive(bars, bucket=f"int(pmod(xxhash64(symbol), {n_buckets}))")
-        dealt = numbered.repartitionById(parallelism(bars.sparkSession), "bucket")
-        named = derive(dealt, bucket=f"bucket || '-of-{n_buckets}'", symbol=_encoded("symbol"))
-        seen = Observation()
-        watched = named.observe(seen, F.count_if(F.expr(_HASHED)).alias("n_hashed"))
-        lines = watched.sortWithinPartitions("bucket", *DAY).selectExpr(
-            "bucket",
+        """Overwrite the file of each symbol in ``bars``. Other symbols' files are not touched.
+
+        If this is stopped, every file is still whole, and repeating it gives the same files.
+        """
+        self._log.commit(self._written(bars), self._log.next_number())
+        self._publish()
+
+    def files(self) -> DataFrame:
+        """The rows of the file list. It is empty for a new folder."""
+        placed = self._with_path(self._log.read())
+        return placed.select("symbol", "path", "n_rows", *self.details)
+
+    def read(self, files: DataFrame | None = None) -> DataFrame:
+        """The data lines of some ``files``, by default all, as bars with ``date_text``, ``line_no``
+        and the details. A file that is gone, or that someone gave another header, fails the job.
+        """
+        dealt = spread(self.files() if files is None else files, "symbol")
+        opened = dealt.withColumn("content", content_at(self._root, "path").cast("string"))
+        body = f"""if(get(lines, 0) = '{self._header}', slice(lines, 2, size(lines)),
+            raise_error(path || ' lacks the header {self._header}'))"""
+        lines = derive(opened, lines=text.lines("content")).selectExpr(
+            "symbol", *self.details, f"posexplode_outer({body}) AS (place, line)"
+        )
+        values = (
+            f"{'bigint' if name == 'volume' else 'double'}(nullif(cells[{at}], '')) AS {name}"
+            for at, name in enumerate(self.values, 1)
+        )
+        return derive(lines.where("place IS NOT NULL"), cells="split(line, ',')").selectExpr(
             "symbol",
-            f"{iso_date('trade_date')} AS Date",
-            *(f"{name} AS `{_HEADERS[name]}`" for name in self.values),
+            "date(cells[0]) AS trade_date",
+            "cells[0] AS date_text",
+            "place + 1 AS line_no",
+            *values,
+            *self.details,
         )
-        options = {"partitionOverwriteMode": overwrite, "maxRecordsPerFile": 0}
-        writer = self.workspace.writer(self.NAME, lines).options(**options)
-        writer.partitionBy("bucket", "symbol").csv(self.path, header=True)
-        if seen.get["n_hashed"]:
-            names = bars.selectExpr(f"{_encoded('symbol')} AS symbol", "symbol AS spelled")
-            side_table = f"{self.NAME}/{_LONG_SYMBOLS}"
-            writer = self.workspace.writer(side_table, names.where(_HASHED).distinct())
-            writer.options(**options).partitionBy("symbol").parquet(self.workspace.path(side_table))
-
-    def read(self) -> DataFrame:
-        """Every data line as a bar, with its ``date_text``, ``path`` and actual ``line_no``."""
-        types = [f"`{_HEADERS[v]}` {'bigint' if v == 'volume' else 'double'}" for v in self.values]
-        schema = f"Date string, {', '.join(types)}, bucket string, symbol string"
-        lines = self.workspace.spark.read.csv(
-            self.path, schema, header=True, enforceSchema=False, mode="FAILFAST"
-        ).selectExpr(
-            f"{_decoded('symbol')} AS symbol",
-            "CAST(Date AS DATE) AS trade_date",
-            "Date AS date_text",
-            *(f"`{_HEADERS[name]}` AS {name}" for name in self.values),
-            "_metadata.file_path AS path",
-            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+
+    def _with_path(self, rows: DataFrame) -> DataFrame:
+        place = f"""concat('/bucket=', pmod(xxhash64(symbol), {_BUCKETS}),
+            '/symbol=', {_encoded("symbol")}, '/prices.csv')"""
+        return rows.withColumn("path", F.concat(F.lit(self._root), F.expr(place)))
+
+    def _written(self, bars: DataFrame) -> DataFrame:
+        """The entries of the files that computing them writes. The calendar bounds a file."""
+        cells = array([text.iso_date("trade_date"), *(f"string({name})" for name in self.values)])
+        lines = derive(spread(bars, "symbol"), line=f"array_join({cells}, ',', '')")
+        ordered = "sort_array(collect_list(struct(trade_date, line))).line"
+        files = aggregate(
+            lines,
+            ["symbol", *self.details],
+            n_rows="count(*)",
+            content=rf"concat_ws('\n', '{self._header}', {ordered}, '')",
         )
-        number = "row_number() OVER (PARTITION BY symbol ORDER BY place)"
-        return derive(_spell_out(lines, self.path), line_no=number).drop("place")
+        return write_files(self._with_path(files), self._root)
+
+    def _publish(self) -> None:
+        listed = self.workspace.write(self.LIST, self.files())
+        names = listed.selectExpr(f"{_encoded('symbol')} AS symbol", "symbol AS spelled")
+        hashed = names.where("startswith(symbol, '~~')")
+        if not hashed.isEmpty():
+            self.workspace.write(f"{self.NAME}/{_LONG_SYMBOLS}", hashed)
 
 
 def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,20 @@
-"""Listing and reading files inside tasks, for folders that must be accounted for file by file.
+"""Listing, reading and writing files inside tasks, for folders with one file per key.
 
-Spark's file sources pass over empty files and names that begin with ``_`` or a dot, and gather
-their listing in one process. These helpers do neither. They reach what PyArrow reaches from an
-executor: a shared mount, HDFS, S3 or GCS.
+Spark's file sources pass over empty files and names that begin with ``_`` or a dot, gather their
+listing in one process, and replace partitions there one by one. These helpers do none of that. They
+reach what PyArrow reaches from an executor: a shared mount, HDFS, S3 or GCS.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from barlab.operators.frames import InvalidInput, spread
 from barlab.sources.workspace import qualified_path
 
 _ENTRIES = "path string, is_folder boolean, modified_micros long"
+_BATCH_ENTRIES = 10_000
 _BATCH_BYTES = 16 << 20
 
 
@@ -33,52 +37,29 @@ def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """``path``, ``modified_micros`` and ``content`` of every file with the suffix, in any case.
 
     Subfolders are listed side by side. Those whose name begins with ``_`` or a dot are left out, as
-    they hold other writers' unfinished work. ``content`` is a computed column, so a file is opened
-    only if the query needs its content.
+    they hold other writers' unfinished work. Entries go to the shuffle in bounded batches, and all
+    tasks share the reading. A file is opened only if the query needs its content.
     """
     root = qualified_path(spark, folder)
     files, name = arrow_location(root)
     if files.get_file_info(name).type != fs.FileType.Directory:
         raise InvalidInput(f"{folder} is not a folder")
     entries = spark.range(1, numPartitions=1).select(
-        F.lit(name).alias("path"), F.lit(True).alias("is_folder")
+        F.lit(root).alias("path"), F.lit(True).alias("is_folder")
     )
     for deep in (False, True):
         entries = spread(entries.mapInArrow(partial(_expand, root, deep), _ENTRIES), "path")
     wanted = entries.where(F.lower("path").endswith(suffix.lower()))
-    return wanted.select("path", "modified_micros", _content(root, "path").alias("content"))
+    return wanted.select("path", "modified_micros", content_at(root, "path").alias("content"))
 
 
-def _expand(root: str, deep: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by what it holds: one level of it or, if ``deep``, all its files."""
-    files, _ = arrow_location(root)
-
-    def inside(folder: str) -> Iterator[dict]:
-        for entry in files.get_file_info(fs.FileSelector(folder)):
-            is_folder = entry.type == fs.FileType.Directory
-            if is_folder and entry.base_name.startswith(("_", ".")):
-                continue
-            if is_folder and deep:
-                yield from inside(entry.path)
-            else:
-                micros = (entry.mtime_ns or 0) // 1000
-                yield {"path": entry.path, "is_folder": is_folder, "modified_micros": micros}
-
-    for batch in batches:
-        for entry in batch.to_pylist():
-            if found := list(inside(entry["path"])) if entry["is_folder"] else [entry]:
-                yield pa.RecordBatch.from_pylist(found)
-
-
-def _content(root: str, path: str) -> Column:
-    """The bytes of each file, handed over in batches of a bounded size."""
+def content_at(root: str, path: str) -> Column:
+    """The bytes of the file at each ``path`` under ``root``, handed over in bounded batches."""
 
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        files, _ = arrow_location(root)
-        contents, held = [], 0
+        folder, contents, held = _Folder(root), [], 0
         for name in (name for batch in batches for name in batch.to_pylist()):
-            with files.open_input_stream(name, compression=None) as stream:
-                contents.append(stream.read())
+            contents.append(folder.read(name))
             held += len(contents[-1])
             if held >= _BATCH_BYTES:
                 yield pa.array(contents, pa.binary())
@@ -87,3 +68,79 @@ def _content(root: str, path: str) -> Column:
             yield pa.array(contents, pa.binary())
 
     return F.arrow_udf(read, "binary")(path)
+
+
+def write_files(rows: DataFrame, root: str) -> DataFrame:
+    """``rows`` without ``content``, from tasks that first put it at its ``path`` under ``root``.
+
+    Storing the result runs those tasks. A file takes its name in one step, once it is complete, so
+    readers see all of the old content or all of the new, and a repeated task does no harm.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = _Folder(root)
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                folder.write(path, content.as_buffer())
+            yield batch.select([name for name in batch.schema.names if name != "content"])
+
+    return rows.mapInArrow(write, rows.drop("content").schema)
+
+
+class _Folder:
+    """One task's connection to all that lies under ``root``, by paths as Hadoop spells them."""
+
+    def __init__(self, root: str) -> None:
+        self._root = root
+        self._files, self._base = arrow_location(root)
+
+    def _name(self, path: str) -> str:
+        return self._base + path.removeprefix(self._root)
+
+    def read(self, path: str) -> bytes:
+        with self._files.open_input_stream(self._name(path), compression=None) as stream:
+            return stream.read()
+
+    def write(self, path: str, content: pa.Buffer) -> None:
+        name = self._name(path)
+        unfinished = f"{name}.{TaskContext.get().taskAttemptId()}.open"
+        self._files.create_dir(name.rpartition("/")[0])
+        with self._files.open_output_stream(unfinished, compression=None) as stream:
+            stream.write(content)
+        self._files.move(unfinished, name)
+
+    def entries(self, path: str, deep: bool) -> Iterator[dict]:
+        """What a folder holds: one level of it or, if ``deep``, all its files."""
+        for name, is_folder, modified_nanos in self._level(self._name(path)):
+            below = f"{path}/{name}"
+            if is_folder and name.startswith(("_", ".")):
+                continue
+            if is_folder and deep:
+                yield from self.entries(below, deep)
+            else:
+                micros = modified_nanos // 1000
+                yield {"path": below, "is_folder": is_folder, "modified_micros": micros}
+
+    def _level(self, name: str) -> Iterator[tuple[str, bool, int]]:
+        """A mount is read entry by entry. For other stores PyArrow has only whole levels."""
+        if not isinstance(self._files, fs.LocalFileSystem):
+            for info in self._files.get_file_info(fs.FileSelector(name)):
+                yield info.base_name, info.type == fs.FileType.Directory, info.mtime_ns or 0
+            return
+        with os.scandir(name) as level:
+            for entry in level:
+                if entry.is_dir() or entry.is_file():
+                    yield entry.name, entry.is_dir(), entry.stat().st_mtime_ns
+
+
+def _expand(root: str, deep: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder among some entries by what it holds."""
+    folder = _Folder(root)
+    found = (
+        entry
+        for batch in batches
+        for given in batch.to_pylist()
+        for entry in (folder.entries(given["path"], deep) if given["is_folder"] else [given])
+    )
+    while some := list(islice(found, _BATCH_ENTRIES)):
+        yield pa.RecordBatch.from_pylist(some)

@@ -145,6 +145,8 @@ def _vendor() -> tuple[list[dict], list[dict]]:
     ranged = download(["RANGED", "BROKEN_LATER", "FLAT"], start_date=day(1), end_date=day(4))
     headless, odd = download([None, "RISING"]), download(ODD_SYMBOLS)
     reverse = download(["REVERSED"], start_date=day(5), end_date=day(0))
+    fresh = download(["FRESH", "VENDOR", "RANGED"], requested_at=datetime(2025, 11, 21))
+    stale, revised = download(["REVISED"]), download(["REVISED"], requested_at=datetime(2026, 1, 1))
     clash = [None, cell("Close", None, nan), cell("Close", "RANGED", 3.0), cell("Open", None, 1.0)]
     clash += [cell("Volume", "RANGED", 2.0**63), cell("close", "OTHER", 1.0), cell(None, None, 1.0)]
     frames = [
@@ -164,9 +166,12 @@ def _vendor() -> tuple[list[dict], list[dict]]:
         frame_row(headless, 0, day(0), [*quote(None, 1.0), cell("Volume", "RISING", -7.9)]),
         frame_row(odd, 0, day(0), [c for symbol in ODD_SYMBOLS for c in quote(symbol, 1e-7)]),
         *answer(reverse, None, [1.0, 2.0]),
+        *answer(fresh, None, [1.0, nan]),
+        *answer(stale, None, [nan, nan, 1.0, 2.0, 3.0]),
+        *answer(revised, None, [nan, 1.0, nan, 2.0]) * 2,
         *answer(download(["NEVER_SENT"]), "NEVER_SENT", [1.0]),
     ]
-    requests = [long, failed, first, second, ranged, headless, odd, reverse]
+    requests = [long, failed, first, second, ranged, headless, odd, reverse, fresh, stale, revised]
     return [*requests, download(None), download([])], frames
 
 

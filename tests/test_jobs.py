@@ -121,7 +121,7 @@ def test_the_in_sample_study_writes_its_reports_and_skips_what_it_must(
 
 def test_download_and_study_redoes_unfinished_stages_and_keeps_finished_ones(vendor, output):
     def files():
-        return set(Path(output).rglob("*.csv"))
+        return {(file, file.stat().st_mtime_ns) for file in Path(output).rglob("*.csv")}
 
     with stopped_at("file_list"):
         in_sample.download_and_study(*vendor, output)
