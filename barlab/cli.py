@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
@@ -12,13 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from barlab.jobs import holdout, in_sample, ingestion, models
 from barlab.jobs.best_pairs import BestPairTable
 from barlab.jobs.forward import FixedStrategies, fix_strategies
+from barlab.jobs.releases import ReleaseStore, report_releases
+from barlab.model import tuning
 from barlab.operators import bars, dataset, quotes
 from barlab.operators.frames import InvalidInput
 from barlab.operators.holdout import split_rows
 from barlab.plans import inputs
 from barlab.plans.catalog import QUERIES
 from barlab.session import build_session
-from barlab.settings import CUT_DAY, HISTORY_START, RUN_DAY, STUDY, Grid, Study, Training
+from barlab.settings import (
+    BREADTH_PERCENTS,
+    CUT_DAY,
+    HISTORY_START,
+    RUN_DAY,
+    STUDY,
+    Study,
+    Training,
+)
 from barlab.sources.csv_files import read_price_folder
 from barlab.sources.tables import read_table, table_path
 from barlab.sources.workspace import Workspace, count_matches
@@ -28,6 +39,9 @@ from barlab.streaming.paper_trading import PaperTrading
 from barlab.streaming.signals import CrossoverAlerts, LatestIndicators, ModelSignals
 from barlab.streaming.stores import BarStore, PriceFileStore
 
+_GRID = ("shorts", "longs")
+_TRAINING = ("lookback", "hidden", "steps", "learning_rate")
+
 
 class Run(argparse.Namespace):
     """One invocation: its options, and the inputs that they name, read when asked for."""
@@ -36,8 +50,25 @@ class Run(argparse.Namespace):
 
     @cached_property
     def study(self) -> Study:
-        training = Training(self.lookback, self.hidden, self.steps, self.learning_rate)
-        return Study(Grid(self.shorts, self.longs), rsi_limit=self.rsi_limit, training=training)
+        """The standard settings, with those that the options change."""
+        levels = self.given(_TRAINING)
+        if self.name != "search-settings" and any(len(own) > 1 for own in levels.values()):
+            raise InvalidInput("only search-settings takes several values of a training setting")
+        grid = replace(STUDY.grid, **self.given(_GRID))
+        training = Training(**{name: own[0] for name, own in levels.items()})
+        return Study(grid, training=training, **self.given(["rsi_limit"]))
+
+    def given(self, names: Iterable[str]) -> dict:
+        """Those of some options that are on the command line."""
+        return {name: value for name, value in vars(self).items() if name in names}
+
+    @property
+    def start(self) -> date:
+        return vars(self).get("first_day", HISTORY_START)
+
+    @property
+    def cut_day(self) -> date:
+        return vars(self).get("first_unseen_day", CUT_DAY)
 
     def table(self, name: str) -> DataFrame:
         return self._chosen(read_table(self.spark, self.data, name))
@@ -72,10 +103,15 @@ class Run(argparse.Namespace):
     def split_rows(self) -> DataFrame:
         return split_rows(bars.since(self.closes(), self.start), self.study)
 
-    def fixed_strategies(self) -> FixedStrategies:
+    def fixed_folder(self) -> str:
         if not self.fixed:
-            raise InvalidInput("name the output of fix-strategies with --fixed")
-        return FixedStrategies(self.spark, self.fixed, self.study)
+            raise InvalidInput("name the output of fix-strategies or fix-release with --fixed")
+        if self.given([*_GRID, *_TRAINING, "rsi_limit", "first_day", "first_unseen_day"]):
+            raise InvalidInput(f"{self.name} takes no settings; it uses those stored in --fixed")
+        return self.fixed
+
+    def fixed_strategies(self) -> FixedStrategies:
+        return FixedStrategies(self.spark, self.fixed_folder())
 
 
 def _refresh_best_pairs(run: Run) -> DataFrame:
@@ -84,6 +120,26 @@ def _refresh_best_pairs(run: Run) -> DataFrame:
     return table.read()
 
 
+def _study_sentiment(run: Run) -> DataFrame:
+    closes = inputs.closes(run.spark, run.data)
+    instruments = read_table(run.spark, run.data, "instruments")
+    return in_sample.study_sentiment(
+        closes, instruments, run.output, run.min_breadth, run.run_day, run.study, run.symbols
+    )
+
+
+def _search_settings(run: Run) -> DataFrame:
+    levels = run.given(_TRAINING)
+    *early_stops, steps = sorted(levels.get("steps", (*tuning.EARLY_STOPS, Training.steps)))
+    candidates = tuning.combinations(
+        levels.get("lookback", tuning.LOOKBACKS),
+        levels.get("hidden", tuning.HIDDEN_SIZES),
+        steps,
+        levels.get("learning_rate", tuning.LEARNING_RATES),
+    )
+    return models.search_settings(run.split_rows(), run.output, candidates, early_stops, run.study)
+
+
 def _model_signals(run: Run) -> StreamJob:
     scalers, network = dataset.fit_scalers(run.split_rows()), inputs.network(run.spark, run.data)
     return ModelSignals(run.spark, run.output, scalers, network, run.start, run.study)
@@ -91,6 +147,7 @@ def _model_signals(run: Run) -> StreamJob:
 
 JOBS: dict[str, Callable[[Run], DataFrame]] = {
     "ingest-quotes": lambda run: ingestion.ingest_quotes(*run.vendor(), run.output),
+    "refresh-price-files": lambda run: ingestion.refresh_price_files(*run.vendor(), run.output),
     "load-price-files": lambda run: ingestion.load_price_files(run.files(), run.output, run.start),
     "clean-bars": lambda run: ingestion.store_clean_bars(run.loads(), run.output),
     "merge-bars": lambda run: ingestion.merge_vendor_bars(run.loads(), *run.vendor(), run.output),
@@ -101,6 +158,7 @@ JOBS: dict[str, Callable[[Run], DataFrame]] = {
     "watchlist-study": lambda run: in_sample.study_watchlist(
         run.files(), run.watchlist(), run.output, run.run_day, run.study
     ),
+    "sentiment-study": _study_sentiment,
     "download-and-study": lambda run: in_sample.download_and_study(
         *run.vendor(), run.output, run.run_day, run.study
     ),
@@ -113,12 +171,16 @@ JOBS: dict[str, Callable[[Run], DataFrame]] = {
     "train-pooled": lambda run: models.train_pooled(
         run.split_rows(), run.output, run.study, start=run.start
     ),
-    "search-settings": lambda run: models.search_settings(run.split_rows(), run.output),
+    "search-settings": _search_settings,
     "fix-strategies": lambda run: fix_strategies(
         run.closes(), run.output, run.cut_day, run.start, run.study
     ),
     "score": lambda run: run.fixed_strategies().score(run.closes(), run.output),
     "forward-test": lambda run: run.fixed_strategies().report(run.closes(), run.output),
+    "fix-release": lambda run: ReleaseStore(run.spark, run.output).fix(
+        run.closes(), run.cut_day, run.start, run.study
+    ),
+    "release-record": lambda run: report_releases(run.closes(), run.fixed_folder(), run.output),
 }
 
 # Jobs that build on their earlier output, which holds only the symbols chosen at the time.
@@ -135,27 +197,31 @@ STREAMS: dict[str, Callable[[Run], StreamJob]] = {
 }
 
 
-def _add_day(command: argparse.ArgumentParser, option: str, default: date, meaning: str) -> None:
-    description = f"{meaning}; default: {default}"
-    command.add_argument(option, type=date.fromisoformat, default=default, help=description)
+def _add_day(
+    command: argparse.ArgumentParser, option: str, usual: date, meaning: str, **more: str
+) -> None:
+    options = {"default": usual, "help": f"{meaning}; default: {usual}", **more}
+    command.add_argument(option, type=date.fromisoformat, metavar="DAY", **options)
 
 
 def _add_settings(command: argparse.ArgumentParser) -> None:
-    group, training = command.add_argument_group("study settings"), STUDY.training
-    for option, default, meaning in (
-        ("--shorts", STUDY.grid.shorts, "short window lengths to search"),
-        ("--longs", STUDY.grid.longs, "long window lengths to search"),
-    ):
-        group.add_argument(option, type=int, nargs="+", default=default, metavar="N", help=meaning)
-    for option, kind, default, meaning in (
-        ("--rsi-limit", float, STUDY.rsi_limit, "RSI from which the gate is shut"),
-        ("--lookback", int, training.lookback, "rows in a sample of the classifier"),
-        ("--hidden", int, training.hidden, "units in each of its layers"),
-        ("--steps", int, training.steps, "training steps"),
-        ("--learning-rate", float, training.learning_rate, "size of a training step"),
+    group = command.add_argument_group(
+        "study settings",
+        "search-settings takes several values of the last four, and tries every combination",
+        argument_default=argparse.SUPPRESS,
+    )
+    gate = f"RSI from which the gate is shut; default: {STUDY.rsi_limit}"
+    group.add_argument("--rsi-limit", type=float, metavar="N", help=gate)
+    for option, kind, usual, meaning in (
+        ("--shorts", int, list(STUDY.grid.shorts), "short window lengths to search"),
+        ("--longs", int, list(STUDY.grid.longs), "long window lengths to search"),
+        ("--lookback", int, Training.lookback, "rows in a sample of the classifier"),
+        ("--hidden", int, Training.hidden, "units in each of its layers"),
+        ("--steps", int, Training.steps, "training steps"),
+        ("--learning-rate", float, Training.learning_rate, "size of a training step"),
     ):
-        description = f"{meaning}; default: {default}"
-        group.add_argument(option, type=kind, default=default, help=description)
+        description = f"{meaning}; default: {usual}"
+        group.add_argument(option, type=kind, nargs="+", metavar="N", help=description)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -168,8 +234,17 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS)
     job.add_argument("--csv-folder", help="CSV files to use instead of the price_files table")
     _add_day(job, "--run-day", RUN_DAY, "day from which the in-sample study looks back")
-    _add_day(job, "--cut-day", CUT_DAY, "first day that fix-strategies does not see")
-    job.add_argument("--fixed", help="output of fix-strategies, for score and forward-test")
+    unseen = "first day that fix-strategies or fix-release does not see"
+    _add_day(job, "--cut-day", CUT_DAY, unseen, dest="first_unseen_day", default=argparse.SUPPRESS)
+    job.add_argument("--fixed", help="output of those two, for the jobs that apply it")
+    job.add_argument(
+        "--min-breadth",
+        type=int,
+        nargs="+",
+        default=BREADTH_PERCENTS,
+        metavar="PERCENT",
+        help=f"least shares of rising symbols for sentiment-study; default: {BREADTH_PERCENTS}",
+    )
     job.add_argument("--symbols", nargs="+", metavar="SYMBOL", help="default: all")
     _add_settings(job)
     stream = commands.add_parser("stream", help="keep a table current from landing Parquet files")
@@ -177,9 +252,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder to watch")
     stream.add_argument("--every", help="interval such as '5 minutes'; default: catch up and stop")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
-    stream.set_defaults(symbols=None, study=STUDY)
-    for command in (job, stream):
-        _add_day(command, "--start", HISTORY_START, "first day of the hold-out study's history")
+    stream.set_defaults(symbols=None)
+    first = "first day of the hold-out study's history"
+    for each in (job, stream):
+        _add_day(each, "--start", HISTORY_START, first, dest="first_day", default=argparse.SUPPRESS)
     for command in (query, job, stream):
         command.add_argument("--data", default=".", help="folder with the input tables")
         command.add_argument("--output", required=command is not query, help="folder for results")

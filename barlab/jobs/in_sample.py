@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from barlab.functions.values import array
 from barlab.jobs.ingestion import ingest_quotes_once
-from barlab.operators import bars, in_sample, performance, price_files, quotes, search
+from barlab.operators import bars, in_sample, performance, price_files, quotes, search, sentiment
 from barlab.operators.backtest import RULE_STRATEGIES, run_strategies
 from barlab.operators.frames import aggregate, cached, derive
 from barlab.operators.search import PAIR
 from barlab.operators.series import pack
 from barlab.operators.skew import narrow_to_symbols
-from barlab.settings import HISTORY_START, RUN_DAY, STUDY, Study, study_start
+from barlab.operators.universe import with_market
+from barlab.settings import BREADTH_PERCENTS, HISTORY_START, RUN_DAY, STUDY, Study, study_start
 from barlab.sources.workspace import Workspace
 
 
@@ -129,6 +131,29 @@ def study_watchlist(
     return report
 
 
+def study_sentiment(
+    closes: DataFrame,
+    instruments: DataFrame,
+    output: str,
+    percents: Sequence[int] = BREADTH_PERCENTS,
+    run_day: date = RUN_DAY,
+    study: Study = STUDY,
+    symbols: Sequence[str] | None = None,
+) -> DataFrame:
+    """Write each market's daily ``breadth``, and a ``report`` on gating the best strategies by it.
+
+    Choosing ``symbols`` narrows the report. Breadth is still that of whole markets.
+    """
+    workspace = Workspace(closes.sparkSession, output)
+    with cached(bars.histories(bars.since(closes, study_start(run_day)))) as histories:
+        breadth = workspace.write("breadth", sentiment.market_breadth(histories, instruments))
+        chosen = histories.where(histories["symbol"].isin(*symbols)) if symbols else histories
+        series = with_market(pack(in_sample.trading_days(chosen, study)), instruments)
+        panel = in_sample.strategy_panel(series, study)
+        report = sentiment.compare_breadth_gates(panel, breadth, percents, study=study)
+        return workspace.write("report", report)
+
+
 def download_and_study(
     downloads: DataFrame,
     frames: DataFrame,

@@ -87,6 +87,16 @@ def with_curves(rows: DataFrame, prefixes: Sequence[str], timeline: Timeline) ->
     return derive(equity, **{f"{p}drawdown": f"{p}equity / {peaks[p]} - 1" for p in prefixes})
 
 
+def variant_figures(
+    runs: DataFrame, timeline: Timeline, carried: Sequence[str], periods: int, **counts: str
+) -> DataFrame:
+    """Per timeline, any ``counts``, and the unrounded figures and worst drawdown of its ``ret``."""
+    keys, figures = [*timeline.keys, *carried], metrics.annual_figures(periods)
+    days = with_curves(runs, [""], timeline)
+    totals = summarize(days, keys, **counts, max_drawdown="min(drawdown)")
+    return derive(totals, **figures).select(*keys, *counts, *figures, "max_drawdown")
+
+
 def curves(panel: DataFrame, strategies: Sequence[str]) -> DataFrame:
     """Daily return, equity and drawdown per symbol and strategy."""
     measures = ["ret", "equity", "drawdown"]

@@ -6,12 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from barlab.functions import metrics
 from barlab.functions.values import array, double
 from barlab.functions.windows import HISTORY, Timeline
 from barlab.operators.bars import DAY
 from barlab.operators.frames import derive
-from barlab.operators.performance import summarize, with_curves
+from barlab.operators.performance import variant_figures
 from barlab.settings import STOP_PERCENTS, STUDY, TOLERANCE, Study
 
 _TRADE = Timeline(("symbol", "trade_no"))
@@ -49,14 +48,5 @@ def compare_stops(
         ret=f"if(low_before >= {floor}, benchmark_ret, 0D)",
         stops=f"low_before >= {floor} AND low < {floor}",
     )
-    totals = summarize(
-        with_curves(runs, [""], _RUN),
-        _RUN.keys,
-        n_trades="count_if(enters)",
-        n_stopped="count_if(stops)",
-        max_drawdown="min(drawdown)",
-    )
-    figures = metrics.annual_figures(study.periods_per_year)
-    return derive(totals, **figures).select(
-        *_RUN.keys, "n_trades", "n_stopped", *figures, "max_drawdown"
-    )
+    counts = {"n_trades": "count_if(enters)", "n_stopped": "count_if(stops)"}
+    return variant_figures(runs, _RUN, [], study.periods_per_year, **counts)

@@ -49,6 +49,12 @@ def stop_loss_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return stops.compare_stops(inputs.panel(spark, data_dir))
 
 
+def sentiment_gate_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What it does to each best gated strategy to stay out while little of its market rises."""
+    closes, instruments = inputs.closes(spark, data_dir), read_table(spark, data_dir, "instruments")
+    return jobs.study_sentiment(closes, instruments, scratch_folder(spark, "sentiment"))
+
+
 def optimization_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, what the search adds to the default pair, and what the gate costs and saves."""
     return in_sample.gains(performance_table(spark, data_dir))

@@ -2,7 +2,7 @@ import pytest
 
 from barlab import cli
 from barlab.plans.catalog import QUERIES
-from tests.awkward_data import csv_text, walk
+from tests.awkward_data import csv_text, history, walk, write_tables
 from tests.compare import tuples
 
 
@@ -50,3 +50,16 @@ def test_a_stream_catches_up_and_stops(spark, bars_of, tmp_path, output, capsys)
 def test_bad_input_ends_with_a_plain_message(spark, empty_dir, output):
     with pytest.raises(SystemExit, match="barlab: the loads hold no usable bar"):
         cli.main(["job", "clean-bars", "--data", empty_dir, "--output", output])
+
+
+def test_the_setting_search_tries_the_given_levels(spark, sample_dir, tmp_path, output):
+    data_dir = write_tables(tmp_path, sample_dir, {"daily_bars": history("A", walk(90, 1))}, [])
+    levels = "--lookback 4 6 --hidden 3 --steps 2 1 --learning-rate 0.1".split()
+    options = ["--data", data_dir, "--output", output, *levels]
+    cli.main(["job", "search-settings", *options])
+    tried = spark.read.parquet(f"{output}/settings")
+    assert tuples(tried, "lookback", "hidden", "steps", "learning_rate") == [
+        (lookback, 3, steps, 0.1) for lookback in (4, 6) for steps in (1, 2)
+    ]
+    with pytest.raises(SystemExit, match="only search-settings takes several values"):
+        cli.main(["job", "train", *options])

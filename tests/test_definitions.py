@@ -23,6 +23,8 @@ def test_query_matches_its_definition(spark, awkward_dir, name):
         "gru_setting_search",
         "holdout_study",
         "refresh_best_pairs",
+        "sentiment_gate_study",
+        "strategy_release_record",
         "stream_crossovers",
         "stream_paper_trading",
     ],

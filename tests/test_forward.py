@@ -30,7 +30,8 @@ def fixed(spark, data_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("fixed"))
     settings = "--symbols OLD NEW --shorts 3 --longs 9 --lookback 8 --hidden 4 --steps 3".split()
     places = ["--data", data_dir, "--output", folder]
-    cli.main(["job", "fix-strategies", *places, "--cut-day", str(CUT), *settings])
+    terms = ["--cut-day", str(CUT), "--rsi-limit", "60"]
+    cli.main(["job", "fix-strategies", *places, *terms, *settings])
     return folder
 
 
@@ -65,7 +66,7 @@ def test_later_days_are_scored_and_reported_without_training(spark, data_dir, fi
         return rows.close_price.rolling(short).mean() > rows.close_price.rolling(long).mean()
 
     model = np.r_[np.zeros(first), logits.argmax(axis=1)]
-    signals = np.ones(len(rows)), above(20, 60), above(3, 9), above(3, 9) & (rows.rsi < 75), model
+    signals = np.ones(len(rows)), above(20, 60), above(3, 9), above(3, 9) & (rows.rsi < 60), model
     totals = [np.prod(1 + (np.roll(held, 1) * rows.ret)[first:]) - 1 for held in signals]
     (report,) = written("report").collect()
     assert report[:6] == ("OLD", 3, 9, 110, CUT, day(259))
