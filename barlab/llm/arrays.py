@@ -54,11 +54,16 @@ def bucket_slices(hashes: np.ndarray, n_buckets: int) -> Iterator[tuple[int, sli
 
 def pack(values: np.ndarray) -> bytes:
     """Compress 64-bit integers, grouping bytes by significance so small or sorted ones shrink."""
-    planes = np.ascontiguousarray(values.astype("<u8", copy=False)).view(np.uint8).reshape(-1, 8)
-    return zstandard.compress(planes.T.tobytes(), 1)
+    values = np.ascontiguousarray(values.astype("<u8", copy=False))
+    n_planes = (int(values.max(initial=1)).bit_length() + 7) // 8
+    planes = values.view(np.uint8).reshape(-1, 8)[:, :n_planes]
+    return bytes([n_planes]) + zstandard.compress(planes.T.tobytes(), 1)
 
 
 def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     """The integers that ``pack`` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).ravel().view("<u8").astype(dtype, copy=False)
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    for significance, plane in enumerate(planes):
+        values[:, significance] = plane
+    return values.ravel().view(np.dtype(dtype).newbyteorder("<"))

@@ -31,6 +31,15 @@ def lookup(
     return many.join(one, [*keys, "lane"], how).drop("lane")
 
 
+def lookup_stored(
+    many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """``lookup`` in a stored table of fixed-width rows, which is broadcast if they are few."""
+    if one.count() <= MAX_BROADCAST_ROWS:
+        return many.join(F.broadcast(one), list(keys), how)
+    return lookup(many, one, keys, spread_by, how)
+
+
 def broadcast_if_few(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Spare the other side of a join its shuffle if these fixed-width rows are provably few."""
     n_rows = rows.count() if n_rows is None else n_rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barlab.session import parallelism
+
 # What a task function yields: columns by name, or a list of rows with values in schema order.
 Output = Mapping[str, Sequence] | list[tuple]
 
+_GROUPS_PER_TASK = 32
+
 
 def _conformer(rows: DataFrame, schema: str) -> Callable[[Output], pa.RecordBatch]:
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
@@ -40,6 +45,12 @@ def map_batches(
     return rows.mapInArrow(lambda batches: _then_release(map(conform, compute(batches))), schema)
 
 
+def deal(rows: DataFrame, number: str, n_groups: int) -> DataFrame:
+    """Deal bounded groups, which the column ``number`` counts from 0, to tasks in turn."""
+    n_tasks = max(parallelism(rows.sparkSession), math.ceil(n_groups / _GROUPS_PER_TASK))
+    return rows.repartitionById(max(1, min(n_groups, n_tasks)), number)
+
+
 def stream_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,4 +1,4 @@
-"""Splitting and hashing the words of many texts at once, without a Python object per word."""
+"""Splitting and hashing the words or bytes of many texts at once, without an object for each."""
 
 from __future__ import annotations
 
@@ -8,23 +8,38 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barlab.llm.arrays import GOLDEN_GAMMA, mix, odd_constants, offsets_of, ranges, run_starts
+from barlab.llm.arrays import GOLDEN_GAMMA, mix, odd_constants, offsets_of, ranges
 
 SLAB_BYTES = 4 << 20
 
+# Every row counts for this part of a slab at least, so that empty ones cannot pile up without end.
+_MOST_ROWS = 1 << 15
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def slabs(
     batches: Iterable[pa.RecordBatch], limit: int = SLAB_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``limit`` bytes or items in ``column``."""
+    """Regroup batches into runs of whole rows with about ``limit`` bytes or items in ``column``.
+
+    Only the last row of a run takes it beyond the limit.
+    """
+    held, room = [], limit
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
         sizes = measure(batch[column]).fill_null(0).to_numpy()
-        cuts = [*run_starts(offsets_of(sizes)[:-1] // limit).tolist(), len(batch)]
-        for start, end in zip(cuts, cuts[1:]):
-            yield batch.slice(start, end - start)
+        offsets, start = offsets_of(np.maximum(sizes, limit // _MOST_ROWS)), 0
+        while (end := int(np.searchsorted(offsets, offsets[start] + room))) <= len(batch):
+            last = batch.slice(start, end - start)
+            slab = pa.concat_batches([*held, last]) if held else last
+            surplus = offsets[end] - offsets[start] - room
+            held, room, start = [], limit - surplus % limit, end
+            yield slab
+        if start < len(batch):
+            held.append(batch.slice(start))
+            room -= offsets[-1] - offsets[start]
+    if held:
+        yield pa.concat_batches(held)
 
 
 def fold(texts: pa.Array) -> pa.Array:
@@ -75,6 +90,11 @@ class Words:
         last = self._starts[end - 1] + self.sizes[end - 1]
         return self._data[self._starts[start] : last].tobytes().split()
 
+    def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+        """The text from the word at each start to the word before each end, as it is spaced."""
+        stops = self._starts[ends - 1] + self.sizes[ends - 1]
+        return _slices(self._data, self._starts[starts], stops)
+
     def text_of(self, positions: np.ndarray) -> np.ndarray:
         """For some word numbers, the number of the text that each belongs to."""
         return np.searchsorted(self.bounds, positions, "right") - 1
@@ -110,6 +130,64 @@ class Words:
         return mix(sums[ranges(padded_bounds[:-1], counts)]), counts
 
 
+class Bytes:
+    """The bytes of some texts, numbered through like ``Words``. A null text has none."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
+        self.counts = pc.binary_length(texts).to_numpy()
+        self.bounds = offsets_of(self.counts)
+        joined = join_words(texts, np.array([0, len(texts)]), "")[0].as_buffer()
+        # The padding lets eight bytes be loaded from any place.
+        padded = np.concatenate([np.frombuffer(joined, np.uint8), np.zeros(8, np.uint8)])
+        self.data, self._loads = padded[:-8], np.ndarray(len(joined), "<u8", padded, strides=(1,))
+
+    def __len__(self) -> int:
+        return len(self.data)
+
+    def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+        return _slices(self.data, starts, ends)
+
+    def text_of(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, positions, "right") - 1
+
+    def hashes(self, length: int, first: int = 0, stop: int | None = None) -> np.ndarray:
+        """``hashes_at`` every place in a range, as far as the bytes go and across ends of texts."""
+        stop = len(self) - length + 1 if stop is None else min(stop, len(self) - length + 1)
+        n_places, (offsets, mask) = max(stop - first, 0), _limbs(length)
+        mixed = mix(self._loads[first : first + n_places + offsets[-1]] & mask)
+        return _blend((mixed[offset : offset + n_places] for offset in offsets), length)
+
+    def hashes_at(self, length: int, positions: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the ``length`` bytes at each position."""
+        offsets, mask = _limbs(length)
+        return _blend((mix(self._loads[positions + offset] & mask) for offset in offsets), length)
+
+    def changes(self, positions: np.ndarray, length: int) -> np.ndarray:
+        """Whether the ``length`` bytes at each further position differ from those at the last."""
+        (offsets, mask), differ = _limbs(length), np.zeros(len(positions) - 1, bool)
+        for offset in offsets:
+            limbs = self._loads[positions + offset] & mask
+            differ |= limbs[1:] != limbs[:-1]
+        return differ
+
+
+def _limbs(length: int) -> tuple[list[int], np.uint64]:
+    """Where to load eight bytes so as to cover that many, and which of them count."""
+    return [*range(0, length - 8, 8), max(length - 8, 0)], _LOW_BYTES[min(length, 8)]
+
+
+def _blend(limbs: Iterable[np.ndarray], length: int) -> np.ndarray:
+    blended = np.uint64(length)
+    for limb, factor in zip(limbs, odd_constants(length // 8 + 1, seed=3)):
+        blended = limb * factor + blended
+    return blended * GOLDEN_GAMMA
+
+
+def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    return (data[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist()))
+
+
 def join_words(words: pa.Array, bounds: np.ndarray, separator: str = " ") -> pa.Array:
     """One text for each run of words between two bounds."""
     runs = pa.LargeListArray.from_arrays(bounds, words)

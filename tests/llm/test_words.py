@@ -49,3 +49,5 @@ def test_slabs_keep_every_row_whole():
     texts = ["abc", None, "x" * 50, "", "defg", "hi"]
     parts = [slab["text"].to_pylist() for slab in slabs([pa.record_batch({"text": texts})], 8)]
     assert parts == [texts[:3], texts[3:5], texts[5:]]
+    singly = (pa.record_batch({"text": pa.array([text], pa.string())}) for text in texts)
+    assert [slab["text"].to_pylist() for slab in slabs(singly, 8)] == parts
