@@ -65,3 +65,31 @@ SELECT doc_id, len(w) AS n_words, len(w) - coalesce(n, 0) AS n_removed,
        sha256(coalesce(text, '')) AS kept_sha256
 FROM words LEFT JOIN remaining USING (doc_id)
 """
+
+# In hexadecimal, two digits stand for each byte.
+REPEATED_BYTES = """
+WITH
+spelled AS (SELECT doc_id, hex(encode(coalesce(text, ''))) AS h, len(h) // 2 AS n FROM documents),
+placed AS (
+    SELECT doc_id, unnest(range(n)) AS place,
+           unnest(regexp_extract_all(h, '..')) AS byte FROM spelled),
+windows AS (
+    SELECT *, string_agg(byte, '') OVER (PARTITION BY doc_id ORDER BY place
+                                         ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS bytes
+    FROM placed),
+judged AS (
+    SELECT * EXCLUDE (bytes),
+           len(bytes) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY bytes) AS repeats
+    FROM windows),
+covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS goes
+    FROM judged),
+opened AS (
+    SELECT *, goes > lag(goes, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens
+    FROM covered)
+SELECT doc_id, n AS n_bytes, count(*) FILTER (goes) AS n_removed,
+       count(*) FILTER (opens) AS n_spans,
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT goes), '')))
+           AS kept_sha256
+FROM spelled LEFT JOIN opened USING (doc_id) GROUP BY doc_id, n
+"""
