@@ -5,39 +5,57 @@ The tables are ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddi
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlab.llm import (
+    alignment,
     bpe,
     decontamination,
     embeddings,
     language_model,
     minhash,
+    quantization,
     secrets,
     substrings,
+    suffixes,
     toxicity,
     url_filter,
     warc,
 )
+from barlab.llm.byte_tokenizers import TokenizerFile
+from barlab.llm.joins import lookup_stored
+from barlab.llm.scratch import Scratch
+from barlab.operators.frames import aggregate, derive
 from barlab.sources.tables import table_path
 from barlab.sources.workspace import scratch_folder
 
 ALLOWED_URLS = ("org/", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def read_for_all_cores(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """``read`` for heavy work on each row. A table with fewer splits than cores is dealt out."""
+    rows, n_cores = read(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if rows.rdd.getNumPartitions() < n_cores else rows
+
+
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A tokenizer file in the given folder, or else in ``$TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
-    """The standard tokenizer, from the given folder or else from ``$TOKENIZER_DIR``."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return bpe.Vocabulary(os.path.join(folder, TOKENIZER_FILE))
+    return bpe.Vocabulary(tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
 
 
 def round_trip(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
@@ -123,6 +141,46 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("predicted", (F.col("score") >= toxicity.REJECT_AT).cast("int"))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier ones hold?"""
+    return suffixes.remove_repeated_bytes(read(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How do two tokenizers' tokens line up in each document, and how usual are those links?"""
+    files = (TokenizerFile.read(tokenizer_path(name)) for name in ALIGNED_TOKENIZER_FILES)
+    aligned = alignment.align(read_for_all_cores(spark, data_dir, "documents"), *files)
+    digested = derive(aligned, groups_sha256="if(n_groups = 0, '', sha2(groups, 256))")
+    return alignment.with_link_counts(digested.drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which four bytes stand for each embedding, and how much do it and its label lose by that?"""
+    rows, scratch = read(spark, data_dir, "embeddings"), Scratch(spark, "vector-codes")
+    codebooks = quantization.fit_codebooks(rows)
+    listed = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    # Inside an array, a null label joins like any other.
+    codes = derive(quantization.encode(rows, codebooks, "label"), label="array(label)")
+    codes = scratch.store(codes)
+    total = "if(every(error IS NOT NULL), try_sum(error), NULL)"
+    by_label = scratch.store(aggregate(codes, ["label"], total=total))
+    return lookup_stored(codes, by_label, ["label"], "vec_id").selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "total AS label_error",
+        f"'{hashlib.sha256(listed.encode()).hexdigest()}' AS codebooks_sha256",
+    )
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     """A split by ``doc_id`` that any tool can repeat. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)

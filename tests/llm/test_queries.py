@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -13,6 +14,8 @@ from tokenizers import Tokenizer
 from barlab.llm import definitions, queries
 from barlab.sources.tables import table_path
 from tests.compare import assert_same
+from tests.llm.test_alignment import plain_figures
+from tests.llm.test_quantization import plain_codes
 from tests.llm.test_secrets import plain_spans
 
 
@@ -36,8 +39,9 @@ def sha256(content):
         (queries.near_duplicate_documents, definitions.NEAR_DUPLICATE_DOCUMENTS),
         (queries.near_duplicate_embeddings, definitions.NEAR_DUPLICATE_EMBEDDINGS),
         (queries.repeated_passages, definitions.REPEATED_PASSAGES),
+        (queries.repeated_bytes, definitions.REPEATED_BYTES),
     ],
-    ids=["documents", "embeddings", "passages"],
+    ids=["documents", "embeddings", "passages", "bytes"],
 )
 def test_deduplication_matches_its_definition(spark, data_dir, query, definition):
     with duckdb.connect(config={"temp_directory": ""}) as connection:
@@ -57,6 +61,26 @@ def test_token_digests_are_those_of_the_library(spark, data_dir):
     assert sorted(queries.token_digests(spark, data_dir).collect()) == sorted(expected)
 
 
+def test_token_alignments_equal_a_plain_version(spark, sample_dir):
+    rows = list(by_id(sample_dir, "documents", "text").items())
+    expected = [(*row, groups and sha256(groups.encode())) for *row, groups in plain_figures(rows)]
+    assert sorted(queries.token_alignments(spark, sample_dir).collect()) == sorted(expected)
+
+
+def test_vector_codes_equal_a_plain_version_with_null_labels(spark, data_dir, tmp_path):
+    ids, vectors = zip(*sorted(by_id(data_dir, "embeddings", "embedding").items()))
+    labels = [vec_id % 3 or None for vec_id in ids]
+    columns = {"vec_id": ids, "embedding": vectors, "label": labels}
+    pq.write_table(pa.table(columns), tmp_path / "embeddings.parquet")
+    books, codes, errors = plain_codes(vectors)
+    digest = sha256(",".join(str(x) for book in books for entry in book for x in entry).encode())
+    totals = {key: sum(e for e, own in zip(errors, labels) if own == key) for key in set(labels)}
+    assert sorted(queries.vector_codes(spark, str(tmp_path)).collect()) == [
+        (vec_id, code.hex(), error, totals[label], digest)
+        for vec_id, code, error, label in zip(ids, codes, errors, labels)
+    ]
+
+
 def test_secret_digests_cover_the_pattern_spans(spark, data_dir):
     texts = by_id(data_dir, "documents", "text")
     for row in queries.secret_spans(spark, data_dir).collect():
