@@ -25,7 +25,7 @@ from barlab.llm.exchange import MESSAGES, Columns, Exchange, answers
 from barlab.llm.joins import lookup_stored
 from barlab.llm.scratch import Scratch
 from barlab.llm.tasks import Output, deal, map_batches, map_groups
-from barlab.llm.words import Bytes, Words, slabs
+from barlab.llm.words import Bytes, Words, slabs, stretches
 from barlab.operators.frames import aggregate, derive
 
 SPANS = "array<struct<start: long, end: long>>"
@@ -100,11 +100,8 @@ class TextBlock:
 
     def removal(self, spans: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """By ``compare_in_shards``, the units that stay, each text's loss, and its ``SPANS``."""
-        bounds, spans = self.units.bounds, spans.sort_by("start")
-        starts, reach = spans["start"].to_numpy(), np.maximum.accumulate(spans["end"].to_numpy())
-        texts = self.units.text_of(starts)
-        opens = (starts > np.roll(reach, 1)) | (np.diff(texts, prepend=-1) > 0)
-        texts, starts, ends = texts[opens], starts[opens], reach[np.roll(opens, -1)]
+        bounds, edges = self.units.bounds, (spans[edge].to_numpy() for edge in ("start", "end"))
+        texts, starts, ends = stretches(self.units, *edges)
         lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=bounds[-1])
         firsts = np.searchsorted(texts, np.arange(len(bounds)))
         within = [starts - bounds[texts], ends - bounds[texts]]

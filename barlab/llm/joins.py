@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlab.llm.tasks import Output, map_batches
 from barlab.operators.frames import aggregate, derive
 from barlab.operators.skew import with_lanes
 
@@ -17,7 +15,7 @@ from barlab.operators.skew import with_lanes
 MAX_BROADCAST_ROWS = 500_000
 
 _ROWS_PER_LANE = 128
-_PAIRS_PER_TASK = 100_000
+_TURNS_PER_HAND = 64
 
 
 def lookup(
@@ -76,32 +74,19 @@ def into_tiles(rows: DataFrame, partners: str) -> DataFrame:
     return tiles.drop("partner")
 
 
-def into_shards(pairs: DataFrame, shard_bytes: int) -> DataFrame:
-    """Deal pairs of documents into shards whose distinct texts fit in one task.
+def with_turns(rows: DataFrame, keys: Sequence[str], cost: str) -> tuple[DataFrame, int]:
+    """Add a ``turn`` to each bounded group of stored rows, and tell how many turns there are.
 
-    ``pairs`` is a stored table of ``left_id``, ``right_id``, ``left_bytes`` and ``right_bytes``.
-    The result has ``shard`` and ``doc_id``, such that the two of each pair share a shard. Pairs
-    that share their longer text lie together, so it travels once per shard and not once per pair. A
-    text in very many pairs is spread over as many shards as these need.
+    Groups follow each other until their rows' ``cost`` adds up to about 1. A costly group so gets a
+    turn of its own, and cheap ones share one. The running sums are taken within hands of a few
+    turns.
     """
-    n_tasks = max(1, math.ceil(pairs.count() / _PAIRS_PER_TASK))
-    order = [F.expr("if(left_bytes >= right_bytes, left_id, right_id)"), "left_id", "right_id"]
-    ordered = pairs.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
-        number, members, held, longest = 0, set(), 0, 0
-        for batch in batches:
-            dealt = []
-            for pair in batch.to_pylist():
-                if held > shard_bytes + 2 * longest:
-                    number, members, held, longest = number + 1, set(), 0, 0
-                for side in ("left", "right"):
-                    member, size = pair[f"{side}_id"], pair[f"{side}_bytes"]
-                    if member not in members:
-                        members.add(member)
-                        held, longest = held + size, max(longest, size)
-                        dealt.append((pair["task"] << 32 | number, member))
-            yield dealt
-
-    numbered = derive(ordered, task="spark_partition_id()")
-    return map_batches(numbered, deal, "shard long, doc_id long")
+    total = rows.selectExpr(f"coalesce(sum({cost}), 0)").first()[0]
+    n_turns = max(total, rows.sparkSession.sparkContext.defaultParallelism)
+    n_hands = math.ceil(n_turns / _TURNS_PER_HAND)
+    each, listed = math.ceil(n_turns / n_hands), ", ".join(keys)
+    share = f"""sum({cost}) OVER (PARTITION BY hand ORDER BY {listed})
+        / sum({cost}) OVER (PARTITION BY hand)"""
+    dealt = derive(rows, hand=f"pmod(xxhash64({listed}), {n_hands})")
+    turn = f"int(hand * {each} + least(floor({each} * {share}), {each - 1}))"
+    return derive(dealt, turn=turn).drop("hand"), n_hands * each

@@ -1,19 +1,19 @@
 """Removing passages that an earlier document already holds, with sharded Aho-Corasick automata.
 
-1. All documents are streamed through a fingerprint of every window of words. Equal fingerprints
-   tell which documents can share a passage, and these are dealt into shards together.
-2. A shard confirms the passages that recur among its documents and compiles them into automata.
-3. Its documents are streamed, whole, through those automata, which locate every occurrence.
-
-A document thus meets every automaton that can match it and no other, and the work grows with the
-corpus instead of with corpus times shards. Fingerprints only route: a word is removed because an
-automaton matched the text itself.
+1. All documents are streamed through a fingerprint of every window of words. Windows whose
+   fingerprint another document has too go, as excerpts, to the shard of its earliest holder.
+2. A shard confirms the passages that recur among its excerpts and compiles them into automata.
+3. Its excerpts are streamed through those automata, which locate every occurrence.
+
+Every stretch of text so meets the automaton that can match it and no other. Fingerprints only
+route: a word is removed because an automaton matched the words themselves. Automata read numbered
+words, and excerpts end with their segment, so no text or word is long enough to make a pattern
+deep.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import ahocorasick
@@ -21,22 +21,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barlab.llm.arrays import bucket_slices, mix, offsets_of, pack, ranges, run_starts, unpack
-from barlab.llm.joins import broadcast_if_few, into_shards, lookup
+from barlab.llm.arrays import offsets_of, ranges, run_starts
+from barlab.llm.exchange import Columns
+from barlab.llm.excerpts import SPANS, Runs, TextBlock, compare_in_shards, find_homes, text_blocks
 from barlab.llm.scratch import Scratch
-from barlab.llm.tasks import Output, map_batches, map_groups, stream_groups
-from barlab.llm.words import SLAB_BYTES, Words, join_words, slabs
-from barlab.operators.frames import aggregate
-from barlab.session import parallelism
+from barlab.llm.tasks import Output
+from barlab.llm.words import Words, join_words, stretches
 
-# About a million fingerprints.
-_TEXT_BYTES_PER_BUCKET = 8 << 20
-# An automaton takes some 60 bytes for each character of its passages.
-_AUTOMATON_CHARS = 1 << 20
+_SEGMENT_WORDS = 1024
+_BYTES_PER_WORD = 6
+# An automaton takes some 200 bytes for each word of its passages.
+_AUTOMATON_WORDS = 1 << 17
+# A word's number is spelled in digits of this many bits, as a state tries its children one by one.
+_DIGIT_BITS = 6
 
 
 def remove_repeated_passages(
-    docs: DataFrame, width: int = 13, shard_bytes: int = 1 << 20
+    docs: DataFrame, width: int = 13, block_bytes: int = 4 << 20, shard_bytes: int = 1 << 20
 ) -> DataFrame:
     """Remove each word in a window of ``width`` words that a smaller ``doc_id`` also holds.
 
@@ -45,104 +46,37 @@ def remove_repeated_passages(
     ``n_words``, ``n_removed``, ``text`` (the kept words, joined by single spaces) and ``removed``
     (word ranges ``start``, ``end``; from 0, the end exclusive).
 
-    A null text has no words. Rows that share an id take nothing from each other. A row without an
-    id is neither earlier nor later than any other, and keeps all words. Other columns are ignored.
+    A null text has no words, and a text of any length is searched whole, piece by piece. Rows that
+    share an id take nothing from each other. A row without an id is neither earlier nor later than
+    any other, and keeps all words. Other columns are ignored, and an empty table gives an empty
+    one. ``block_bytes`` and ``shard_bytes`` size the tasks and do not affect results.
     """
     if width < 1:
         raise ValueError("width must be 1 at least")
     scratch = Scratch(docs.sparkSession, "repeated-passages")
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    named = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
-
-    sizes = scratch.store(aggregate(named, ["doc_id"], size="max(octet_length(text))"))
-    total_bytes = sizes.selectExpr("coalesce(sum(size), 0)").first()[0]
-    pairs = scratch.store(_sharing_pairs(named, width, total_bytes))
-    sized = lookup(pairs, sizes.toDF("left_id", "left_bytes"), ["left_id"], "right_id")
-    sized = scratch.store(sized.join(sizes.toDF("right_id", "right_bytes"), "right_id"))
-    shards = scratch.store(into_shards(sized, shard_bytes))
-
-    version = "xxhash64(text) AS version"
-    members = named.join(broadcast_if_few(shards), "doc_id").selectExpr("*", version)
-    schema = "doc_id long, version long, start long, end long"
-    spans = scratch.store(map_groups(members, ["shard"], partial(_locate, width=width), schema))
-    scratch.discard(sizes, pairs, sized, shards)
-
-    by_text = aggregate(spans, ["doc_id", "version"], spans="collect_set(struct(start, end))")
-    marked = texts.selectExpr("*", version).join(by_text, ["doc_id", "version"], "left")
-    schema = """doc_id long, n_words long, n_removed long, text string,
-        removed array<struct<start: long, end: long>>"""
-    return map_batches(marked, lambda batches: map(_cut, slabs(batches)), schema)
-
-
-def _sharing_pairs(texts: DataFrame, width: int, total_bytes: int) -> DataFrame:
-    """Pairs such that each window of ``right_id`` that occurs earlier is in one of its ``left_id``.
-
-    Any earlier holder will do. So a slab of texts first settles its own repeats, and sends a
-    fingerprint to its bucket only once, however many copies there are.
-    """
-    n_buckets = math.ceil(total_bytes / _TEXT_BYTES_PER_BUCKET)
-    n_buckets = max(n_buckets, parallelism(texts.sparkSession))
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
-        for slab in slabs(batches, SLAB_BYTES):
-            prints, counts = Words(slab["text"]).windows(width)
-            prints, holders, pairs = _settle(prints, np.repeat(slab["doc_id"].to_numpy(), counts))
-            parts = list(bucket_slices(prints, n_buckets))
-            # The pairs already found need no particular bucket, and ride along in equal shares.
-            shares = np.array_split(pairs, max(len(parts), 1))
-            yield [
-                (bucket, pack(prints[part]), pack(holders[part]), pack(share.ravel()))
-                for (bucket, part), share in zip(parts, shares)
-            ]
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
-        prints, holders = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for slab in slabs(batches, 2 * SLAB_BYTES, "prints"):
-            posted = slab.to_pydict()
-            prints, holders, pairs = _settle(
-                np.concatenate([prints, *(unpack(part, np.uint64) for part in posted["prints"])]),
-                np.concatenate([holders, *map(unpack, posted["holders"])]),
-            )
-            pairs = _distinct(np.concatenate([pairs.ravel(), *map(unpack, posted["pairs"])]))
-            hashes = mix(pairs[:, 1].view(np.uint64))
-            order = np.argsort(hashes)
-            yield [
-                (bucket, pack(pairs[order[part]].ravel()))
-                for bucket, part in bucket_slices(hashes[order], n_buckets)
-            ]
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
-        ends = np.empty(0, np.int64)
-        for slab in slabs(batches, SLAB_BYTES, "pairs"):
-            more = map(unpack, slab["pairs"].to_pylist())
-            ends = _distinct(np.concatenate([ends, *more])).ravel()
-        yield {"left_id": ends[::2], "right_id": ends[1::2]}
-
-    posted = map_batches(texts, post, "bucket int, prints binary, holders binary, pairs binary")
-    posted = posted.repartitionById(n_buckets, "bucket")
-    # A shared passage names its pair in every bucket that one of its windows falls in. Those
-    # repeats stay packed until they meet in the bucket of the later document.
-    named = stream_groups(posted, ["bucket"], merge, "bucket int, pairs binary")
-    return stream_groups(named, ["bucket"], gather, "left_id long, right_id long")
-
-
-def _settle(prints: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct fingerprints, their first holders, and distinct (first, later) pairs."""
-    order = np.argsort(prints)
-    prints, holders = prints[order], holders[order]
-    starts = run_starts(prints)
-    firsts = np.minimum.reduceat(holders, starts)
-    earlier = np.repeat(firsts, np.diff(starts, append=len(prints)))
-    repeats = earlier != holders
-    pairs = np.column_stack([earlier[repeats], holders[repeats]])
-    return prints[starts], firsts, _distinct(pairs.ravel())
-
-
-def _distinct(ends: np.ndarray) -> np.ndarray:
-    """From ids that alternate between first and later, the distinct pairs as rows."""
-    pairs = pa.table({"first": ends[::2], "later": ends[1::2]})
-    pairs = pairs.group_by(["first", "later"], use_threads=False).aggregate([])
-    return np.column_stack([ids.to_numpy() for ids in pairs.columns])
+    blocks = text_blocks(docs, Words, width, block_bytes, scratch)
+    searched = blocks.where("size > 0")
+    opened = partial(TextBlock, kind=Words, segment_units=_SEGMENT_WORDS)
+
+    def claims(row: dict) -> Columns:
+        block = opened(row)
+        return block.claims(_windows(block.units, width))
+
+    def excerpts(row: dict, replies: pa.RecordBatch) -> Output:
+        block = opened(row)
+        return block.copy_excerpts(block.homes(_windows(block.units, width), replies), width)
+
+    replies = find_homes(searched, claims, blocks.size / _BYTES_PER_WORD, scratch)
+    locate = partial(_locate, width=width)
+    spans = compare_in_shards(searched, excerpts, locate, shard_bytes, scratch, replies)
+    schema = f"doc_id long, n_words long, n_removed long, text string, removed {SPANS}"
+    return blocks.where("piece = 0").map(_cut, schema, spans)
+
+
+def _windows(words: Words, width: int) -> Runs:
+    prints, counts = words.windows(width)
+    starts = ranges(words.bounds[:-1], counts)
+    return Runs(prints, starts, np.ones_like(starts))
 
 
 def _recurring_passages(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,68 +103,50 @@ def _recurring_passages(words: Words, width: int) -> tuple[np.ndarray, np.ndarra
     return positions[recurring[np.roll(is_last, 1)]], positions[recurring[is_last]] + width
 
 
-def _locate(shard: pa.RecordBatch, width: int) -> Output:
-    """The word ranges of a shard's documents that repeat a passage of an earlier one."""
-    shard = shard.sort_by("doc_id")
-    doc_ids, words = shard["doc_id"].to_numpy(), Words(shard["text"])
-    starts, ends = _recurring_passages(words, width)
-    # One character per byte, and one space around each word so that only whole words match.
-    joined = join_words(words.strings(), np.array([0, len(words)]))[0].as_buffer()
-    stream = f" {str(joined, 'latin-1')} "
-    spaces = offsets_of(words.sizes + 1)
+def _spelled(words: Words) -> tuple[str, int]:
+    """The words as numbers of equally many digits, and that many.
+
+    Each place has characters of its own, so a match can only begin where a word does.
+    """
+    numbers = words.strings().dictionary_encode().indices.to_numpy()
+    places = np.arange(math.ceil(int(numbers.max(initial=1)).bit_length() / _DIGIT_BITS))
+    digits = (numbers[:, None] >> places * _DIGIT_BITS) % 2**_DIGIT_BITS
+    characters = (digits + (places + 1) * 2**_DIGIT_BITS).astype("<u2")
+    return characters.tobytes().decode("utf-16-le"), len(places)
+
+
+def _locate(excerpts: pa.Array, doc_ids: np.ndarray, width: int) -> Columns:
+    """In a shard, the word ranges that repeat a passage of an earlier document."""
+    words = Words(excerpts)
+    (starts, ends), (stream, n_digits) = _recurring_passages(words, width), _spelled(words)
 
     matches = []
-    chars_before = offsets_of(spaces[ends] - spaces[starts])[:-1]
-    for part in np.split(np.arange(len(starts)), run_starts(chars_before // _AUTOMATON_CHARS))[1:]:
+    words_before = offsets_of(ends - starts)[:-1]
+    for part in np.split(np.arange(len(starts)), run_starts(words_before // _AUTOMATON_WORDS))[1:]:
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for passage in part.tolist():
-            automaton.add_word(stream[spaces[starts[passage]] : spaces[ends[passage]] + 1], passage)
+        for number in part.tolist():
+            automaton.add_word(stream[starts[number] * n_digits : ends[number] * n_digits], number)
         automaton.make_automaton()
         matches += automaton.iter(stream)
 
-    last_chars, passages = np.array(matches, np.int64).reshape(-1, 2).T
-    found_ends = np.searchsorted(spaces, last_chars)
+    last_digits, passages = np.array(matches, np.int64).reshape(-1, 2).T
+    found_ends = last_digits // n_digits + 1
     found_starts = found_ends - (ends - starts)[passages]
     texts = words.text_of(found_starts)
     repeats = (found_ends <= words.bounds[texts + 1]) & (
         doc_ids[texts] > doc_ids[words.text_of(starts)][passages]
     )
-    texts, start, end = _ranges_by_text(
-        words, _covered(len(words), found_starts[repeats], found_ends[repeats])
-    )
-    version = shard["version"].take(texts)
-    return {"doc_id": doc_ids[texts], "version": version, "start": start, "end": end}
+    texts, starts, ends = stretches(words, found_starts[repeats], found_ends[repeats])
+    return texts, starts - words.bounds[texts], ends - words.bounds[texts]
 
 
-def _cut(slab: pa.RecordBatch) -> Output:
-    words = Words(slab["text"])
-    spans = slab["spans"].flatten()
-    shifts = np.repeat(words.bounds[:-1], slab["spans"].value_lengths().fill_null(0).to_numpy())
-    gone = _covered(len(words), *(spans.field(at).to_numpy() + shifts for at in ("start", "end")))
-    kept_bounds = offsets_of(~gone)[words.bounds]
-    texts, *removed = _ranges_by_text(words, gone)
+def _cut(row: dict, spans: pa.RecordBatch) -> Output:
+    block = TextBlock(row, Words)
+    words, (stays, n_removed, removed) = block.units, block.removal(spans)
     return {
-        "doc_id": slab["doc_id"],
+        "doc_id": block.doc_ids,
         "n_words": words.counts,
-        "n_removed": words.counts - np.diff(kept_bounds),
-        "text": join_words(words.strings().filter(~gone), kept_bounds),
-        "removed": pa.ListArray.from_arrays(
-            np.searchsorted(texts, np.arange(len(slab) + 1)),
-            pa.StructArray.from_arrays(removed, ["start", "end"]),
-        ),
+        "n_removed": n_removed,
+        "text": join_words(words.strings().filter(stays), offsets_of(words.counts - n_removed)),
+        "removed": removed,
     }
-
-
-def _covered(n_words: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each word, whether one of the ranges holds it."""
-    opened, closed = (np.bincount(edges, minlength=n_words + 1) for edges in (starts, ends))
-    return np.cumsum(opened - closed)[:-1] > 0
-
-
-def _ranges_by_text(words: Words, covered: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The runs of covered words: each one's text, and its start and end within that text."""
-    positions = np.flatnonzero(covered)
-    texts = words.text_of(positions)
-    firsts = run_starts(positions - np.arange(len(positions)) + texts)
-    starts = positions[firsts] - words.bounds[texts[firsts]]
-    return texts[firsts], starts, starts + np.diff(firsts, append=len(positions))

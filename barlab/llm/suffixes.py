@@ -36,7 +36,7 @@ from barlab.llm.excerpts import (
 from barlab.llm.scratch import Scratch
 from barlab.llm.suffix_order import SuffixOrder
 from barlab.llm.tasks import Output
-from barlab.llm.words import Bytes
+from barlab.llm.words import Bytes, stretches
 
 # A home has the seeds of this many bytes, each with at most so many windows: about half a MB in
 # all.
@@ -141,11 +141,9 @@ def _repeats(texts: pa.Array, doc_ids: np.ndarray, width: int) -> Columns:
     earliest = np.full(len(positions) + 1, np.iinfo(np.int64).max)
     np.minimum.at(earliest, numbers, doc_ids[owners])
 
-    is_repeat = doc_ids[owners] > earliest[numbers]
-    positions, owners = positions[is_repeat], owners[is_repeat]
-    firsts = run_starts(positions - np.arange(len(positions)) + owners)
-    starts = positions[firsts] - text.bounds[owners[firsts]]
-    return owners[firsts], starts, starts + np.diff(firsts, append=len(positions)) + width - 1
+    repeats = positions[doc_ids[owners] > earliest[numbers]]
+    owners, starts, ends = stretches(text, repeats, repeats + width)
+    return owners, starts - text.bounds[owners], ends - text.bounds[owners]
 
 
 def _cut(row: dict, spans: pa.RecordBatch) -> Output:

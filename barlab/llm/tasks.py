@@ -51,32 +51,20 @@ def deal(rows: DataFrame, number: str, n_groups: int) -> DataFrame:
     return rows.repartitionById(max(1, min(n_groups, n_tasks)), number)
 
 
-def stream_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Output]],
-    schema: str,
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Output], schema: str
 ) -> DataFrame:
-    """Stream each group through ``compute``, which need not hold all of it."""
+    """Hand each group to ``compute`` in one piece. The caller must have bounded the groups."""
     conform = _conformer(rows, schema)
 
     def run(batches):
-        return map(conform, compute(batches))
+        yield conform(compute(pa.concat_batches(list(batches))))
 
-    # Spark chooses the streaming form by these hints, which must be objects and not text.
+    # Spark chooses the form with batches by these hints, which must be objects and not text.
     run.__annotations__ = dict.fromkeys(("batches", "return"), Iterator[pa.RecordBatch])
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
-def map_groups(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Output], schema: str
-) -> DataFrame:
-    """Hand each group to ``compute`` in one piece. The caller must have bounded the groups."""
-    return stream_groups(
-        rows, keys, lambda batches: iter([compute(pa.concat_batches(list(batches)))]), schema
-    )
-
-
 def map_texts(
     texts: Column, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], kind: str
 ) -> Column:

@@ -13,7 +13,7 @@ from barlab.llm.arrays import GOLDEN_GAMMA, mix, odd_constants, offsets_of, rang
 SLAB_BYTES = 4 << 20
 
 # Every row counts for this part of a slab at least, so that empty ones cannot pile up without end.
-_MOST_ROWS = 1 << 15
+_MOST_ROWS = 10_000
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -172,6 +172,15 @@ class Bytes:
         return differ
 
 
+def stretches(units: Words | Bytes, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """Join the ranges that touch within a text, giving the text, start and end of each stretch."""
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    texts = units.text_of(starts)
+    opens = (starts > np.roll(reach, 1)) | (np.diff(texts, prepend=-1) > 0)
+    return [texts[opens], starts[opens], reach[np.roll(opens, -1)]]
+
+
 def _limbs(length: int) -> tuple[list[int], np.uint64]:
     """Where to load eight bytes so as to cover that many, and which of them count."""
     return [*range(0, length - 8, 8), max(length - 8, 0)], _LOW_BYTES[min(length, 8)]

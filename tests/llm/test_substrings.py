@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from barlab.llm import joins, substrings
+from barlab.llm import excerpts, joins, substrings
 from tests.llm.texts import bag, edited, prose, words_of
 
 
@@ -45,12 +45,47 @@ def test_repeats_of_earlier_documents_go(docs):
 
 @pytest.mark.parametrize("width", [1, 5])
 def test_tangled_repeats_across_small_shards_and_automata(docs, monkeypatch, width):
-    monkeypatch.setattr(substrings, "_AUTOMATON_CHARS", 200)
+    monkeypatch.setattr(substrings, "_AUTOMATON_WORDS", 50)
+    monkeypatch.setattr(substrings, "_SEGMENT_WORDS", 16)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     draw = random.Random(width)
     texts = [draw.choices(["a", "b", "ab", "é"], k=draw.randrange(40)) for _ in range(60)]
     rows = list(enumerate([*map(" ".join, texts), "a " * 30, "a " * 50, "a b " * 20, "b a " * 9]))
-    assert_plain(docs, rows, width, shard_bytes=500)
+    assert_plain(docs, rows, width, block_bytes=80, shard_bytes=500)
+
+
+def test_equal_books_of_twenty_megabytes_and_a_word_of_one(docs):
+    n_words, huge = 3_000_000, f"{prose(6, 'before')} {'w' * 1_000_000} {prose(6, 'after')}"
+    book = " ".join(f"w{n:x}" for n in range(n_words))
+    rows = [(1, book), (2, book), (3, f"a {huge} b"), (4, f"c {huge} d")]
+    rows += [(5, huge.replace("ww", "w"))]
+    cleaned = substrings.remove_repeated_passages(docs(rows))
+    summary = cleaned.selectExpr("doc_id", "n_words", "n_removed", "length(text)", "removed")
+    assert sorted(summary.collect()) == [
+        (1, n_words, 0, len(book), []),
+        (2, n_words, n_words, 0, [(0, n_words)]),
+        (3, 15, 0, len(huge) + 4, []),
+        (4, 15, 13, 3, [(1, 14)]),
+        (5, 13, 0, len(huge) - 500_000, []),
+    ]
+
+
+def test_the_text_sent_to_shards_does_not_grow_with_a_document_s_partners(docs, monkeypatch):
+    deal, sent = excerpts.deal, []
+
+    def weighed(rows, *given):
+        sent.append(rows.selectExpr("sum(length(text))").first()[0])
+        return deal(rows, *given)
+
+    monkeypatch.setattr(excerpts, "deal", weighed)
+    draw, owned = random.Random(0), [prose(300, n).split() for n in range(200)]
+    rows = [
+        (n, " ".join([*own, *(word for other in lenders for word in other[n : n + 13])]))
+        for n, own in enumerate(owned)
+        for lenders in [draw.sample(owned, 20)]
+    ]
+    assert_plain(docs, rows, 13)
+    assert sent[0] < sum(len(text.encode()) for _, text in rows) * 1.2
 
 
 def test_an_empty_table_gives_an_empty_result(docs):
