@@ -57,7 +57,7 @@ class Blocks:
 
         def together(rows: pa.RecordBatch) -> Output:
             own, *parts = (rows.filter(pc.equal(rows["side"], side)) for side in range(n_sides))
-            return compute(*own.to_pylist(), *parts) if len(own) else []
+            return compute(*own.to_pylist(), *parts)
 
         # Blocks are few and large, so they are dealt in turn. Hashing would pile up several.
         turn = f"block DIV {1 << _ROW_BITS} + block % {1 << _ROW_BITS} * {self.n_makers}"

@@ -10,17 +10,15 @@ which the others predict it best. Scores then use the counts of all training tex
 pruned.
 
 The model grows with the corpus, so it is never gathered anywhere. Texts are cut into blocks. Each
-block sends its distinct n-grams with their counts to the shards that own them, and gets the corpus
-totals back in the same order. However frequent an n-gram is, it travels once per block. N-grams are
-told apart by 64-bit hashes.
+block posts its distinct n-grams with their counts to an exchange, and gets the corpus totals back.
+However frequent an n-gram is, it travels once per block. N-grams are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -29,12 +27,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlab.llm.arrays import GOLDEN_GAMMA, bucket_slices, mix, offsets_of, pack, unpack
+from barlab.llm.arrays import GOLDEN_GAMMA, mix, offsets_of, pack, unpack
+from barlab.llm.blocks import Blocks
+from barlab.llm.exchange import MESSAGES, Columns, Exchange, answers
+from barlab.llm.joins import broadcast_if_few
 from barlab.llm.scratch import Scratch
-from barlab.llm.tasks import Output, map_batches, map_groups
+from barlab.llm.tasks import Output, map_batches
 from barlab.llm.words import Words, slabs
 from barlab.operators.frames import aggregate, derive
-from barlab.session import parallelism
 
 # A context's bucket is the number of binary digits of its count; bucket 0 is the unseen context.
 N_BUCKETS = 64
@@ -56,12 +56,11 @@ class Totals:
 
 @dataclass(frozen=True)
 class CountedCorpus:
-    """Blocks of tokenized texts, and for each block the corpus counts of its n-grams."""
+    """Blocks of tokenized texts, and by order the corpus counts of each block's n-grams."""
 
     order: int
-    n_shards: int
-    blocks: DataFrame
-    counts: DataFrame
+    blocks: Blocks
+    counts: Sequence[DataFrame]
     training: Totals
     retained: Totals
 
@@ -71,19 +70,16 @@ def score_texts(docs: DataFrame, trains: Column | None = None, order: int = 3) -
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are only there for ``trains``, where null
     counts as false. Tokens are the words with A-Z lower-cased and then one end mark, so a null or
-    empty text has one token. Every row is counted and scored, whatever its id and however often it
-    is repeated. Without any training text all scores are 0. See ``score`` for the columns.
+    empty text has one token. Every row is counted and scored whole, whatever its length and id and
+    however often it is repeated. Without any training text all scores are 0, and an empty table
+    gives an empty one. See ``score`` for the columns.
     """
     corpus = count_ngrams(docs, trains, order)
     return score(corpus, fit_weights(corpus))
 
 
 def count_ngrams(
-    docs: DataFrame,
-    trains: Column | None = None,
-    order: int = 3,
-    block_bytes: int = 8 << 20,
-    shard_tokens: int = 1_500_000,
+    docs: DataFrame, trains: Column | None = None, order: int = 3, block_bytes: int = 8 << 20
 ) -> CountedCorpus:
     """Tokenize ``docs`` and look up every n-gram's training count, one order after the other."""
     if order < 1:
@@ -95,28 +91,25 @@ def count_ngrams(
     role = F.when(deleted, "deleted").otherwise("retained")
     role = role if trains is None else F.when(trains, role).otherwise("unseen")
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), role.alias("role"))
-    schema = """role string, n_texts long, n_tokens long, doc_ids array<long>, lengths binary,
+    schema = """role string, n_texts long, size long, doc_ids array<long>, lengths binary,
         vocabulary binary, tokens binary"""
     blocks = map_batches(texts, partial(_tokenize, block_bytes=block_bytes), schema)
-    blocks = scratch.store(derive(blocks, block="monotonically_increasing_id()"))
+    blocks = Blocks.store(blocks, scratch)
 
-    sizes = aggregate(blocks, ["role"], texts="sum(n_texts)", tokens="sum(n_tokens)").collect()
-    n_shards = math.ceil(sum(size.tokens for size in sizes) / shard_tokens)
-    n_shards = max(n_shards, parallelism(docs.sparkSession))
-    counts = [scratch.store(_count_order(blocks, n, n_shards)) for n in range(1, order + 1)]
-    types = counts[0].selectExpr("sum(types)", "sum(retained_types)").first()
+    exchange = Exchange.sized(docs.sparkSession, blocks.size)
+    sizes = aggregate(blocks.rows, ["role"], texts="sum(n_texts)", tokens="sum(size)").collect()
+    n_types, n_retained_types = _count_types(blocks, exchange)
 
-    def totals(roles: Sequence[str], n_types: int | None) -> Totals:
+    def totals(roles: Sequence[str], n_types: int) -> Totals:
         own = [size for size in sizes if size.role in roles]
-        return Totals(sum(s.texts for s in own), sum(s.tokens for s in own), n_types or 0)
+        return Totals(sum(s.texts for s in own), sum(s.tokens for s in own), n_types)
 
     return CountedCorpus(
         order,
-        n_shards,
         blocks,
-        reduce(DataFrame.unionByName, counts).drop("types", "retained_types"),
-        training=totals(["retained", "deleted"], types[0]),
-        retained=totals(["retained"], types[1]),
+        [_count_order(blocks, n, exchange, scratch) for n in range(1, order + 1)],
+        training=totals(["retained", "deleted"], n_types),
+        retained=totals(["retained"], n_retained_types),
     )
 
 
@@ -127,7 +120,7 @@ def fit_weights(corpus: CountedCorpus) -> np.ndarray:
     mixed. Spark therefore sums all held-out tokens into narrow bins of that ratio. Their number has
     a fixed bound, and expectation-maximisation runs on them to convergence.
     """
-    scratch = Scratch(corpus.blocks.sparkSession, "held-out-counts")
+    scratch = Scratch(corpus.blocks.rows.sparkSession, "held-out-counts")
     tokens = stored = scratch.store(_held_out_counts(corpus))
     tokens = derive(tokens, lower=f"1D / {corpus.retained.types + 1}")
     weights = []
@@ -158,8 +151,8 @@ def score(corpus: CountedCorpus, weights: np.ndarray) -> DataFrame:
     """
     training = corpus.training
 
-    def score_block(rows: pa.RecordBatch) -> Output:
-        block, counts = _block_with_counts(rows, "counts")
+    def score_block(block: dict, *replies: pa.RecordBatch) -> Output:
+        counts = [retained + deleted for retained, deleted in _counts(block, replies)]
         lengths = unpack(block["lengths"])
         starts = offsets_of(lengths)[:-1]
         chance = np.full(len(counts[0]), 1 / (training.types + 1))
@@ -178,10 +171,7 @@ def score(corpus: CountedCorpus, weights: np.ndarray) -> DataFrame:
 
     schema = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
         base_score double, score double"""
-    parts = corpus.blocks.unionByName(corpus.counts.drop("retained"), allowMissingColumns=True)
-    # Blocks are few and large, so hashing them to tasks would pile several on one.
-    by_block = parts.repartitionByRange(corpus.n_shards, "block")
-    scores = map_groups(by_block, ["block"], score_block, schema)
+    scores = corpus.blocks.map(score_block, schema, *corpus.counts)
     return derive(scores, perplexity="pow(10, -score / n_tokens)")
 
 
@@ -209,58 +199,39 @@ def _ngrams(block: dict) -> Iterator[np.ndarray]:
         ngrams = mix(contexts * GOLDEN_GAMMA + tokens)
 
 
-def _count_order(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
-    """Per block and shard, the training counts of the block's distinct n-grams in hash order."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
-        for batch in batches:
-            for block in batch.to_pylist():
-                ngrams = next(islice(_ngrams(block), n - 1, None))
-                keys, counts = np.unique(ngrams, return_counts=True)
-                counts *= block["role"] != "unseen"
-                yield [
-                    (shard, block["block"], block["role"], pack(keys[part]), pack(counts[part]))
-                    for shard, part in bucket_slices(keys, n_shards)
-                ]
-
-    def answer(shard: pa.RecordBatch) -> Output:
-        roles = shard["role"].to_pylist()
-        keys = [unpack(packed.as_py(), np.uint64) for packed in shard["keys"]]
-        sizes = np.array([len(part) for part in keys])
-        _, slots = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.concatenate([unpack(packed.as_py()) for packed in shard["counts"]])
-        is_retained = np.repeat([role == "retained" for role in roles], sizes)
-        total, retained = np.bincount(slots, counts), np.bincount(slots, counts * is_retained)
-        asked = np.split(slots, offsets_of(sizes)[1:-1])
-        once = np.arange(len(shard)) == 0
-        return {
-            **{name: shard[name] for name in ("block", "role", "shard")},
-            "counts": [pack(total[own]) for own in asked],
-            "retained": [
-                pack(retained[own]) if role == "deleted" else None
-                for own, role in zip(asked, roles)
-            ],
-            "types": once * np.count_nonzero(total),
-            "retained_types": once * np.count_nonzero(retained),
-        }
+def _count_order(blocks: Blocks, n: int, exchange: Exchange, scratch: Scratch) -> DataFrame:
+    """Replies that tell each block its n-grams' counts in the retained and the deleted texts."""
+
+    def post(block: dict) -> Output:
+        ngrams = next(islice(_ngrams(block), n - 1, None))
+        return exchange.post(block["block"], *_by_role(block, ngrams))
+
+    return exchange.reply(blocks.drop("doc_ids").map(post, MESSAGES), scratch)
+
+
+def _count_types(blocks: Blocks, exchange: Exchange) -> tuple[int, int]:
+    """How many distinct tokens all training texts have, and how many the retained ones."""
+
+    def post(block: dict) -> Output:
+        vocabulary = unpack(block["vocabulary"], np.uint64)
+        return exchange.post(block["block"], *_by_role(block, vocabulary))
+
+    def count(keys: np.ndarray, retained: np.ndarray, deleted: np.ndarray) -> Output:
+        return [(len(keys), np.count_nonzero(retained))]
+
+    training = blocks.where("role != 'unseen'").drop("doc_ids", "lengths", "tokens")
+    counted = exchange.reduce(training.map(post, MESSAGES), count, "types long, retained long")
+    return counted.selectExpr("coalesce(sum(types), 0)", "coalesce(sum(retained), 0)").first()
+
 
-    address = "shard int, block long, role string"
-    questions = map_batches(blocks.drop("doc_ids"), ask, f"{address}, keys binary, counts binary")
-    schema = f"{address}, counts binary, retained binary, types long, retained_types long"
-    by_shard = questions.repartitionById(n_shards, "shard")
-    return derive(map_groups(by_shard, ["shard"], answer, schema), n=str(n))
+def _by_role(block: dict, ngrams: np.ndarray) -> Columns:
+    keys, counts = np.unique(ngrams, return_counts=True)
+    return keys, *(counts * (block["role"] == role) for role in ("retained", "deleted"))
 
 
-def _block_with_counts(rows: pa.RecordBatch, column: str) -> tuple[dict, list[np.ndarray]]:
-    """From a block and its shards' answers: the block, and for each order every token's count."""
-    (block,) = rows.filter(rows["n"].is_null()).to_pylist()
-    answers = rows.filter(rows["n"].is_valid()).sort_by("shard")
-    counts = []
-    for n, ngrams in zip(sorted(pc.unique(answers["n"]).to_pylist()), _ngrams(block)):
-        parts = answers.filter(pc.equal(answers["n"], n))[column].to_pylist()
-        _, slots = np.unique(ngrams, return_inverse=True)
-        counts.append(np.concatenate([unpack(part) for part in parts])[slots])
-    return block, counts
+def _counts(block: dict, replies: Sequence[pa.RecordBatch]) -> Iterator[Columns]:
+    """For each order, every token's counts in the retained and in the deleted texts."""
+    return (answers(ngrams, own, 2) for own, ngrams in zip(replies, _ngrams(block)))
 
 
 def _contexts(counts: list[np.ndarray], starts: np.ndarray, totals: Totals) -> Iterator[np.ndarray]:
@@ -277,14 +248,16 @@ def _held_out_counts(corpus: CountedCorpus) -> DataFrame:
     retained = corpus.retained
     names = [f"{kind}_{n + 1}" for kind in ("count", "context") for n in range(corpus.order)]
 
-    def unfold(rows: pa.RecordBatch) -> Output:
-        block, counts = _block_with_counts(rows, "retained")
+    def unfold(block: dict, *replies: pa.RecordBatch) -> Output:
+        counts = [in_retained for in_retained, _ in _counts(block, replies)]
         starts = offsets_of(unpack(block["lengths"]))[:-1]
         return dict(zip(names, [*counts, *_contexts(counts, starts, retained)]))
 
-    parts = corpus.blocks.unionByName(corpus.counts.drop("counts"), allowMissingColumns=True)
     schema = ", ".join(f"{name} long" for name in names)
-    return map_groups(parts.where("role = 'deleted'"), ["block"], unfold, schema)
+    deleted = corpus.blocks.where("role = 'deleted'")
+    numbers = broadcast_if_few(deleted.rows.select("block"), deleted.n_blocks)
+    replies = (own.join(numbers, "block", "left_semi") for own in corpus.counts)
+    return deleted.map(unfold, schema, *replies)
 
 
 def _maximise(bucket: np.ndarray, ratio: np.ndarray, mass: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache, partial
@@ -31,18 +31,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from barlab.llm.arrays import bucket_slices, mix, odd_constants, offsets_of, pack, ranges, unpack
+from barlab.llm.arrays import mix, odd_constants, offsets_of, ranges
+from barlab.llm.blocks import Blocks
 from barlab.llm.components import connected_components, with_component
-from barlab.llm.joins import broadcast_if_few, copy_groups, into_tiles, lookup, without_repeats
+from barlab.llm.exchange import MESSAGES, Columns, Exchange, answers
+from barlab.llm.joins import (
+    broadcast_if_few,
+    copy_groups,
+    into_tiles,
+    lookup,
+    with_turns,
+    without_repeats,
+)
 from barlab.llm.scratch import Scratch
-from barlab.llm.tasks import Output, map_batches, map_groups
+from barlab.llm.tasks import Output, deal, map_batches, map_groups
 from barlab.llm.words import Words, shingle_set, slabs
-from barlab.operators.frames import aggregate, derive, spread
-from barlab.session import parallelism
+from barlab.operators.frames import aggregate, derive
 
 _TILE = ["anchor", "low_block", "high_block"]
 _BLOCK_BYTES = 8 << 20
-_POSTINGS_PER_SHARD = 1_500_000
 # Sizes at which shingle hashes stay in the processor's cache for all coordinates.
 _SKETCH_BYTES = 256 << 10
 _SKETCH_HASHES = 64 << 10
@@ -87,30 +94,30 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     one) and ``n_rows``.
 
     Rows that share an id are one document, of ``n_rows`` rows; if their texts differ, that with the
-    smallest digest counts. Rows without an id are left out. Other columns are ignored.
+    smallest digest counts. Rows without an id are left out. Texts of any length are compared whole.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
     texts = texts.where("doc_id IS NOT NULL")
-    schema = """doc_id array<long>, digest array<binary>, n_shingles array<long>, size array<long>,
-        postings binary"""
+    schema = """doc_id array<long>, digest array<binary>, n_shingles array<long>,
+        n_bytes array<long>, postings binary, size long"""
     sketch = partial(_sketch, settings=settings)
     blocks = map_batches(texts, lambda batches: map(sketch, slabs(batches, _BLOCK_BYTES)), schema)
-    blocks = scratch.store(derive(blocks, block="monotonically_increasing_id()"))
+    blocks = Blocks.store(blocks, scratch)
     documents = aggregate(
-        blocks.selectExpr("inline(arrays_zip(doc_id, digest, n_shingles, size))"),
+        blocks.rows.selectExpr("inline(arrays_zip(doc_id, digest, n_shingles, n_bytes))"),
         ["doc_id"],
         digest="min(digest)",
         n_shingles="coalesce(min_by(n_shingles, digest), 0)",
-        size="max(size)",
+        size="max(n_bytes)",
         n_rows="count(*)",
     )
     documents = scratch.store(copy_groups(documents, "doc_id"))
     originals = documents.where("doc_id = original").select("doc_id", "size")
-    heads = _prefix_heads(blocks, documents.count(), settings)
-    heads = scratch.store(heads.join(originals, "doc_id"))
+    heads = scratch.store(_prefix_heads(blocks, settings, scratch).join(originals, "doc_id"))
     members = scratch.store(_neighbourhoods(heads))
-    scratch.discard(blocks, heads)
+    scratch.keep_only(documents, members)
 
     components = _link(members, texts, settings, scratch)
     scratch.keep_only(documents)
@@ -126,7 +133,8 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """Keep one row of each group, that with the smallest ``doc_id``, with all its columns.
 
-    Repeated rows shrink to one. Rows without an id or without words all stay.
+    Repeated rows shrink to one. Rows without an id or without words all stay. See
+    ``near_duplicate_groups`` for long texts and empty tables.
     """
     groups = near_duplicate_groups(docs, settings).where("NOT kept OR n_rows > 1")
     groups = Scratch(docs.sparkSession, "surplus-documents").store(groups.select("doc_id", "kept"))
@@ -161,7 +169,8 @@ def _sketch(block: pa.RecordBatch, settings: MinHash) -> Output:
             digests.append(_digest(text) if len(own) else None)
             n_shingles.append(len(own) and 1 + np.count_nonzero(np.diff(np.sort(own))))
     ids, sizes = block["doc_id"].to_pylist(), pc.binary_length(block["text"]).to_pylist()
-    return [(ids, digests, n_shingles, sizes, np.vstack(postings).tobytes())]
+    postings = np.vstack(postings)
+    return [(ids, digests, n_shingles, sizes, postings.tobytes(), postings.size)]
 
 
 def _posted(block: dict, settings: MinHash) -> tuple[np.ndarray, np.ndarray]:
@@ -170,67 +179,38 @@ def _posted(block: dict, settings: MinHash) -> tuple[np.ndarray, np.ndarray]:
     return ids, np.frombuffer(block["postings"], np.uint64).reshape(-1, settings.coordinates)
 
 
-def _prefix_heads(blocks: DataFrame, n_documents: int, settings: MinHash) -> DataFrame:
+def _prefix_heads(blocks: Blocks, settings: MinHash, scratch: Scratch) -> DataFrame:
     """For each ``doc_id``, the ``head``, or smallest id, of every shared list in its prefix.
 
-    A block tells the shard of each of its lists how many members it has there, and gets back the
-    whole list's length and head. So even a list of a third of all texts takes one entry per block.
+    A block tells the exchange how many members it has in each list, and gets back the whole list's
+    length and head. So even a list of a third of all texts takes one entry per block.
     """
-    n_shards = math.ceil(n_documents * settings.coordinates / _POSTINGS_PER_SHARD)
-    n_shards = max(n_shards, parallelism(blocks.sparkSession))
     n_prefix = settings.coordinates - settings.min_matches + 1
 
-    def smallest(ids: np.ndarray, lists: np.ndarray, n_lists: int) -> np.ndarray:
-        heads = np.full(n_lists, np.iinfo(np.int64).max)
-        np.minimum.at(heads, lists, ids)
-        return heads
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
-        for block in (block for batch in batches for block in batch.to_pylist()):
-            ids, postings = _posted(block, settings)
-            keys, lists, lengths = np.unique(postings, return_inverse=True, return_counts=True)
-            heads = smallest(np.repeat(ids, settings.coordinates), lists.ravel(), len(keys))
-            yield [
-                (shard, block["block"], pack(lengths[part]), pack(heads[part]), pack(keys[part]))
-                for shard, part in bucket_slices(keys, n_shards)
-            ]
-
-    def answer(shard: pa.RecordBatch) -> Output:
-        keys, lengths, heads = (
-            [unpack(part) for part in shard[name].to_pylist()]
-            for name in ("keys", "lengths", "heads")
-        )
-        distinct, lists = np.unique(np.concatenate(keys), return_inverse=True)
-        lengths = np.bincount(lists, np.concatenate(lengths))
-        heads = smallest(np.concatenate(heads), lists, len(distinct)) * (lengths > 1)
-        asked = np.split(lists, offsets_of([len(part) for part in keys])[1:-1])
-        return {
-            **{name: shard[name] for name in ("shard", "block")},
-            "lengths": [pack(lengths[own]) for own in asked],
-            "heads": [pack(heads[own]) for own in asked],
-        }
-
-    def choose(rows: pa.RecordBatch) -> Output:
-        (block,) = rows.filter(rows["shard"].is_null()).to_pylist()
+    def join_lists(starts: np.ndarray, lengths: np.ndarray, heads: np.ndarray) -> Columns:
+        return np.add.reduceat(lengths, starts), np.minimum.reduceat(heads, starts)
+
+    def blank_lone_heads(keys: np.ndarray, lengths: np.ndarray, heads: np.ndarray) -> Columns:
+        return lengths, heads * (lengths > 1)
+
+    exchange = Exchange.sized(blocks.rows.sparkSession, blocks.size, join_lists)
+
+    def post(block: dict) -> Output:
+        ids, postings = _posted(block, settings)
+        members = np.repeat(ids, settings.coordinates)
+        return exchange.post(block["block"], postings.ravel(), np.ones_like(members), members)
+
+    def choose(block: dict, replies: pa.RecordBatch) -> Output:
         ids, postings = _posted(block, settings)
-        if not len(ids):
-            return []
-        answers = rows.filter(rows["shard"].is_valid()).sort_by("shard")
-        _, lists = np.unique(postings, return_inverse=True)
-        lengths, heads = (
-            np.concatenate([unpack(part) for part in answers[name].to_pylist()])[lists]
-            for name in ("lengths", "heads")
-        )
+        told = answers(postings.ravel(), replies, 2)
+        lengths, heads = (column.reshape(postings.shape) for column in told)
         prefix = np.argsort(lengths, axis=1, kind="stable")[:, :n_prefix]
         texts, places = np.nonzero(np.take_along_axis(lengths, prefix, axis=1) > 1)
         return sorted(set(zip(ids[texts].tolist(), heads[texts, prefix[texts, places]].tolist())))
 
-    blocks = blocks.drop("digest", "size")
-    schema = "shard int, block long, lengths binary, heads binary"
-    questions = map_batches(blocks, ask, f"{schema}, keys binary")
-    answers = map_groups(questions.repartitionById(n_shards, "shard"), ["shard"], answer, schema)
-    parts = blocks.unionByName(answers, allowMissingColumns=True)
-    return map_groups(parts, ["block"], choose, "doc_id long, head long")
+    blocks = blocks.drop("digest", "n_bytes")
+    replies = exchange.reply(blocks.map(post, MESSAGES), scratch, blank_lone_heads)
+    return blocks.map(choose, "doc_id long, head long", replies)
 
 
 def _neighbourhoods(heads: DataFrame) -> DataFrame:
@@ -251,11 +231,13 @@ def _link(members: DataFrame, texts: DataFrame, settings: MinHash, scratch: Scra
         return f"ceil(greatest(({n}) / {settings.tile_rows}, ({size}) / {settings.tile_bytes}))"
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        tiles = scratch.store(tiles.select(*_TILE, "block", "component", "doc_id"))
-        filled = spread(texts.join(broadcast_if_few(tiles), "doc_id"), *_TILE)
+        tiles = scratch.store(tiles.select(*_TILE, "block", "component", "doc_id", "size"))
+        cost = f"1 / {settings.tile_rows} + size / {settings.tile_bytes}"
+        tiles, n_turns = with_turns(tiles, _TILE, cost)
+        filled = deal(texts.join(broadcast_if_few(tiles.drop("size")), "doc_id"), "turn", n_turns)
         join = partial(_join_tile, settings=settings)
         # Stored, so that the next step does not start a second Python worker in the same task.
-        return scratch.store(map_groups(filled, _TILE, join, "a long, b long"))
+        return scratch.store(map_groups(filled, ["turn", *_TILE], join, "a long, b long"))
 
     n_blocks = blocks_for("count(*)", "sum(size)")
     sizes = aggregate(members, ["anchor"], n="count(*)", n_blocks=n_blocks)

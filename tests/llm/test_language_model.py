@@ -77,7 +77,7 @@ def test_scores_equal_those_of_a_model_held_in_memory(fitted):
 
 def test_no_other_weight_predicts_the_deleted_texts_better(fitted):
     corpus, weights = fitted
-    roles, texts = bag(corpus.blocks.select("role", F.explode("doc_ids"))), dict(ROWS)
+    roles, texts = bag(corpus.blocks.rows.select("role", F.explode("doc_ids"))), dict(ROWS)
     plain = PlainModel(texts[doc_id] for role, doc_id in roles.elements() if role == "retained")
     deleted = [texts[doc_id] for role, doc_id in roles.elements() if role == "deleted"]
     deleted = [event for text in deleted for event in events(text)]

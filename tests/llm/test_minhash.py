@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from barlab.llm import joins, minhash
+from barlab.llm import exchange, joins, minhash
 from barlab.llm.minhash import MinHash
 from tests.llm.texts import bag, components_of, edited, prose, words_of
 
@@ -25,6 +25,8 @@ def plain_groups(rows, width):
 
 def test_groups_equal_those_from_all_pairs(docs, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(exchange, "FAN_OUT", 3)
+    monkeypatch.setattr(exchange, "KEYS_PER_NODE", 3_000)
     draw, stream, long = random.Random(4), prose(400, "stream").split(), prose(40_000, "long")
     texts = [None, "", " \n", " \n", "One two", "one\tTWO ", "one two three", "É", "é"]
     texts += [long, edited(long, 7), "la " * 50, "la " * 9]
@@ -57,6 +59,19 @@ def test_a_large_group_of_near_copies_travels_a_few_times_and_not_once_per_block
     assert sum(counts) < 3 * 1_500
 
 
+def test_tiles_are_dealt_by_cost_into_as_many_turns_as_they_need(spark):
+    members = spark.range(30_000).selectExpr("if(id < 10000, id DIV 100, id DIV 2) AS tile")
+    dealt, n_turns = joins.with_turns(members, ["tile"], "1 / 100")
+    assert 300 <= n_turns < 310
+    assert dealt.distinct().count() == members.distinct().count()
+    loads = bag(dealt, "turn")
+    assert max(loads.values()) < 250 and {turn for (turn,) in loads} <= set(range(n_turns))
+
+
+def test_an_empty_table_gives_an_empty_result(docs):
+    assert minhash.near_duplicate_groups(docs([])).isEmpty()
+
+
 def test_one_row_of_each_group_stays(docs):
     text = prose(80, "kept")
     stay = [(1, text), (4, None), (5, None), (None, text), (6, prose(80, "other"))]
