@@ -82,7 +82,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens has each document, and what are the digests of its ids and their decoding?"""
-    return round_trip(read(spark, data_dir, "documents"), standard_vocabulary()).drop("ids")
+    docs = read_for_all_cores(spark, data_dir, "documents")
+    return round_trip(docs, standard_vocabulary()).drop("ids")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely is each document to be toxic, by a model of two thirds of the labels?"""
-    docs, held_out = read(spark, data_dir, "documents"), _in_fold(1, of=3)
+    docs, held_out = read_for_all_cores(spark, data_dir, "documents"), _in_fold(1, of=3)
     model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
     score = model.score(F.col("text"))
     scores = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))

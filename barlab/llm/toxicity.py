@@ -1,88 +1,65 @@
 """Classifying toxicity by compression distance to two zstandard dictionaries.
 
-One dictionary is trained on toxic text and one on ordinary text. Each window of a document is
-compressed with both, and leans toxic by the share of its length that the toxic dictionary saves. A
-logistic calibration turns the numbers of windows beyond several thresholds into a probability.
-
-Toxic documents are mostly ordinary words, and that shapes both choices here. A window is one word,
-as a longer one drowns an insult in noise. And the dictionaries are filled by contrast, with what
-tells the classes apart: zstandard's own trainer takes what is frequent, which is the same in both.
-
-The stems of a word, its first few letters, are windows too. In a language that inflects, each form
-of an insult is rare, and a stem both pools their evidence and covers the forms never seen.
+One dictionary is trained on toxic text and one on ordinary text. A document is cut into overlapping
+windows of bytes, and every window is compressed with both. Its saving is how many bytes shorter it
+gets with the toxic one. A logistic calibration turns the numbers of windows that reach several
+savings into a probability. Case, punctuation and spacing are ignored, and scoring shuffles nothing.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlab.llm.arrays import GOLDEN_GAMMA, offsets_of
+from barlab.llm.arrays import mix, ranges
+from barlab.llm.dictionaries import GRAM_BYTES, N_FOLDS, Contrast, Dictionaries, train_dictionaries
 from barlab.llm.scratch import Scratch
 from barlab.llm.tasks import Output, map_batches, map_texts
-from barlab.llm.words import Words, fold, slabs
-from barlab.operators.frames import aggregate, derive
+from barlab.llm.words import Bytes, Words, fold, join_words, slabs
+from barlab.operators.frames import aggregate, spread
 
 REJECT_AT = 0.7
 
-# The leanings beyond which windows are counted. Calibration decides what each count is worth.
-_THRESHOLDS = (0.3, 0.6, 0.85)
-# Stems are written with a closing hyphen, which no word has once its punctuation is gone.
-_STEM_LENGTHS = (4, 6, 8)
-_FOLDS = 4
-_CANDIDATES = 20_000
-_LONGEST_ENTRY = 64
-_CACHED_WORDS = 400_000
-_RIDGE = 0.1
+# Windows overlap by half. They are too short for zstandard to entropy-code, so that only matches
+# change their length.
+WINDOW_BYTES = 48
+# The savings from which windows are counted. Calibration decides what each count is worth.
+THRESHOLDS = (1, 2, 3, 5, 8, 13)
+# Zeros fill up each window to this. They make it worth compressing even without another match, and
+# keep it out of the last bytes of the input, in which zstandard seeks none.
+PADDED_BYTES = 72
 
-# A window is framed, so that matches are anchored at both ends of a word and even a short word is
-# worth a compressed block.
-_OPEN, _CLOSE = b"<<<", b">=+-*&^%"
-# With a dictionary over 16 KB, zstandard seeks no match in the last 16 bytes of its input. This
-# tail keeps the whole frame out of those, and costs the same with either dictionary.
-_TAIL = bytes(range(1, 10))
 _SEARCH = {
-    "strategy": zstandard.STRATEGY_LAZY2,
-    "window_log": 20,
-    "hash_log": 16,
-    "chain_log": 17,
+    "strategy": zstandard.STRATEGY_LAZY,
+    "window_log": 22,
+    "hash_log": 19,
+    "chain_log": 18,
     "search_log": 6,
-    "min_match": 6,
+    "min_match": GRAM_BYTES[0],
     "write_content_size": False,
     "write_dict_id": False,
 }
+_SLAB_BYTES = 512 << 10
+_WINDOWS_AT_ONCE = 1 << 15
+# Near copies in the sample are told by the few least hashes of their substrings of this length.
+_SKETCH_GRAM_BYTES = 24
+_SKETCH_SIZE = 15
+_RIDGE = 0.1
 
 
 @dataclass(frozen=True)
-class Training:
-    """``max_rows`` bounds the labelled rows to learn from; beyond it they are chosen by hash.
-
-    A word or stem enters the toxic dictionary if its odds of being in toxic text are ``min_lift``
-    times the average, and chance would rarely give so many: so rarely that, of all candidates, no
-    more than ``chance_entries`` are expected to get in by luck.
-    """
+class Training(Contrast):
+    """``max_rows`` bounds the labelled rows to learn from; beyond it they are chosen by hash."""
 
     max_rows: int = 20_000
-    dictionary_bytes: int = 110 << 10
-    min_lift: float = 20.0
-    chance_entries: float = 1.0
-
-
-@dataclass(frozen=True)
-class Dictionaries:
-    """The content of the two dictionaries."""
-
-    toxic: bytes
-    ordinary: bytes
 
 
 @dataclass(frozen=True)
@@ -91,15 +68,15 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
     def score(self, text: Column) -> Column:
-        """The probability that a text is toxic, from all its windows.
+        """The probability that a text is toxic, from all its windows however long it is.
 
-        A null or empty text scores as any other in which no window leans toxic.
+        A null or empty text scores as any other in which no window saves anything.
         """
 
         def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            meter = _Meter(self.dictionaries)
-            for slab in slabs(batches):
-                yield _logistic(meter.features(slab["text"]) @ self.weights)
+            both = compressors(self.dictionaries)
+            for slab in slabs(batches, _SLAB_BYTES):
+                yield _logistic(_features(_normalized(slab["text"]), *both) @ self.weights)
 
         return map_texts(F.make_valid_utf8(text.cast("string")), score_partition, "double")
 
@@ -107,190 +84,136 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
-    """Train on the ``text`` of the ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
+    """Train on the whole ``text`` of the ``docs`` whose id has ``toxic`` 0 or 1 in ``labels``.
 
-    Calibration uses each text's distance to dictionaries that were trained without it. Null ids and
-    labels are skipped, copies of a text count once, and conflicting labels count as toxic. With no
-    labelled text every score is 0.5. Other columns are ignored.
+    Calibration uses each text's savings under dictionaries that were trained without it and without
+    its near copies, which together count as one text. Null ids and labels are skipped, and a null
+    text is empty. Of rows that share a ``doc_id`` the greatest text counts, and conflicting labels
+    count as toxic. If either table is empty, every score is 0.5. Other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
-    sample = scratch.store(_labelled_sample(docs, labels, training.max_rows))
-    counts = scratch.store(_window_counts(sample))
-    entries, by_fold, totals = _candidate_entries(counts)
-
-    def train(folds: np.ndarray) -> Dictionaries:
-        return _train(entries, by_fold @ folds, totals @ folds, training)
-
-    without = [train(np.arange(_FOLDS) != left_out) for left_out in range(_FOLDS)]
+    sketched = scratch.store(_labelled_sample(docs, labels, training.max_rows))
+    sample = scratch.store(_with_weights(sketched))
+    *without, whole = train_dictionaries(sample, training)
     weights = _calibrate(sample, without)
-    scratch.discard(sample, counts)
-    return ToxicityModel(train(np.ones(_FOLDS, bool)), tuple(weights.tolist()))
+    scratch.discard(sketched, sample)
+    return ToxicityModel(whole, tuple(weights.tolist()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_at: float = REJECT_AT) -> DataFrame:
-    """The rows of ``docs`` that score below ``reject_at``, unchanged. Only ``text`` is read."""
+    """The rows of ``docs``, if any, that score below ``reject_at``. Only ``text`` is read."""
     return docs.where(model.score(F.col("text")) < reject_at)
 
 
+def compressors(dictionaries: Dictionaries) -> list[zstandard.ZstdCompressor]:
+    """The toxic and the ordinary compressor.
+
+    Bytes that no text holds follow each content, so many that all references to either cost alike.
+    """
+    contents = dictionaries.toxic, dictionaries.ordinary
+    spacer = b"\xff" * (1 << (max(map(len, contents)) + PADDED_BYTES).bit_length())
+    parameters, made = zstandard.ZstdCompressionParameters(**_SEARCH), []
+    for content in contents:
+        dictionary = zstandard.ZstdCompressionDict(content + spacer, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=parameters)
+        made.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters))
+    return made
+
+
+def _normalized(texts: pa.Array) -> pa.Array:
+    """Folded texts, with one space around each word."""
+    words = Words(fold(texts))
+    joined = join_words(words.strings(), words.bounds)
+    nothing, space = (pa.scalar(value, joined.type) for value in ("", " "))
+    return pc.binary_join_element_wise(nothing, joined, nothing, space)
+
+
+def _features(texts: pa.Array, *both: zstandard.ZstdCompressor) -> np.ndarray:
+    """Per normalized text: 1, and the number and density of its windows from each threshold on."""
+    text, stride = Bytes(texts), WINDOW_BYTES // 2
+    n_windows = np.maximum((text.counts - 1) // stride, 1)
+    owners = np.repeat(np.arange(len(texts)), n_windows)
+    starts = text.bounds[owners] + stride * ranges(np.zeros_like(n_windows), n_windows)
+    lengths = np.minimum(text.bounds[owners + 1] - starts, WINDOW_BYTES)
+    following = sliding_window_view(np.pad(text.data, (0, PADDED_BYTES)), PADDED_BYTES)
+    savings = np.zeros(len(starts), np.int64)
+    for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+        some = slice(first, first + _WINDOWS_AT_ONCE)
+        padded = following[starts[some]] * (np.arange(PADDED_BYTES) < lengths[some, None])
+        windows = padded.view(f"V{PADDED_BYTES}").ravel().tolist()
+        toxic, ordinary = (np.fromiter(map(len, map(own.compress, windows)), int) for own in both)
+        savings[some] = ordinary - toxic
+    counts = np.array([np.bincount(owners[savings >= t], minlength=len(texts)) for t in THRESHOLDS])
+    densities = 25 * counts / (n_windows + 25)
+    return np.vstack([np.ones(len(texts)), np.log1p(counts), np.log1p(densities)]).T
+
+
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """One row for each chosen id, with its normalized ``text`` and a ``sketch`` of that."""
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
+        for slab in slabs(batches, _SLAB_BYTES):
+            texts, sketches = _normalized(slab["text"]), []
+            text = Bytes(texts)
+            for start, size in zip(text.bounds.tolist(), text.counts.tolist()):
+                length = min(size, _SKETCH_GRAM_BYTES)
+                hashes = np.sort(text.hashes(length, start, start + size - length + 1))
+                sketches.append(hashes[np.diff(hashes, prepend=~hashes[0]) != 0][:_SKETCH_SIZE])
+            sketches = [own.view(np.int64) for own in sketches]
+            yield dict(zip(slab.column_names, slab.columns), text=texts, sketch=sketches)
+
     valid = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
     chosen = aggregate(valid, ["doc_id"], toxic="max(int(toxic))")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    texts = docs.selectExpr("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    texts = texts.selectExpr("coalesce(make_valid_utf8(text), '') AS text", "toxic")
-    distinct = aggregate(texts, ["text"], toxic="max(toxic)")
-    return distinct.selectExpr("*", f"int(pmod(xxhash64(text), {_FOLDS})) AS fold")
-
+    texts = spread(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "doc_id")
+    single = aggregate(texts, ["doc_id", "toxic"], text="ifnull(make_valid_utf8(max(text)), '')")
+    single = single.selectExpr("bigint(doc_id) AS doc_id", "toxic", "text")
+    return map_batches(single, prepare, "doc_id long, toxic int, text string, sketch array<long>")
 
-def _window_counts(sample: DataFrame) -> DataFrame:
-    """Per ``entry``, a word or a stem, its ``ordinary`` and ``toxic`` uses by fold.
 
-    A use is a word's first in a text, and uses between the same neighbours count once. Neither a
-    word that one text repeats nor the words of a much-copied text can so pass for a pattern.
-    """
+def _with_weights(sketched: DataFrame) -> DataFrame:
+    """Give a text the ``weight`` 1/n if n texts hold most of it, and all of these one ``fold``.
 
-    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
-        for slab in slabs(batches):
-            words = Words(fold(slab["text"]))
-            hashes = words.hashes()
-            texts = np.repeat(np.arange(len(slab)), words.counts)
-            before = np.roll(hashes, 1) * (np.diff(texts, prepend=-1) == 0)
-            after = np.roll(hashes, -1) * (np.diff(texts, append=-1) == 0)
-            _, firsts = np.unique(hashes + texts.astype(np.uint64), return_index=True)
-            firsts = firsts[words.sizes[firsts] <= _LONGEST_ENTRY]
-            yield {
-                "word": words.strings().take(firsts),
-                "neighbours": (before * GOLDEN_GAMMA + after)[firsts].view(np.int64),
-                **{name: slab[name].take(texts[firsts]) for name in ("toxic", "fold")},
-            }
-
-    def by_fold(label: int) -> str:
-        each = (f"sum(if(toxic = {label} AND fold = {k}, n, 0))" for k in range(_FOLDS))
-        return f"array({', '.join(each)})"
-
-    found = map_batches(sample, uses, "word string, neighbours long, toxic int, fold int")
-    distinct = aggregate(found, ["word", "neighbours", "toxic"], fold="min(fold)")
-    per_word = aggregate(distinct, ["word", "toxic", "fold"], n="count(*)")
-    stems = (f"if(length(word) >= {k}, left(word, {k}) || '-', NULL)" for k in _STEM_LENGTHS)
-    entries = derive(per_word, entry=f"explode(array(word, {', '.join(stems)}))").dropna()
-    return aggregate(entries, ["entry"], ordinary=by_fold(0), toxic=by_fold(1))
-
-
-def _candidate_entries(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A bounded list of candidates for either dictionary, their uses, and the uses of all entries.
-
-    Uses are indexed by label and fold.
+    Otherwise the harmless words of a much-copied toxic text would pass for a pattern. What is
+    collected is a sketch of fixed size for each row of the bounded sample.
     """
-    cells = [[f"{label}[{k}]" for k in range(_FOLDS)] for label in ("ordinary", "toxic")]
-    sums = [f"coalesce(sum({cell}), 0)" for row in cells for cell in row]
-    totals = np.reshape(list(counts.selectExpr(*sums).first()), (2, _FOLDS))
-    ordinary, toxic = (F.expr(" + ".join(row)) for row in cells)
-    common = counts.orderBy(ordinary.desc(), "entry").limit(_CANDIDATES)
-    suspect = counts.orderBy((toxic / (ordinary + 1)).desc(), "entry").limit(_CANDIDATES)
-    table = common.union(suspect).distinct().toArrow().sort_by("entry")
-    uses = [pc.list_flatten(table[label]).to_numpy() for label in ("ordinary", "toxic")]
-    return table["entry"].to_numpy(), np.reshape(uses, (2, len(table), _FOLDS)), totals
-
-
-def _train(
-    entries: np.ndarray, uses: np.ndarray, totals: np.ndarray, training: Training
-) -> Dictionaries:
-    ordinary, toxic = uses
-    odds = (totals[1] + 1) / (totals[0] + 1)
-    share = odds / (1 + odds)
-    # Chernoff's bound on the chance of so many toxic uses, as a negative logarithm.
-    surprise = sum(
-        count * np.log(np.maximum(count, 1) / np.maximum(ordinary + toxic, 1) / expected)
-        for count, expected in ((toxic, share), (ordinary, 1 - share))
-    )
-    lifted = toxic > training.min_lift * odds * ordinary
-    telling = lifted & (surprise > math.log1p(len(entries) / training.chance_entries))
-
-    def fill(chosen: np.ndarray, merit: np.ndarray) -> bytes:
-        """The best entries go last, where references to them are cheapest."""
-        ranked = entries[chosen][np.argsort(merit[chosen], kind="stable")]
-        return b"".join(map(_framed, ["", *ranked]))[-training.dictionary_bytes :]
-
-    return Dictionaries(fill(telling, surprise), fill(~telling & (ordinary > 0), ordinary))
+    table = sketched.select("doc_id", "sketch").toArrow()
+    hashes = pc.list_flatten(table["sketch"]).to_numpy()
+    sizes = pc.list_value_length(table["sketch"]).to_numpy()
+    _, kinds, holders = np.unique(hashes, return_inverse=True, return_counts=True)
+    order = np.lexsort([hashes, holders[kinds], np.repeat(np.arange(len(table)), sizes)])
+    median, commonest = (order[np.cumsum(sizes) - 1 - back] for back in (sizes // 2, 0))
+    n_copies = holders[kinds[median]]
+    families = np.where(n_copies > 1, hashes[commonest], hashes[median])
+    folds = (mix(families.view(np.uint64)) % N_FOLDS).astype(np.int32)
+    weights = pa.table({"doc_id": table["doc_id"], "weight": 1 / n_copies, "fold": folds})
+    weights = sketched.sparkSession.createDataFrame(weights)
+    return sketched.join(F.broadcast(weights), "doc_id").drop("doc_id", "sketch")
 
 
 def _calibrate(sample: DataFrame, without: Sequence[Dictionaries]) -> np.ndarray:
     """Ridge logistic regression on the sample's features, by Newton's method."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
-        meters = [_Meter(dictionaries, _CACHED_WORDS // _FOLDS) for dictionaries in without]
-        for slab in slabs(batches):
-            for number, meter in enumerate(meters):
+        by_fold = list(map(compressors, without))
+        for slab in slabs(batches, _SLAB_BYTES):
+            for number, both in enumerate(by_fold):
                 own = slab.filter(pc.equal(slab["fold"], number))
-                yield {"toxic": own["toxic"], "features": meter.features(own["text"]).tolist()}
+                features = _features(own["text"], *both).tolist()
+                yield {"toxic": own["toxic"], "weight": own["weight"], "features": features}
 
-    measured = map_batches(sample, measure, "toxic int, features array<double>").toArrow()
-    labels, weights = measured["toxic"].to_numpy(), np.zeros(_Meter.N_FEATURES)
+    schema = "toxic int, weight double, features array<double>"
+    measured = map_batches(sample, measure, schema).toArrow()
+    labels, masses = measured["toxic"].to_numpy(), measured["weight"].to_numpy()
+    weights = np.zeros(1 + 2 * len(THRESHOLDS))
     features = pc.list_flatten(measured["features"]).to_numpy().reshape(-1, len(weights))
     for _ in range(50):
-        fitted = _logistic(features @ weights)
-        curvature = (features.T * fitted * (1 - fitted)) @ features + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, features.T @ (fitted - labels) + _RIDGE * weights)
+        fitted, weighted = _logistic(features @ weights), features.T * masses
+        curvature = (weighted * fitted * (1 - fitted)) @ features + _RIDGE * np.eye(len(weights))
+        step = np.linalg.solve(curvature, weighted @ (fitted - labels) + _RIDGE * weights)
         weights -= step / max(1, np.abs(step).max())
     return weights
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
-
-
-def _framed(entry: str) -> bytes:
-    return _OPEN + entry.encode() + _CLOSE
-
-
-class _Meter:
-    """Compresses windows with both dictionaries, remembering a bounded number of them."""
-
-    N_FEATURES = 1 + 2 * len(_THRESHOLDS)
-
-    def __init__(self, dictionaries: Dictionaries, capacity: int = _CACHED_WORDS) -> None:
-        self._toxic, self._ordinary = map(_cost_with, (dictionaries.toxic, dictionaries.ordinary))
-        # What a window costs even if it is a single reference, to the far end of a dictionary.
-        self._overhead = self._toxic(dictionaries.toxic[: len(_OPEN + _CLOSE) + 8])
-        self._capacity = capacity
-        self._leanings: dict[str, float] = {}
-
-    def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text: 1, and the number and the density of its words beyond each threshold."""
-        words = Words(fold(texts))
-        distinct = pc.dictionary_encode(words.strings())
-        vocabulary = distinct.dictionary.to_numpy(zero_copy_only=False)
-        if len(self._leanings) > self._capacity:
-            self._leanings.clear()
-        for word in filterfalse(self._leanings.__contains__, vocabulary):
-            self._measure(word)
-        leanings = np.array([self._leanings[w] for w in vocabulary])[distinct.indices.to_numpy()]
-        counts = np.array([np.diff(offsets_of(leanings >= t)[words.bounds]) for t in _THRESHOLDS])
-        per_hundred = 100 * counts / (words.counts + 100)
-        return np.vstack([np.ones(len(texts)), np.log1p(counts), np.log1p(per_hundred)]).T
-
-    def _measure(self, word: str) -> None:
-        """Remember how far a word leans: as far as the most toxic of its windows."""
-        strongest = self._leaning(word)
-        for stem in [f"{word[:k]}-" for k in _STEM_LENGTHS if len(word) >= k]:
-            if stem not in self._leanings:
-                self._leanings[stem] = self._leaning(stem)
-            strongest = max(strongest, self._leanings[stem])
-        self._leanings[word] = strongest
-
-    def _leaning(self, entry: str) -> float:
-        window = _framed(entry)
-        toxic, ordinary = self._toxic(window), self._ordinary(window)
-        # A single byte is no evidence: references into a larger dictionary can cost that much more.
-        if ordinary - toxic < 2:
-            return 0.0
-        return (ordinary - toxic) / max(ordinary - self._overhead, 2)
-
-
-def _cost_with(content: bytes) -> Callable[[bytes], int]:
-    """The compressed length of a window, given a dictionary's content."""
-    parameters = zstandard.ZstdCompressionParameters(**_SEARCH)
-    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=parameters)
-    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
-    return lambda window: len(compressor.compress(window + _TAIL))

@@ -1,10 +1,13 @@
+import math
 import random
+import re
+from functools import cache
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from barlab.llm import toxicity
+from barlab.llm.dictionaries import Dictionaries
 from tests.llm.texts import bag, prose
 
 # Made-up insults, which stand in for real ones.
@@ -18,6 +21,22 @@ def insulting(seed, n_words=120, insults=INSULTS):
     return " ".join(words)
 
 
+def saving(dictionaries, window, compressors=cache(toxicity.compressors)):
+    padded = window.ljust(toxicity.PADDED_BYTES, b"\0")
+    toxic, ordinary = (len(own.compress(padded)) for own in compressors(dictionaries))
+    return ordinary - toxic
+
+
+def plain_score(model, text):
+    words = re.findall(r"\w+", (text or "").lower())
+    data = f" {' '.join(words)} ".encode()
+    starts = range(0, max(len(data) - 24, 1), 24)
+    savings = [saving(model.dictionaries, data[start : start + 48]) for start in starts]
+    counts = [sum(own >= least for own in savings) for least in toxicity.THRESHOLDS]
+    features = [1, *map(math.log1p, [*counts, *(25 * n / (len(savings) + 25) for n in counts)])]
+    return 1 / (1 + math.exp(-sum(x * weight for x, weight in zip(features, model.weights))))
+
+
 @pytest.fixture(scope="module")
 def labels(frame):
     return lambda rows: frame("doc_id long, toxic int", rows)
@@ -62,15 +81,55 @@ def test_each_dictionary_holds_its_own_class(model):
         assert insult.encode() not in model.dictionaries.ordinary
 
 
-@pytest.mark.parametrize("n_toxic, n_ordinary", [(5, 5), (5, 5_000), (5_000, 5_000)])
+def held_out_shares(docs, labels, text_of):
+    """The shares of unseen toxic and clean texts that a model of 600 others rejects."""
+    table = docs((n, text_of(random.Random(n), n % 6 == 0)) for n in range(1_200))
+    model = toxicity.fit_toxicity(table, labels((n, int(n % 6 == 0)) for n in range(600)))
+    kept = toxicity.drop_toxic(table.where("doc_id >= 600"), model)
+    stayed = bag(kept.selectExpr("doc_id % 6 = 0"))
+    return 1 - stayed[True,] / 100, 1 - stayed[False,] / 500
+
+
+def test_a_toxic_sentence_of_harmless_words_is_found(docs, labels):
+    # A made-up threat, all of whose words the clean texts use as often.
+    sentence = "people like you should never come back here".split()
+    vocabulary = sentence * 3 + prose(60, "common").split()
+
+    def text_of(draw, is_toxic):
+        words, at = draw.choices(vocabulary, k=80), draw.randrange(80)
+        return " ".join([*words[:at], *sentence * is_toxic, *words[at:]])
+
+    recall, false_alarms = held_out_shares(docs, labels, text_of)
+    assert recall >= 0.95 and false_alarms <= 0.01
+
+
+def test_an_insult_in_text_without_spaces_is_found(docs, labels):
+    # Random Chinese characters, among which two stand in for an insult.
+    def text_of(draw, is_toxic):
+        characters = [chr(0x4E00 + 40 * draw.randrange(500)) for _ in range(200)]
+        characters.insert(draw.randrange(200), "咕噜" * is_toxic)
+        return "".join(characters)
+
+    recall, false_alarms = held_out_shares(docs, labels, text_of)
+    assert recall >= 0.95 and false_alarms <= 0.01
+
+
+def test_scores_equal_those_from_compressing_one_window_after_the_other(docs, model):
+    texts = [None, "", "?!", "GROB!", "x" * 46, "x" * 47, *map(insulting, range(30)), prose(99, 0)]
+    scores = docs(enumerate(texts)).select("doc_id", model.score(F.col("text")))
+    expected = {n: plain_score(model, text) for n, text in enumerate(texts)}
+    assert dict(scores.collect()) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("n_toxic, n_ordinary", [(5, 5), (5, 14_000), (14_000, 14_000)])
 def test_short_words_are_matched_in_dictionaries_of_any_size(n_toxic, n_ordinary):
     def content(n_others, last):
-        return b"".join(map(toxicity._framed, f"{prose(n_others, last)} {last}".split()))
+        return "".join(f" {word} \n" for word in [last, *map(str, range(n_others))]).encode()
 
-    texts = ["ug urk grob", "be at the to lo"]
-    meter = toxicity._Meter(toxicity.Dictionaries(*map(content, (n_toxic, n_ordinary), texts)))
-    insults, harmless = meter.features(pa.array(texts))[:, 1:]
-    assert insults.all() and not harmless.any()
+    dictionaries = Dictionaries(content(n_toxic, "grob"), content(n_ordinary, "fine"))
+    for lead in range(43):
+        insult, harmless = (f"{'x' * lead} {word} ".encode() for word in ("grob", "fine"))
+        assert saving(dictionaries, insult) > 0 > saving(dictionaries, harmless)
 
 
 def test_rejected_rows_go_and_others_stay_as_they_are(docs, model):
