@@ -1,72 +1,86 @@
 """Finding benchmark items in documents, by SimHash fingerprints of item-sized windows.
 
-At every word of every document, windows of the items' sizes are fingerprinted (Charikar, 2002). The
-64 bits are cut into three blocks. Two fingerprints within the Hamming radius differ by at most a
-third of it in one block, and the index lists each item's blocks with all such variants (Norouzi et
-al., 2012), so no fingerprint within the radius is missed. Candidates are then verified on the exact
-weighted shingles of the item and of the text that it lines up with.
-
-Window sizes go up in steps of a quarter. An item takes the largest size within the shortest part of
-it that counts as a copy, and is indexed by windows of that size along its length. A verbatim copy
-is so at distance 0, even without its beginning or its end. Case and punctuation are ignored
-throughout. The search shuffles no document.
+At every word of every document, windows of the items' sizes are fingerprinted and looked up in a
+Hamming index of the items' own windows. Candidates are then verified on the exact weighted shingles
+of the item and of the text that it lines up with. Case and punctuation are ignored throughout.
+
+Window sizes go up in steps of a quarter, without end. An item takes the largest size within the
+shortest part of it that counts as a copy, and is indexed by windows of that size along its length.
+A verbatim copy is so at distance 0, even without its beginning or its end. A window of half that
+size at either end finds the copies that lack something in the middle.
+
+The documents are read once, for a benchmark of any size, and the index is a table that Spark
+partitions. Two sieves of bounded size keep nearly all fingerprints from travelling to it: one holds
+the index's keys, and one the items' shingles, which tells where verification could not succeed.
+Neither loses a match. Of a document, only the words around a fingerprint that passes are shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import combinations
+from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlab.llm.arrays import offsets_of, ranges
+from barlab.llm import simhash
+from barlab.llm.arrays import offsets_of, ranges, run_starts
 from barlab.llm.joins import broadcast_if_few, lookup
 from barlab.llm.scratch import Scratch
+from barlab.llm.sieve import Sieve
+from barlab.llm.simhash import SimHashes
 from barlab.llm.tasks import Output, map_batches
-from barlab.llm.words import Words, fold, slabs
+from barlab.llm.words import Words, fold, join_words, slabs
 from barlab.operators.frames import aggregate, derive
 
-WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 7, 9, 11, 14, 17, 21, 26, 33, 41, 51, 64, 80)
+# Enough sizes for the longest text that Spark can hold.
+WINDOW_SIZES = sorted({math.ceil(80 * 1.25**step) for step in range(-20, 75)})
 
-# The first bit and the width of each block of a fingerprint.
-_BLOCKS = ((0, 21), (21, 21), (42, 22))
-# Short words are the frequent ones, and get one vote in a fingerprint where others get three. A
-# window's votes must fit in a byte, which is what ends the window sizes at 80.
-_SHORT_WORD_BYTES = 3
 _WINDOWS_PER_LENGTH = 4
+# A half shorter than this would be met by chance too often.
+_SHORTEST_HALF = 10
 _SLAB_BYTES = 128 << 10
+_CHUNK_WORDS = 1 << 15
 # What tells rows apart, even where ids are null or repeated.
 _ROW_KEY = "xxhash64(bigint(doc_id), string(text))"
+_EXCERPTS = """doc_id long, row_key long, first long, text binary, start array<long>,
+    key array<long>, fingerprint array<long>"""
 
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as contamination, and how the search is sized.
+    """What counts as contamination, and how far the search reaches.
 
     A shingle weighs its length in bytes, as often as it occurs. Similarity is the share of the
     weight of item and window that both have. A larger ``radius`` finds more edited copies and takes
-    longer. A benchmark is indexed ``index_bytes`` of text at a time, with a pass over the documents
-    for each.
+    longer.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
     radius: int = 8
-    index_bytes: int = 1 << 20
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.similarity <= 1 or self.radius < 0:
             raise ValueError("shingle size, similarity or radius is out of range")
 
 
+class _Family(NamedTuple):
+    """Windows of one ``size`` and shingle ``width``, and how far their items ``reach`` beyond."""
+
+    number: int
+    size: int
+    width: int
+    reach: int
+
+
 def find_matches(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
@@ -74,28 +88,50 @@ def find_matches(
 
     The columns are ``doc_id``, ``row_key`` (a hash of id and text), ``item_id``, ``similarity``,
     and ``start`` and ``end`` in words. Among equally good matches the first counts. Texts and items
-    that are null or without words match nothing. An item shorter than a shingle must occur
-    verbatim, and however short it is, it is searched for. Ids may be null or repeated; repeated
-    rows give one match.
+    of any length are searched whole; those that are null or without words match nothing, and nor do
+    empty tables. An item shorter than a shingle must occur verbatim, and however short it is, it is
+    searched for. Ids may be null or repeated; repeated rows give one match. Other columns are
+    ignored.
     """
-    items = benchmark.where("text IS NOT NULL").selectExpr(
-        "bigint(item_id) AS item_id", "make_valid_utf8(text) AS text"
+    scratch = Scratch(docs.sparkSession, "benchmark-matches")
+    items = scratch.store(_indexed_items(benchmark, matching))
+    windows = items.selectExpr("item", "n_words", "inline(windows)")
+    shapes = aggregate(windows, ["family", "size", "width"], reach="max(n_words - size)")
+    stored = windows.select("item", "offset", "stored", "family")
+    index = simhash.hamming_index(stored, matching.radius)
+
+    def shingles(batch: pa.RecordBatch) -> np.ndarray:
+        return Words(batch["words"]).windows(matching.shingle_words, keep_short=True)[0]
+
+    n_words = items.selectExpr("coalesce(sum(n_words), 0)").first()[0]
+    scan = partial(
+        _scan,
+        families=[_Family(*shape) for shape in shapes.collect()],
+        keys=Sieve.of(index.select("key"), index.count()),
+        shingles=Sieve.of(items.select("words"), n_words, shingles),
+        similarity=matching.similarity,
     )
-    items = items.distinct()
-    n_bytes = items.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    n_parts = max(1, math.ceil(n_bytes / matching.index_bytes))
     texts = docs.selectExpr(
         "bigint(doc_id) AS doc_id", f"{_ROW_KEY} AS row_key", "make_valid_utf8(text) AS text"
     )
-    schema = "doc_id long, row_key long, item_id long, similarity double, start long, end long"
-    scratch, found = Scratch(docs.sparkSession, "benchmark-matches"), []
-    for number in range(n_parts):
-        part = items.where(f"pmod(xxhash64(item_id, text), {n_parts}) = {number}").toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast(part)
-        scan = partial(_scan, items=shared, matching=matching)
-        found.append(scratch.store(map_batches(texts, scan, schema).distinct()))
-        shared.destroy()
-    return reduce(DataFrame.union, found)
+    excerpts = map_batches(texts, scan, _EXCERPTS)
+    excerpts = scratch.store(derive(excerpts, excerpt="monotonically_increasing_id()"))
+
+    probes = excerpts.selectExpr("excerpt", "inline(arrays_zip(start, key, fingerprint))")
+    near = simhash.search(probes, index, matching.radius, "excerpt")
+    candidates = aggregate(near, ["excerpt", "item"], starts="collect_set(start - offset)")
+    paired = lookup(
+        scratch.store(candidates), items.select("item", "item_id", "words"), ["item"], "excerpt"
+    ).join(excerpts.drop("start", "key", "fingerprint"), "excerpt")
+    match = ["doc_id", "row_key", "item_id"]
+    schema = """doc_id long, row_key long, item_id long, item long, similarity double, start long,
+        end long"""
+    verified = map_batches(paired, partial(_verify, matching=matching), schema)
+    best = "max_by(struct(similarity, start, end), struct(similarity, -start, -end))"
+    matches = aggregate(verified, [*match, "item"], best=best)
+    matches = scratch.store(matches.select(*match, "best.*"))
+    scratch.keep_only(matches)
+    return matches
 
 
 def flag_contaminated(
@@ -103,7 +139,7 @@ def flag_contaminated(
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``contaminated``, ``item_ids``, best ``similarity``.
 
-    A clean row has no items and similarity 0. See ``find_matches`` for odd rows.
+    A clean row has no items and similarity 0. See ``find_matches`` for odd rows and empty tables.
     """
     hits = aggregate(
         find_matches(docs, benchmark, matching),
@@ -125,134 +161,185 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows of ``docs`` that hold no item, unchanged. See ``find_matches`` for odd rows."""
-    hits = find_matches(docs, benchmark, matching).select("doc_id", "row_key")
+    return drop_matched(docs, find_matches(docs, benchmark, matching))
+
+
+def drop_matched(docs: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are in none of some ``matches``."""
+    hits = matches.select("doc_id", "row_key")
     hits = broadcast_if_few(hits.distinct(), hits.count())
     key = F.xxhash64(docs["doc_id"].cast("long"), docs["text"].cast("string"))
     same_row = docs["doc_id"].eqNullSafe(hits["doc_id"]) & (key == hits["row_key"])
     return docs.join(hits, same_row, "anti")
 
 
-class SimHashes:
-    """The fingerprints of all windows over some words, from running totals of their votes."""
-
-    def __init__(self, words: Words) -> None:
-        weights = np.where(words.sizes > _SHORT_WORD_BYTES, 3, 1).astype(np.uint8)
-        # Eight one-byte counters share each 64-bit word. Totals overflow into their neighbours, but
-        # the difference of two totals, a window's votes, is exact.
-        bits = np.unpackbits(words.hashes().view(np.uint8)).view(np.uint64).reshape(-1, 8)
-        self._votes = np.zeros((len(words) + 1, 8), np.uint64)
-        np.cumsum(bits * weights[:, None], axis=0, out=self._votes[1:])
-        self._weights = offsets_of(weights).astype(np.uint8)
+def documents_by_item(matches: DataFrame) -> DataFrame:
+    """Per ``item_id``, its distinct ``n_documents`` and the ``n_words`` of its longest match.
 
-    def of_size(self, size: int) -> np.ndarray:
-        """The fingerprint of the window at each word, running on across the ends of texts."""
-        votes = (self._votes[size:] - self._votes[:-size]).view(np.uint8)
-        half = (self._weights[size:] - self._weights[:-size]) // 2
-        return np.packbits(votes > half[:, None]).view(np.uint64)
+    An item such as "Yes." can cost much of a corpus, and shows here.
+    """
+    counts = {"n_documents": "count(DISTINCT row_key)", "n_words": "max(end - start)"}
+    return aggregate(matches, ["item_id"], **counts)
 
 
-class HammingIndex:
-    """Finds all stored fingerprints within a radius of each of many others."""
+def best_window(
+    item: Sequence[bytes], words: Sequence[bytes], starts: Sequence[int], width: int
+) -> tuple[float, int, int]:
+    """The similarity, start and end of the best window of the item's length at these ``starts``.
 
-    def __init__(self, stored: np.ndarray, radius: int) -> None:
-        self._stored, self._radius, self._tables = stored, radius, []
-        for first, width in _BLOCKS:
-            flips = [
-                sum(1 << bit for bit in bits)
-                for count in range(radius // len(_BLOCKS) + 1)
-                for bits in combinations(range(width), count)
-            ]
-            keys = (_block(stored, first, width)[:, None] ^ flips).ravel().astype(np.int32)
-            order = np.argsort(keys)
-            occupied = np.zeros(1 << width, bool)
-            occupied[keys] = True
-            self._tables.append((occupied, keys[order], (order // len(flips)).astype(np.int32)))
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of query and stored fingerprint, once for each block that finds the pair."""
-        asked, found = [], []
-        for (first, width), (occupied, keys, owners) in zip(_BLOCKS, self._tables):
-            blocks = _block(queries, first, width)
-            hits = np.flatnonzero(occupied.take(blocks))
-            wanted = blocks[hits].astype(np.int32)
-            starts = np.searchsorted(keys, wanted)
-            counts = np.searchsorted(keys, wanted, "right") - starts
-            asked.append(np.repeat(hits, counts))
-            found.append(owners[ranges(starts, counts)])
-        asked, found = np.concatenate(asked), np.concatenate(found)
-        near = np.bitwise_count(queries[asked] ^ self._stored[found]) <= self._radius
-        return asked[near], found[near]
-
-
-def weighted_similarity(item: Sequence[bytes], window: Sequence[bytes], width: int) -> float:
-    """Twice the weight of the shingles in common, over the weight of all shingles of both."""
+    Similarity is twice the weight of the shingles in common, over the weight of all shingles of
+    both. Windows are cut off at the ends of ``words``. Each is reached by sliding the one before.
+    """
     width = min(width, len(item))
-    bags = [
-        Counter(map(b" ".join, zip(*(words[shift:] for shift in range(width)))))
-        for words in (item, window)
-    ]
-    common, *each = (
-        sum(len(shingle) * count for shingle, count in bag.items())
-        for bag in (bags[0] & bags[1], *bags)
+    wanted, seen = (
+        list(map(b" ".join, zip(*(own[shift:] for shift in range(width))))) for own in (item, words)
     )
-    return 2 * common / sum(each)
-
-
-def _block(fingerprints: np.ndarray, first: int, width: int) -> np.ndarray:
-    return ((fingerprints >> first) & ((1 << width) - 1)).view(np.int64)
-
-
-class _ItemIndex:
-    """For each window size, the fingerprints of the items that take it."""
-
-    def __init__(self, items: Words, matching: Matching) -> None:
-        fingerprints, self._by_size = SimHashes(items), {}
-        shortest_copies = np.ceil(items.counts * matching.similarity)
-        steps = np.searchsorted(WINDOW_SIZES, shortest_copies, "right") - 1
-        for step in np.unique(steps[steps >= 0]).tolist():
-            size = WINDOW_SIZES[step]
-            stride, spare = math.ceil(size / _WINDOWS_PER_LENGTH), items.counts - size
-            windows = [
-                (item, offset)
-                for item in np.flatnonzero(steps == step)
-                for offset in (*range(0, spare[item], stride), spare[item])
+    lacking, total, common = Counter(wanted), sum(map(len, wanted)), 0
+    first, stop, best = 0, 0, (-1.0, 0, 0)
+    for place in sorted(starts):
+        start, end = max(place, 0), min(place + len(item), len(words))
+        for shingle in seen[stop : (stop := max(end - width + 1, start))]:
+            lacking[shingle] -= 1
+            total, common = total + len(shingle), common + len(shingle) * (lacking[shingle] >= 0)
+        for shingle in seen[first : (first := start)]:
+            lacking[shingle] += 1
+            total, common = total - len(shingle), common - len(shingle) * (lacking[shingle] > 0)
+        if 2 * common / total > best[0]:
+            best = 2 * common / total, start, end
+    return best
+
+
+def _item_windows(n_words: int, similarity: float) -> dict[int, list[int]]:
+    """The sizes of the windows by which an item of that length is indexed, and their offsets."""
+
+    def within(length: int) -> int:
+        return WINDOW_SIZES[bisect_right(WINDOW_SIZES, length) - 1]
+
+    shortest_copy = math.ceil(n_words * similarity)
+    size, half = within(shortest_copy), within(max(shortest_copy // 2, 1))
+    along = [*range(0, n_words - size, math.ceil(size / _WINDOWS_PER_LENGTH)), n_words - size]
+    return {size: along} | ({half: [0, n_words - half]} if half >= _SHORTEST_HALF else {})
+
+
+def _indexed_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each distinct item with words: a number ``item``, its folded ``words`` and ``windows``."""
+
+    def windows(hashes: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
+        fingerprints, width = SimHashes(hashes, sizes), min(len(sizes), matching.shingle_words)
+        for size, offsets in _item_windows(len(sizes), matching.similarity).items():
+            family = size * matching.shingle_words + width
+            for offset, stored in zip(offsets, fingerprints.of_size(size).view(np.int64)[offsets]):
+                yield family, size, width, offset, stored
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
+        for slab in slabs(batches, _SLAB_BYTES):
+            words = Words(fold(slab["text"]))
+            joined = join_words(words.strings(), words.bounds).to_pylist()
+            parts = (np.split(own, words.bounds[1:-1]) for own in (words.hashes(), words.sizes))
+            yield [
+                (item_id, text, len(sizes), list(windows(hashes, sizes)))
+                for item_id, text, hashes, sizes in zip(slab["item_id"].to_pylist(), joined, *parts)
+                if text
             ]
-            owners, offsets = np.array(windows).T
-            stored = fingerprints.of_size(size)[items.bounds[owners] + offsets]
-            self._by_size[size] = HammingIndex(stored, matching.radius), owners, offsets
 
-    def candidates(self, words: Words) -> Iterator[list[int]]:
-        """Text, item, and the word at which the item would start; in that order for each item."""
-        fingerprints = SimHashes(words)
-        for size, (index, owners, offsets) in self._by_size.items():
-            positions, found = index.search(fingerprints.of_size(size))
-            texts = words.text_of(positions)
-            inside = positions + size <= words.bounds[texts + 1]
-            lined_up = np.column_stack([texts, owners[found], positions - offsets[found]])
-            yield from np.unique(lined_up[inside], axis=0).tolist()
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text")
+    schema = """item_id long, words binary, n_words long,
+        windows array<struct<family: long, size: long, width: long, offset: long, stored: long>>"""
+    prepared = map_batches(items.distinct(), prepare, schema)
+    return derive(prepared, item="monotonically_increasing_id()")
 
 
 def _scan(
-    batches: Iterator[pa.RecordBatch], items: Broadcast, matching: Matching
+    batches: Iterator[pa.RecordBatch],
+    families: Sequence[_Family],
+    keys: Sieve,
+    shingles: Sieve,
+    similarity: float,
 ) -> Iterator[Output]:
-    item_ids = items.value["item_id"].to_pylist()
-    item_words = Words(fold(items.value["text"].combine_chunks()))
-    index = _ItemIndex(item_words, matching)
+    """Fingerprint all windows of all texts, and cut out the excerpts around those that pass."""
+    longest = max((family.size for family in families), default=0)
+    step = max(_CHUNK_WORDS, longest)
     for slab in slabs(batches, _SLAB_BYTES):
         words = Words(fold(slab["text"]))
-        best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for text, item, start in index.candidates(words):
-            so_far = best.get((text, item), (0,))[0]
-            if so_far == 1:
-                continue
-            first, last = words.bounds[text : text + 2]
-            start, end = max(start, first), min(start + item_words.counts[item], last)
-            wanted = item_words.between(*item_words.bounds[item : item + 2])
-            window = words.between(start, end)
-            similarity = weighted_similarity(wanted, window, matching.shingle_words)
-            if similarity >= matching.similarity and similarity > so_far:
-                best[text, item] = similarity, start - first, end - first
-        yield [
-            (slab["doc_id"][text].as_py(), slab["row_key"][text].as_py(), item_ids[item], *match)
-            for (text, item), match in best.items()
-        ]
+        hashes, weights = words.hashes(), cache(partial(_shingle_weights, words, shingles))
+        for first in range(0, len(words), step):
+            chunk = slice(first, first + step + longest)
+            votes = SimHashes(hashes[chunk], words.sizes[chunk])
+            for family in families:
+                probes = _probes(votes.of_size(family.size)[:step], first, family, keys)
+                passes = _verifiable(words, *weights(family.width), probes[0], family, similarity)
+                if passes.any():
+                    yield _excerpts(slab, words, probes[:, passes], family)
+
+
+def _probes(fingerprints: np.ndarray, first: int, family: _Family, keys: Sieve) -> np.ndarray:
+    """As three rows, the start, key and fingerprint for each block that the index may list."""
+    found = []
+    for block in range(simhash.N_BLOCKS):
+        own = simhash.block_keys(fingerprints, family.number, block)
+        hits = keys.passing(own)
+        found.append([first + hits, own[hits].view(np.int64), fingerprints[hits].view(np.int64)])
+    return np.hstack(found)
+
+
+def _shingle_weights(words: Words, shingles: Sieve, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Running totals by word of the weight of shingles that an item may hold, and of the others."""
+    hashes, counts = words.windows(width)
+    starts, spaces = ranges(words.bounds[:-1], counts), offsets_of(words.sizes + 1)
+    known, foreign = np.zeros((2, len(words)), np.int64)
+    foreign[starts] = spaces[starts + width] - spaces[starts] - 1
+    held = starts[shingles.passing(hashes)]
+    known[held], foreign[held] = foreign[held], 0
+    return offsets_of(known), offsets_of(foreign)
+
+
+def _verifiable(
+    words: Words,
+    known: np.ndarray,
+    foreign: np.ndarray,
+    starts: np.ndarray,
+    family: _Family,
+    similarity: float,
+) -> np.ndarray:
+    """Whether a window lies within a text, and any item lined up with it could be similar enough.
+
+    At best, the item is just the known shingles within reach, and lacks only the foreign ones
+    inside.
+    """
+    first, stop = starts - family.reach, starts + family.size + family.reach
+    common = known.take(stop, mode="clip") - known.take(first, mode="clip")
+    lacking = foreign[starts + max(family.size - family.width + 1, 0)] - foreign[starts]
+    hopeful = (common > 0) & (2 * common + 1 >= similarity * (2 * common + lacking))
+    some = starts[hopeful]
+    hopeful[hopeful] = some + family.size <= words.bounds[words.text_of(some) + 1]
+    return hopeful
+
+
+def _excerpts(slab: pa.RecordBatch, words: Words, probes: np.ndarray, family: _Family) -> Output:
+    """One row for the probes in each few windows' length of a text, with the words within reach."""
+    starts, keys, fingerprints = probes[:, np.argsort(probes[0])]
+    texts = words.text_of(starts)
+    firsts = run_starts(starts // (_WINDOWS_PER_LENGTH * family.size) + texts)
+    bounds, texts = np.append(firsts, len(starts)), texts[firsts]
+    begins = np.maximum(starts[firsts] - family.reach, words.bounds[texts])
+    ends = np.minimum(starts[bounds[1:] - 1] + family.size + family.reach, words.bounds[texts + 1])
+    within = starts - np.repeat(begins, np.diff(bounds))
+    lists = {"start": within, "key": keys, "fingerprint": fingerprints}
+    return {
+        **{name: slab[name].take(texts) for name in ("doc_id", "row_key")},
+        "first": begins - words.bounds[texts],
+        "text": list(words.excerpts(begins, ends)),
+        **{name: pa.ListArray.from_arrays(bounds, values) for name, values in lists.items()},
+    }
+
+
+def _verify(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[Output]:
+    for slab in slabs(batches, _SLAB_BYTES):
+        matches = []
+        for pair in slab.to_pylist():
+            item, words, first = pair["words"].split(), pair["text"].split(), pair["first"]
+            best, start, end = best_window(item, words, pair["starts"], matching.shingle_words)
+            if best >= matching.similarity:
+                names = (pair[name] for name in ("doc_id", "row_key", "item_id", "item"))
+                matches.append((*names, best, first + start, first + end))
+        yield matches

@@ -1,11 +1,13 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from barlab.llm import decontamination
-from barlab.llm.decontamination import HammingIndex, Matching, SimHashes, weighted_similarity
+from barlab.llm import decontamination, sieve, simhash
+from barlab.llm.decontamination import best_window
+from barlab.llm.simhash import SimHashes
 from barlab.llm.words import Words
 from tests.llm.texts import bag, edited, prose
 
@@ -18,6 +20,15 @@ def benchmark(frame):
     return frame("item_id long, text string", [*ITEMS.items(), *odd])
 
 
+def weighted_similarity(item, window, width):
+    bags = [
+        Counter(b" ".join(words[at : at + width]) for at in range(len(words) - width + 1))
+        for words in (item, window)
+    ]
+    common, *each = (sum(map(len, bag.elements())) for bag in (bags[0] & bags[1], *bags))
+    return 2 * common / sum(each)
+
+
 def planted(passage, seed):
     return f"{prose(50, seed)} {passage} {prose(50, -seed)}"
 
@@ -38,7 +49,7 @@ def test_planted_items_are_found_and_clean_texts_left_alone(docs, benchmark):
     clean += [(n, prose(200, n)) for n in range(700, 800)]
     table = docs([*dirty, *clean, (501, ITEMS[13])]).orderBy("doc_id")
 
-    flags = decontamination.flag_contaminated(table, benchmark, Matching(index_bytes=3_000))
+    flags = decontamination.flag_contaminated(table, benchmark)
     found = [(row.doc_id, row.item_ids) for row in flags.collect() if row.contaminated]
     expected = [(doc_id, items) for (doc_id, _), items in dirty.items()] + [(501, [13])]
     assert sorted(found, key=str) == sorted(expected, key=str)
@@ -69,6 +80,53 @@ def test_edited_and_shortened_items_are_found_as_by_trying_every_window(docs, fr
     assert len(found) >= 0.99 * len(expected) > 600
 
 
+def test_long_items_are_found_despite_scattered_edits_gaps_and_insertions(docs, frame):
+    items = {size: prose(size, f"long {size}").encode().split() for size in range(100, 1_001, 50)}
+    draw, texts, expected = random.Random(1), [], set()
+    for n in range(400):
+        size = draw.choice(list(items))
+        quoted, cut = list(items[size]), draw.randint(1, size // 5)
+        at, foreign = draw.randrange(size - cut), prose(cut, f"foreign {n}").encode().split()
+        if n % 4:
+            quoted[at : at + cut * (n % 4 > 1)] = foreign * (n % 4 < 3)
+        for place in draw.sample(range(size), cut // 5 * (n % 4 == 0)):
+            quoted[place] = b"other"
+        words = [*prose(200, n).encode().split(), *quoted, *prose(200, -n).encode().split()]
+        texts.append((n, b" ".join(words).decode()))
+        if best_window(items[size], words, range(len(words) - size + 1), 5)[0] >= 0.8:
+            expected.add((n, size))
+
+    listed = [(size, b" ".join(item).decode()) for size, item in items.items()]
+    matches = decontamination.find_matches(docs(texts), frame("item_id long, text string", listed))
+    found = set(bag(matches, "doc_id", "item_id"))
+    assert found <= expected
+    assert len(found) >= 0.98 * len(expected) > 300
+
+
+def test_a_large_benchmark_takes_one_pass_over_the_documents(spark, docs, frame):
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    n_read, items = spark.sparkContext.accumulator(0), [(n, prose(710, n)) for n in range(600)]
+    assert sum(len(text) for _, text in items) > 3_000_000
+    table = docs((n, planted(items[n][1], 1_000 + n)) for n in range(0, 600, 20))
+    watched = table.select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")
+    matches = decontamination.find_matches(watched, frame("item_id long, text string", items))
+    assert bag(matches, "doc_id", "item_id") == {(n, n): 1 for n in range(0, 600, 20)}
+    assert n_read.value == 30
+
+
+def test_sieves_that_pass_everything_change_no_match(docs, benchmark, monkeypatch):
+    quotes = [edited(item, at) for size, item in ITEMS.items() for at in range(0, size, 7)]
+    table = docs((n, planted(quote, n)) for n, quote in enumerate([*quotes, *ITEMS.values()]))
+    sieved = bag(decontamination.find_matches(table, benchmark))
+    monkeypatch.setattr(sieve, "MAX_BITS", 128)
+    assert bag(decontamination.find_matches(table, benchmark)) == sieved
+    assert len(sieved) > 80
+
+
 def test_a_match_tells_where_the_item_first_stands(docs, benchmark):
     table = docs([(1, planted(f"{ITEMS[20]} {ITEMS[20]}", 1))])
     matches = decontamination.find_matches(table, benchmark)
@@ -80,25 +138,42 @@ def test_empty_tables(docs, benchmark):
     assert decontamination.drop_contaminated(docs([(1, "a")]), benchmark.limit(0)).count() == 1
 
 
-@pytest.mark.parametrize("size", [1, 14, 80])
+@pytest.mark.parametrize("size", [1, 14, 80, 86, 500, 22_000])
 def test_sliding_fingerprints_equal_a_vote_per_window(size):
-    words = Words(pa.array([f"{prose(300, 'votes')} a of it {prose(300, 'more')}"]))
+    words = Words(pa.array([f"{prose(300, 'votes')} a of it {'same ' * size}{prose(300, 'more')}"]))
     bits = np.unpackbits(words.hashes().view(np.uint8)).reshape(-1, 64).astype(int)
     votes = (2 * bits - 1) * np.where(words.sizes > 3, 3, 1)[:, None]
     windows = np.lib.stride_tricks.sliding_window_view(votes, size, axis=0).sum(axis=2)
-    assert (SimHashes(words).of_size(size) == np.packbits(windows > 0).view(np.uint64)).all()
+    fingerprints = SimHashes(words.hashes(), words.sizes).of_size(size)
+    assert (fingerprints == np.packbits(windows > 0).view(np.uint64)).all()
 
 
 @pytest.mark.parametrize("radius", [0, 3, 8])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
+def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radius):
     draw = np.random.default_rng(radius)
     stored = draw.integers(0, 2**64, 100, np.uint64)
     flips = draw.random((5_000, 64)).argsort(axis=1) < draw.integers(0, radius + 3, (5_000, 1))
     queries = np.tile(stored, 50) ^ np.packbits(flips).view(np.uint64)
     expected = np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)
-    assert set(zip(*HammingIndex(stored, radius).search(queries))) == set(zip(*expected))
+    listed = pa.table({"item": range(100), "stored": stored.view(np.int64), "family": [9] * 100})
+    keys = np.concatenate([simhash.block_keys(queries, 9, block) for block in range(3)])
+    asked = {"query": np.arange(5_000), "fingerprint": queries.view(np.int64)}
+    probes = {name: np.tile(own, 3) for name, own in asked.items()} | {"key": keys.view(np.int64)}
+    index = simhash.hamming_index(spark.createDataFrame(listed), radius)
+    found = simhash.search(spark.createDataFrame(pa.table(probes)), index, radius, "query")
+    assert set(bag(found, "query", "item")) == set(zip(*expected))
 
 
 def test_shingles_weigh_by_length_and_count():
     # In common is one "aa b" of 4 bytes; the item weighs 4 + 4 + 4 and the window 4 + 6 + 6.
-    assert weighted_similarity(b"aa b aa b".split(), b"aa b cccc b".split(), 2) == 8 / 28
+    assert best_window(b"aa b aa b".split(), b"aa b cccc b".split(), [0], 2) == (8 / 28, 0, 4)
+
+
+def test_sliding_finds_the_first_best_window():
+    draw = random.Random(2)
+    for _ in range(300):
+        item, words = (draw.choices([b"a", b"bb", b"ccc"], k=draw.randint(3, n)) for n in (9, 30))
+        starts = sorted(draw.sample(range(1 - len(item), len(words)), 4))
+        spans = [(max(at, 0), min(at + len(item), len(words))) for at in starts]
+        tried = [(weighted_similarity(item, words[a:b], 3), a, b) for a, b in spans]
+        assert best_window(item, words, starts[::-1], 3) == max(tried, key=lambda own: own[0])
