@@ -1,9 +1,11 @@
 """Near-duplicate embeddings, screened by binary codes with error bounds (Gao and Long, 2024).
 
-A unit vector is rotated at random and reduced to its signs. Divided by a stored factor, the cosine
-between code and vector, those signs are an unbiased estimate of the vector; the length of its error
-is stored too. Each vector gets two codes from independent rotations, so that one code of each of
-two vectors gives an unbiased estimate of their inner product, with a known variance.
+What is coded is the direction in which a unit vector lies from a common centre: see ``centring``.
+It is rotated at random and reduced to its signs. Divided by a stored factor, the cosine between
+code and direction, those signs are an unbiased estimate of the direction. The length of its error
+is stored too, and so is the distance from the centre, which restores the vectors' own inner
+product. Each vector gets two codes from independent rotations, so that one code of each of two
+vectors gives an unbiased estimate of that, with a known variance.
 
 Vectors meet where a band of their code bits is equal. Only codes travel there. A pair is recomputed
 exactly if the upper confidence bound of its estimate reaches the threshold, and only the vectors of
@@ -21,11 +23,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from barlab.llm.arrays import offsets_of
+from barlab.llm.centring import (
+    SLAB_COMPONENTS,
+    Centring,
+    as_matrix,
+    bands_for,
+    choose_centring,
+    directions,
+    scaled,
+)
 from barlab.llm.cliques import find_cliques
 from barlab.llm.components import connected_components, smallest_reachable
-from barlab.llm.joins import MAX_BROADCAST_ROWS, copy_groups, into_tiles, lookup
+from barlab.llm.joins import copy_groups, into_tiles, lookup, lookup_stored
 from barlab.llm.scratch import Scratch
 from barlab.llm.tasks import Output, map_batches, map_groups
 from barlab.llm.words import slabs
@@ -36,7 +47,6 @@ _BUCKET = ["dims", "band", "bucket"]
 _BUCKETS_AT_ONCE = 16
 _TASK = ["dims", "band", "range", "low_block", "high_block"]
 _TILE_SCHEMA = "dims int, band int, bucket long, range long, low_block long, high_block long"
-_SLAB_COMPONENTS = 250_000
 _ROUNDING_SLACK = 1e-5
 
 
@@ -45,9 +55,10 @@ class CosineSearch:
     """What counts as a near duplicate, and how the search is sized.
 
     ``recall`` is the chance that a pair exactly at the ``threshold`` shares a band; closer pairs do
-    so more often. Bands get wider and more numerous as the table grows, so that buckets keep about
-    ``bucket_rows`` vectors and the recall stays about the same. The confidence bound lies
-    ``sigmas`` deviations above an estimate. ``tile_rows`` sizes tasks and does not affect results.
+    so more often. In a table that is centred, the worst-placed pair is missed ten times as often.
+    Bands get wider and more numerous as the table grows, so that buckets keep about ``bucket_rows``
+    vectors and the recall stays about the same. The confidence bound lies ``sigmas`` deviations
+    above an estimate. ``tile_rows`` sizes tasks and does not affect results.
     """
 
     threshold: float = 0.95
@@ -65,8 +76,7 @@ class CosineSearch:
     def bands(self, n_vectors: int) -> tuple[int, int]:
         """The number of bands and the bits in each, for a table of that many distinct vectors."""
         bits = max(1, math.ceil(math.log2(max(n_vectors, 1) / self.bucket_rows)))
-        band_agrees = (1 - math.acos(self.threshold) / math.pi) ** bits
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-band_agrees)), bits
+        return bands_for(math.acos(self.threshold), bits, self.recall), bits
 
 
 def near_duplicate_vectors(rows: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
@@ -78,7 +88,8 @@ def near_duplicate_vectors(rows: DataFrame, search: CosineSearch = CosineSearch(
 
     A vector that is null, empty or zero, or holds a null, NaN or infinity, links with nothing; nor
     do vectors of different lengths. Rows that share an id are one vector: if they differ, the
-    usable one with the smallest digest. Rows without an id are left out. Other columns are ignored.
+    usable one with the smallest digest. Rows without an id are left out. Other columns are ignored,
+    and an empty table gives an empty one.
     """
     scratch = Scratch(rows.sparkSession, "near-duplicate-vectors")
     usable = """forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))
@@ -93,9 +104,14 @@ def near_duplicate_vectors(rows: DataFrame, search: CosineSearch = CosineSearch(
     members = aggregate(vectors, ["vec_id"], digest="min(digest)")
     members = scratch.store(copy_groups(members, "vec_id"))
     originals = members.where("vec_id = original").drop("original")
-    codec = Codec(search, *search.bands(originals.count()))
     distinct = vectors.dropDuplicates(["vec_id", "digest"]).join(originals, ["vec_id", "digest"])
-    coded = scratch.store(_with_codes(distinct.drop("digest"), codec))
+    distinct = scratch.store(distinct.drop("digest"))
+    scratch.discard(vectors)
+    n_bands, bits = search.bands(distinct.count())
+    centring = choose_centring(distinct, search.threshold, bits, search.recall)
+    codec = Codec(search, n_bands, bits, centring)
+    coded = scratch.store(_with_codes(distinct, codec))
+    scratch.discard(distinct)
 
     sizes = aggregate(_postings(coded), _BUCKET, n_rows="count(*)")
     overfull = scratch.store(sizes.where(f"n_rows > {search.tile_rows}"))
@@ -122,59 +138,78 @@ def near_duplicate_vectors(rows: DataFrame, search: CosineSearch = CosineSearch(
 
 @dataclass(frozen=True)
 class Decoded:
-    """By code and row, unbiased estimates of vectors and their errors; by row, all code bits."""
+    """By code and row, unbiased estimates of directions and their errors. By row, the rest."""
 
     vectors: np.ndarray
     squared_errors: np.ndarray
-    bits: np.ndarray
+    distances: np.ndarray
 
 
 @dataclass(frozen=True)
 class Codec:
-    """The rotations and bands of one search. They follow from the seed, so all tasks agree."""
+    """The rotations and bands of one search. They follow from the seed, so all tasks agree.
+
+    ``n_bands`` is the number for plain signs. With a centre, the core's come after the centred
+    ones.
+    """
 
     search: CosineSearch
     n_bands: int
     band_bits: int
+    centring: Centring | None = None
     _drawn: dict = field(default_factory=dict, compare=False, repr=False)
 
     def encode(self, vectors: np.ndarray) -> dict[str, pa.Array]:
-        """For vectors of one length: ``code``, ``factors``, ``errors`` and band ``buckets``."""
-        units = _scaled(vectors)
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
-        rotations, _ = self._draw(units.shape[1])
-        rotated = units @ rotations.mT
+        """For vectors of one length, what travels in their place, and their band ``buckets``."""
+        units, dims = directions(vectors), vectors.shape[1]
+        centring, (rotations, _) = self._centring(dims), self._draw(dims)
+        distances = np.linalg.norm(units - centring.centre, axis=1)
+        outward = directions(np.where(distances[:, None] > 0, units - centring.centre, units))
+        rotated = outward @ rotations.mT
         signs = np.where(rotated > 0, 1.0, -1.0) / math.sqrt(rotations.shape[1])
         factors = (signs * rotated).sum(axis=2)
-        errors = np.linalg.norm(signs @ rotations / factors[..., None] - units, axis=2)
-        bits = np.hstack(rotated > 0)
+        errors = np.linalg.norm(signs @ rotations / factors[..., None] - outward, axis=2)
+
+        bits, in_core = np.hstack(rotated > 0), distances < centring.radius
+        plain_bits = np.zeros_like(bits)
+        plain_bits[in_core] = np.hstack(units[in_core] @ rotations.mT > 0)
+        plain_buckets = self._buckets(plain_bits, dims, self.n_bands)
+        buckets = np.hstack([self._buckets(bits, dims, centring.n_bands), plain_buckets])
+        n_posted = centring.n_bands + in_core * self.n_bands
+        posted = buckets[np.arange(buckets.shape[1]) < n_posted[:, None]]
         return {
-            "code": pa.array([code.tobytes() for code in np.packbits(bits, axis=1)]),
+            "code": _packed(bits),
             "factors": _lists(factors.T.astype(np.float32)),
             "errors": _lists(errors.T.astype(np.float32)),
-            "buckets": _lists(self._buckets(bits, units.shape[1])),
+            "distance": pa.array(distances.astype(np.float32)),
+            "core_code": pc.if_else(in_core, _packed(plain_bits), None),
+            "buckets": pa.ListArray.from_arrays(offsets_of(n_posted), posted),
         }
 
     def decode(self, rows: pa.RecordBatch, dims: int) -> Decoded:
-        """What the ``code``, ``factors`` and ``errors`` of some rows tell about their vectors."""
+        """What the codes and factors of some rows tell about their vectors."""
         rotations, _ = self._draw(dims)
-        bits, width = _bits(rows), rotations.shape[1]
+        bits, width = _bits(rows["code"]), rotations.shape[1]
         signs = bits.reshape(len(rows), 2, width).swapaxes(0, 1) * np.float32(2) - 1
-        factors = _matrix(rows["factors"]).T[..., None] * math.sqrt(width)
+        factors = as_matrix(rows["factors"]).T[..., None] * math.sqrt(width)
         vectors = signs @ rotations.astype(np.float32) / factors
-        return Decoded(vectors, _matrix(rows["errors"]).T ** 2, bits)
+        return Decoded(vectors, as_matrix(rows["errors"]).T ** 2, rows["distance"].to_numpy())
 
     def estimate(
         self, decoded: Decoded, left: np.ndarray, right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair's estimated cosine, and its deviation if the true one is at the threshold.
+        """Each pair's estimated cosine, and the most that it deviates if the pair is linked.
 
-        A code's error is perpendicular to its vector and equally likely in all such directions.
+        By the law of cosines, it is linear in the cosine of the two directions. A code's error is
+        perpendicular to its direction, and equally likely to point anywhere else.
         """
+        ones, others = decoded.distances[left], decoded.distances[right]
+        base, scale = 1 - np.add.outer(ones**2, others**2) / 2, np.outer(ones, others)
+        across = np.maximum(scale**2 - np.maximum(self.search.threshold - base, 0) ** 2, 0)
         squares = decoded.squared_errors[0, left], decoded.squared_errors[1, right]
-        variance = (1 - self.search.threshold**2) * np.add.outer(*squares) + np.outer(*squares)
+        variance = across * np.add.outer(*squares) + scale**2 * np.outer(*squares)
         deviations = np.sqrt(variance / max(decoded.vectors.shape[2] - 1, 1))
-        return decoded.vectors[0, left] @ decoded.vectors[1, right].T, deviations
+        return base + scale * (decoded.vectors[0, left] @ decoded.vectors[1, right].T), deviations
 
     def screen(self, tiles: pa.RecordBatch) -> Output:
         """The rows of some tiles that are in a pair which needs exact recomputation."""
@@ -187,7 +222,7 @@ class Codec:
     def link(self, tiles: pa.RecordBatch) -> Output:
         """Each linked row's number of links in its tile, and a ``root`` that they connect it to."""
         ids, copies = tiles["vec_id"].to_numpy(), tiles["copies"].to_numpy()
-        vectors = _scaled(_matrix(tiles["embedding"]))
+        vectors = scaled(as_matrix(tiles["embedding"]))
         squares = (vectors**2).sum(axis=1)
         links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for left, right, doubtful in self._doubtful_pairs(tiles):
@@ -203,28 +238,40 @@ class Codec:
     def _doubtful_pairs(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         """Per tile, rows of its two blocks and the pairs that the bound cannot rule out among them.
 
-        A pair counts only in the first band that it shares, and not at all within a clique.
+        A pair counts only in the first band that it shares, and not at all within a clique. Two
+        vectors of the core count only in its bands.
         """
         dims, band, _, low, high = (tiles[name][0].as_py() for name in _TASK)
         buckets, blocks, cliques = (tiles[n].to_numpy() for n in ("bucket", "block", "clique"))
-        decoded = self.decode(tiles, dims)
+        decoded, n_centred = self.decode(tiles, dims), self._centring(dims).n_bands
+        in_core = tiles["core_code"].is_valid().to_numpy(zero_copy_only=False)
+        if band < n_centred:
+            bits, waits = _bits(tiles["code"]), in_core
+        else:
+            bits, waits, band = _bits(tiles["core_code"]), ~in_core, band - n_centred
         for bucket in np.unique(buckets):
             left, right = (np.flatnonzero((buckets == bucket) & (blocks == b)) for b in (low, high))
             estimates, deviations = self.estimate(decoded, left, right)
             bounds = estimates + self.search.sigmas * deviations + _ROUNDING_SLACK
             wanted = (np.less if low == high else np.not_equal).outer(cliques[left], cliques[right])
+            wanted &= ~np.outer(waits[left], waits[right])
             doubtful = wanted & (bounds >= self.search.threshold)
             rows, columns = doubtful.any(axis=1), doubtful.any(axis=0)
             left, right, doubtful = left[rows], right[columns], doubtful[np.ix_(rows, columns)]
-            earlier = (self._buckets(decoded.bits[side], dims).T[:band] for side in (left, right))
+            earlier = (self._buckets(bits[side], dims, band).T for side in (left, right))
             for ones, others in zip(*earlier):
                 doubtful &= ones[:, None] != others
             if doubtful.any():
                 yield left, right, doubtful
 
-    def _buckets(self, bits: np.ndarray, dims: int) -> np.ndarray:
+    def _centring(self, dims: int) -> Centring:
+        if self.centring and len(self.centring.centre) == dims:
+            return self.centring
+        return Centring(np.zeros(dims), 0.0, self.n_bands)
+
+    def _buckets(self, bits: np.ndarray, dims: int, n_bands: int) -> np.ndarray:
         _, bands = self._draw(dims)
-        return bits[:, bands] @ (1 << np.arange(self.band_bits))
+        return bits[:, bands[:n_bands]] @ (1 << np.arange(self.band_bits))
 
     def _draw(self, dims: int) -> tuple[np.ndarray, np.ndarray]:
         """Two uniformly random rotations of the zero-padded vectors, and the bits of each band."""
@@ -233,35 +280,33 @@ class Codec:
             width = 8 * math.ceil(max(dims, self.search.min_code_bits) / 8)
             bases, triangles = np.linalg.qr(random.standard_normal((2, width, dims)))
             rotations = bases * np.sign(np.diagonal(triangles, axis1=1, axis2=2))[:, None]
-            needed = self.n_bands * self.band_bits
+            n_bands = max(self.n_bands, self._centring(dims).n_bands)
+            needed = n_bands * self.band_bits
             deals = [random.permutation(2 * width) for _ in range(math.ceil(needed / width / 2))]
-            self._drawn[dims] = rotations, np.concatenate(deals)[:needed].reshape(self.n_bands, -1)
+            self._drawn[dims] = rotations, np.concatenate(deals)[:needed].reshape(n_bands, -1)
         return self._drawn[dims]
 
 
 def _with_codes(distinct: DataFrame, codec: Codec) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
-        for slab in slabs(batches, _SLAB_COMPONENTS, "embedding"):
+        for slab in slabs(batches, SLAB_COMPONENTS, "embedding"):
             for dims in pc.unique(slab["dims"]):
                 rows = slab.filter(pc.equal(slab["dims"], dims))
-                codes = codec.encode(_matrix(rows["embedding"]))
+                codes = codec.encode(as_matrix(rows["embedding"]))
                 yield dict(zip(rows.column_names, rows.columns)) | codes
 
     sized = derive(distinct, dims="size(embedding)", clique="vec_id", clique_size="copies")
     kept = ", ".join(f"{name} {kind}" for name, kind in sized.dtypes)
-    added = "code binary, factors array<float>, errors array<float>, buckets array<long>"
+    added = """code binary, factors array<float>, errors array<float>, distance float,
+        core_code binary, buckets array<long>"""
     return map_batches(sized, encode, f"{kept}, {added}")
 
 
 def _postings(coded: DataFrame, buckets: DataFrame | None = None, how: str = "inner") -> DataFrame:
     """Each code under each of its buckets, joined to any stored table of ``buckets``."""
-    columns = "vec_id", "clique", "dims", "code", "factors", "errors"
+    columns = "vec_id", "clique", "dims", "code", "factors", "errors", "distance", "core_code"
     posted = coded.selectExpr(*columns, "posexplode(buckets) AS (band, bucket)")
-    if buckets is None:
-        return posted
-    if buckets.count() <= MAX_BROADCAST_ROWS:
-        return posted.join(F.broadcast(buckets), _BUCKET, how)
-    return lookup(posted, buckets, _BUCKET, "vec_id", how)
+    return posted if buckets is None else lookup_stored(posted, buckets, _BUCKET, "vec_id", how)
 
 
 def _with_cliques(coded: DataFrame, search: CosineSearch, scratch: Scratch) -> DataFrame:
@@ -300,20 +345,14 @@ def _suspects(coded: DataFrame, overfull: DataFrame, codec: Codec, scratch: Scra
     return map_groups(tiles, _TASK, codec.screen, f"{_TILE_SCHEMA}, block long, vec_id long")
 
 
-def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """Vectors in double precision, scaled exactly so that their squares cannot overflow."""
-    vectors = vectors.astype(np.float64)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
 def _lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def _bits(rows: pa.RecordBatch) -> np.ndarray:
-    codes = b"".join(rows["code"].to_numpy(zero_copy_only=False))
-    return np.unpackbits(np.frombuffer(codes, np.uint8)).reshape(len(rows), -1)
+def _packed(bits: np.ndarray) -> pa.Array:
+    return pa.array([code.tobytes() for code in np.packbits(bits, axis=1)])
+
+
+def _bits(codes: pa.Array) -> np.ndarray:
+    joined = b"".join(codes.to_numpy(zero_copy_only=False))
+    return np.unpackbits(np.frombuffer(joined, np.uint8)).reshape(len(codes), -1)

@@ -1,10 +1,13 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from barlab.llm import embeddings
+from barlab.llm import embeddings, joins, queries
+from barlab.llm.centring import Centring, choose_centring
 from barlab.llm.embeddings import Codec, CosineSearch
 from tests.llm.texts import bag, components_of
 
@@ -20,6 +23,12 @@ def at_cosine(vectors, cosine, draw):
     return cosine * units + math.sqrt(1 - cosine**2) * aside
 
 
+def in_cone(n_vectors, mean_cosine, draw, dims=64):
+    """Vectors around one axis, any two of which are at about that cosine."""
+    noise = draw.standard_normal((n_vectors, dims)) * math.sqrt((1 - mean_cosine) / dims)
+    return math.sqrt(mean_cosine / dims) + noise
+
+
 def plain_groups(vectors):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
@@ -28,7 +37,7 @@ def plain_groups(vectors):
 
 
 def test_links_and_groups_equal_those_from_all_pairs(frame, monkeypatch):
-    monkeypatch.setattr(embeddings, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     draw = np.random.default_rng(5)
     centres = draw.standard_normal((40, 32))
     crowd = at_cosine(np.repeat(centres[:1], 150, axis=0), 0.975, draw)
@@ -65,10 +74,43 @@ def test_dense_crowds_are_counted_without_being_compared(frame, monkeypatch):
     assert fetched[0] < 1_000
 
 
-@pytest.mark.parametrize("dims", [8, 64, 300])
-def test_estimates_are_unbiased_and_their_deviations_true(dims):
-    draw, codec = np.random.default_rng(6), Codec(CosineSearch(), 1, 1)
-    left = draw.standard_normal((1_500, dims))
+def test_the_named_query_finds_the_links_in_a_cone_and_in_its_core(spark, tmp_path, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(
+        embeddings, "choose_centring", lambda *a: chosen.append(choose_centring(*a)) or chosen[0]
+    )
+    draw = np.random.default_rng(12)
+    vectors = np.vstack([in_cone(30, 0.94, draw), in_cone(4_000, 0.7, draw)])
+    vectors = np.vstack([vectors, at_cosine(vectors[:300], 0.96, draw), vectors[:5]])
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    assert bag(queries.near_duplicate_embeddings(spark, str(tmp_path))) == plain_groups(vectors)
+    assert 0.4 < chosen[0].radius < 0.6
+
+
+def test_centring_keeps_the_pairs_of_a_cone_few_and_the_recall_high(spark):
+    def share_of_pairs(codec, vectors):
+        lists = codec.encode(vectors)["buckets"].to_pylist()
+        sizes = Counter(cell for own in lists for cell in enumerate(own))
+        return sum(math.comb(n, 2) for n in sizes.values()) / math.comb(len(vectors), 2)
+
+    draw, search = np.random.default_rng(13), CosineSearch()
+    cone, (n_bands, bits) = in_cone(3_000, 0.7, draw), search.bands(10**6)
+    table = spark.createDataFrame(pa.table({"embedding": list(cone)}))
+    centring = choose_centring(table, search.threshold, bits, search.recall)
+    plain, centred = Codec(search, n_bands, bits), Codec(search, n_bands, bits, centring)
+    assert share_of_pairs(plain, cone) > 0.5
+    assert share_of_pairs(centred, cone) < 7 * share_of_pairs(plain, in_cone(3_000, 0, draw))
+    partners = at_cosine(cone, 0.95, draw)
+    sides = (centred.encode(own)["buckets"].to_pylist() for own in (cone, partners))
+    assert np.mean([any(map(int.__eq__, *pair)) for pair in zip(*sides)]) >= 0.99
+
+
+@pytest.mark.parametrize("dims, mean_cosine", [(8, 0), (64, 0), (300, 0), (64, 0.7)])
+def test_estimates_are_unbiased_and_their_deviations_true(dims, mean_cosine):
+    centring = Centring(np.full(dims, math.sqrt(mean_cosine / dims)), 0, 1)
+    draw, codec = np.random.default_rng(6), Codec(CosineSearch(), 1, 1, centring)
+    left = in_cone(1_500, mean_cosine, draw, dims)
     coded = pa.record_batch(codec.encode(np.vstack([left, at_cosine(left, 0.95, draw)])))
     halves = np.split(np.arange(3_000), 2)
     estimates, deviations = map(np.diagonal, codec.estimate(codec.decode(coded, dims), *halves))
