@@ -1,20 +1,24 @@
 """A battery of tests for whether a token was drawn at random, in Spark's own functions.
 
-The token's encoding is inferred from its characters. Four tests then hold it against uniform,
+The token's encoding is inferred from its characters. Six tests then hold it against uniform,
 independent draws from that encoding's alphabet (Knuth, Seminumerical Algorithms, 3.3.2):
 
 - chi-squared uniformity over the symbols;
 - chi-squared uniformity over digits, capitals and small letters, which has power in short tokens;
 - the number of runs above and below the middle of the alphabet;
+- the number of runs of digits, capitals and small letters, of which names and paths have too few;
+- the number of runs of vowels and consonants, of which words have too many;
 - the serial correlation of neighbouring symbols.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +33,13 @@ class Encoding:
 
 
 _BASE62 = ascii_uppercase + ascii_lowercase + digits
+_CLASSES = ("[A-Z]", "[a-z]", "[0-9+/]")
+_VOWEL, _CONSONANT = "[aeiou]", "[b-df-hj-np-tv-z]"
+# The neighbouring symbols that two of the runs tests count, and of which language has too many.
+_STEPS = {
+    "class_runs": "|".join(members * 2 for members in _CLASSES),
+    "vowel_runs": f"(?i:{_VOWEL}){_CONSONANT}|(?i:{_CONSONANT}){_VOWEL}",
+}
 
 # The first encoding whose pattern fits a token is taken. One-case encodings need a digit as
 # evidence, so that a plain word is held against both cases and fails.
@@ -49,7 +60,7 @@ _TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.33
 
 
 def battery(token: Column) -> Column:
-    """A struct of ``encoding``, ``length``, the four tests' p-values, and their joint ``p_value``.
+    """A struct of ``encoding``, ``length``, the six tests' p-values, and their joint ``p_value``.
 
     The token has two or more base64 or URL-safe base64 characters, and perhaps padding. A small
     p-value speaks against randomness. The joint one is Bonferroni's, which holds however the tests
@@ -70,12 +81,13 @@ def battery(token: Column) -> Column:
                 _symbol_uniformity(token, encoding["alphabet"]).alias("symbols"),
                 _class_uniformity(token, encoding["shares"]).alias("classes"),
                 _runs(values).alias("runs"),
+                *(_steps(token, own, encoding[name]).alias(name) for name, own in _STEPS.items()),
                 _serial_correlation(values, size).alias("serial"),
             ),
         )
 
     def conclude(tests: Column) -> Column:
-        each = [tests[name] for name in ("symbols", "classes", "runs", "serial")]
+        each = [tests[name] for name in ("symbols", "classes", "runs", *_STEPS, "serial")]
         return tests.withField("p_value", F.least(F.lit(1.0), len(each) * F.least(*each)))
 
     bare = F.translate(token, "-_=", "+/")
@@ -83,20 +95,28 @@ def battery(token: Column) -> Column:
 
 
 def _infer(token: Column) -> Column:
-    """The encoding's name, alphabet, and shares of capitals, small letters and other symbols."""
+    """The encoding's name and alphabet, the ``shares`` of its classes, and its steps' chances."""
     inferred = F
     for encoding in ENCODINGS:
         letters = [sum(map(test, encoding.alphabet)) for test in (str.isupper, str.islower)]
         counts = [*letters, len(encoding.alphabet) - sum(letters)]
         shares = ", ".join(f"{count / len(encoding.alphabet)}D" for count in counts)
+        chances = (f"'{name}', {_step_chances(encoding, own)}" for name, own in _STEPS.items())
         described = F.expr(
             f"""named_struct('name', '{encoding.name}', 'alphabet', '{encoding.alphabet}',
-                'shares', array({shares}))"""
+                'shares', array({shares}), {", ".join(chances)})"""
         )
         inferred = inferred.when(token.rlike(f"^{encoding.pattern}$"), described)
     return inferred
 
 
+def _step_chances(encoding: Encoding, pattern: str) -> str:
+    """The chances that a random step fits a pattern, and that two in a row do."""
+    symbols = encoding.alphabet
+    fits = np.array([[bool(re.match(pattern, a + b)) for b in symbols] for a in symbols])
+    return f"array({fits.mean()}D, {(fits.mean(axis=0) * fits.mean(axis=1)).mean()}D)"
+
+
 def _symbol_uniformity(token: Column, alphabet: Column) -> Column:
     length, size = F.length(token).cast("double"), F.length(alphabet)
     squares = total(
@@ -107,8 +127,7 @@ def _symbol_uniformity(token: Column, alphabet: Column) -> Column:
 
 
 def _class_uniformity(token: Column, shares: Column) -> Column:
-    classes = "[A-Z]", "[a-z]", "[0-9+/]"
-    counts = F.array(*(F.regexp_count(token, F.lit(members)) for members in classes))
+    counts = F.array(*(F.regexp_count(token, F.lit(members)) for members in _CLASSES))
     length = F.length(token)
     terms = F.zip_with(
         counts, shares, lambda n, share: F.try_divide(F.pow(n - length * share, 2), length * share)
@@ -129,6 +148,14 @@ def _runs(values: Column) -> Column:
     return _two_sided(F.greatest(F.abs(surplus) - 1, F.lit(0.0)) / F.sqrt(F.size(values) - 1))
 
 
+def _steps(token: Column, pattern: str, chances: Column) -> Column:
+    """The chance of so many steps that fit. Neighbouring steps share a symbol, and so covary."""
+    n_steps, once, twice = F.length(token) - 1, chances[0], chances[1]
+    surplus = F.regexp_count(token, F.lit(f"(?={pattern}).")) - 0.5 - n_steps * once
+    variance = n_steps * once * (1 - once) + 2 * (n_steps - 1) * (twice - once * once)
+    return F.coalesce(_normal_tail(F.try_divide(surplus, F.sqrt(variance))), F.lit(1.0))
+
+
 def _serial_correlation(values: Column, size: Column) -> Column:
     variance = (size * size - 1) / 12
     return _two_sided(total(_neighbour_products(values)) / variance / F.sqrt(F.size(values) - 1))

@@ -142,7 +142,8 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataF
     """``doc_id`` and ``spans`` for each row, by default with a scanner calibrated on ``docs``.
 
     Ids may be null or repeated, and copies of a text do not sway calibration. Null and empty texts
-    have no spans. Other columns are ignored.
+    have no spans, and texts of any length are scanned whole. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     scanner = scanner or SecretScanner.calibrate(docs)
     return docs.select("doc_id", scanner.spans(F.col("text")).alias("spans"))

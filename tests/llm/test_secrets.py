@@ -2,7 +2,9 @@ import math
 import random
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +27,72 @@ TEXTS = [
     "0123456789abcdef\n" * 700,
     f"{prose(40_000, 'long')} {TOKEN}",
 ]
+NAMES = ["BaseHTTPRequestHandler", "SMTPAuthenticationError", "org/licenses/LICENSE-2"]
+
+
+def tail(z):
+    return math.erfc(z / math.sqrt(2)) / 2
+
+
+def kind(symbol):
+    return symbol.isupper(), symbol.islower()
+
+
+def same_class(a, b):
+    return kind(a) == kind(b)
+
+
+def turns_syllable(a, b):
+    return a.isalpha() and b.islower() and (a.lower() in "aeiou") != (b in "aeiou")
+
+
+@cache
+def step_chances(alphabet, fits):
+    triples = [(fits(a, b), fits(b, c)) for a, b, c in product(alphabet, repeat=3)]
+    return sum(first for first, _ in triples) / len(triples), sum(map(all, triples)) / len(triples)
+
+
+def plain_battery(token):
+    """A token's stratum and joint p-value."""
+
+    def uniformity(counts, shares):
+        statistic = sum((counts[key] - n * p) ** 2 / (n * p) for key, p in shares.items())
+        freedom = max(len(shares) - 1, 1)
+        spread = 2 / (9 * freedom)
+        return tail(((statistic / freedom) ** (1 / 3) - 1 + spread) / math.sqrt(spread))
+
+    def steps(fits):
+        once, twice = step_chances(alphabet, fits)
+        variance = (n - 1) * once * (1 - once) + 2 * (n - 2) * (twice - once**2)
+        surplus = sum(map(fits, token, token[1:])) - 0.5 - (n - 1) * once
+        return tail(surplus / math.sqrt(variance)) if variance else 1
+
+    token = token.rstrip("=").replace("-", "+").replace("_", "/")
+    encoding, n = next(own for own in ENCODINGS if re.fullmatch(own.pattern, token)), len(token)
+    size = len(alphabet := encoding.alphabet)
+    classes = {key: count / size for key, count in Counter(map(kind, alphabet)).items()}
+    products = [a * b for a, b in pairwise(alphabet.index(c) - (size - 1) / 2 for c in token)]
+    chances = [
+        uniformity(Counter(token), dict.fromkeys(alphabet, 1 / size)),
+        uniformity(Counter(map(kind, token)), classes),
+        2 * tail(max(abs(sum(math.copysign(1, p) for p in products)) - 1, 0) / math.sqrt(n - 1)),
+        steps(same_class),
+        steps(turns_syllable),
+        2 * tail(abs(sum(products)) * 12 / (size**2 - 1) / math.sqrt(n - 1)),
+    ]
+    return (encoding.name, int(2 * math.log2(n + 0.5))), min(1, 6 * min(chances))
+
+
+def plain_reported(tokens, rate=0.01):
+    strata, reported = defaultdict(dict), set()
+    for token in tokens:
+        stratum, p_value = plain_battery(token)
+        strata[stratum][token] = p_value
+    for own in strata.values():
+        rounded = sorted(10 ** (math.ceil(16 * math.log10(p + 1e-99)) / 16) for p in own.values())
+        passed = [rank for rank, p in enumerate(rounded, 1) if p <= rate * rank / len(own)]
+        reported |= {token for token, p in own.items() if p > rate * max([0, *passed]) / len(own)}
+    return reported
 
 
 def plain_spans(text):
@@ -73,10 +141,26 @@ def test_random_tokens_are_reported_and_structured_ones_dismissed(docs):
     assert sum(i >= len(keys) for i in flagged) < 0.02 * len(names)
 
 
-def test_the_battery_gives_the_textbook_p_values(spark):
-    def tail(z):
-        return math.erfc(z / math.sqrt(2)) / 2
+def test_reported_tokens_equal_a_plain_version_of_battery_and_cutoffs(docs):
+    draw = random.Random(11)
+    tokens = {
+        "".join(draw.choices(own.alphabet + own.alphabet[:9] * bias, k=draw.randint(20, 70)))
+        for own in ENCODINGS
+        for bias in (0, 1, 4)
+        for _ in range(30)
+    }
+    rows = list(enumerate([*tokens, *NAMES]))
+    found = secrets.find_secrets(docs(rows)).where("array_contains(spans.kind, 'random')")
+    reported = {rows[row.doc_id][1] for row in found.collect()}
+    assert reported == plain_reported([*tokens, *NAMES])
+    assert 300 < len(reported) < 650 and not reported & set(NAMES)
+
 
+def test_an_empty_table_gives_an_empty_result(docs):
+    assert secrets.find_secrets(docs([])).isEmpty()
+
+
+def test_the_battery_gives_the_textbook_p_values(spark):
     token = "0123456789" * 2
     tests = spark.range(1).select(battery(F.lit(token))).first()[0]
     assert (tests.encoding, tests.length) == ("decimal", 20)
@@ -84,7 +168,7 @@ def test_the_battery_gives_the_textbook_p_values(spark):
     # Of 19 steps, 3 cross the middle, and the centred products sum to 2 * 57.75 - 20.25.
     assert tests.runs == pytest.approx(2 * tail((16 - 3 - 1) / math.sqrt(19)), abs=1e-6)
     assert tests.serial == pytest.approx(2 * tail(95.25 / 8.25 / math.sqrt(19)), abs=1e-6)
-    assert tests.p_value == 4 * tests.runs
+    assert tests.p_value == 6 * tests.runs
 
 
 def test_cutoffs_follow_the_share_of_structured_tokens_in_each_length_band(docs):
