@@ -61,7 +61,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     The result has ``page_id``, ``host``, ``path``, ``rule`` (the URL's own, or null), ``verdict``,
     ``alias_rule`` (the alias's rule that decided, or null) and ``alias_class``. A URL that is null
     or lacks ``://`` has an empty host and path and no aliases, and is allowed. Ids may be null, and
-    other columns are ignored.
+    other columns are ignored. URLs and pages of any length are read whole, and an empty table gives
+    an empty one.
     """
     scratch = Scratch(pages.sparkSession, "url-filter")
     links = page_links(pages).select("url", "target")

@@ -65,7 +65,8 @@ def write_archives(
     Of the pages with equal payloads of ``min_revisit_bytes`` or more, that with the smallest id is
     a response and the others are revisits of it. Which are which is decided on digests alone. Null
     html is an empty payload, a null url is ``about:blank``, a null id comes after all others, and
-    rows equal in all three columns are one record. Other columns are ignored.
+    rows equal in all three columns are one record. A page of any length is written in chunks. Other
+    columns are ignored, and an empty table gives no archive.
 
     The list (``path``, ``n_records``, ``n_bytes``) is also stored as ``manifest`` in ``folder``. A
     file gets its name only once it is complete, and a repeated task writes the same names again.
@@ -103,7 +104,9 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     Every record has one row at least: ``record_id``, ``record_type``, ``url``, ``page_id``,
     ``refers_to``, ``chunk_no``, ``is_last``, ``data``, and ``payload_bytes`` and ``payload_digest``
     (base32 SHA-1) up to the end of that chunk. HTTP headers are not part of a payload. An archive
-    that is cut off, or a payload that contradicts its declared SHA-1, fails the job.
+    that is cut off, or a payload that contradicts its declared SHA-1, fails the job. A path that is
+    listed twice is read once, null paths and other columns are ignored, and an empty table gives an
+    empty one.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
@@ -119,7 +122,7 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
                         rows, held = [], 0
         yield rows
 
-    paths = archives.select("path").where("path IS NOT NULL")
+    paths = archives.select("path").where("path IS NOT NULL").distinct()
     n_tasks = max(1, min(paths.count(), 8 * parallelism(archives.sparkSession)))
     schema = """record_id string, record_type string, url string, page_id long, refers_to string,
         chunk_no long, is_last boolean, payload_bytes long, payload_digest string, data binary"""
@@ -130,10 +133,11 @@ def summarize_records(chunks: DataFrame) -> DataFrame:
     """One row per response or revisit, with the length and digest of its full payload.
 
     A revisit takes them from the response that it refers to, whose page is then ``refers_to``; all
-    three are null if that response is not among the chunks.
+    three are null if that response is not among the chunks. A record that several archives hold
+    counts once.
     """
     ends = chunks.where("is_last AND record_type IN ('response', 'revisit')").drop("data", "url")
-    ends = Scratch(chunks.sparkSession, "warc-summary").store(ends)
+    ends = Scratch(chunks.sparkSession, "warc-summary").store(ends.dropDuplicates(["record_id"]))
     responses = ends.where("record_type = 'response'")
     originals = responses.selectExpr(
         "record_id AS refers_to", "page_id AS original", "payload_bytes", "payload_digest"

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 import struct
 import zlib
 
@@ -17,6 +18,10 @@ from tests.compare import assert_same
 from tests.llm.test_alignment import plain_figures
 from tests.llm.test_quantization import plain_codes
 from tests.llm.test_secrets import plain_spans
+from tests.llm.test_url_filter import plain_rule
+from tests.llm.test_warc import plain_records
+
+WORD = r"[^\W_]+"
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +86,30 @@ def test_vector_codes_equal_a_plain_version_with_null_labels(spark, data_dir, tm
     ]
 
 
+def test_url_verdicts_follow_the_rules(spark, data_dir):
+    expected = []
+    for page_id, url in sorted(by_id(data_dir, "pages", "url").items()):
+        *found, action = plain_rule(url, queries.ALLOWED_URLS, queries.BLOCKED_URLS)
+        expected.append((page_id, *found, action or "allow"))
+    assert sorted(row[:5] for row in queries.url_verdicts(spark, data_dir).collect()) == expected
+
+
+def test_archived_pages_equal_a_plain_version(spark, data_dir):
+    rows = [(page_id, "", html) for page_id, html in by_id(data_dir, "pages", "html").items()]
+    assert sorted(queries.archived_pages(spark, data_dir).collect()) == plain_records(rows)
+
+
+def test_contaminated_documents_include_all_that_quote_an_item(spark, data_dir):
+    items, texts = (
+        {n: f" {' '.join(re.findall(WORD, (text or '').lower()))} " for n, text in own.items()}
+        for own in (by_id(data_dir, table, "text") for table in ("benchmark", "documents"))
+    )
+    quoting = {n for n, text in texts.items() if any(item in text for item in items.values())}
+    rows = queries.contaminated_documents(spark, data_dir).collect()
+    assert {row.doc_id for row in rows if row.similarity == 1} == quoting != set()
+    assert len(rows) == len(texts) > 10 * sum(row.contaminated for row in rows)
+
+
 def test_secret_digests_cover_the_pattern_spans(spark, data_dir):
     texts = by_id(data_dir, "documents", "text")
     for row in queries.secret_spans(spark, data_dir).collect():

@@ -1,9 +1,29 @@
+import random
+import re
+
 import pytest
 
 from barlab.llm import url_filter
 from barlab.llm.queries import ALLOWED_URLS, BLOCKED_URLS
 from barlab.operators.frames import InvalidInput
-from tests.llm.texts import bag
+from tests.llm.texts import bag, components_of
+
+REDIRECTS = "url string, target string"
+
+
+def plain_rule(url, allow, block):
+    """The host and path of a URL, and its longest rule and that one's action."""
+    match = re.search(r"://([^/?#]*)([^?#]*)", url or "")
+    host, path = (match[1].encode().lower().decode(), match[2]) if match else ("", "")
+    fitting = [
+        (-len(rule), action, rule)
+        for action, rules in (("allow", allow), ("block", block))
+        for rule in rules
+        for domain, slash, rest in [rule.partition("/")]
+        if f".{host}".endswith(f".{domain}") and path.startswith(slash + rest)
+    ]
+    _, action, rule = min(fitting, default=(0, None, None))
+    return host, path, rule, action
 
 
 def canonical(target):
@@ -51,7 +71,7 @@ def test_blocks_reach_aliases_unless_an_allow_does(spark, pages, frame):
     ]
     hops = [("http://short.test/", "http://hop.test/"), ("http://hop.test/", rows[1][1])]
     hops += [(None, "")]
-    judged = url_filter.judge_urls(pages(rows), rules, frame("url string, target string", hops))
+    judged = url_filter.judge_urls(pages(rows), rules, frame(REDIRECTS, hops))
     assert {row.page_id: (row.verdict, row.alias_rule) for row in judged.collect()} == {
         **dict.fromkeys((1, 2, 3, 9), ("block", "bad.test/")),
         **dict.fromkeys((4, 7, 8, 10, 11), ("allow", None)),
@@ -60,6 +80,31 @@ def test_blocks_reach_aliases_unless_an_allow_does(spark, pages, frame):
     }
 
 
+def test_random_rules_and_aliases_equal_a_plain_version(spark, pages, frame):
+    draw, hosts = random.Random(2), ["a.test", "x.a.test", "xa.test", "b.test", "c.test", "d.test"]
+
+    def address(depth):
+        return f"{draw.choice(hosts)}/{''.join(draw.choices('ab/', k=depth))}"
+
+    allow, block = ([address(draw.randint(2, 3)) for _ in range(n)] for n in (4, 10))
+    urls = sorted({f"http://{address(4)}" for _ in range(300)})
+    named = dict(draw.sample(urls, 2) for _ in range(60))
+    hops = [tuple(draw.sample(urls, 2)) for _ in range(60)]
+    rows = [(n, url, canonical(named.get(url, ""))) for n, url in enumerate(urls)]
+    long_page = urls.index(min(named))
+    rows[long_page] = *rows[long_page][:2], "<p>filler</p>" * 800_000 + rows[long_page][2]
+
+    own = {url: plain_rule(url, allow, block) for url in urls}
+    classes, expected = components_of(urls, [*named.items(), *hops]), []
+    for n, url in enumerate(urls):
+        actions = {own[alias][3] for alias in urls if classes[alias] == classes[url]} - {None}
+        expected.append((n, *own[url][:3], own[url][3] or min(actions, default="allow")))
+    rules, redirects = url_filter.rule_table(spark, allow, block), frame(REDIRECTS, hops)
+    judged = url_filter.judge_urls(pages(rows), rules, redirects)
+    assert sorted(row[:5] for row in judged.collect()) == expected
+    assert sum(row[3:] == (None, "block") for row in expected) > 5
+
+
 def test_empty_tables_pass_and_unknown_actions_are_refused(spark, pages, frame):
     assert url_filter.judge_urls(pages([]), url_filter.rule_table(spark, [], [])).count() == 0
     rules = frame("host string, path string, action string", [("org", "/", "maybe")])

@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import io
+import random
 import tracemalloc
 from collections import defaultdict
 from pathlib import Path
@@ -18,6 +19,16 @@ def digest(payload):
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def plain_records(rows):
+    first, records = {}, []
+    for page_id, _, html in sorted(rows):
+        payload = (html or "").encode()
+        original = first.setdefault(payload, page_id)
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        records.append((page_id, len(payload), digest(payload), *kind))
+    return records
+
+
 def record(block, **fields):
     named = {"WARC-Type": "response", "WARC-Record-ID": "<urn:x>", "Content-Length": len(block)}
     lines = "".join(f"{name}: {value}\r\n" for name, value in (named | fields).items())
@@ -106,3 +117,13 @@ def test_a_huge_record_is_read_in_little_memory():
 def test_a_damaged_archive_is_refused(content):
     with pytest.raises(InvalidInput):
         list(warc.parse_chunks(io.BytesIO(content), 4))
+
+
+def test_random_pages_in_archives_listed_twice_equal_a_plain_version(pages, output):
+    draw = random.Random(8)
+    payloads = [None, "", *(prose(draw.randrange(60), n) for n in range(30)), "é" * 5_000_000]
+    ids = draw.sample(range(-99, 999), 2 * len(payloads))
+    rows = [(n, "u", html) for n, html in zip(ids, payloads + draw.choices(payloads, k=33))]
+    archives = warc.write_archives(pages(rows), output, chunk_bytes=50_000)
+    records = warc.summarize_records(warc.read_chunks(archives.union(archives), 70_000))
+    assert sorted(records.drop("record_id").collect()) == plain_records(rows)
