@@ -1,8 +1,9 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
-Each stage takes ``(spark, docs, data_dir)`` and works on everything that the stage before it kept.
-All but the last return the columns that they were given, extra ones included, and an empty table
-passes through as an empty table. ``data_dir`` holds ``documents``, ``labels`` and ``benchmark``.
+Each stage takes ``(spark, docs, data_dir)`` and works on everything that the stage before it kept,
+and on the whole of each text however long it is. All but the last return the columns that they were
+given, extra ones included, and an empty table passes through as an empty table. ``data_dir`` holds
+``documents``, ``labels`` and ``benchmark``.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
@@ -10,22 +11,31 @@ passes through as an empty table. ``data_dir`` holds ``documents``, ``labels`` a
 from __future__ import annotations
 
 import argparse
+import hashlib
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlab.llm import decontamination, minhash, secrets, toxicity
-from barlab.llm.queries import read, round_trip, standard_vocabulary
+from barlab.llm.queries import TOKENIZER_FILE, read, round_trip, standard_vocabulary, tokenizer_path
 from barlab.session import build_session
 from barlab.sources.workspace import Workspace, scratch_folder
 
+TRAINING = toxicity.Training()
+NEAR_DUPLICATES = minhash.MinHash()
+MATCHING = decontamination.Matching()
+SCANNING = {"false_discovery_rate": 0.01, "min_length": 20}
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a model of the labelled documents rejects.
 
     Null and empty texts score as harmless ones do, and without any label every row stays.
     """
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, read(spark, data_dir, "labels")))
+    model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels"), TRAINING)
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,17 +43,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Repeated rows shrink to one. Rows without an id or without words stay.
     """
-    return minhash.drop_near_duplicates(docs)
+    return minhash.drop_near_duplicates(docs, NEAR_DUPLICATES)
+
 
+def drop_contaminated(
+    spark: SparkSession, docs: DataFrame, data_dir: str, reports: Workspace | None = None
+) -> DataFrame:
+    """Drop the rows that hold a benchmark item, whatever their ids. Null and empty texts stay.
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the rows that hold a benchmark item, whatever their ids. Null and empty texts stay."""
-    return decontamination.drop_contaminated(docs, read(spark, data_dir, "benchmark"))
+    How many documents each item cost is written to ``reports``, as ``dropped_by_item``.
+    """
+    matches = decontamination.find_matches(docs, read(spark, data_dir, "benchmark"), MATCHING)
+    if reports:
+        reports.write("dropped_by_item", decontamination.documents_by_item(matches))
+    return decontamination.drop_matched(docs, matches)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask secrets and count ``n_chars`` anew. Every row stays, and a null text stays null."""
-    redacted = secrets.redact_secrets(docs)
+    redacted = secrets.redact_secrets(docs, secrets.SecretScanner.calibrate(docs, **SCANNING))
     if "n_chars" not in docs.columns:
         return redacted
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -71,12 +89,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the documents in ``sf_dir``, storing each result as Parquet.
 
     They go to ``output``, by default a new shared folder. Started again with the same ``output``,
-    the run resumes after the last stage that was stored in full.
+    the run resumes after the last stage that was stored in full. A folder that was begun with
+    another input, tokenizer or settings is refused.
     """
     workspace = Workspace(spark, output or scratch_folder(spark, "corpus"))
-    workspace.bind_to(sf_dir, [name for name, _ in STAGES])
+    tokenizer = hashlib.sha256(Path(tokenizer_path(TOKENIZER_FILE)).read_bytes()).hexdigest()
+    settings = TRAINING, toxicity.REJECT_AT, NEAR_DUPLICATES, MATCHING, SCANNING, tokenizer
+    workspace.bind_to(sf_dir, [name for name, _ in STAGES], *settings)
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        stage = partial(stage, reports=workspace) if stage is drop_contaminated else stage
         done = workspace.has(name)
         docs = workspace.read(name) if done else workspace.write(name, stage(spark, docs, sf_dir))
     return docs

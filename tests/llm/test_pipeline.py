@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from barlab.llm.decontamination import Matching
 from tests.llm.test_secrets import KEY
 from tests.llm.test_toxicity import insulting
 from tests.llm.texts import bag, edited, prose
@@ -26,18 +27,23 @@ def test_each_stage_takes_effect_and_a_finished_run_resumes(spark, data_dir, out
     labelled = {n: insulting(n) if n % 5 == 0 else prose(120, n) for n in range(150)}
     others = {201: text, 202: text, 203: edited(text, 9), 204: f"{prose(99, 204)} {item}"}
     others |= {205: f"key {KEY} here", 206: None, 207: "", None: "no id", 208: insulting(208)}
+    others |= {209: f"{prose(5_000, 'ten megabytes')} " * 280}
     rows = [(n, text, len(text or "")) for n, text in (labelled | others).items()]
     folder = data_dir([*rows, rows[1]], [(n, int(n % 5 == 0)) for n in labelled], [(1, item)])
 
     tokens = corpus_pipeline.run(spark, folder, output)
-    survivors = [*(n for n in labelled if n % 5), 201, 205, 206, 207, None]
+    survivors = [*(n for n in labelled if n % 5), 201, 205, 206, 207, 209, None]
     assert bag(tokens, "doc_id") == {(n,): 1 for n in survivors}
     scanned = spark.read.parquet(f"{output}/secret_scan")
     assert scanned.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes
     assert bag(scanned.where("doc_id = 205"), "text", "n_chars") == {("key [SECRET] here", 17): 1}
+    assert bag(spark.read.parquet(f"{output}/dropped_by_item")) == {(1, 1, 30): 1}
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
     assert bag(corpus_pipeline.run(spark, folder, output)) == bag(tokens)
+    monkeypatch.setattr(corpus_pipeline, "MATCHING", Matching(radius=3))
+    with pytest.raises(FileExistsError, match="other settings"):
+        corpus_pipeline.run(spark, folder, output)
 
 
 def test_empty_tables_pass_through_all_stages(spark, data_dir):
