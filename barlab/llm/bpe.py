@@ -13,7 +13,9 @@ from __future__ import annotations
 import json
 import math
 import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +23,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tokenizers
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from barlab.llm.arrays import offsets_of, ranges
@@ -33,9 +34,10 @@ from barlab.llm.words import Words, join_words, slabs
 _WORD_END_SHIFT = 0x200
 _LATIN = r"^[!-~\x{A1}-\x{24F}]+$"
 _SHARING_BYTES = 16 << 20
-_SLAB_BYTES = 2 << 20
-_TRIE_WORDS = 20_000
-_REMEMBERED_PAIRS = 300_000
+_SLAB_BYTES = 512 << 10
+_TRIE_WORDS = 10_000
+# About 25 MB.
+_REMEMBERED_PAIRS = 1 << 17
 
 # The steps of a tokenizer file under which each run between white space is encoded on its own.
 _NORMALIZERS = [
@@ -59,15 +61,18 @@ class Vocabulary:
         ids, suffix = model["vocab"], model["end_of_word_suffix"]
         self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         by_id = {number: name for name, number in (ids | self.special_ids).items()}
-        # The last entry is None, and stands for all unknown ids.
-        self.tokens = [by_id.get(number) for number in range(max(by_id) + 2)]
+        # The last entry is null, and stands for all unknown ids.
+        self.tokens = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.large_string())
         self.split_pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.text_steps = json.dumps(
             spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         )
 
-        self._merge_ranks: dict[tuple[int, int], int] = {}
-        self._origins: dict[int, tuple[int, int, int]] = {}
+        # Each merge's rank by its two ids as one number. By id, the merge that made a token, if
+        # any.
+        self._merge_ranks: dict[int, int] = {}
+        unmerged = array("i", [-1]) * len(self.tokens)
+        self._ranks, self._heads, self._tails = unmerged, unmerged[:], unmerged[:]
         reachable = {number for name, number in ids.items() if len(name.removesuffix(suffix)) == 1}
         for rank, merge in enumerate(model["merges"]):
             names = merge.split(" ") if isinstance(merge, str) else merge
@@ -76,14 +81,21 @@ class Vocabulary:
             # halves.
             if {left, right} <= reachable and self.can_adjoin(left, right):
                 reachable.add(merged)
-                self._origins[merged] = rank, left, right
-            self._merge_ranks[left, right] = rank
+                self._ranks[merged], self._heads[merged], self._tails[merged] = rank, left, right
+            self._merge_ranks[left * len(self._ranks) + right] = rank
         self.ids_by_symbols = {
             _mark_end(name.removesuffix(suffix)) if name.endswith(suffix) else name: number
             for name, number in ids.items()
             if number in reachable
         }
 
+    @classmethod
+    def from_fields(cls, fields: dict) -> Vocabulary:
+        """A vocabulary around the ``vars`` of another. Unlike the class, these can be broadcast."""
+        vocabulary = cls.__new__(cls)
+        vars(vocabulary).update(fields)
+        return vocabulary
+
     def can_adjoin(self, left: int, right: int) -> bool:
         """Whether encoding the text of two tokens gives these two tokens.
 
@@ -91,13 +103,12 @@ class Vocabulary:
         had a merge due before the one that took either away. On equal ranks the leftmost is due.
         """
         taken_at = math.inf
-        while self._merge_ranks.get((left, right), math.inf) >= taken_at:
-            left_rank, _, left_tail = self._origins.get(left, (-1, None, None))
-            right_rank, right_head, _ = self._origins.get(right, (-1, None, None))
+        while self._merge_ranks.get(left * len(self._ranks) + right, math.inf) >= taken_at:
+            left_rank, right_rank = self._ranks[left], self._ranks[right]
             if left_rank > right_rank:
-                taken_at, left = left_rank, left_tail
+                taken_at, left = left_rank, self._tails[left]
             elif right_rank >= 0:
-                taken_at, right = right_rank + 1, right_head
+                taken_at, right = right_rank + 1, self._heads[right]
             else:
                 return True
         return False
@@ -115,11 +126,11 @@ def encode(
     ``decoded`` adds the column of that name from ``decode``, without a second Python worker per
     task.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
-        own = cloudpickle.loads(shared.value)
-        encoder, tokens = _Encoder(own), pa.array(own.tokens, pa.large_string())
+        own = Vocabulary.from_fields(shared.value)
+        encoder, tokens = _Encoder(own), own.tokens
         for sharing in slabs(batches, _SHARING_BYTES):
             parts = list(slabs([sharing], _SLAB_BYTES))
             for slab, ids in zip(parts, encoder.encode([slab["text"] for slab in parts])):
@@ -146,9 +157,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     kind = dict(encoded.select("ids").dtypes)["ids"]
 
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
-        tokens = pa.array(shared.value, pa.large_string())
         for slab in slabs(batches, _SLAB_BYTES, "ids"):
-            decoded = _decoded(tokens, *_unpacked(slab["ids"]))
+            decoded = _decoded(shared.value, *_unpacked(slab["ids"]))
             yield {"doc_id": slab["doc_id"], "ids": slab["ids"], "decoded": decoded}
 
     rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "ids")
@@ -221,19 +231,6 @@ def _build_trie(words: Iterable[str]) -> dict:
     return root
 
 
-class _Memo(dict):
-    """A bounded number of a function's results, by the tuple of its arguments."""
-
-    def __init__(self, compute: Callable) -> None:
-        self._compute = compute
-
-    def __missing__(self, arguments: tuple):
-        if len(self) >= _REMEMBERED_PAIRS:
-            self.clear()
-        result = self[arguments] = self._compute(*arguments)
-        return result
-
-
 class _Encoder:
     """One task's encoder. It works on distinct values at each step: runs, and then their words."""
 
@@ -246,7 +243,7 @@ class _Encoder:
         steps = tokenizers.Tokenizer.from_str(vocabulary.text_steps)
         self._normalize = steps.normalizer.normalize_str
         self._split, self._to_symbols = (steps.pre_tokenizer[at].pre_tokenize_str for at in (0, 1))
-        self._can_adjoin = _Memo(vocabulary.can_adjoin)
+        self._can_adjoin = lru_cache(_REMEMBERED_PAIRS)(vocabulary.can_adjoin)
 
     def encode(self, parts: Sequence[pa.Array]) -> Iterator[pa.Array]:
         """For each array of texts, the packed ids of each text."""
@@ -308,7 +305,7 @@ class _Encoder:
                 tail = tail[1 - self._longest :] + symbol
                 for start in range(end - 1, end - len(tail) - 1, -1):
                     token = ids.get(tail[start - end :])
-                    if token is not None and (not start or can_adjoin[states[start - 1][0], token]):
+                    if token is not None and (not start or can_adjoin(states[start - 1][0], token)):
                         break
                 else:
                     raise ValueError("the tokenizer lacks a byte, or its merges are out of order")

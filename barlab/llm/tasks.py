@@ -1,12 +1,18 @@
-"""Running Arrow functions in Spark tasks, with results conformed to a declared schema."""
+"""Running Arrow functions in Spark tasks, with results conformed to a declared schema.
+
+A Python worker has a budget of about 300 MB, beside what its longest text takes. So it is sent
+batches of a few MB, and gives back its free memory when a task begins and ends.
+"""
 
 from __future__ import annotations
 
+import ctypes
 import math
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,10 +22,23 @@ from barlab.session import parallelism
 # What a task function yields: columns by name, or a list of rows with values in schema order.
 Output = Mapping[str, Sequence] | list[tuple]
 
+BATCH_BYTES = 2 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GROUPS_PER_TASK = 32
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Executor and worker both hold each batch several times over, outside Spark's accounting.
+
+    Results are lazy, so the setting has to stay. A session's own choice is left as it is.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def _conformer(rows: DataFrame, schema: str) -> Callable[[Output], pa.RecordBatch]:
+    _bound_batches(rows.sparkSession)
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     fields = to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large)
 
@@ -31,10 +50,18 @@ def _conformer(rows: DataFrame, schema: str) -> Callable[[Output], pa.RecordBatc
     return conform
 
 
-def _then_release(results: Iterator) -> Iterator:
-    """Workers outlive their task, and Arrow would keep the task's peak memory for reuse."""
-    yield from results
+def _release_memory() -> None:
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def _frugally(results: Iterator) -> Iterator:
+    """Workers outlive their task, and Arrow and NumPy would each keep their own peak for reuse."""
+    _release_memory()
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield from results
+    _release_memory()
 
 
 def map_batches(
@@ -42,7 +69,7 @@ def map_batches(
 ) -> DataFrame:
     """Stream each partition through ``compute``."""
     conform = _conformer(rows, schema)
-    return rows.mapInArrow(lambda batches: _then_release(map(conform, compute(batches))), schema)
+    return rows.mapInArrow(lambda batches: _frugally(map(conform, compute(batches))), schema)
 
 
 def deal(rows: DataFrame, number: str, n_groups: int) -> DataFrame:
@@ -72,7 +99,8 @@ def map_texts(
 
     def run(arrays):
         batches = (pa.record_batch({"text": array}) for array in arrays)
-        return _then_release(map(pa.array, compute(batches)))
+        return _frugally(map(pa.array, compute(batches)))
 
+    _bound_batches(SparkSession.active())
     run.__annotations__ = dict.fromkeys(("arrays", "return"), Iterator[pa.Array])
     return F.arrow_udf(run, kind)(texts)
