@@ -48,16 +48,23 @@ class SuffixOrder:
         Evenly spaced sample suffixes part the buckets, so even equal beginnings are split up.
         """
         stride = math.ceil(bucket_size * len(COVER) / PERIOD)
-        heads = self._word(positions)
-        for splitter in self._sample[stride::stride]:
-            below = heads < self._word(splitter)
-            level = np.flatnonzero(heads == self._word(splitter))
-            below[level] = self._precede(positions[level], splitter)
-            if below.any():
-                yield self._sort(positions[below])
-                positions, heads = positions[~below], heads[~below]
-        if len(positions):
-            yield self._sort(positions)
+        splitters = self._sample[stride::stride]
+        numbers = np.zeros(len(positions), np.min_scalar_type(len(splitters)))
+        for first in range(0, len(positions), bucket_size):
+            some = slice(first, first + bucket_size)
+            numbers[some] = self._bucket_numbers(positions[some], splitters)
+        for number in np.flatnonzero(np.bincount(numbers)).tolist():
+            yield self._sort(positions[np.flatnonzero(numbers == number)])
+
+    def _bucket_numbers(self, positions: np.ndarray, splitters: np.ndarray) -> np.ndarray:
+        """Binary search among the splitters: by eight bytes, and by all where those are equal."""
+        heads, marks = self._word(positions), self._word(splitters)
+        low, high = np.searchsorted(marks, heads), np.searchsorted(marks, heads, "right")
+        while len(unsure := np.flatnonzero(low < high)):
+            middle = (low[unsure] + high[unsure]) // 2
+            below = self._precede(positions[unsure], splitters[middle])
+            high[unsure[below]], low[unsure[~below]] = middle[below], middle[~below] + 1
+        return low
 
     def _word(self, positions: np.ndarray) -> np.ndarray:
         return self._eight_bytes[positions].astype(np.uint64)
@@ -70,11 +77,11 @@ class SuffixOrder:
             - self._ranks[other_periods * len(COVER) + _REACHED[other, own]]
         )
 
-    def _precede(self, positions: np.ndarray, other: int) -> np.ndarray:
-        precede = self._by_ranks(positions, other) < 0
+    def _precede(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        precede = self._by_ranks(ones, others) < 0
         for offset in reversed(_PREFIX_OFFSETS):
-            words, word = self._word(positions + offset), self._word(other + offset)
-            precede = np.where(words == word, precede, words < word)
+            own, other = self._word(ones + offset), self._word(others + offset)
+            precede = np.where(own == other, precede, own < other)
         return precede
 
     def _by_prefix(self, positions: np.ndarray) -> _Ties:

@@ -110,7 +110,7 @@ def _seeds(text: Bytes, width: int) -> Runs:
     keys, starts = map(np.concatenate, zip(*runs))
 
     # A run also ends with its text's last window, and the next text opens a new one.
-    cuts = np.union1d(starts, text.bounds[:-1][text.counts >= width])
+    cuts = np.sort(np.append(starts, text.bounds[:-1][text.counts >= width]))
     stops = text.bounds[text.text_of(cuts) + 1] - width + 1
     counts = np.minimum(np.diff(cuts, append=len(text)), stops - cuts)
     cuts, counts = cuts[counts > 0], counts[counts > 0]
