@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 
 from barlab.functions.values import array
 from barlab.llm.arrays import offsets_of
-from barlab.llm.joins import lookup
 from barlab.operators.frames import derive
+from barlab.operators.skew import with_lanes
 
 N_BLOCKS = 3
 
@@ -25,6 +25,7 @@ _BLOCK_MASK = (1 << _BLOCK_BITS) - 1
 # Short words are the frequent ones, and get one vote in a fingerprint where others get three.
 _SHORT_WORD_BYTES = 3
 _MOST_VOTES = 3
+_PROBES_PER_LANE = 1024
 
 
 class SimHashes:
@@ -76,5 +77,7 @@ def hamming_index(stored: DataFrame, radius: int) -> DataFrame:
 
 def search(probes: DataFrame, index: DataFrame, radius: int, spread_by: str) -> DataFrame:
     """Join ``probes``, of a ``fingerprint`` and a ``key`` of it, to all within the radius."""
-    joined = lookup(probes, index, ["key"], spread_by, "inner")
+    probes, index = with_lanes(probes, index, ["key"], spread_by, _PROBES_PER_LANE)
+    # Spark sizes the index by its rows before their variants, and would broadcast a huge one.
+    joined = probes.join(index.hint("merge"), ["key", "lane"]).drop("lane")
     return joined.where(f"bit_count(fingerprint ^ stored) <= {radius}")

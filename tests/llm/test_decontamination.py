@@ -10,6 +10,7 @@ from barlab.llm.decontamination import best_window
 from barlab.llm.simhash import SimHashes
 from barlab.llm.words import Words
 from tests.llm.texts import bag, edited, prose
+from tests.test_scale import plan_of
 
 ITEMS = {size: prose(size, f"item {size}") for size in (3, 8, 13, 20, 37, 59, 100, 400)}
 
@@ -162,6 +163,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radiu
     index = simhash.hamming_index(spark.createDataFrame(listed), radius)
     found = simhash.search(spark.createDataFrame(pa.table(probes)), index, radius, "query")
     assert set(bag(found, "query", "item")) == set(zip(*expected))
+    assert "SortMergeJoin [key" in plan_of(found)
 
 
 def test_shingles_weigh_by_length_and_count():
