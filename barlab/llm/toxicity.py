@@ -140,14 +140,21 @@ def _features(texts: pa.Array, *both: zstandard.ZstdCompressor) -> np.ndarray:
     for first in range(0, len(starts), _WINDOWS_AT_ONCE):
         some = slice(first, first + _WINDOWS_AT_ONCE)
         padded = following[starts[some]] * (np.arange(PADDED_BYTES) < lengths[some, None])
-        windows = padded.view(f"V{PADDED_BYTES}").ravel().tolist()
-        toxic, ordinary = (np.fromiter(map(len, map(own.compress, windows)), int) for own in both)
+        toxic, ordinary = (_compressed_lengths(padded, compressor) for compressor in both)
         savings[some] = ordinary - toxic
     counts = np.array([np.bincount(owners[savings >= t], minlength=len(texts)) for t in THRESHOLDS])
     densities = 25 * counts / (n_windows + 25)
     return np.vstack([np.ones(len(texts)), np.log1p(counts), np.log1p(densities)]).T
 
 
+def _compressed_lengths(windows: np.ndarray, compressor: zstandard.ZstdCompressor) -> np.ndarray:
+    """The length of each row of bytes when it is compressed by itself."""
+    segments = np.full((len(windows), 2), PADDED_BYTES, np.uint64)
+    segments[:, 0] *= np.arange(len(windows), dtype=np.uint64)
+    rows = zstandard.BufferWithSegments(windows.tobytes(), segments.tobytes())
+    return np.fromiter(map(len, compressor.multi_compress_to_buffer(rows)), np.int64)
+
+
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """One row for each chosen id, with its normalized ``text`` and a ``sketch`` of that."""
 
