@@ -12,7 +12,7 @@ one class of aliases. A URL is judged:
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -185,12 +185,28 @@ def _own_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     if n_invalid:
         raise InvalidInput("the action of a rule must be allow or block")
 
+    def join(many: DataFrame, one: DataFrame, *keys: str) -> DataFrame:
+        if n_bytes <= MAX_BROADCAST_RULE_BYTES:
+            return many.join(F.broadcast(one), list(keys))
+        return lookup(many, one, keys, "row", "inner")
+
+    actions = aggregate(rules, ["domain", "prefix"], action="min(action)")
+    fitting = join(_possible_rules(urls, rules, depth, join), actions, "domain", "prefix")
+    named = derive(fitting, rule="domain || prefix")
+    best = aggregate(named, ["row"], best="min(struct(-length(rule), action, rule))")
+    return best.select("row", "best.rule", "best.action")
+
+
+def _possible_rules(
+    urls: DataFrame, rules: DataFrame, depth: int, join: Callable[..., DataFrame]
+) -> DataFrame:
+    """Each ``domain`` and ``prefix`` under which a rule for the URL in ``row`` could be listed.
+
+    A path is cut once at each length that its domain's rules have. The work for a URL so follows
+    its own length, even where its host has millions of rules.
+    """
     suffixes = f"transform(sequence(1, {depth}), n -> substring_index(host, '.', -n))"
     domains = urls.selectExpr("row", "path", f"explode(array_distinct({suffixes})) AS domain")
-    if n_bytes <= MAX_BROADCAST_RULE_BYTES:
-        candidates = domains.join(F.broadcast(rules), "domain")
-    else:
-        candidates = lookup(domains, rules, ["domain"], "row", "inner")
-    fitting = derive(candidates.where("startswith(path, prefix)"), rule="domain || prefix")
-    best = aggregate(fitting, ["row"], best="min(struct(-length(rule), action, rule))")
-    return best.select("row", "best.rule", "best.action")
+    lengths = aggregate(rules, ["domain"], lengths="collect_set(length(prefix))")
+    cuts = "explode(transform(filter(lengths, n -> n <= length(path)), n -> left(path, n)))"
+    return join(domains, lengths, "domain").selectExpr("row", "domain", f"{cuts} AS prefix")

@@ -105,6 +105,25 @@ def test_random_rules_and_aliases_equal_a_plain_version(spark, pages, frame):
     assert sum(row[3:] == (None, "block") for row in expected) > 5
 
 
+def test_a_url_does_not_meet_all_rules_of_its_host(spark, pages, monkeypatch):
+    allow = ["forum.test", "forum.test/t/12", "forum.test/t/12", "forum.test/\U0001d11e"]
+    block = ["forum.test/\U0001d11e\u00e9", *(f"forum.test/t/{n}" for n in range(0, 30_000, 3))]
+    paths = ["", "/t", "/\U0001d11e", "/\U0001d11e\u00e9/", "/t/12"]
+    paths += [f"/t/{n}" for n in range(0, 30_000, 701)]
+    urls = [f"http://www.forum.test{path}" for path in paths]
+    possible, tried = url_filter._possible_rules, []
+    monkeypatch.setattr(
+        url_filter, "_possible_rules", lambda *given: tried.append(possible(*given)) or tried[-1]
+    )
+    monkeypatch.setattr(url_filter.Scratch, "discard", lambda *given: None)
+
+    rows = [(n, url, None) for n, url in enumerate(urls)]
+    judged = url_filter.judge_urls(pages(rows), url_filter.rule_table(spark, allow, block))
+    expected = [(n, *plain_rule(url, allow, block)) for n, url in enumerate(urls)]
+    assert sorted(row[:5] for row in judged.collect()) == expected
+    assert tried[0].count() <= sum(len(path) + 1 for path in paths)
+
+
 def test_empty_tables_pass_and_unknown_actions_are_refused(spark, pages, frame):
     assert url_filter.judge_urls(pages([]), url_filter.rule_table(spark, [], [])).count() == 0
     rules = frame("host string, path string, action string", [("org", "/", "maybe")])
