@@ -2,8 +2,9 @@
 
 A symbol carries one small row: the versions of its last few days, which are still open to change,
 as many settled closes before them as its job looks back, and the smoothed state of all earlier
-ones. New bars, and new versions of open days, need nothing else. Only a symbol that gets an older
-day is replayed, from a log of all closes, so a correction of any age still takes full effect.
+ones. New bars, and new versions of open days, need nothing else. A version of an older day is
+compared with a log of all closes. Only if it changes that day's close is its symbol replayed from
+the log, so a correction of any age takes full effect, and a resend costs just the comparison.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ OPEN_DAYS = 10
 
 # One version of a day. Its close is null if it is unusable.
 _VERSION = "trade_date date, loaded_at timestamp_ntz, bar_id bigint, close_price double"
+# A version is ``restated`` if it came for a settled day and left its close as it was.
+_LOGGED = f"symbol string, {_VERSION}, restated boolean"
 _CARRIED = f"""symbol string, settled_through date, smoothed {SMOOTHED},
     lead_in array<struct<trade_date date, close_price double>>, open array<struct<{_VERSION}>>"""
 
@@ -38,25 +41,46 @@ class Histories:
 
     def __init__(self, workspace: Workspace, lead_in: str, study: Study) -> None:
         self.lead_in, self.study = lead_in, study
-        self.closes = KeyedTable(workspace, "closes", f"symbol string, {_VERSION}", DAY, VERSION)
+        self.closes = KeyedTable(workspace, "closes", _LOGGED, DAY, VERSION)
         self.carried = KeyedTable(workspace, "carried", _CARRIED, ["symbol"])
 
     @contextmanager
     def advance(self, loads: DataFrame, number: int) -> Iterator[DataFrame]:
-        """Take in a batch, and give one row for each of its symbols.
+        """Take in a batch, and give one row for each symbol whose history it may have changed.
 
         ``bars`` is the end of the symbol's history, and ``smoothed`` the state before those bars.
         No bar up to ``unchanged_through`` has changed. Both are null where ``bars`` is all of it.
         Taking in the same batch again, after a stop, gives rows that are just as valid.
         """
-        self.closes.commit(latest(close_versions(loads), DAY, VERSION), number)
-        arrived = self.closes.last_changes()
-        carried = self.carried.read(symbol_filter(arrived))
+        with cached(latest(close_versions(loads), DAY, VERSION)) as versions:
+            carried = self.carried.read(symbol_filter(versions))
+            self.closes.commit(self._without_resends(versions, carried), number)
+        arrived = self.closes.last_changes().where("restated IS NOT TRUE")
         known = _by_symbol(arrived).join(carried, "symbol", "left")
         with cached(known), cached(self._histories(known)) as histories:
             self.carried.commit(self._carry(histories), number)
             yield histories.select("symbol", "unchanged_through", "smoothed", "bars")
 
+    def _without_resends(self, versions: DataFrame, carried: DataFrame) -> DataFrame:
+        """The versions to log: all but those of settled days that are no newer than the log's.
+
+        A restated one stays, since it has to outrank older versions that are still on their way.
+        """
+        old_days = versions.join(carried, "symbol").where("trade_date <= settled_through")
+        old_days = old_days.select(*DAY)
+        span = old_days.selectExpr("string(min(trade_date))", "string(max(trade_date))").first()
+        if span[0] is None:
+            return derive(versions, restated="false")
+        of_symbols = symbol_filter(old_days)
+        in_span = f"trade_date BETWEEN DATE '{span[0]}' AND DATE '{span[1]}'"
+        version = f"struct({', '.join(VERSION)})"
+        logged = self.closes.read(
+            lambda log: of_symbols(log.where(in_span)).join(old_days, DAY, "left_semi")
+        ).selectExpr(*DAY, f"{version} AS old_version", "close_price AS old_close")
+        compared = versions.join(logged, DAY, "left")
+        newer = compared.where(f"old_version IS NULL OR {version} > old_version")
+        return derive(newer, restated="old_version IS NOT NULL AND close_price <=> old_close")
+
     def _histories(self, known: DataFrame) -> DataFrame:
         reaches_back = "coalesce(versions[0].trade_date <= settled_through, false)"
         extended = derive(

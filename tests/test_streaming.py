@@ -1,6 +1,6 @@
 """Corrections, batch boundaries and restarts. Whole replays are checked with the definitions."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from math import nan
 from unittest.mock import patch
 
@@ -132,6 +132,23 @@ def test_a_larger_table_is_replayed_in_more_periods(spark, bars_of, tmp_path, ou
     assert trading.table.next_number() == 4
 
 
+def test_resent_and_restated_days_replay_nothing(spark, table, output):
+    histories = Histories(Workspace(spark, output), "5", STUDY)
+    rows = history("A", range(1, 41))
+    held_back = rows.pop(7)
+
+    def advance(number, rows):
+        with histories.advance(table("daily_bars", rows), number) as changed:
+            return {row.symbol: [bar.close_price for bar in row.bars] for row in changed.collect()}
+
+    advance(0, rows)
+    restated = load("A", day(2), 3.0, loaded_at=LATER + timedelta(hours=1))
+    assert advance(1, [*rows[:20], restated]) == {}
+    assert tuples(histories.closes.last_changes(), "trade_date", "restated") == [(day(2), True)]
+    outranked = load("A", day(2), 99.0, loaded_at=LATER)
+    assert advance(2, [outranked, held_back]) == {"A": list(range(1, 41))}
+
+
 def test_only_a_correction_of_a_settled_day_replays_a_history(spark, table, output):
     histories, closes = Histories(Workspace(spark, output), "5", STUDY), walk(100, 1)
 
@@ -159,7 +176,10 @@ def test_carried_state_and_a_stop_give_what_one_batch_gives(
     feed(job, rows[:150])
     with stopped_at(job.name):
         feed(job, rows[150:270])
-    result = feed(kind(spark, job.workspace.root, *fixed), [*rows[270:], removal])
+    restarted = kind(spark, job.workspace.root, *fixed)
+    feed(restarted, [*rows[270:], removal])
+    result = feed(restarted, rows[:100])
+    assert restarted.table.last_changes().isEmpty()
     at_once.apply(table("daily_bars", [*rows, removal]), 0)
     assert not result.isEmpty()
     assert_same(result, at_once.result())
