@@ -86,7 +86,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     )
     classes = connected_components(links.select(_address("url"), _address("target")))
     classed = with_component(urls, classes, "address", "row")
-    ruled = scratch.store(classed.join(_own_rules(urls, rules), "row", "left"))
+    # The matches grow with the URLs, so Spark must not broadcast them.
+    ruled = scratch.store(classed.join(_own_rules(urls, rules).hint("merge"), "row", "left"))
     scratch.discard(links, urls)
 
     # "allow" sorts before "block", which gives it precedence.
