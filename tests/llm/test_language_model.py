@@ -102,6 +102,20 @@ def test_chances_after_a_context_sum_to_one(fitted):
         assert total == pytest.approx(1)
 
 
+def test_a_text_of_ten_megabytes_is_counted_and_scored_to_its_end(docs):
+    words = [f"word{n:012d}" for n in random.Random(1).choices(range(500), k=600_000)] + ["last"]
+    rows = [(1, " ".join(words)), (2, "last unseen")]
+    scored = language_model.score_texts(docs(rows), F.col("doc_id") == 1)
+    long, short = sorted(scored.collect())
+    counts = Counter([*words, END])
+    total = counts.total()
+    assert long[:5] == (1, False, total, total, total)
+    assert short[:5] == (2, True, 3, 2, total)
+    base = sum(n * math.log10((n + 1) / (total + len(counts) + 1)) for n in counts.values())
+    assert long.base_score == pytest.approx(base, rel=1e-9)
+    assert base < long.score < 0
+
+
 def test_without_training_text_or_rows(docs):
     scored = language_model.score_texts(docs([(1, "a b")]), F.lit(False), order=1)
     assert bag(scored) == {(1, True, 3, 0, 0, 0.0, 0.0, 1.0): 1}
