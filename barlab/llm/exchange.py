@@ -26,7 +26,6 @@ from barlab.llm.arrays import bucket_slices, mix, offsets_of, pack, run_starts,
 from barlab.llm.scratch import Scratch
 from barlab.llm.tasks import Output, deal, map_groups
 from barlab.operators.frames import derive
-from barlab.session import parallelism
 
 FAN_OUT = 256
 KEYS_PER_NODE = 1_000_000
@@ -60,9 +59,13 @@ class Exchange:
         combine: Callable[..., Columns] = sums,
         keys_per_node: int | None = None,
     ) -> Exchange:
-        """The fewest hops, of the least fan-out, for about that many posted keys."""
+        """The fewest hops, of the least fan-out, for about that many posted keys.
+
+        Few keys get a node per core. The session's shuffle partitions play no part: they suit its
+        largest table, and every further node would cost a task, a file and a row from each sender.
+        """
         n_nodes = math.ceil(n_keys / (keys_per_node or KEYS_PER_NODE))
-        n_nodes = max(n_nodes, min(parallelism(spark), FAN_OUT))
+        n_nodes = max(n_nodes, min(spark.sparkContext.defaultParallelism, FAN_OUT))
         n_hops = next(hops for hops in count(1) if FAN_OUT**hops >= n_nodes)
         return cls(combine, next(fan for fan in count(1) if fan**n_hops >= n_nodes), n_hops)
 

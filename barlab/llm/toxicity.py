@@ -24,7 +24,7 @@ from barlab.llm.dictionaries import GRAM_BYTES, N_FOLDS, Contrast, Dictionaries,
 from barlab.llm.scratch import Scratch
 from barlab.llm.tasks import Output, map_batches, map_texts
 from barlab.llm.words import Bytes, Words, fold, join_words, slabs
-from barlab.operators.frames import aggregate, spread
+from barlab.operators.frames import aggregate
 
 REJECT_AT = 0.7
 
@@ -156,7 +156,10 @@ def _compressed_lengths(windows: np.ndarray, compressor: zstandard.ZstdCompresso
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """One row for each chosen id, with its normalized ``text`` and a ``sketch`` of that."""
+    """One row for each chosen id, with its normalized ``text`` and a ``sketch`` of that.
+
+    The sample is bounded, so it gets no more than a partition per core, whatever the corpus needs.
+    """
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
         for slab in slabs(batches, _SLAB_BYTES):
@@ -172,9 +175,10 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     valid = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
     chosen = aggregate(valid, ["doc_id"], toxic="max(int(toxic))")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    texts = spread(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     single = aggregate(texts, ["doc_id", "toxic"], text="ifnull(make_valid_utf8(max(text)), '')")
     single = single.selectExpr("bigint(doc_id) AS doc_id", "toxic", "text")
+    single = single.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     return map_batches(single, prepare, "doc_id long, toxic int, text string, sketch array<long>")
 
 

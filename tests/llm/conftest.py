@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pytest
@@ -28,6 +28,21 @@ def frame(spark) -> Callable[[str, Iterable[tuple]], DataFrame]:
     return build
 
 
+@pytest.fixture
+def wide_shuffles(spark) -> Iterator[None]:
+    """As many shuffle partitions as suit a large table, and nothing to merge them."""
+    wide = {
+        "spark.sql.shuffle.partitions": 500,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    before = {name: spark.conf.get(name) for name in wide}
+    for name, value in wide.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def docs(frame) -> Callable[[Iterable[tuple]], DataFrame]:
     return lambda rows: frame("doc_id long, text string", rows)

@@ -132,6 +132,13 @@ def test_short_words_are_matched_in_dictionaries_of_any_size(n_toxic, n_ordinary
         assert saving(dictionaries, insult) > 0 > saving(dictionaries, harmless)
 
 
+def test_the_sample_is_whole_in_a_partition_per_core(spark, docs, labels, wide_shuffles):
+    rows = [(n, prose(5, n)) for n in range(600)]
+    sample = toxicity._labelled_sample(docs(rows * 2), labels((n, n % 2) for n in range(600)), 900)
+    assert sample.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert bag(sample.select("doc_id", "toxic")) == {(n, n % 2): 1 for n in range(600)}
+
+
 def test_rejected_rows_go_and_others_stay_as_they_are(docs, model):
     table = docs([(1, insulting(1)), (None, insulting(2)), (2, None), (3, "fine"), (3, "fine")])
     kept = toxicity.drop_toxic(table, model)
