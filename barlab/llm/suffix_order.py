@@ -30,15 +30,15 @@ _STEPS = np.array(
 )
 # For the same two, the number of the sample that the first one reaches, from its period's start.
 _REACHED = np.searchsorted(np.r_[COVER, np.add(COVER, PERIOD)], np.arange(PERIOD)[:, None] + _STEPS)
-_PREFIX_OFFSETS = range(0, PERIOD, 8)
+_PREFIX_WORDS = math.ceil(PERIOD / 8)
 
 
 class SuffixOrder:
-    """The lexicographic order of the suffixes of some bytes."""
+    """The lexicographic order of the suffixes of some bytes, up to a gigabyte of them."""
 
     def __init__(self, data: np.ndarray) -> None:
-        padded = np.concatenate([data, np.zeros(PERIOD + 8, np.uint8)])
-        self._eight_bytes = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,))
+        padded = np.concatenate([data, np.zeros(8 * _PREFIX_WORDS, np.uint8)])
+        self._beginnings = np.ndarray(len(data), f"V{8 * _PREFIX_WORDS}", padded, strides=(1,))
         covered = np.add.outer(np.arange(0, len(data), PERIOD), COVER).ravel()
         self._sample, self._ranks = self._rank(covered[covered < len(data)])
 
@@ -58,7 +58,7 @@ class SuffixOrder:
 
     def _bucket_numbers(self, positions: np.ndarray, splitters: np.ndarray) -> np.ndarray:
         """Binary search among the splitters: by eight bytes, and by all where those are equal."""
-        heads, marks = self._word(positions), self._word(splitters)
+        heads, marks = self._prefixes(positions)[0], self._prefixes(splitters)[0]
         low, high = np.searchsorted(marks, heads), np.searchsorted(marks, heads, "right")
         while len(unsure := np.flatnonzero(low < high)):
             middle = (low[unsure] + high[unsure]) // 2
@@ -66,36 +66,39 @@ class SuffixOrder:
             high[unsure[below]], low[unsure[~below]] = middle[below], middle[~below] + 1
         return low
 
-    def _word(self, positions: np.ndarray) -> np.ndarray:
-        return self._eight_bytes[positions].astype(np.uint64)
+    def _prefixes(self, positions: np.ndarray) -> np.ndarray:
+        """By word and position, a period of bytes as words of eight that compare as bytes do."""
+        words = self._beginnings[positions].view(">u8").reshape(-1, _PREFIX_WORDS)
+        return np.ascontiguousarray(words.T, np.uint64)
 
     def _by_ranks(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         """-1, 0 or 1 for the order of suffixes that agree for a period."""
-        (periods, own), (other_periods, other) = divmod(ones, PERIOD), divmod(others, PERIOD)
+        (samples, own), (other_samples, other) = _periods(ones), _periods(others)
         return np.sign(
-            self._ranks[periods * len(COVER) + _REACHED[own, other]]
-            - self._ranks[other_periods * len(COVER) + _REACHED[other, own]]
+            self._ranks.take(samples + _REACHED.take(own * PERIOD + other))
+            - self._ranks.take(other_samples + _REACHED.take(other * PERIOD + own))
         )
 
     def _precede(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         precede = self._by_ranks(ones, others) < 0
-        for offset in reversed(_PREFIX_OFFSETS):
-            own, other = self._word(ones + offset), self._word(others + offset)
+        for own, other in zip(self._prefixes(ones)[::-1], self._prefixes(others)[::-1]):
             precede = np.where(own == other, precede, own < other)
         return precede
 
     def _by_prefix(self, positions: np.ndarray) -> _Ties:
-        ties = _Ties(positions)
-        for offset in _PREFIX_OFFSETS:
-            ties.refine(self._word(ties.members() + offset))
+        """The places in ``positions``, ordered by the first period of their suffixes."""
+        ties = _Ties(np.arange(len(positions)))
+        for words in self._prefixes(positions):
+            ties.refine(words.take(ties.members()))
         return ties
 
     def _sort(self, positions: np.ndarray) -> np.ndarray:
         """Sort by the first period, and then quicksort all tied groups at once by the ranks."""
         ties, random = self._by_prefix(positions), np.random.default_rng(0)
+        ties.order = positions[ties.order]
         while len(members := ties.members()):
             pivots = members[ties.starts + random.integers(ties.sizes)]
-            ties.refine(self._by_ranks(members, np.repeat(pivots, ties.sizes)))
+            ties.partition(self._by_ranks(members, np.repeat(pivots, ties.sizes)))
         return ties.order
 
     def _rank(self, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,8 +107,6 @@ class SuffixOrder:
         Places beyond the end get ever lower ranks, which puts the shorter of two suffixes first.
         """
         n_samples, ties = len(covered), self._by_prefix(covered)
-        periods, remainders = divmod(ties.order, PERIOD)
-        ties.order = periods * len(COVER) + _REACHED[remainders, remainders]
         ranks = np.arange(n_samples - 1, -n_samples - 2 * len(COVER), -1, dtype=np.int32)
         ranks[ties.order] = np.arange(n_samples)
         reach = len(COVER)
@@ -118,6 +119,12 @@ class SuffixOrder:
         return covered[ties.order], ranks
 
 
+def _periods(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the first sample in each position's period, and its remainder."""
+    periods = positions // PERIOD
+    return periods * len(COVER), positions - periods * PERIOD
+
+
 class _Ties:
     """Items in a partial ``order``, and the groups of ``places`` in it that are still tied."""
 
@@ -147,8 +154,16 @@ class _Ties:
         self._opens[1:] |= keys[1:] != keys[:-1]
         self._keep(self.places, self._opens)
 
+    def partition(self, signs: np.ndarray) -> None:
+        """``refine`` for keys of -1, 0 and 1. Group, key and item then sort as one integer."""
+        parts = np.repeat(3 * np.arange(len(self.starts)) + 1, self.sizes) + signs
+        packed = np.sort(parts << 32 | self.members())
+        self.order[self.places], parts = packed & 0xFFFFFFFF, packed >> 32
+        self._opens[1:] = parts[1:] != parts[:-1]
+        self._keep(self.places, self._opens)
+
     def _keep(self, places: np.ndarray, opens: np.ndarray) -> None:
-        is_tied = ~(opens & np.roll(opens, -1))
-        self.places, self._opens = places[is_tied], opens[is_tied]
+        tied = np.flatnonzero(~(opens & np.roll(opens, -1)))
+        self.places, self._opens = places.take(tied), opens.take(tied)
         self.starts = np.flatnonzero(self._opens)
         self.sizes = np.diff(self.starts, append=len(self.places))

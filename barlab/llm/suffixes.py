@@ -127,21 +127,36 @@ def _route(block: TextBlock, seed_replies: pa.RecordBatch, width: int) -> tuple[
 
 
 def _repeats(texts: pa.Array, doc_ids: np.ndarray, width: int) -> Columns:
-    """In a shard, the ranges of windows that an earlier document also holds."""
+    """In a shard, the ranges of windows that an earlier document also holds.
+
+    Equal excerpts fare alike within the first document that holds them, and alike in all later
+    ones. So only one of either sort enters the suffix array, however often a passage is copied.
+    """
+    kinds = texts.dictionary_encode().indices.to_numpy()
+    is_later = doc_ids > doc_ids[np.unique(kinds, return_index=True)[1]][kinds]
+    _, chosen, stand_ins = np.unique(2 * kinds + is_later, return_index=True, return_inverse=True)
+    owners, starts, ends = _later_windows(texts.take(chosen), doc_ids[chosen], width)
+    firsts, stops = (np.searchsorted(owners, stand_ins, side) for side in ("left", "right"))
+    own = ranges(firsts, stops - firsts)
+    return np.repeat(np.arange(len(texts)), stops - firsts), starts[own], ends[own]
+
+
+def _later_windows(texts: pa.Array, doc_ids: np.ndarray, width: int) -> Columns:
+    """The text, start and end of each range whose windows follow an earlier document's."""
     text = Bytes(texts)
     counts = np.maximum(text.counts - width + 1, 0)
-    positions, owners = ranges(text.bounds[:-1], counts), np.repeat(np.arange(len(texts)), counts)
+    positions = ranges(text.bounds[:-1], counts)
 
     # Equal windows get one number. Their run in the suffix array can go on into the next bucket.
     numbers, last = np.zeros(len(text), np.int32), positions[:1]
     for bucket in SuffixOrder(text.data).buckets(positions, _BUCKET_SUFFIXES):
         changes = text.changes(np.concatenate([last, bucket]), width)
         numbers[bucket], last = numbers[last] + np.cumsum(changes), bucket[-1:]
-    numbers = numbers[positions]
+    numbers, holders = numbers[positions].astype(np.intp), np.repeat(doc_ids, counts)
     earliest = np.full(len(positions) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(earliest, numbers, doc_ids[owners])
+    np.minimum.at(earliest, numbers, holders)
 
-    repeats = positions[doc_ids[owners] > earliest[numbers]]
+    repeats = positions[holders > earliest[numbers]]
     owners, starts, ends = stretches(text, repeats, repeats + width)
     return owners, starts - text.bounds[owners], ends - text.bounds[owners]
 

@@ -165,11 +165,9 @@ class Bytes:
 
     def changes(self, positions: np.ndarray, length: int) -> np.ndarray:
         """Whether the ``length`` bytes at each further position differ from those at the last."""
-        (offsets, mask), differ = _limbs(length), np.zeros(len(positions) - 1, bool)
-        for offset in offsets:
-            limbs = self._loads[positions + offset] & mask
-            differ |= limbs[1:] != limbs[:-1]
-        return differ
+        every = np.ndarray(len(self) - length + 1, f"V{length}", self.data, strides=(1,))
+        windows = every[positions]
+        return windows[1:] != windows[:-1]
 
 
 def stretches(units: Words | Bytes, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:

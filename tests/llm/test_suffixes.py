@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,6 +59,22 @@ def test_buckets_stay_small_where_all_suffixes_begin_alike():
     assert (np.concatenate(buckets) == np.arange(50_000)[::-1]).all()
 
 
+def test_a_much_copied_excerpt_is_sorted_twice_and_judged_for_every_copy(monkeypatch):
+    sizes = []
+
+    def measured_order(data):
+        sizes.append(len(data))
+        return SuffixOrder(data)
+
+    monkeypatch.setattr(suffixes, "SuffixOrder", measured_order)
+    rows = [(0, "xxabcdxx"), (1, "abcd-efgh"), *((n, "abcd-efgh") for n in range(1, 500))]
+    doc_ids, texts = zip(*rows)
+    found = suffixes._repeats(pa.array(texts, pa.binary()), np.array(doc_ids), 4)
+    spans = (row[3] for row in plain_removal(rows, 4))
+    assert list(zip(*found)) == [(at, *span) for at, own in enumerate(spans) for span in own]
+    assert sizes == [8 + 2 * 9]
+
+
 def test_repeats_of_earlier_documents_go(docs):
     passage, long = prose(60, "passage"), prose(20_000, "long")
     rows = [(n, f"{prose(20, n)} {passage}\n{prose(5, -n)}") for n in range(100, 400)]
