@@ -69,8 +69,9 @@ class OrchardSearch:
     def __init__(self, entries: np.ndarray) -> None:
         self._entries = _exact(entries)
         gaps = np.array([_squares(self._entries - entry) for entry in self._entries])
-        self._neighbours = np.argsort(gaps, axis=1, kind="stable")
-        self._gaps = np.take_along_axis(gaps, self._neighbours, axis=1)
+        neighbours = np.argsort(gaps, axis=1, kind="stable")
+        # The lists lie end to end, so that one number tells both a list and a place in it.
+        self._neighbours, self._gaps = neighbours.ravel(), np.sort(gaps, axis=1).ravel()
         self.n_measured = 0
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,26 +80,26 @@ class OrchardSearch:
         All points take their steps together, each in its own list.
         """
         n_entries, points = len(self._entries), _exact(points)
-        best, steps = np.zeros((2, len(points)), np.int64)
-        distances = _squares(points - self._entries[0])
-        visited = np.zeros((len(points), n_entries), bool)
-        visited[:, 0] = True
-        walking = np.arange(len(points))
-        while len(walking := walking[steps[walking] < n_entries]):
-            places = best[walking] * n_entries + steps[walking]
-            # An entry exactly at the bound can tie, and may have the lower number.
-            is_near = self._gaps.take(places) <= 4 * distances[walking]
-            walking, entries = walking[is_near], self._neighbours.take(places[is_near])
-            steps[walking] += 1
-            is_new = ~visited[walking, entries]
-            trying, entries = walking[is_new], entries[is_new]
-            visited[trying, entries] = True
+        best, places = np.zeros((2, len(points)), np.int64)
+        distances, walking = _squares(points - self._entries[0]), np.arange(len(points))
+        unvisited = np.tile(np.arange(n_entries) > 0, len(points))
+        while len(walking):
+            entries = self._neighbours.take(places)
+            marks = walking * n_entries + entries
+            new = np.flatnonzero(unvisited.take(marks))
+            unvisited[marks] = False
+            trying, entries = walking.take(new), entries.take(new)
             self.n_measured += len(trying)
             measured = _squares(points.take(trying, axis=0) - self._entries.take(entries, axis=0))
-            is_better = measured < distances[trying] + (entries < best[trying])
-            jumping = trying[is_better]
-            best[jumping], distances[jumping] = entries[is_better], measured[is_better]
-            steps[jumping] = 0
+            to_beat = distances.take(trying) + (entries < best.take(trying))
+            better = np.flatnonzero(measured < to_beat)
+            best[trying[better]], distances[trying[better]] = entries[better], measured[better]
+            places += 1
+            places[new[better]] = entries[better] * n_entries
+            # An entry exactly at the bound can tie, and may have the lower number.
+            goes_on = self._gaps.take(places, mode="clip") <= 4 * distances.take(walking)
+            goes_on &= places < (best.take(walking) + 1) * n_entries
+            walking, places = walking[goes_on], places[goes_on]
         return best, distances
 
 
@@ -177,10 +178,10 @@ def _of(rows: DataFrame, dims: int) -> DataFrame:
 
 
 def _exact(vectors: np.ndarray) -> np.ndarray:
-    """The vectors, as Python's integers if four times a squared distance could overflow."""
-    peak = int(np.abs(vectors).max(initial=0))
-    fits = 16 * peak**2 * vectors.shape[1] < 2**63
-    return np.ascontiguousarray(vectors, np.int64 if fits else object)
+    """The vectors in the narrowest integers that hold four times any squared distance."""
+    most = 16 * int(np.abs(vectors).max(initial=0)) ** 2 * vectors.shape[1]
+    kind = next((own for own in (np.int32, np.int64) if most < np.iinfo(own).max), object)
+    return np.ascontiguousarray(vectors, kind)
 
 
 def _squares(differences: np.ndarray) -> np.ndarray:
@@ -206,6 +207,7 @@ def _recentred(vectors: DataFrame, codebooks: Codebooks) -> Codebooks:
         totals, counts = np.zeros(shape, object), np.zeros(shape, np.int64)
         for _, parts, numbers, _ in _assignments(batches, Codebooks(**shared.value)):
             for part, (own, nearest) in enumerate(zip(map(_exact, parts), numbers)):
+                own = own.astype(np.result_type(own, np.int64))
                 np.add.at(sums := np.zeros(shape[1:], own.dtype), nearest, own)
                 totals[part] += sums.astype(object)
                 counts[part] += np.bincount(nearest, minlength=shape[1])[:, None]

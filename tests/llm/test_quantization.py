@@ -41,6 +41,14 @@ def test_the_search_finds_what_trying_every_entry_finds_ties_included(width, spr
     np.testing.assert_array_equal(found, plain_nearest(entries, points))
 
 
+@pytest.mark.parametrize("peak", [5_792, 5_793, 11_586, 379_625_062, 379_625_063, 759_250_125])
+def test_distances_stay_exact_where_narrower_integers_would_overflow(peak):
+    corners = np.array([[peak] * 4, [peak] * 3 + [-peak], [-peak] * 3 + [peak]], object)
+    for entries, points in [(corners, -corners), (corners // 9, corners), (corners, corners // 9)]:
+        found = OrchardSearch(entries.astype(np.int64)).nearest(points.astype(np.int64))
+        np.testing.assert_array_equal(found, plain_nearest(entries, points))
+
+
 def test_the_search_measures_few_entries_where_points_lie_near_them():
     draw = np.random.default_rng(0)
     entries = draw.integers(-1_000, 1_000, (256, 4))
