@@ -1,7 +1,9 @@
+import json
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from functools import cache
 from itertools import accumulate
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from barlab.llm import alignment, exchange
-from barlab.llm.byte_tokenizers import TokenizerFile
+from barlab.llm import alignment, byte_tokenizers, exchange
+from barlab.llm.byte_tokenizers import ByteTokenizer, KnownWords, TokenizerFile
 from barlab.llm.queries import ALIGNED_TOKENIZER_FILES, TOKENIZER_FILE, tokenizer_path
 from tests.llm.texts import bag, prose
 
@@ -114,6 +116,49 @@ def test_any_text_is_aligned_as_the_libraries_encode_it_whole(aligner, texts):
         assert list(zip(row["links_a"], row["links_b"])) == links
 
 
+def test_a_word_is_encoded_once_per_task_and_aligned_once_per_slab(files):
+    aligner, text = alignment._Aligner(*files), "tokenizers disagree " * 50 + "sometimes"
+    list(aligner.align(pa.record_batch({"doc_id": [1], "text": ["disagree tokenizers"]})))
+    with (
+        patch.object(aligner._sides[0], "encode", wraps=aligner._sides[0].encode) as encode,
+        patch.object(alignment, "skip_diagonals", wraps=alignment.skip_diagonals) as skip,
+    ):
+        (columns,) = aligner.align(pa.record_batch({"doc_id": [2], "text": [text]}))
+    assert [call.args[0].to_pylist() for call in encode.call_args_list] == [[b" sometimes"]]
+    aligned_bytes = sum(call.args[0][-1] for call in skip.call_args_list)
+    assert aligned_bytes == len(" tokenizers disagree sometimes")
+    assert columns["groups"].to_pylist() == [";".join(plain_alignment(text)[3])]
+
+
+@pytest.mark.parametrize("most_bytes", [100, 2_000])
+def test_known_words_stay_within_their_bytes_and_forgetting_changes_no_token(files, most_bytes):
+    known = KnownWords(list(map(ByteTokenizer, files)), most_bytes)
+    for turn in range(12):
+        words = ["the", *(f"word{n % 90}" for n in range(20 * turn, 20 * turn + 30))]
+        encoded = known.encode(pa.array([f" {word}" for word in words], pa.large_binary()))
+        expected = [plain_alignment(word)[:2] for word in words]
+        assert list(zip(*(ids.to_pylist() for ids in encoded))) == expected
+        assert known._known.nbytes <= most_bytes
+
+
+def test_the_faster_encoder_agrees_with_the_library_on_every_character_that_it_takes(files):
+    assert files[0].merges_by_id
+    encode, library = ByteTokenizer(files[0])._encode, libraries()[0]
+    for c in filter(byte_tokenizers._COMMON_TEXT.fullmatch, map(chr, range(0x10000))):
+        text = f" a{c}'s  {c}{c}1.{c}\n\n{c}"
+        assert encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_a_file_whose_ids_are_not_in_the_order_of_its_merges_keeps_its_merges(files, tmp_path):
+    spec, path = json.loads(files[0].content), tmp_path / "reordered.json"
+    spec["model"]["merges"].reverse()
+    path.write_text(json.dumps(spec))
+    text = " international misunderstandings"
+    expected = Tokenizer.from_file(str(path)).encode(text).ids
+    assert expected != libraries()[0].encode(text).ids
+    assert ByteTokenizer(TokenizerFile.read(path))._encode(text) == expected
+
+
 def test_link_counts_equal_a_plain_version_with_odd_rows(docs, files, monkeypatch):
     monkeypatch.setattr(exchange, "FAN_OUT", 3)
     monkeypatch.setattr(exchange, "KEYS_PER_NODE", 1_000)
