@@ -52,22 +52,37 @@ class Histories:
         No bar up to ``unchanged_through`` has changed. Both are null where ``bars`` is all of it.
         Taking in the same batch again, after a stop, gives rows that are just as valid.
         """
+        with self._take_in(loads, number) as changed, cached(changed) as histories:
+            self.carried.commit(self._carry(histories), number)
+            yield histories.select("symbol", "unchanged_through", "smoothed", "bars")
+
+    def advance_to_ends(self, loads: DataFrame, number: int) -> DataFrame:
+        """``advance`` for a job that looks only at how histories end, however far a change reaches.
+
+        ``bars`` is just the lead-in and the open days. All earlier bars are in ``smoothed``.
+        """
+        with self._take_in(loads, number) as histories:
+            self.carried.commit(self._carry(histories), number)
+        ends = self.carried.last_changes()
+        return ends.selectExpr("symbol", "smoothed", f"{_after_lead_in('open')} AS bars")
+
+    @contextmanager
+    def _take_in(self, loads: DataFrame, number: int) -> Iterator[DataFrame]:
+        """Log a batch's versions, and give the histories that they extend or correct."""
         with cached(latest(close_versions(loads), DAY, VERSION)) as versions:
             carried = self.carried.read(symbol_filter(versions))
-            self.closes.commit(self._without_resends(versions, carried), number)
+            settled = versions.join(carried, "symbol").where("trade_date <= settled_through")
+            with cached(settled.select(*DAY)) as old_days:
+                self.closes.commit(self._without_resends(versions, old_days), number)
         arrived = self.closes.last_changes().where("restated IS NOT TRUE")
-        known = _by_symbol(arrived).join(carried, "symbol", "left")
-        with cached(known), cached(self._histories(known)) as histories:
-            self.carried.commit(self._carry(histories), number)
-            yield histories.select("symbol", "unchanged_through", "smoothed", "bars")
+        with cached(_by_symbol(arrived).join(carried, "symbol", "left")) as known:
+            yield self._histories(known)
 
-    def _without_resends(self, versions: DataFrame, carried: DataFrame) -> DataFrame:
+    def _without_resends(self, versions: DataFrame, old_days: DataFrame) -> DataFrame:
         """The versions to log: all but those of settled days that are no newer than the log's.
 
         A restated one stays, since it has to outrank older versions that are still on their way.
         """
-        old_days = versions.join(carried, "symbol").where("trade_date <= settled_through")
-        old_days = old_days.select(*DAY)
         span = old_days.selectExpr("string(min(trade_date))", "string(max(trade_date))").first()
         if span[0] is None:
             return derive(versions, restated="false")
@@ -99,9 +114,7 @@ class Histories:
             replayed = _by_symbol(self.closes.read(symbol_filter(corrected)))
             replayed = replayed.join(corrected, "symbol", "left_semi")
             extended = extended.unionByName(replayed, allowMissingColumns=True)
-        usable = """transform(filter(versions, version -> version.close_price IS NOT NULL),
-            bar -> struct(bar.trade_date AS trade_date, bar.close_price AS close_price))"""
-        return derive(extended, bars=f"concat(coalesce(lead_in, array()), {usable})")
+        return derive(extended, bars=_after_lead_in("versions"))
 
     def _carry(self, histories: DataFrame) -> DataFrame:
         n_settling = f"greatest(size(versions) - {OPEN_DAYS}, 0)"
@@ -122,6 +135,13 @@ def bars_of(histories: DataFrame) -> DataFrame:
     return histories.selectExpr("symbol", "inline(bars)")
 
 
+def _after_lead_in(versions: str) -> str:
+    """The bars of ``lead_in``, and then the usable ones of an array of versions."""
+    usable = f"""transform(filter({versions}, version -> version.close_price IS NOT NULL),
+        bar -> struct(bar.trade_date AS trade_date, bar.close_price AS close_price))"""
+    return f"concat(coalesce(lead_in, array()), {usable})"
+
+
 def _by_symbol(closes: DataFrame) -> DataFrame:
     """From one version per day, one row per symbol, which the calendar bounds."""
     version = "struct(trade_date, loaded_at, bar_id, close_price)"

@@ -128,6 +128,10 @@ class ModelSignals(_HistoryJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return since(stream, self.first_day)
 
+    def apply(self, batch: DataFrame, number: int) -> None:
+        histories = Histories(self.workspace, self.lead_in(), self.study)
+        self.table.commit(self.changes(histories.advance_to_ends(batch, number)), number)
+
     def lead_in(self) -> str:
         """Enough for one sample and its warm-up. Only a day that moved is sure to have features."""
         warm_up = max(self.study.volatility_window, self.study.rsi_period)

@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
+from barlab.model.scoring import FORECAST, forecast
 from barlab.operators import backtest, bars, dataset, holdout
 from barlab.plans import inputs
 from barlab.settings import STUDY
@@ -185,6 +186,19 @@ def test_carried_state_and_a_stop_give_what_one_batch_gives(
     assert_same(result, at_once.result())
 
 
+def test_a_forecast_takes_only_the_end_of_a_long_history(spark, bars_of, sample_dir, output):
+    loads, network = bars_of(A=walk(600, 1)), inputs.network(spark, sample_dir)
+    rows = holdout.split_rows(loads)
+    job = ModelSignals(spark, output, dataset.fit_scalers(rows), network)
+    with patch.object(job, "changes", wraps=job.changes) as changes:
+        job.apply(loads, 0)
+    assert len(changes.call_args.args[0].first().bars) < 100
+    whole = dataset.with_inputs(rows).selectExpr(
+        *bars.DAY, "pos = n_rows - 1 AS anchor", *dataset.INPUTS
+    )
+    assert_same(job.result(), forecast(whole, network).select(*bars.DAY, *FORECAST))
+
+
 def test_a_restart_with_another_start_or_network_is_refused(spark, sample_dir, tmp_path, output):
     PriceFileStore(spark, output)
     with pytest.raises(FileExistsError, match="other settings"):
