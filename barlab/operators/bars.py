@@ -6,6 +6,7 @@ usable latest version, so a symbol has at most one per day. All per-symbol work
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from barlab.functions.values import double, finite, is_finite
 from barlab.functions.windows import HISTORY, Timeline
 from barlab.operators.frames import aggregate, derive, latest, require_columns, spread
+from barlab.session import parallelism
 from barlab.settings import BASE_LEVEL, NOMINAL_VOLUME
 
 DAY = ["symbol", "trade_date"]
@@ -25,6 +27,8 @@ DATED = "(symbol IS NOT NULL AND trade_date IS NOT NULL)"
 COMPLETE = f"(volume IS NOT NULL AND {' AND '.join(map(is_finite, PRICES))})"
 USABLE = f"({COMPLETE} AND close_price > 0)"
 
+LOADS_PER_TASK = 500_000
+
 
 def since(rows: DataFrame, start: date) -> DataFrame:
     """Rows dated ``start`` or later. On bars, Spark applies this to the scan of the loads."""
@@ -79,24 +83,46 @@ def numbered(bars: DataFrame) -> DataFrame:
     return bars.selectExpr(*DAY, f"{HISTORY.position} AS pos", *OHLCV)
 
 
-def load_quality(loads: DataFrame) -> DataFrame:
-    """Per symbol, counts of resends, gaps, bad closes and conflicting versions in the loads."""
+def load_quality(loads: DataFrame, loads_per_task: int = LOADS_PER_TASK) -> DataFrame:
+    """Per symbol, counts of resends, gaps, bad closes and conflicting versions in the loads.
+
+    Nearly every load is a group of its own, so the loads are counted first, and the number of tasks
+    follows them. A day's versions are combined in lanes, so that a day with millions is spread out.
+    """
     require_columns(loads, ["bar_id", *DAY, *OHLCV], "the table of loads")
+    n_tasks = max(parallelism(loads.sparkSession), math.ceil(loads.count() / loads_per_task))
+    judged = loads.selectExpr(
+        *DAY,
+        "bar_id",
+        f"int(pmod(xxhash64(bar_id), {n_tasks})) AS lane",
+        f"{COMPLETE} AS complete",
+        f"{finite('close_price')} AS close",
+    )
     records = aggregate(
-        loads,
-        [*DAY, "bar_id"],
+        judged.repartition(n_tasks, *DAY, "lane"),
+        [*DAY, "lane", "bar_id"],
         copies="count(*)",
-        complete=f"bool_and({COMPLETE})",
-        close=f"max({finite('close_price')})",
+        complete="bool_and(complete)",
+        close="max(close)",
     )
-    days = aggregate(
+    lanes = aggregate(
         records,
-        DAY,
+        [*DAY, "lane"],
         n_rows="sum(copies)",
         n_versions="count(*)",
         n_incomplete="count_if(NOT complete)",
         n_bad_close="count_if(close <= 0)",
-        conflicting="min(close) != max(close)",
+        lowest="min(close)",
+        highest="max(close)",
+    )
+    days = aggregate(
+        lanes.repartition(n_tasks, *DAY),
+        DAY,
+        n_rows="sum(n_rows)",
+        n_versions="sum(n_versions)",
+        n_incomplete="sum(n_incomplete)",
+        n_bad_close="sum(n_bad_close)",
+        conflicting="min(lowest) != max(highest)",
     )
     return aggregate(
         days,

@@ -127,3 +127,16 @@ def test_symbols_are_broadcast_only_while_they_are_few(bars_of, monkeypatch):
     assert tuples(skew.narrow_to_symbols(rows, wanted), "symbol") == [("A",), ("B",)]
     monkeypatch.setattr(skew, "MAX_BROADCAST_SYMBOLS", 1)
     assert skew.narrow_to_symbols(rows, wanted) is rows
+
+
+def test_validation_takes_more_tasks_for_more_loads_and_counts_across_them(spark, table):
+    n = 3 * parallelism(spark)
+    versions = [load("A", day(0), float(i), bar_id=i) for i in range(n)]
+    undated = [load("A", day(0), 1.0, bar_id=n + i) | dict.fromkeys(bars.DAY) for i in range(n)]
+    quality = bars.load_quality(table("daily_bars", 2 * (versions + undated)), loads_per_task=4)
+    by_day = r"Exchange hashpartitioning\(symbol#\d+, trade_date#.*, (\d+)\)"
+    assert re.findall(by_day, final_plan_of(quality)) == [str(n)] * 2
+    assert {row.symbol: row[1:] for row in quality.collect()} == {
+        "A": (2 * n, n, 0, 0, 1, 1, 1, 1),
+        None: (2 * n, n, n, 0, 0, 0, 0, 0),
+    }
